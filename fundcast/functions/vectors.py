@@ -39,3 +39,8 @@ def sized(name: str, size: int) -> Column:
     Spark ML describes every slot in the metadata, which would travel with every plan and task.
     """
     return F.col(name).alias(name, metadata={"ml_attr": {"num_attrs": size}})
+
+
+def nominal(name: str, n_values: int) -> Column:
+    """An index column whose metadata states its number of values, so no encoder scans for it."""
+    return F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})

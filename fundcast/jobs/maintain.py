@@ -48,7 +48,8 @@ class PreparedStore:
         updated_ids = self._updated.read_uncombined().select("project_id")
         untouched = self._landed.read().join(updated_ids, "project_id", "left_anti")
         current = preparation.keep_labelled(self._updated.read())
-        return untouched.select(*schemas.PREPARED.names).union(current.select(*schemas.PREPARED.names))
+        columns = schemas.PREPARED.names
+        return untouched.select(*columns).union(current.select(*columns))
 
     def loaded_files(self) -> DataFrame:
         """The lasting record of loaded files: ``source_file`` and its number of records."""

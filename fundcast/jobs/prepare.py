@@ -54,6 +54,6 @@ def run_preparation(
 def run_pending_preparation(
     spark: SparkSession, export: str, output: str, file_format: str = "csv"
 ) -> None:
-    """Prepare an export of campaigns that have no outcome yet, replacing the table at ``output``."""
+    """Prepare an export of campaigns without an outcome, replacing the table at ``output``."""
     pending = read_export(spark, export, file_format, schemas.PENDING)
     replace_table(preparation.prepare_pending(pending), output, [export])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fundcast import schemas
 from fundcast.jobs.maintain import read_prepared
 from fundcast.ml import classifier
-from fundcast.ml.diagnostics import UNTIL_CONVERGED
 from fundcast.ml.weights import export_weights, score_with_weights
 from fundcast.operators.preparation import prepare_pending
 from fundcast.settings import TUNED_REG_PARAM
@@ -76,6 +75,6 @@ def run_weights_export(
 ) -> None:
     """Fit to convergence on a whole prepared table and replace the weights table at ``output``."""
     check_replaceable(spark, output, inputs=[table])
-    converging = classifier.logistic_classifier(reg_param, UNTIL_CONVERGED)
+    converging = classifier.logistic_classifier(reg_param, classifier.UNTIL_CONVERGED)
     model = classifier.fit_model(read_prepared(spark, table), stop_words, converging)
     replace_table(export_weights(spark, model), output)

@@ -4,7 +4,8 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from fundcast.jobs.maintain import read_prepared
 from fundcast.ml import classifier, tuning
@@ -12,6 +13,7 @@ from fundcast.ml.classifier import Candidate, logistic_classifier
 from fundcast.ml.features import CampaignFeatures
 from fundcast.operators import splits
 from fundcast.operators.relational import distinct_difference
+from fundcast.session import in_parallel
 from fundcast.settings import SEED, TUNED_REG_PARAM, VOCAB_SIZE
 from fundcast.sources.workspace import scratch_table
 
@@ -50,7 +52,7 @@ def run_training(
     searched within the training rows, and its winner is then fitted on all of them. The random
     split is stored first, so every fit and metric sees the same one whatever executors fail.
     """
-    classifier.check_model_location(spark, model_path)
+    classifier.check_model_location(spark, model_path, inputs=[table])
     prepared = read_prepared(spark, table)
     sides = splits.divide_training(splits.random_split(prepared, seed=seed), seed=seed)
     with scratch_table(sides, "side") as split:
@@ -58,14 +60,7 @@ def run_training(
         winner = tuning.best_trial(trials)
 
         train = splits.rows_on(split, splits.FIT, splits.VALIDATION)
-        vocab_size = max(VOCAB_SIZE, winner.vocab_size)
-        features = CampaignFeatures(stopWords=stop_words, vocabSize=vocab_size).fit(train)
-        sized = {size: features.truncated(size) for size in {VOCAB_SIZE, winner.vocab_size}}
-        candidates = [
-            Candidate(sized[VOCAB_SIZE], logistic_classifier()),
-            Candidate(sized[winner.vocab_size], logistic_classifier(winner.reg_param)),
-        ]
-        baseline, tuned = (fit.model for fit in classifier.fit_candidates(train, candidates))
+        baseline, tuned = _fit_baseline_and_winner(train, stop_words, winner)
 
         test = distinct_difference(splits.rows_on(split, splits.TEST), train)
         baseline_quality, tuned_quality = tuning.measure_models([baseline, tuned], test)
@@ -91,7 +86,24 @@ def run_final_fit(
     vocab_size: int = VOCAB_SIZE,
 ) -> None:
     """Fit known settings on every row of a prepared table, replacing the saved model."""
-    classifier.check_model_location(spark, model_path)
+    classifier.check_model_location(spark, model_path, inputs=[table])
     prepared = read_prepared(spark, table)
     model = classifier.fit_model(prepared, stop_words, logistic_classifier(reg_param), vocab_size)
     classifier.save_model(spark, model, model_path)
+
+
+def _fit_baseline_and_winner(
+    train: DataFrame, stop_words: Collection[str], winner: tuning.Trial
+) -> list[PipelineModel]:
+    """Both share one fit of the feature steps, and their vectors too if these are equally wide."""
+    sizes = [VOCAB_SIZE, winner.vocab_size]
+    candidates = [Candidate(logistic_classifier(penalty)) for penalty in (0.0, winner.reg_param)]
+    features = CampaignFeatures(stopWords=stop_words, vocabSize=max(sizes)).fit(train)
+    if winner.vocab_size == VOCAB_SIZE:
+        return [fit.model for fit in classifier.fit_candidates(train, features, candidates)]
+
+    def fit_alone(position: int) -> PipelineModel:
+        own_features = features.truncated(sizes[position])
+        return classifier.fit_candidates(train, own_features, [candidates[position]])[0].model
+
+    return in_parallel(train.sparkSession, fit_alone, range(len(sizes)))

@@ -36,7 +36,7 @@ def run_validation(
         measured,
         F.count_if(reasons == "").alias("n_accepted"),
         F.count_if(reasons != "").alias("n_quarantined"),
-        *(F.count_if(F.find_in_set(F.lit(reason), reasons) > 0).alias(reason) for reason in faults()),
+        *(F.count_if(F.find_in_set(F.lit(rule), reasons) > 0).alias(rule) for rule in faults()),
     )
     replace_table(observed.where(reasons == "").drop("reasons"), accepted, [export])
     replace_table(checked.where(reasons != ""), quarantine)

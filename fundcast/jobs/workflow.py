@@ -47,12 +47,17 @@ def run_workflow(
     """
     if not set(steps) <= set(STEPS):
         raise ValueError(f"the steps are {', '.join(STEPS)}")
-    preparation = _prepare_once(spark, export, table, file_format) if "prepare" in steps else None
-    training = run_training(spark, table, model_path, stop_words, grid) if "train" in steps else None
+    preparation = training = None
+    if "prepare" in steps:
+        preparation = _prepare_once(spark, export, table, file_format)
+    if "train" in steps:
+        training = run_training(spark, table, model_path, stop_words, grid)
     return WorkflowReport(preparation, training)
 
 
-def _prepare_once(spark: SparkSession, export: str, table: str, file_format: str) -> PreparationReport:
+def _prepare_once(
+    spark: SparkSession, export: str, table: str, file_format: str
+) -> PreparationReport:
     source = {"files": _fingerprint(spark, export), "format": file_format, "version": __version__}
     receipt = Location(spark, table) / _RECEIPT
     recorded = _read_receipt(receipt)

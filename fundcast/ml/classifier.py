@@ -5,49 +5,48 @@ of Spark ML.
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple, TypeVar
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LogisticRegression,
     ProbabilisticClassificationModel,
     ProbabilisticClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast import settings
+from fundcast.functions import vectors
 from fundcast.ml.features import CampaignFeatures, CampaignFeaturesModel
 from fundcast.operators.evaluation import with_prediction
+from fundcast.session import in_parallel
 from fundcast.sources.files import Location
 from fundcast.sources.tables import check_replaceable
 from fundcast.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+# An iteration limit that is never the reason to stop.
+UNTIL_CONVERGED = 1_000_000
 
-# How many fits run at once. Each caches its own training vectors.
-PARALLEL_FITS = 4
-
-# Spark's trees hold four bytes for every slot of every row, zero or not.
-_TREE_BYTES_PER_SLOT = 4
-_TREE_PARTITION_BYTES = 256 * 1024 * 1024
+# Gradients are summed in this many steps, so that even a million tasks end in a hundred results.
+_AGGREGATION_DEPTH = 3
 
 _MODEL_ENTRIES = "{metadata,stages}"
 
 
 class Candidate(NamedTuple):
-    """Fitted feature steps, and a classifier to fit on top of them."""
+    """A classifier to fit and, unless it is to use all of them, a mask of the slots it may use."""
 
-    features: CampaignFeaturesModel
     classifier: ProbabilisticClassifier
+    mask: np.ndarray | None = None
 
 
 class Fit(NamedTuple):
@@ -69,18 +68,7 @@ def logistic_classifier(
         maxIter=max_iterations,
         tol=settings.TOLERANCE,
         threshold=settings.THRESHOLD,
-    )
-
-
-def boosted_trees_classifier(n_trees: int = 10, depth: int = 4) -> GBTClassifier:
-    """Gradient-boosted trees. Their cost grows with rows times slots, so keep the vocabulary small."""
-    return GBTClassifier(
-        labelCol="final_status",
-        maxIter=n_trees,
-        maxDepth=depth,
-        stepSize=0.3,
-        minInstancesPerNode=10,
-        seed=settings.SEED,
+        aggregationDepth=_AGGREGATION_DEPTH,
     )
 
 
@@ -92,33 +80,56 @@ def fit_model(
 ) -> PipelineModel:
     """Fit the feature steps and then the classifier on prepared, labelled campaigns."""
     features = CampaignFeatures(stopWords=stop_words, vocabSize=vocab_size).fit(train)
-    return fit_candidates(train, [Candidate(features, classifier)])[0].model
+    return fit_candidates(train, features, [Candidate(classifier)])[0].model
+
+
+def fit_candidates(
+    train: DataFrame, features: CampaignFeaturesModel, candidates: Sequence[Candidate]
+) -> list[Fit]:
+    """Fit several classifiers side by side on the same feature steps, reading the texts once."""
+    with stored_vectors(train, features) as stored:
+        fit = partial(fit_on_vectors, stored, features)
+        return in_parallel(train.sparkSession, fit, candidates)
 
 
-def fit_candidates(train: DataFrame, candidates: Sequence[Candidate]) -> list[Fit]:
-    """Fit several classifiers whose feature steps stem from one fit, reading the texts once.
+@contextmanager
+def stored_vectors(train: DataFrame, features: CampaignFeaturesModel) -> Iterator[DataFrame]:
+    """``final_status`` and ``features`` of the training rows, as a scratch table.
 
-    The vectors of every distinct feature model go to one scratch table. The classifiers iterate
-    over that, so neither a further candidate nor a lost executor tokenizes anything again.
+    Classifiers iterate over this table, so a lost executor tokenizes nothing again.
     """
-    rows, columns = _with_vectors(train, [candidate.features for candidate in candidates])
-    with scratch_table(rows.select("final_status", *dict.fromkeys(columns))) as stored:
-        n_rows = stored.count()
-        if not n_rows:
-            raise ValueError("there is no training row with a country to fit a classifier on")
+    if not features.labels.sizes:
+        raise ValueError("there is no training row with a country to fit a classifier on")
+    with scratch_table(features.transform(train).select("final_status", "features")) as stored:
+        yield stored
 
-        def fit(position: int) -> Fit:
-            vectors = stored.select("final_status", F.col(columns[position]).alias("features"))
-            return _fit_on_vectors(candidates[position], vectors, n_rows)
 
-        return in_parallel(train.sparkSession, fit, range(len(candidates)))
+def fit_on_vectors(stored: DataFrame, features: CampaignFeaturesModel, candidate: Candidate) -> Fit:
+    """Fit a candidate on the vectors that ``features`` has made.
+
+    A masked slot is zero in every row and so gets no weight. The model is therefore the one that
+    a narrower vector would give, and it can score whole vectors.
+    """
+    if candidate.mask is not None and not candidate.mask.all():
+        mask = Vectors.dense(candidate.mask)
+        masking = ElementwiseProduct(scalingVec=mask, inputCol="whole", outputCol="features")
+        stored = masking.transform(stored.withColumnRenamed("features", "whole"))
+
+    fitted = candidate.classifier.copy().fit(stored)
+    history = []
+    if getattr(fitted, "hasSummary", False):
+        history = fitted.summary.objectiveHistory
+        # The summary points at the scratch table and holds the session, which Spark cannot send
+        # to a task once an Observation has been used in it.
+        fitted._java_obj.setSummary(stored.sparkSession._jvm.scala.Option.empty())
+    return Fit(PipelineModel([features, fitted]), history)
 
 
 def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
     """Add ``probability`` and ``prediction``. Rows with unknown categories are skipped."""
-    rows, [column] = _with_vectors(prepared, [feature_stage(model)])
-    scored = _with_probability(rows, classifier_stage(model), column, "probability")
-    return with_prediction(scored.drop(column))
+    rows = feature_stage(model).transform(prepared)
+    scored = _with_probability(rows, classifier_stage(model), "features", "probability")
+    return with_prediction(scored.drop("features"))
 
 
 def predict_with_each(models: Sequence[PipelineModel], labelled: DataFrame) -> DataFrame:
@@ -126,16 +137,22 @@ def predict_with_each(models: Sequence[PipelineModel], labelled: DataFrame) -> D
 
     The models' feature steps must stem from one fit, so that all of them skip the same rows.
     """
-    rows, columns = _with_vectors(labelled, [feature_stage(model) for model in models])
+    rows, vector_columns = labelled, {}
+    for position, features in enumerate(dict.fromkeys(map(feature_stage, models))):
+        vector_columns[features] = f"_features_{position}"
+        rows = features.transform(rows, {features.featuresCol: vector_columns[features]})
+
     outputs = [f"_probability_{position}" for position in range(len(models))]
-    for model, column, output in zip(models, columns, outputs):
-        rows = _with_probability(rows, classifier_stage(model), column, output)
-    return rows.select("final_status", F.posexplode(F.array(*outputs)).alias("model", "probability"))
+    for model, output in zip(models, outputs):
+        vector_column = vector_columns[feature_stage(model)]
+        rows = _with_probability(rows, classifier_stage(model), vector_column, output)
+    per_model = F.posexplode(F.array(*outputs)).alias("model", "probability")
+    return rows.select("final_status", per_model)
 
 
 def report_skipped(features: CampaignFeaturesModel, prepared: DataFrame) -> int:
     """Log and return how many rows the feature steps skip. Reads no text."""
-    n_skipped = prepared.where(~features.can_encode()).count()
+    n_skipped = features.labels.count_unknown(prepared)
     log.info("skipped %d rows with a null or unseen country or currency", n_skipped)
     return n_skipped
 
@@ -153,9 +170,9 @@ def model_settings(model: PipelineModel) -> tuple[float, int]:
     return classifier_stage(model).getRegParam(), feature_stage(model).getVocabSize()
 
 
-def check_model_location(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is free or holds a saved model."""
-    check_replaceable(spark, path, _MODEL_ENTRIES)
+def check_model_location(spark: SparkSession, path: str, inputs: Collection[str] = ()) -> None:
+    """Fail unless ``path`` is free or holds a saved model, and is apart from ``inputs``."""
+    check_replaceable(spark, path, _MODEL_ENTRIES, inputs)
 
 
 def is_saved_model(spark: SparkSession, path: str) -> bool:
@@ -163,7 +180,7 @@ def is_saved_model(spark: SparkSession, path: str) -> bool:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save stop words, vocabulary, IDF, labels, weights and settings, replacing an earlier model."""
+    """Save stop words, vocabulary, IDF, labels, weights and settings over an earlier model."""
     check_model_location(spark, path)
     model.write().overwrite().save(path)
 
@@ -172,45 +189,6 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``work`` on a few items at a time, so that one's Spark jobs fill another's pauses."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        # Each item gets its own copy of the job group and other thread-local settings.
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
-
-
-def _fit_on_vectors(candidate: Candidate, vectors: DataFrame, n_rows: int) -> Fit:
-    spark = vectors.sparkSession
-    if candidate.classifier.hasParam("maxDepth"):
-        dense_bytes = n_rows * len(candidate.features.slot_names()) * _TREE_BYTES_PER_SLOT
-        n_partitions = dense_bytes // _TREE_PARTITION_BYTES
-        vectors = vectors.repartition(max(n_partitions, spark.sparkContext.defaultParallelism))
-
-    fitted = candidate.classifier.copy().fit(vectors)
-    history = []
-    if getattr(fitted, "hasSummary", False):
-        history = fitted.summary.objectiveHistory
-        # The summary points at the scratch table and holds the session, which Spark cannot send
-        # to a task once an Observation has been used in it.
-        fitted._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return Fit(PipelineModel([candidate.features, fitted]), history)
-
-
-def _with_vectors(
-    rows: DataFrame, feature_models: Sequence[CampaignFeaturesModel]
-) -> tuple[DataFrame, list[str]]:
-    """Add one vector column per distinct feature model, and name the column of each model."""
-    columns: dict[CampaignFeaturesModel, str] = {}
-    for features in feature_models:
-        if features not in columns:
-            columns[features] = f"_features_{len(columns)}"
-            rows = features.transform(rows, {features.featuresCol: columns[features]})
-    return rows, [columns[features] for features in feature_models]
-
-
 def _with_probability(
     rows: DataFrame, fitted: ProbabilisticClassificationModel, vector_column: str, output: str
 ) -> DataFrame:
@@ -221,7 +199,8 @@ def _with_probability(
         fitted.rawPredictionCol: "",
         fitted.predictionCol: "",
     }
-    return fitted.transform(rows, column_names).withColumn(output, vector_to_array(output)[1])
+    per_outcome = fitted.transform(rows, column_names)
+    return per_outcome.withColumn(output, vectors.stored_values(F.col(output))[1])
 
 
 def _stage_of_type(model: PipelineModel, stage_type: type):

@@ -1,23 +1,31 @@
 """Looking inside the classifier: its inputs, its convergence and the effect of its penalty."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundcast import settings
 from fundcast.functions import vectors
-from fundcast.ml.classifier import Candidate, classifier_stage, fit_candidates, logistic_classifier
+from fundcast.ml.classifier import (
+    UNTIL_CONVERGED,
+    Candidate,
+    classifier_stage,
+    fit_candidates,
+    fit_on_vectors,
+    logistic_classifier,
+    stored_vectors,
+)
 from fundcast.ml.features import CampaignFeatures, CampaignFeaturesModel
 from fundcast.schemas import NUMERIC_FEATURES
+from fundcast.session import in_parallel
 from fundcast.sources.tables import small_table
 
-# An iteration limit that is never the reason to stop.
-UNTIL_CONVERGED = 1_000_000
-
 
 def slot_statistics(features: CampaignFeaturesModel, prepared: DataFrame) -> DataFrame:
     """The name, non-zero count, mean and sample standard deviation of every slot.
@@ -25,7 +33,7 @@ def slot_statistics(features: CampaignFeaturesModel, prepared: DataFrame) -> Dat
     Only non-zero values are aggregated. The zeros are added afterwards, as a second group with
     mean 0 and no spread, which also avoids subtracting large sums of squares.
     """
-    n_rows = prepared.where(features.can_encode()).count()
+    n_rows = features.labels.look_up(prepared).count()
     nonzero = (
         features.transform(prepared)
         .select(F.inline(vectors.stored_entries(F.col(features.getFeaturesCol()))))
@@ -37,11 +45,7 @@ def slot_statistics(features: CampaignFeaturesModel, prepared: DataFrame) -> Dat
             F.var_pop("value").alias("variance"),
         )
     )
-    names = small_table(
-        prepared.sparkSession,
-        [(slot, *name) for slot, name in enumerate(features.slot_names())],
-        "slot int, kind string, feature string",
-    )
+    names = features.slots()
     n_nonzero, mean = F.col("n_nonzero"), F.col("mean")
     share = n_nonzero / max(n_rows, 1)
     squared_deviations = n_nonzero * (F.col("variance") + mean * mean * (1 - share))
@@ -62,7 +66,7 @@ def loss_history(
 ) -> DataFrame:
     """The penalised mean log loss after each iteration; iteration 0 is the intercept alone."""
     features = CampaignFeatures(stopWords=stop_words).fit(prepared)
-    [fit] = fit_candidates(prepared, [Candidate(features, logistic_classifier(reg_param))])
+    [fit] = fit_candidates(prepared, features, [Candidate(logistic_classifier(reg_param))])
     history = list(enumerate(fit.objective_history))
     return small_table(prepared.sparkSession, history, "iteration int, objective double")
 
@@ -78,16 +82,17 @@ def penalty_path(
     feature's standard deviation.
     """
     features = CampaignFeatures(stopWords=stop_words).fit(prepared)
-    classifiers = [logistic_classifier(penalty, UNTIL_CONVERGED) for penalty in reg_params]
-    fits = fit_candidates(prepared, [Candidate(features, classifier) for classifier in classifiers])
-    spreads = slot_statistics(features, prepared).toArrow().sort_by("slot")["stddev_value"]
-    n_rows = prepared.where(features.can_encode()).count()
+    converging = [Candidate(logistic_classifier(reg, UNTIL_CONVERGED)) for reg in reg_params]
+    with stored_vectors(prepared, features) as stored:
+        fit_candidate = partial(fit_on_vectors, stored, features)
+        fits = in_parallel(prepared.sparkSession, fit_candidate, converging)
+        n_rows, spreads = stored.agg(F.count("*"), Summarizer.std(F.col("features"))).first()
 
     results = []
     for penalty, fit in zip(reg_params, fits):
         weights = classifier_stage(fit.model).coefficients.toArray()
         objective = fit.objective_history[-1]
-        log_loss = objective - penalty * float(np.abs(weights) @ spreads.to_numpy())
+        log_loss = objective - penalty * float(np.abs(weights) @ spreads.toArray())
         results.append((penalty, n_rows, objective, log_loss, np.count_nonzero(weights)))
     return small_table(
         prepared.sparkSession,

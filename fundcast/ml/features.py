@@ -2,28 +2,32 @@
 
 from collections.abc import Collection, Sequence
 
+import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundcast.functions import vectors
-from fundcast.operators.categories import KINDS, count_labels
-from fundcast.operators.terms import weigh_vocabulary, with_term_vector
+from fundcast.operators.categories import KINDS, LabelIndex, count_labels
+from fundcast.operators.relational import count_rows
+from fundcast.operators.terms import term_statistics, vocabulary_from, with_term_vector
 from fundcast.schemas import NUMERIC_FEATURES
 from fundcast.settings import VOCAB_SIZE
-from fundcast.sources.tables import collect_at_most
+from fundcast.sources.tables import small_table
 
 FEATURE_GROUPS = ("text", "numbers", "categories")
 
-# Every label becomes a slot of the model, which Spark ML sends to each task.
-MAX_LABELS = 100_000
 
-
-def _param(name: str, doc: str, converter) -> Param:
+def _param(name: str, doc: str, converter=TypeConverters.identity) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
@@ -49,40 +53,36 @@ class CampaignFeatures(Estimator, _FeatureSettings):
         super().__init__()
         self._set(stopWords=list(stopWords), vocabSize=vocabSize)
 
-    def _fit(self, dataset: DataFrame) -> "CampaignFeaturesModel":
-        vocabulary = weigh_vocabulary(dataset, self.getStopWords(), self.getVocabSize())
-        entries = vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index")
-        counts = collect_at_most(count_labels(dataset), MAX_LABELS, "countries and currencies")
-        counts.sort(key=lambda count: (-count.n_rows, count.label))
-        return CampaignFeaturesModel()._set(
-            vocabSize=self.getVocabSize(),
-            stopWords=self.getStopWords(),
-            featuresCol=self.getFeaturesCol(),
-            terms=entries["term"].to_pylist(),
-            idf=entries["idf"].to_pylist(),
-            labels={
-                column: [count.label for count in counts if count.column_name == column]
-                for column in KINDS
-            },
+    def fit_counts(
+        self, terms: DataFrame, labels: DataFrame, n_rows: Column
+    ) -> "CampaignFeaturesModel":
+        """Fit from the ``term_statistics`` and ``count_labels`` of rows, without reading them."""
+        vocabulary = vocabulary_from(terms, n_rows, self.getVocabSize())
+        entries = vocabulary.toArrow().sort_by("term_index").to_pydict()
+        return self._copyValues(CampaignFeaturesModel(LabelIndex.from_counts(labels)))._set(
+            terms=entries["term"], idf=entries["idf"], docFreq=entries["doc_freq"]
         )
 
+    def _fit(self, dataset: DataFrame) -> "CampaignFeaturesModel":
+        terms = term_statistics(dataset, self.getStopWords())
+        return self.fit_counts(terms, count_labels(dataset), count_rows(dataset).scalar())
+
 
 class CampaignFeaturesModel(Model, _FeatureSettings):
-    """Adds the feature vector, in one stage and without a shuffle.
+    """Adds the sparse feature vector to prepared campaigns.
 
     Slots hold, in order: each term's occurrences times its IDF; ``days_campaign``, ``hours_prep``
     and ``goal`` as they are; every country but the rarest; every currency but the rarest. Rows
     with a null or unknown country or currency are skipped.
     """
 
-    terms = _param("terms", "the vocabulary, most frequent first", TypeConverters.identity)
-    idf = _param("idf", "the weight of each term", TypeConverters.identity)
-    labels = _param("labels", "each column's labels, most frequent first", TypeConverters.identity)
-    groups = _param("groups", "the feature groups that get slots", TypeConverters.toListString)
+    terms = _param("terms", "the vocabulary, most frequent first")
+    idf = _param("idf", "the weight of each term")
+    docFreq = _param("docFreq", "the number of fitted rows that hold each term")
 
-    def __init__(self):
+    def __init__(self, labels: LabelIndex | None = None):
         super().__init__()
-        self._setDefault(groups=list(FEATURE_GROUPS))
+        self.labels = labels
 
     def getTerms(self) -> list[str]:
         return self.getOrDefault(self.terms)
@@ -90,69 +90,98 @@ class CampaignFeaturesModel(Model, _FeatureSettings):
     def getIdf(self) -> list[float]:
         return self.getOrDefault(self.idf)
 
-    def getLabels(self, column: str) -> list[str]:
-        return self.getOrDefault(self.labels)[column]
-
     def truncated(self, vocab_size: int) -> "CampaignFeaturesModel":
         """What a fit with a smaller vocabulary would give, without fitting again."""
         if vocab_size > self.getVocabSize():
             raise ValueError(f"only the first {self.getVocabSize()} terms are known")
-        return self.copy()._set(
-            vocabSize=vocab_size, terms=self.getTerms()[:vocab_size], idf=self.getIdf()[:vocab_size]
-        )
-
-    def restricted(self, groups: Sequence[str]) -> "CampaignFeaturesModel":
-        """The same steps with slots for some of ``FEATURE_GROUPS`` only; it skips the same rows."""
-        if not set(groups) <= set(FEATURE_GROUPS):
-            raise ValueError(f"the feature groups are {', '.join(FEATURE_GROUPS)}")
-        return self.copy()._set(groups=list(groups))
-
-    def slot_names(self) -> list[tuple[str, str]]:
-        """The kind and the feature of every slot."""
-        names = {
-            "text": [("term", term) for term in self.getTerms()],
-            "numbers": [("number", column) for column in NUMERIC_FEATURES],
-            "categories": [
-                (kind, label) for column, kind in KINDS.items() for label in self._with_slot(column)
-            ],
+        kept = range(min(vocab_size, len(self.getTerms())))
+        return self._with_terms(kept)._set(vocabSize=vocab_size)
+
+    def without_rare_terms(self, min_rows: float) -> "CampaignFeaturesModel":
+        """The same steps with slots only for the terms in at least ``min_rows`` fitted rows."""
+        counts = enumerate(self.getOrDefault(self.docFreq))
+        return self._with_terms([position for position, n_rows in counts if n_rows >= min_rows])
+
+    def mask(
+        self, groups: Collection[str] = FEATURE_GROUPS, vocab_size: int | None = None
+    ) -> np.ndarray:
+        """1 for the slots of some feature groups and of the first ``vocab_size`` terms, else 0."""
+        n_terms = len(self.getTerms())
+        first_label = n_terms + len(NUMERIC_FEATURES)
+        spans = {
+            "text": slice(n_terms if vocab_size is None else min(vocab_size, n_terms)),
+            "numbers": slice(n_terms, first_label),
+            "categories": slice(first_label, None),
         }
-        return [name for group in FEATURE_GROUPS if self._uses(group) for name in names[group]]
-
-    def can_encode(self) -> Column:
-        """Whether a row's country and currency are both known, so that it is not skipped."""
-        country, currency = (F.col(column).isin(self.getLabels(column)) for column in KINDS)
-        return F.coalesce(country & currency, F.lit(False))
+        mask = np.zeros(self.n_slots())
+        for group in groups:
+            mask[spans[group]] = 1.0
+        return mask
+
+    def n_slots(self) -> int:
+        return len(self.getTerms()) + len(NUMERIC_FEATURES) + sum(self._label_widths().values())
+
+    def slots(self) -> DataFrame:
+        """The ``kind`` and the ``feature`` that every ``slot`` stands for."""
+        labels = self.labels.table()
+        names = [("term", term) for term in self.getTerms()]
+        names += [("number", column) for column in NUMERIC_FEATURES]
+        named = [(slot, *name) for slot, name in enumerate(names)]
+        slots = small_table(labels.sparkSession, named, "slot int, kind string, feature string")
+        first_slot, index = len(named), F.col("label_index")
+        for column, width in self._label_widths().items():
+            with_slot = labels.where((F.col("column_name") == column) & (index < width))
+            slots = slots.union(with_slot.select(first_slot + index, F.lit(KINDS[column]), "label"))
+            first_slot += width
+        return slots
+
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ModelReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows, parts = dataset.where(self.can_encode()), []
-        if self._uses("text") and self.getTerms():
+        rows, parts = self.labels.look_up(dataset), []
+        if self.getTerms():
             rows = with_term_vector(rows, "_tfidf", self.getTerms(), self.getIdf())
             parts.append("_tfidf")
-        if self._uses("numbers"):
-            parts.extend(NUMERIC_FEATURES)
-        for column in KINDS:
-            if self._uses("categories") and self._with_slot(column):
-                rows = _with_one_hot(rows, f"_{column}", column, self.getLabels(column))
-                parts.append(f"_{column}")
-        if not parts:
-            # No classifier accepts an empty vector; a constant one carries just as little.
-            rows, parts = rows.withColumn("_constant", F.lit(0.0)), ["_constant"]
+        parts.extend(NUMERIC_FEATURES)
+        if widths := self._label_widths():
+            indexes = {f"{KINDS[column]}_index": width + 1 for column, width in widths.items()}
+            rows = rows.withColumns({name: vectors.nominal(name, n) for name, n in indexes.items()})
+            one_hot = [f"_{column}_vector" for column in widths]
+            encoder = OneHotEncoder(inputCols=list(indexes), outputCols=one_hot)
+            rows = encoder.fit(rows).transform(rows)
+            parts.extend(one_hot)
 
         output = self.getFeaturesCol()
         assembled = VectorAssembler(inputCols=parts, outputCol=output).transform(rows)
-        return assembled.select(*dataset.columns, vectors.sized(output, len(self.slot_names()) or 1))
+        return assembled.select(*dataset.columns, vectors.sized(output, self.n_slots()))
+
+    def _with_terms(self, positions: Sequence[int]) -> "CampaignFeaturesModel":
+        narrower = self.copy()
+        for param in (self.terms, self.idf, self.docFreq):
+            values = self.getOrDefault(param)
+            narrower.set(param, [values[position] for position in positions])
+        return narrower
+
+    def _label_widths(self) -> dict[str, int]:
+        """The number of slots of each category column that has any."""
+        return {column: width for column in KINDS if (width := self.labels.width(column))}
+
 
-    def _uses(self, group: str) -> bool:
-        return group in self.getOrDefault(self.groups)
+class _ModelWriter(DefaultParamsWriter):
+    """Saves the labels as a table beside the parameters, since their number has no bound."""
 
-    def _with_slot(self, column: str) -> list[str]:
-        return self.getLabels(column)[:-1]
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.labels.table().drop("label_index").write.parquet(f"{path}/labels")
 
 
-def _with_one_hot(rows: DataFrame, output: str, column: str, labels: list[str]) -> DataFrame:
-    """Add the one-hot vector of a column whose values are all among ``labels``."""
-    indexed = StringIndexerModel.from_labels(labels, column, "_index").transform(rows)
-    # The encoder would name its slots after the labels, and it refuses empty text as a name.
-    unnamed = indexed.withMetadata("_index", {"ml_attr": {"type": "nominal", "num_vals": len(labels)}})
-    encoder = OneHotEncoder(inputCol="_index", outputCol=output).fit(unnamed)
-    return encoder.transform(unnamed).drop("_index")
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> CampaignFeaturesModel:
+        model = super().load(path)
+        model.labels = LabelIndex.from_counts(self.sparkSession.read.parquet(f"{path}/labels"))
+        return model

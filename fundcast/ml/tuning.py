@@ -1,8 +1,8 @@
 """Choosing settings, and measuring how far a result can be trusted."""
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -11,20 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundcast import settings
-from fundcast.ml.classifier import (
-    Candidate,
-    fit_candidates,
-    fit_model,
-    in_parallel,
-    logistic_classifier,
-    predict,
-    predict_with_each,
-)
+from fundcast.ml.classifier import Candidate, fit_candidates, logistic_classifier, predict_with_each
 from fundcast.ml.features import FEATURE_GROUPS, CampaignFeatures
+from fundcast.operators.categories import count_labels
 from fundcast.operators.evaluation import confusion_summary
 from fundcast.operators.relational import count_rows
 from fundcast.operators.roc import quality_report
 from fundcast.operators.splits import FIT, VALIDATION, hash_folds, rows_on
+from fundcast.operators.terms import merge_statistics, term_statistics
+from fundcast.session import in_parallel
 from fundcast.sources.tables import small_table
 from fundcast.sources.workspace import scratch_table
 
@@ -66,11 +61,13 @@ def search_grid(split: DataFrame, stop_words: Collection[str], grid: Grid = Grid
     measured in one scan of the validation rows.
     """
     fit_rows, validation_rows = rows_on(split, FIT), rows_on(split, VALIDATION)
-    largest = CampaignFeatures(stopWords=stop_words, vocabSize=max(grid.vocab_sizes)).fit(fit_rows)
-    features = {size: largest.truncated(size) for size in grid.vocab_sizes}
+    features = CampaignFeatures(stopWords=stop_words, vocabSize=max(grid.vocab_sizes)).fit(fit_rows)
     points = list(product(grid.reg_params, grid.vocab_sizes))
-    candidates = [Candidate(features[size], logistic_classifier(penalty)) for penalty, size in points]
-    models = [fit.model for fit in fit_candidates(fit_rows, candidates)]
+    candidates = [
+        Candidate(logistic_classifier(reg_param), features.mask(vocab_size=vocab_size))
+        for reg_param, vocab_size in points
+    ]
+    models = [fit.model for fit in fit_candidates(fit_rows, features, candidates)]
 
     summary = confusion_summary(predict_with_each(models, validation_rows), ["model"])
     results = {row.model: (row.n_rows, row.f1) for row in summary.collect()}
@@ -83,8 +80,14 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def measure_models(models: Sequence[PipelineModel], test: DataFrame) -> list[Quality]:
-    """The quality of models that share one feature fit, from one scan of the test rows."""
-    return _quality_per_model(predict_with_each(models, test), len(models))
+    """The quality of models that share one feature fit, from one scan of the test rows.
+
+    The scores are stored first, because the exact AUC reads them twice.
+    """
+    with scratch_table(predict_with_each(models, test)) as scores:
+        report = quality_report(scores, ["model"]).withColumnRenamed("n_rows", "n_test")
+        results = {row[0]: row[1:] for row in report.select("model", *Quality._fields).collect()}
+    return [Quality(*results.get(position, ())) for position in range(len(models))]
 
 
 def cross_validate(
@@ -93,23 +96,45 @@ def cross_validate(
     reg_param: float = settings.TUNED_REG_PARAM,
     n_folds: int = 5,
 ) -> DataFrame:
-    """F1 and AUC on each reproducible fold, of a model fitted wholly on the other folds."""
+    """F1 and AUC on each reproducible fold, of a model fitted wholly on the other folds.
+
+    Terms and labels are counted once, per fold, and each fold's feature steps are fitted from the
+    other folds' counts. A fold with nothing to learn from or to score has no metrics.
+    """
     spark, fold = prepared.sparkSession, F.col("fold")
     folded = hash_folds(prepared, n_folds)
+    sizes = Counter(dict(count_rows(folded, fold).collect()))
+    n_train = [sizes.total() - sizes[number] for number in range(n_folds)]
+
+    with (
+        scratch_table(term_statistics(folded, stop_words, by=["fold"])) as terms,
+        scratch_table(count_labels(folded, by=["fold"])) as labels,
+    ):
+
+        def measure(number: int) -> Quality:
+            others = fold != number
+            label_totals = labels.where(others).groupBy("column_name", "label")
+            features = CampaignFeatures(stopWords=stop_words).fit_counts(
+                merge_statistics(terms.where(others)),
+                label_totals.agg(F.sum("n_rows").alias("n_rows")),
+                F.lit(n_train[number]),
+            )
+            if not features.labels.sizes:
+                return Quality()
+            candidate = Candidate(logistic_classifier(reg_param))
+            [fit] = fit_candidates(folded.where(others), features, [candidate])
+            return measure_models([fit.model], folded.where(~others))[0]
+
+        qualities = in_parallel(spark, measure, range(n_folds))
 
-    def held_out_scores(number: int) -> DataFrame:
-        model = fit_model(folded.where(fold != number), stop_words, logistic_classifier(reg_param))
-        scored = predict(model, folded.where(fold == number))
-        return scored.select(fold.alias("model"), "final_status", "probability")
-
-    scores = in_parallel(spark, held_out_scores, range(n_folds))
-    qualities = _quality_per_model(reduce(DataFrame.unionByName, scores), n_folds)
-    sizes = dict(count_rows(folded, fold).collect())
-    results = [
-        (number, sum(sizes.values()) - sizes.get(number, 0), quality.n_test, quality.f1, quality.auc)
-        for number, quality in enumerate(qualities)
-    ]
-    return small_table(spark, results, "fold int, n_train bigint, n_test bigint, f1 double, auc double")
+    return small_table(
+        spark,
+        [
+            (number, n_train[number], quality.n_test, quality.f1, quality.auc)
+            for number, quality in enumerate(qualities)
+        ],
+        "fold int, n_train bigint, n_test bigint, f1 double, auc double",
+    )
 
 
 def compare_feature_groups(
@@ -120,23 +145,16 @@ def compare_feature_groups(
 ) -> DataFrame:
     """F1 and AUC of the classifier with each feature group alone and with ``all`` of them."""
     features = CampaignFeatures(stopWords=stop_words).fit(train)
-    variants = {group: features.restricted([group]) for group in FEATURE_GROUPS} | {"all": features}
-    candidates = [Candidate(variant, logistic_classifier(reg_param)) for variant in variants.values()]
-    qualities = measure_models([fit.model for fit in fit_candidates(train, candidates)], test)
-    n_train = train.where(features.can_encode()).count()
+    masks = {group: features.mask([group]) for group in FEATURE_GROUPS} | {"all": None}
+    candidates = [Candidate(logistic_classifier(reg_param), mask) for mask in masks.values()]
+    models = [fit.model for fit in fit_candidates(train, features, candidates)]
+    qualities = measure_models(models, test)
+    n_train = features.labels.look_up(train).count()
     return small_table(
         train.sparkSession,
         [
             (group, n_train, quality.n_test, quality.f1, quality.auc)
-            for group, quality in zip(variants, qualities)
+            for group, quality in zip(masks, qualities)
         ],
         "feature_group string, n_train bigint, n_test bigint, f1 double, auc double",
     )
-
-
-def _quality_per_model(scores: DataFrame, n_models: int) -> list[Quality]:
-    """Scores are stored first, because the exact AUC reads them twice."""
-    with scratch_table(scores) as stored:
-        report = quality_report(stored, ["model"]).withColumnRenamed("n_rows", "n_test")
-        results = {row[0]: row[1:] for row in report.select("model", *Quality._fields).collect()}
-    return [Quality(*results.get(position, ())) for position in range(n_models)]

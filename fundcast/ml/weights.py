@@ -7,6 +7,7 @@ for the ``intercept``.
 """
 
 from collections.abc import Collection
+from itertools import zip_longest
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,16 @@ from fundcast.functions.metrics import CONFUSION_CELLS, total
 from fundcast.ml.classifier import classifier_stage, feature_stage
 from fundcast.operators.categories import KINDS
 from fundcast.operators.evaluation import with_prediction
-from fundcast.operators.relational import MAX_BROADCAST_BYTES, broadcast_size, count_rows
+from fundcast.operators.relational import count_rows
 from fundcast.operators.roc import quality_report
 from fundcast.operators.terms import with_term_vector
 from fundcast.sources.tables import small_table
 from fundcast.sources.workspace import checkpointed
 
+# The largest model that is sent to the rows, and what one weight takes there besides its name.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_WEIGHT = 48
+
 
 def export_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A fitted logistic model as a weights table that gives the same probabilities.
@@ -32,14 +37,16 @@ def export_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     knows them.
     """
     features, fitted = feature_stage(model), classifier_stage(model)
-    weights = {
-        (kind, label): 0.0 for column, kind in KINDS.items() for label in features.getLabels(column)
-    }
-    weights.update(zip(features.slot_names(), fitted.coefficients.toArray()))
-    weights["intercept", "intercept"] = fitted.intercept
-    idf = {("term", term): value for term, value in zip(features.getTerms(), features.getIdf())}
-    rows = [(*name, idf.get(name), weight) for name, weight in weights.items()]
-    return small_table(spark, rows, schemas.MODEL_WEIGHTS)
+    coefficients = fitted.coefficients.toArray()
+    by_slot = list(zip_longest(range(len(coefficients)), features.getIdf(), coefficients))
+    fitted_slots = features.slots().join(
+        small_table(spark, by_slot, "slot int, idf double, weight double"), "slot"
+    )
+    without_slot = [
+        (KINDS[column], label, None, 0.0) for column, label in features.labels.rarest().collect()
+    ]
+    others = [*without_slot, ("intercept", "intercept", None, fitted.intercept)]
+    return small_table(spark, others, schemas.MODEL_WEIGHTS).unionByName(fitted_slots.drop("slot"))
 
 
 def score_with_weights(
@@ -57,7 +64,7 @@ def score_with_weights(
     """
     kind, feature, weight = F.col("kind"), F.col("feature"), F.col("weight")
     measured = weights.agg(
-        broadcast_size("feature").alias("n_bytes"),
+        total(F.octet_length(feature) + _BYTES_PER_WEIGHT).alias("n_bytes"),
         total(F.when(kind == "intercept", weight)).alias("intercept"),
         *(
             total(F.when((kind == "number") & (feature == name), weight)).alias(name)
@@ -86,11 +93,12 @@ def score_with_weights(
     )
 
 
-def evaluate_weights(prepared: DataFrame, weights: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def evaluate_weights(
+    prepared: DataFrame, weights: DataFrame, stop_words: Collection[str]
+) -> DataFrame:
     """One row: the labelled campaigns scored and skipped, confusion counts, F1 and exact AUC."""
-    scores = checkpointed(
-        score_with_weights(prepared, weights, stop_words).select("skipped", "final_status", "probability")
-    )
+    scored = score_with_weights(prepared, weights, stop_words)
+    scores = checkpointed(scored.select("skipped", "final_status", "probability"))
     return quality_report(scores.where(~F.col("skipped"))).select(
         F.col("n_rows").alias("n_scored"),
         count_rows(scores.where("skipped")).scalar().alias("n_skipped"),

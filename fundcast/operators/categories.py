@@ -4,40 +4,47 @@ Junk in these columns makes the number of labels grow with the data, so nothing
 they are few.
 """
 
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundcast.functions.metrics import total
 from fundcast.functions.vectors import one_hot_array
-from fundcast.operators.relational import (
-    MAX_BROADCAST_BYTES,
-    broadcast_size,
-    count_rows,
-    stack_columns,
-)
+from fundcast.operators.relational import count_rows, stack_columns
 from fundcast.schemas import CATEGORY_FEATURES
+from fundcast.sources.tables import small_table
 from fundcast.sources.workspace import checkpointed
 
 # The kind of feature that each category column yields.
 KINDS = {"country2": "country", "currency2": "currency"}
 
+# The labels of a column that are broadcast: so many at most, and none longer. That is 10 MB.
+MAX_FREQUENT_LABELS = 10_000
+_MAX_FREQUENT_LABEL_BYTES = 1_000
+
+_INDEXED = "column_name string, label string, label_index int, n_rows bigint"
+
 
-def count_labels(prepared: DataFrame) -> DataFrame:
-    """``n_rows`` per ``column_name`` and ``label``, over the rows that have both labels."""
+def count_labels(prepared: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` per group, ``column_name`` and ``label``, over the rows that have both labels."""
     labelled = prepared.where(F.isnotnull("country2") & F.isnotnull("currency2"))
-    cells = stack_columns(labelled, CATEGORY_FEATURES, "string")
-    return count_rows(cells, "column_name", F.col("column_value").alias("label"))
+    cells = stack_columns(labelled, CATEGORY_FEATURES, "string", keep=by)
+    return count_rows(cells, *by, "column_name", F.col("column_value").alias("label"))
 
 
-def index_labels(prepared: DataFrame) -> DataFrame:
-    """Number each column's labels from 0 by descending count, ties by code point.
+def rank_labels(counts: DataFrame) -> DataFrame:
+    """Number each column's counted labels from 0 by descending count, ties by code point.
 
     The labels are sorted across partitions. An index is the label's position in its partition
     plus the sizes of the partitions before it.
     """
     ordered = checkpointed(
-        count_labels(prepared)
-        .orderBy("column_name", F.desc("n_rows"), "label")
-        .withColumns({"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+        counts.orderBy("column_name", F.desc("n_rows"), "label").withColumns(
+            {"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+        )
     )
     up_to_here = Window.partitionBy("column_name").orderBy("range")
     labels_before = F.sum("n_labels").over(up_to_here) - F.col("n_labels")
@@ -55,25 +62,85 @@ def index_labels(prepared: DataFrame) -> DataFrame:
     )
 
 
-def one_hot_encode(prepared: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Add ``<kind>_index`` and ``<kind>_vector`` for country and currency.
+@dataclass(frozen=True)
+class LabelIndex:
+    """The ranked labels of both columns, ready to be looked up, and how many each column has.
 
-    The rarest label has no entry of its own and gives all zeros. Rows without a country drop out.
-    Labels are broadcast if they measure up to ``max_broadcast_bytes``; otherwise they are joined
-    by a shuffle, where adaptive execution splits the dominant label.
+    The ``frequent`` labels are bounded in number and length, and are broadcast. The ``rare`` ones,
+    if there are any, stay in the shared folder and are joined by a shuffle. Only rows without a
+    frequent label enter that shuffle, so the dominant country cannot skew it.
     """
-    indexes = checkpointed(index_labels(prepared))
-    sizes = indexes.groupBy("column_name").agg(F.count("*"), broadcast_size("label"))
-    measured = {column: (n_labels, n_bytes) for column, n_labels, n_bytes in sizes.collect()}
-
-    encoded = prepared
-    for column, kind in KINDS.items():
-        n_labels, n_bytes = measured.get(column, (1, 0))
-        labels = indexes.where(F.col("column_name") == column).select(
-            F.col("label").alias(column), F.col("label_index").alias(f"{kind}_index")
-        )
-        if n_bytes <= max_broadcast_bytes:
-            labels = F.broadcast(labels)
-        vector = one_hot_array(F.col(f"{kind}_index"), n_labels - 1)
-        encoded = encoded.join(labels, column).withColumn(f"{kind}_vector", vector)
-    return encoded
+
+    frequent: DataFrame
+    rare: DataFrame | None
+    sizes: Counter[str]
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, max_frequent: int = MAX_FREQUENT_LABELS
+    ) -> "LabelIndex":
+        """Rank the result of ``count_labels``. The index does not read ``counts`` again."""
+        is_short = F.octet_length("label") <= _MAX_FREQUENT_LABEL_BYTES
+        short_labels = counts.withColumn("label", F.when(is_short, F.col("label")))
+        listed = short_labels.limit(max_frequent + 1).collect()
+
+        if len(listed) <= max_frequent and all(row.label is not None for row in listed):
+            sizes, indexed = Counter(), []
+            for row in sorted(listed, key=lambda row: (-row.n_rows, row.label)):
+                indexed.append((row.column_name, row.label, sizes[row.column_name], row.n_rows))
+                sizes[row.column_name] += 1
+            return cls(small_table(counts.sparkSession, indexed, _INDEXED), None, sizes)
+
+        ranked = checkpointed(rank_labels(counts))
+        is_frequent = is_short & (F.col("label_index") < max_frequent)
+        sizes = Counter(dict(count_rows(ranked, "column_name").collect()))
+        return cls(ranked.where(is_frequent), ranked.where(~is_frequent), sizes)
+
+    def table(self) -> DataFrame:
+        """``column_name``, ``label``, ``label_index`` and ``n_rows`` of every label."""
+        return self.frequent if self.rare is None else self.frequent.unionByName(self.rare)
+
+    def width(self, column: str) -> int:
+        """The length of a column's one-hot vector, in which the rarest label has no entry."""
+        return max(self.sizes[column] - 1, 0)
+
+    def rarest(self) -> DataFrame:
+        """``column_name`` and ``label`` of each column's last label."""
+        last = F.max_by("label", "label_index").alias("label")
+        return self.table().groupBy("column_name").agg(last)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add ``country_index`` and ``currency_index``. Rows with an unknown label drop out."""
+        indexed = rows
+        for column in KINDS:
+            frequent = F.broadcast(_labels_of(self.frequent, column))
+            found = indexed.join(frequent, column)
+            if self.rare is not None:
+                others = indexed.join(frequent, column, "left_anti")
+                found = found.unionByName(others.join(_labels_of(self.rare, column), column))
+            indexed = found
+        return indexed
+
+    def count_unknown(self, rows: DataFrame) -> int:
+        """The number of rows that ``look_up`` drops. Only counts per label pair are joined."""
+        pairs = count_rows(rows, *KINDS)
+        for column in KINDS:
+            pairs = pairs.join(_labels_of(self.table(), column), column, "left")
+        unknown = pairs.where(F.isnull("country_index") | F.isnull("currency_index"))
+        return unknown.agg(total(F.col("n_rows"))).first()[0]
+
+
+def one_hot_encode(prepared: DataFrame, labels: LabelIndex) -> DataFrame:
+    """Add ``<kind>_index`` and ``<kind>_vector``, a plain array, for country and currency."""
+    return labels.look_up(prepared).withColumns(
+        {
+            f"{kind}_vector": one_hot_array(F.col(f"{kind}_index"), labels.width(column))
+            for column, kind in KINDS.items()
+        }
+    )
+
+
+def _labels_of(indexed: DataFrame, column: str) -> DataFrame:
+    return indexed.where(F.col("column_name") == column).select(
+        F.col("label").alias(column), F.col("label_index").alias(f"{KINDS[column]}_index")
+    )

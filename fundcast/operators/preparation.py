@@ -28,7 +28,7 @@ def keep_labelled(typed: DataFrame) -> DataFrame:
 
 
 def repair_codes(rows: DataFrame) -> DataFrame:
-    """Add ``country2``, recovered from shifted rows, and ``currency2``, null unless it is a code."""
+    """Add ``country2``, recovered from shifted rows, and ``currency2``, null if it is no code."""
     country, currency = F.col("country"), F.col("currency")
     return rows.withColumns(
         {

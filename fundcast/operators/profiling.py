@@ -83,7 +83,7 @@ def top_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 
 
 def top_combinations(rows: DataFrame, by: str, columns: Sequence[str], limit: int) -> DataFrame:
-    """The most frequent combinations of ``columns`` per value of ``by``; ties ascend, null first."""
+    """The most frequent combinations of ``columns`` per ``by``; ties ascend, null first."""
     counts = count_rows(rows, by, *columns)
     ranked = top_per_group(counts, [by], [F.desc("n_rows"), *columns], limit)
     return ranked.select(by, "place", *columns, "n_rows")
@@ -91,11 +91,10 @@ def top_combinations(rows: DataFrame, by: str, columns: Sequence[str], limit: in
 
 def top_code_pairs(raw: DataFrame, limit: int) -> DataFrame:
     """The most frequent country and currency pairs at the stages ``raw`` and ``repaired``."""
-    staged = repair_codes(raw).select(
-        F.stack(
-            F.lit(2), F.lit("raw"), "country", "currency", F.lit("repaired"), "country2", "currency2"
-        ).alias("stage", "country", "currency")
-    )
+    before = F.lit("raw"), "country", "currency"
+    after = F.lit("repaired"), "country2", "currency2"
+    both_stages = F.stack(F.lit(2), *before, *after).alias("stage", "country", "currency")
+    staged = repair_codes(raw).select(both_stages)
     return top_combinations(staged, "stage", ["country", "currency"], limit)
 
 

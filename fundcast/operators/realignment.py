@@ -60,6 +60,7 @@ def _reread_damaged(raw: DataFrame) -> DataFrame:
         F.from_csv(record, RAW.toDDL(), {"escape": '"'})
     )
     has_values = F.coalesce(*_AFTER_DESCRIPTION).isNotNull()
+    repair = F.when(has_values, F.col("damage")).otherwise(FRAGMENT)
     return (
         raw.withColumn("line", _as_line())
         .withColumn("damage", F.when(is_cut, REALIGNED).when(is_tail, LONE_TAIL).otherwise(INTACT))
@@ -70,7 +71,7 @@ def _reread_damaged(raw: DataFrame) -> DataFrame:
             ),
         )
         .select(F.inline(F.array(fields)), "damage")
-        .select(*RAW_COLUMNS, F.when(has_values, F.col("damage")).otherwise(FRAGMENT).alias("repair"))
+        .select(*RAW_COLUMNS, repair.alias("repair"))
     )
 
 

@@ -1,25 +1,16 @@
 """General building blocks that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.hashing import row_digest
-from fundcast.functions.metrics import total
+from fundcast.session import shuffle_partitions
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_ENTRY = 48
-
-
-def broadcast_size(key: str) -> Column:
-    """An aggregate: about how many bytes a lookup from a text ``key`` to a number takes."""
-    return total(F.octet_length(key) + _BYTES_PER_ENTRY)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# The most rows that the last task of a top-k may have to read.
+_MAX_MERGED_ROWS = 5_000_000
 
 
 def count_rows(rows: DataFrame, *by: str | Column) -> DataFrame:
@@ -35,6 +26,20 @@ def stack_columns(
     return alike.unpivot(list(keep), list(columns), "column_name", "column_value")
 
 
+def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
+    """The first ``limit`` rows in a total order.
+
+    Spark sends each partition's first rows to one task. Where thousands of partitions would make
+    those too many, they are merged in an intermediate step.
+    """
+    n_partitions = shuffle_partitions(rows)
+    if n_partitions * limit > _MAX_MERGED_ROWS:
+        position_in_partition = F.monotonically_increasing_id() % 2**33
+        leaders = rows.sortWithinPartitions(*order).where(position_in_partition < limit)
+        rows = leaders.repartition(math.isqrt(n_partitions), *rows.columns)
+    return rows.orderBy(*order).limit(limit)
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], limit: int
 ) -> DataFrame:
@@ -66,10 +71,11 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choo
 def distinct_difference(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows that equal no ``known`` row, where null equals null.
 
-    Unlike ``subtract``, this collapses copies on both sides before the shuffle, and shuffles only
-    a digest of each known row.
+    Unlike ``subtract``, this takes one shuffle and no join. Copies collapse before the shuffle, and
+    of a known row only a digest crosses it.
     """
     known = known.select(*rows.columns)
-    candidates = rows.withColumn("_digest", row_digest(rows)).dropDuplicates(["_digest"])
-    digests = known.select(row_digest(known).alias("_digest")).distinct()
-    return candidates.join(digests, "_digest", "left_anti").drop("_digest")
+    marks = known.select(row_digest(known).alias("_digest"), F.lit(True).alias("_known"))
+    candidates = rows.withColumns({"_digest": row_digest(rows), "_known": F.lit(False)})
+    both = candidates.unionByName(marks, allowMissingColumns=True)
+    return last_per_key(both, ["_digest"], ["_known"]).where(~F.col("_known")).select(*rows.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from fundcast.functions import metrics
-from fundcast.operators.relational import shuffle_partitions
+from fundcast.session import shuffle_partitions
 from fundcast.settings import THRESHOLD
 
 _BANDS_PER_PARTITION = 4

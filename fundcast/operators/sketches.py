@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.metrics import total
-from fundcast.operators.relational import count_rows, shuffle_partitions, stack_columns
+from fundcast.operators.relational import count_rows, stack_columns, top_rows
 from fundcast.operators.terms import term_occurrences
+from fundcast.session import shuffle_partitions
 from fundcast.sources.workspace import checkpointed
 
 # 2**14 retained hashes give distinct counts with a standard error of 0.8 percent.
@@ -72,7 +73,7 @@ def estimate_vocabulary(
     """About the ``size`` most frequent terms, each count within ``error`` of all occurrences."""
     terms = term_occurrences(documents, stop_words)
     counts = _estimate_counts(terms, [], "term", error)
-    frequent = checkpointed(counts.orderBy(F.desc("estimate"), "term").limit(size))
+    frequent = checkpointed(top_rows(counts, [F.desc("estimate"), "term"], size))
 
     # Terms that no sketch lists are all rarer than the error, so any of them can fill the list.
     shortfall = size - frequent.count()

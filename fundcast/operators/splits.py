@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.hashing import key_draw
-from fundcast.operators.relational import count_rows, shuffle_partitions
+from fundcast.operators.relational import count_rows
+from fundcast.session import shuffle_partitions
 from fundcast.settings import FIT_FRACTION, SEED, TRAIN_FRACTIONS
 from fundcast.sources.workspace import checkpointed
 
@@ -68,10 +69,8 @@ def divide_training(
 ) -> DataFrame:
     """Divide the training side at random into ``fit`` and ``validation``, whatever the class."""
     side = F.col("side")
-    return split.withColumn(
-        "side",
-        F.when(side != TRAIN, side).when(_second_draw(seed) < fit_fraction, FIT).otherwise(VALIDATION),
-    )
+    inner_side = F.when(_second_draw(seed) < fit_fraction, FIT).otherwise(VALIDATION)
+    return split.withColumn("side", F.when(side == TRAIN, inner_side).otherwise(side))
 
 
 def exact_split(

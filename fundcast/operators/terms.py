@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundcast.functions import text, vectors
 from fundcast.functions.metrics import total
-from fundcast.operators.relational import count_rows
+from fundcast.operators.relational import count_rows, top_rows
 from fundcast.settings import VOCAB_SIZE
 from fundcast.sources.tables import small_table
 
@@ -32,9 +32,9 @@ def term_occurrences(documents: DataFrame, stop_words: Collection[str]) -> DataF
 
 
 def term_statistics(
-    documents: DataFrame, stop_words: Collection[str], **subsets: Column
+    documents: DataFrame, stop_words: Collection[str], by: Sequence[str] = (), **subsets: Column
 ) -> DataFrame:
-    """``n_occurrences`` and ``doc_freq``, the number of rows holding it, of every term.
+    """``n_occurrences`` and ``doc_freq``, the number of rows holding it, per group and term.
 
     Each of ``subsets`` adds a column with the document frequency among the rows that meet its
     condition. A row lists its tokens and then its distinct tokens, so one aggregation counts
@@ -45,9 +45,9 @@ def term_statistics(
     return (
         documents.withColumns({"tokens": text.tokens(F.col("text")), **subsets})
         .withColumn("n_tokens", F.size(tokens))
-        .select(*subsets, "n_tokens", listing)
+        .select(*by, *subsets, "n_tokens", listing)
         .where(~text.is_stop_word(F.col("term"), stop_words))
-        .groupBy("term")
+        .groupBy(*by, "term")
         .agg(
             F.count_if(~distinct).alias("n_occurrences"),
             F.count_if(distinct).alias("doc_freq"),
@@ -56,6 +56,12 @@ def term_statistics(
     )
 
 
+def merge_statistics(statistics: DataFrame) -> DataFrame:
+    """The term statistics of a whole, from those of its parts."""
+    totals = [F.sum(name).alias(name) for name in ("n_occurrences", "doc_freq")]
+    return statistics.groupBy("term").agg(*totals)
+
+
 def most_frequent(statistics: DataFrame, size: int) -> DataFrame:
     """The ``size`` terms with most occurrences, ties by term, with ``term_index`` from 0.
 
@@ -63,7 +69,7 @@ def most_frequent(statistics: DataFrame, size: int) -> DataFrame:
     only the chosen terms.
     """
     order = [F.desc("n_occurrences"), F.col("term")]
-    chosen = statistics.orderBy(*order).limit(size)
+    chosen = top_rows(statistics, order, size)
     return chosen.withColumn("term_index", F.row_number().over(Window.orderBy(*order)) - 1)
 
 
@@ -80,8 +86,14 @@ def weigh_vocabulary(
     documents: DataFrame, stop_words: Collection[str], size: int = VOCAB_SIZE
 ) -> DataFrame:
     """The vocabulary with ``doc_freq`` and ``idf``; rows without terms count as documents."""
-    idf = text.inverse_document_frequency(F.col("doc_freq"), count_rows(documents).scalar())
-    vocabulary = most_frequent(term_statistics(documents, stop_words), size)
+    n_documents = count_rows(documents).scalar()
+    return vocabulary_from(term_statistics(documents, stop_words), n_documents, size)
+
+
+def vocabulary_from(statistics: DataFrame, n_documents: Column, size: int) -> DataFrame:
+    """The vocabulary with its counts and ``idf``, from the term statistics of ``n_documents``."""
+    idf = text.inverse_document_frequency(F.col("doc_freq"), n_documents)
+    vocabulary = most_frequent(statistics, size)
     return vocabulary.select("term", "term_index", "n_occurrences", "doc_freq", idf.alias("idf"))
 
 
@@ -117,7 +129,9 @@ def term_matrix(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def measure_coverage(documents: DataFrame, vocabulary: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def measure_coverage(
+    documents: DataFrame, vocabulary: DataFrame, sizes: Sequence[int]
+) -> DataFrame:
     """How much of tokenized ``documents`` a vocabulary covers when cut to each of ``sizes``."""
     terms = [term for _, term in sorted(vocabulary.select("term_index", "term").collect())]
     counted = with_term_vector(documents, "_vector", terms).select(

@@ -21,7 +21,9 @@ def faults() -> dict[str, Column]:
         "bad_goal": _unreadable("goal"),
         "bad_country": country.isNull() | cleaning.is_shifted(country),
         "bad_currency": cleaning.valid_currency(F.col("currency")).isNull(),
-        "bad_time": _unreadable("deadline") | _unreadable("created_at") | _unreadable("launched_at"),
+        "bad_time": (
+            _unreadable("deadline") | _unreadable("created_at") | _unreadable("launched_at")
+        ),
         "bad_outcome": ~cleaning.is_outcome(cleaning.lenient_int(F.col("final_status"))),
     }
 

@@ -7,7 +7,7 @@ from fundcast.functions.vectors import nonzero_entries
 from fundcast.ml.classifier import report_skipped
 from fundcast.ml.diagnostics import slot_statistics
 from fundcast.ml.features import CampaignFeatures
-from fundcast.operators.categories import index_labels, one_hot_encode
+from fundcast.operators.categories import LabelIndex, count_labels, one_hot_encode, rank_labels
 from fundcast.operators.splits import hash_holdout
 from fundcast.plans import sql
 from fundcast.sources.catalog import load, load_corpus
@@ -50,7 +50,7 @@ def _vectors_sql(fitted_on: str = "true") -> str:
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries and currencies indexed by frequency, as the classifier's encoders order them."""
-    return index_labels(load(spark, data_dir, "campaigns_prepared"))
+    return rank_labels(count_labels(load(spark, data_dir, "campaigns_prepared")))
 
 
 CATEGORY_INDEXES_SQL = _labels_sql("campaigns_prepared")
@@ -58,7 +58,8 @@ CATEGORY_INDEXES_SQL = _labels_sql("campaigns_prepared")
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's country and currency as indexes and one-hot vectors."""
-    return one_hot_encode(load(spark, data_dir, "campaigns_prepared")).select(
+    prepared = load(spark, data_dir, "campaigns_prepared")
+    return one_hot_encode(prepared, LabelIndex.from_counts(count_labels(prepared))).select(
         "project_id", "country_index", "currency_index", "country_vector", "currency_vector"
     )
 
@@ -85,7 +86,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "project_id",
             "final_status",
-            F.lit(len(features.slot_names())).alias("n_slots"),
+            F.lit(features.n_slots()).alias("n_slots"),
             F.col("entries.slot").alias("slots"),
             F.col("entries.value").alias("slot_values"),
         )

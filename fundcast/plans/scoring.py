@@ -12,7 +12,9 @@ from fundcast.sources.catalog import load, load_corpus, load_stop_words, table_p
 from fundcast.sources.workspace import new_location
 
 
-def _predictions(spark: SparkSession, data_dir: str, model_path: str, stop_words: list[str]) -> DataFrame:
+def _predictions(
+    spark: SparkSession, data_dir: str, model_path: str, stop_words: list[str]
+) -> DataFrame:
     pending, output = table_path(data_dir, "campaigns_pending"), new_location(spark, "predictions")
     run_scoring(spark, pending, model_path, output, stop_words, "parquet")
     return spark.read.schema(schemas.PREDICTIONS).parquet(output)

@@ -45,8 +45,8 @@ def scored(source: str) -> str:
         WITH {documents(source)},
         margins AS (
             SELECT document,
-                   sum(value * weight * if(kind = 'term', idf, 1) ORDER BY kind, feature) + coalesce(
-                       (SELECT sum(weight) FROM model_weights WHERE kind = 'intercept'), 0) AS margin
+                   sum(value * weight * if(kind = 'term', idf, 1) ORDER BY kind, feature)
+                   + {INTERCEPT} AS margin
             FROM {FEATURE_VALUES} JOIN model_weights USING (kind, feature) GROUP BY document)
         SELECT *, CASE WHEN NOT skipped THEN 1 / (1 + exp(-margin)) END AS probability,
                (probability > 0.3::DOUBLE)::INT AS prediction
@@ -108,6 +108,8 @@ FEATURE_VALUES = f"""(
     UNION ALL SELECT document, 'country', country2, 1 FROM documents
     UNION ALL SELECT document, 'currency', currency2, 1 FROM documents)"""
 
+INTERCEPT = "(SELECT coalesce(sum(weight), 0) FROM model_weights WHERE kind = 'intercept')"
+
 SKIP_REASON = """CASE
     WHEN country2 IS NULL THEN 'null_country'
     WHEN country2 NOT IN (SELECT feature FROM model_weights WHERE kind = 'country')

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,57 +12,44 @@ from fundcast.jobs.train import run_training
 from fundcast.jobs.workflow import run_workflow
 from fundcast.ml import classifier, diagnostics, tuning
 from fundcast.ml.classifier import logistic_classifier
+from fundcast.ml.trees import boosted_trees_classifier, fit_boosted_trees
 from fundcast.operators import splits
 from fundcast.operators.preparation import prepare_finished
-from fundcast.settings import GRID_VOCAB_SIZES, TUNED_REG_PARAM, VOCAB_SIZE
+from fundcast.settings import TUNED_REG_PARAM
 from fundcast.sources.catalog import load, load_corpus, load_stop_words, table_path
 from fundcast.sources.tables import small_table
 from fundcast.sources.workspace import new_location, scratch_table
 
 BACKTEST_START = datetime(2023, 1, 1, tzinfo=timezone.utc)
 
-_JUDGED = ("final_status", "probability", "prediction")
 
-
-def _fit_and_predict(
-    train: DataFrame,
-    test: DataFrame,
-    stop_words: list[str],
-    learner: ProbabilisticClassifier,
-    vocab_size: int = VOCAB_SIZE,
-) -> DataFrame:
-    model = classifier.fit_model(train, stop_words, learner, vocab_size)
+def _predictions(model: PipelineModel, test: DataFrame, *keep: str) -> DataFrame:
     classifier.report_skipped(classifier.feature_stage(model), test)
-    return classifier.predict(model, test)
+    predicted = classifier.predict(model, test)
+    return predicted.select("project_id", *keep, "final_status", "probability", "prediction")
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out campaigns as predicted by the unpenalised logistic classifier."""
     prepared, stop_words = load_corpus(spark, data_dir)
-    predicted = _fit_and_predict(*splits.hash_holdout(prepared), stop_words, logistic_classifier())
-    return predicted.select("project_id", *_JUDGED)
+    train, test = splits.hash_holdout(prepared)
+    return _predictions(classifier.fit_model(train, stop_words, logistic_classifier()), test)
 
 
 def boosted_trees_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out campaigns as predicted by boosted trees, on the grid's smallest vocabulary."""
+    """The held-out campaigns as predicted by gradient-boosted trees on the same features."""
     prepared, stop_words = load_corpus(spark, data_dir)
     train, test = splits.hash_holdout(prepared)
-    trees = classifier.boosted_trees_classifier()
-    predicted = _fit_and_predict(train, test, stop_words, trees, min(GRID_VOCAB_SIZES))
-    return predicted.select("project_id", *_JUDGED)
+    return _predictions(fit_boosted_trees(train, stop_words, boosted_trees_classifier()), test)
 
 
 def future_launch_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's campaigns launched from 2023 on, predicted by a model of the earlier ones."""
     prepared = prepare_finished(load(spark, data_dir, "campaigns_raw"), keep=["launched_at"])
     is_earlier = F.col("launched_at") < int(BACKTEST_START.timestamp())
-    predicted = _fit_and_predict(
-        prepared.where(is_earlier),
-        prepared.where(~is_earlier),
-        load_stop_words(spark, data_dir),
-        logistic_classifier(TUNED_REG_PARAM),
-    )
-    return predicted.select("project_id", "launched_at", *_JUDGED)
+    stop_words, penalised = load_stop_words(spark, data_dir), logistic_classifier(TUNED_REG_PARAM)
+    model = classifier.fit_model(prepared.where(is_earlier), stop_words, penalised)
+    return _predictions(model, prepared.where(~is_earlier), "launched_at")
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,18 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Starting a Spark session, and keeping one busy. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# How many pieces of work run at once. A fit caches its own training vectors, so this also bounds
+# the memory and disk that a grid search takes.
+PARALLEL_JOBS = 6
 
 # Adaptive execution splits skewed joins. The other two settings only save time: no web page is
 # served, and Python call sites are not recorded for every column expression.
@@ -15,7 +24,24 @@ _SETTINGS = {
 }
 
 
-def build_session(name: str = "fundcast", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "fundcast", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and partitions are left to ``spark-submit``."""
-    conf = SparkConf().setAll(list({**_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``work`` on a few items at a time, so that one's Spark jobs fill another's pauses."""
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        # Each item gets its own copy of the job group and other thread-local settings.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in running]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundcast import schemas
+from fundcast.session import shuffle_partitions
 from fundcast.sources.tables import HEADER_NAMES, conform
 
 # "csv" takes every line as one record, with backslash escapes, so doubled quotes and quoted line
@@ -18,7 +19,9 @@ _CSV_OPTIONS = {
 FORMATS = (*_CSV_OPTIONS, "parquet")
 
 HEADER = ",".join(HEADER_NAMES.get(name, name) for name in schemas.RAW_COLUMNS)
-LINES_PER_PART = 100_000
+
+# The least and the most lines of a restored file: about 5 MB and 500 MB.
+_PART_LINES = (20_000, 2_000_000)
 
 # One field with the comma before it, as the line-by-line reading cuts it.
 _LINE_FIELD = r',(?:"(?:\\"|[^"])*+"?)?[^,]*'
@@ -86,17 +89,25 @@ def write_export_files(
     lines: DataFrame,
     folder: str,
     whole_records: bool = False,
-    lines_per_part: int = LINES_PER_PART,
+    lines_per_part: int | None = None,
 ) -> None:
     """Lay ``(file_id, line_no, line)`` out as CSV files under a new ``folder``, in line order.
 
     One export may dwarf the others, so each is cut into parts of about ``lines_per_part`` lines,
-    which are written and later read in parallel. Every part starts with the standard header, in
-    place of the export's own line 1. With ``whole_records`` no cut falls inside a quoted line
-    break, as the RFC 4180 reading requires; that costs one more scan.
+    which are written and later read in parallel; by default that number follows the table's size.
+    Every part starts with the standard header, in place of the export's own line 1. With
+    ``whole_records`` no cut falls inside a quoted line break, as the RFC 4180 reading requires;
+    that costs one more scan.
     """
-    blocks = lines.withColumn("block", F.floor(F.col("line_no") / lines_per_part))
-    parts = _cut_between_records(blocks) if whole_records else blocks.withColumn("part", F.col("block"))
+    if lines_per_part is None:
+        least, most = _PART_LINES
+        lines_per_part = min(max(lines.count() // shuffle_partitions(lines), least), most)
+    block = F.floor(F.col("line_no") / lines_per_part)
+    if whole_records:
+        parts = _cut_between_records(lines.withColumn("block", block))
+    else:
+        parts = lines.withColumn("part", block)
+
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
     text = (
         F.when(F.col("line_no") == 1, HEADER)

@@ -34,11 +34,15 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/fundcast/{purpose}-{uuid.uuid4().hex}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Send Spark's checkpoints to the shared folder, even if it was named after the start."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, for results that the caller reads later."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 

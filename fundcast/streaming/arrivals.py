@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -54,7 +55,7 @@ class Arrivals:
                 # The table took this batch before a stop, but the stream's state still needs it.
                 batch.write.format("noop").mode("append").save()
 
-        self._run(stream, stream.writeStream.foreachBatch(add), table.path)
+        self._run(stream, stream.writeStream.outputMode("update").foreachBatch(add), table.path)
 
     def _run(self, stream: DataFrame, writer: DataStreamWriter, output: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -67,6 +68,21 @@ class Arrivals:
             query.stop()
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it, for ``Arrivals.add_to``.
+
+    ``dropDuplicates`` would send all copies of a row to one task, and a stuck sender can make most
+    of a batch copies. An aggregation collapses them before the shuffle. A row is new if the first
+    and the last batch that brought it have the same time.
+    """
+    seen = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    )
+    return seen.where("_is_new").drop("_is_new")
+
+
 @contextmanager
 def replay(rows: DataFrame, n_batches: int = 3) -> Iterator[Arrivals]:
     """All rows of a stored table as arriving files, to backfill a job in about ``n_batches`` steps.
@@ -75,8 +91,8 @@ def replay(rows: DataFrame, n_batches: int = 3) -> Iterator[Arrivals]:
     """
     spark = rows.sparkSession
     with TemporaryFolder(spark, new_location(spark, "replay")) as folder:
-        files = folder / "files"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(files.path)
+        files, rows_per_batch = folder / "files", math.ceil(rows.count() / n_batches)
+        rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(files.path)
         yield Arrivals(files.path, files_per_batch=math.ceil(files.count("*.parquet") / n_batches))
 
 

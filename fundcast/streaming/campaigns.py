@@ -37,7 +37,7 @@ def score_arriving(
     weights: DataFrame,
     stop_words: Collection[str],
 ) -> DataFrame:
-    """Append a prediction, or the mark ``skipped``, for every arriving campaign. Returns them all."""
+    """Append a prediction, or the mark ``skipped``, per arriving campaign. Returns them all."""
     prepared = preparation.prepare_pending(pending.read(spark, schemas.PENDING))
     predictions = score_with_weights(prepared, weights, stop_words).select(
         "project_id", "skipped", "probability", "prediction"

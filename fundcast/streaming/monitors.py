@@ -1,10 +1,11 @@
 """Daily figures on the update feed and the score log.
 
 A row delivered again must count once however late it comes, so these streams have no watermark.
-They remember every id, on disk, and nothing else about a row.
+They remember, on disk, every id with the few values that the figures need.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from fundcast.operators.evaluation import confusion_summary, usable_scores
 from fundcast.operators.validation import faults
 from fundcast.schemas import BIGINT, DOUBLE
 from fundcast.sources.versioned import VersionedTable
-from fundcast.streaming.arrivals import Arrivals
+from fundcast.streaming.arrivals import Arrivals, first_deliveries
 
 _QUALITY_COUNTS = (
     "n_updates",
@@ -57,7 +58,7 @@ def watch_data_quality(spark: SparkSession, updates: Arrivals, output: str) -> D
         *(found.cast("bigint").alias(name) for name, found in findings.items()),
     )
     table = daily_quality(spark, output)
-    updates.add_to(flags.dropDuplicates(["update_id"]), table)
+    updates.add_to(first_deliveries(flags), table)
     return table.read()
 
 
@@ -80,9 +81,7 @@ def watch_model_quality(spark: SparkSession, scores: Arrivals, output: str) -> D
         .select("score_id", *_MODEL_DAY, "final_status", "probability")
     )
     table = daily_confusion(spark, output)
-    scores.add_to(
-        dated.dropDuplicates(["score_id"]), table, lambda batch: confusion_summary(batch, _MODEL_DAY)
-    )
+    scores.add_to(first_deliveries(dated), table, partial(confusion_summary, by=_MODEL_DAY))
     return table.read()
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast import schemas
-from fundcast.functions.text import inverse_document_frequency
-from fundcast.operators.terms import most_frequent, term_statistics
+from fundcast.operators.terms import merge_statistics, term_statistics, vocabulary_from
 from fundcast.schemas import BIGINT, STRING
 from fundcast.settings import VOCAB_SIZE
 from fundcast.sources.versioned import VersionedTable
@@ -21,22 +20,14 @@ def running_term_counts(spark: SparkSession, path: str) -> VersionedTable:
 
     The ``doc_freq`` of its null term is the number of documents.
     """
-
-    def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("term").agg(
-            F.sum("n_occurrences").alias("n_occurrences"), F.sum("doc_freq").alias("doc_freq")
-        )
-
-    return VersionedTable(spark, path, _COUNTS, combine)
+    return VersionedTable(spark, path, _COUNTS, merge_statistics)
 
 
 def current_vocabulary(spark: SparkSession, path: str, size: int = VOCAB_SIZE) -> DataFrame:
     """The vocabulary with counts and ``idf``, by the running counts at ``path``."""
     counts = running_term_counts(spark, path).read()
     n_documents = counts.where(F.isnull("term")).agg(F.sum("doc_freq")).scalar()
-    idf = inverse_document_frequency(F.col("doc_freq"), n_documents)
-    vocabulary = most_frequent(counts.where(F.isnotnull("term")), size)
-    return vocabulary.select("term", "term_index", "n_occurrences", "doc_freq", idf.alias("idf"))
+    return vocabulary_from(counts.where(F.isnotnull("term")), n_documents, size)
 
 
 def count_arriving_terms(
