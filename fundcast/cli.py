@@ -1,6 +1,5 @@
 """The command line: every job by name, with the locations that it reads and writes."""
 
-import argparse
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -11,7 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from fundcast import schemas, settings
-from fundcast.jobs import prepare, score, train, validate, workflow
+from fundcast.jobs import prepare, profile, score, train, validate, workflow
 from fundcast.jobs.maintain import PreparedStore
 from fundcast.ml.tuning import Grid
 from fundcast.plans import named_queries
@@ -46,6 +45,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--files-per-batch": {"type": int, "default": Arrivals.files_per_batch},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--output": {"help": "write the whole result here as Parquet, in place of showing it"},
+    "--top": {"help": "how many frequent values to list per column", "type": int, "default": 20},
     "--show": {"help": "how many rows to show", "type": int, "default": 20},
 }
 _GRID = ("--stop-words", "--reg-params", "--vocab-sizes")
@@ -62,6 +62,14 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+@_command("profile", "export", "--format", "--top")
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Show an export's nulls, number ranges and frequent values, and what cleaning would do."""
+    for title, table in profile.profile_export(spark, args.export, args.format, args.top).items():
+        print(title)
+        table.show(len(schemas.RAW_COLUMNS) * args.top, truncate=40)
+
+
 @_command("prepare", "export", "table", "--format")
 def _prepare(spark: SparkSession, args: Namespace) -> prepare.PreparationReport:
     """Turn an export of finished campaigns into the prepared table."""
@@ -98,6 +106,19 @@ def _export_weights(spark: SparkSession, args: Namespace) -> None:
     score.run_weights_export(spark, args.table, args.output, stop_words, args.reg_param)
 
 
+@_command("export-portable", "model", "output")
+def _export_portable(spark: SparkSession, args: Namespace) -> None:
+    """Copy a saved model as Spark's own stages, to be loaded without this library."""
+    score.run_portable_export(spark, args.model, args.output)
+
+
+@_command("evaluate", "table", "model", "--stop-words")
+def _evaluate(spark: SparkSession, args: Namespace) -> score.EvaluationReport:
+    """Measure a saved model or a weights table on a prepared table."""
+    stop_words = read_stop_words(spark, args.stop_words)
+    return score.run_evaluation(spark, args.table, args.model, stop_words)
+
+
 @_command("score", "export", "model", "output", "--format", "--stop-words")
 def _score(spark: SparkSession, args: Namespace) -> score.ScoringReport:
     """Predict an export of pending campaigns with a saved model or a weights table."""
@@ -192,7 +213,7 @@ def _arrivals(args: Namespace) -> Arrivals:
 
 
 def build_parser() -> ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fundcast", description=__doc__)
+    parser = ArgumentParser(prog="fundcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

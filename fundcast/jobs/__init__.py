@@ -1 +1 @@
-"""Batch jobs. Each takes the locations of its inputs and outputs, and returns and logs a report."""
+"""Batch jobs. Each takes the locations of its inputs and outputs, and reports what it did."""

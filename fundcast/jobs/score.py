@@ -1,4 +1,4 @@
-"""The scoring job, and publishing a model as the table of weights that it can read."""
+"""Jobs that use a stored model, and jobs that publish one for other systems."""
 
 import logging
 from collections.abc import Collection
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fundcast import schemas
 from fundcast.jobs.maintain import read_prepared
-from fundcast.ml import classifier
-from fundcast.ml.weights import export_weights, score_with_weights
+from fundcast.ml import classifier, tuning
+from fundcast.ml.portable import as_stock_stages
+from fundcast.ml.weights import evaluate_weights, export_weights, score_with_weights
 from fundcast.operators.preparation import prepare_pending
 from fundcast.settings import TUNED_REG_PARAM
 from fundcast.sources.exports import read_export
@@ -27,6 +28,14 @@ class ScoringReport:
     n_skipped: int
 
 
+@dataclass(frozen=True)
+class EvaluationReport:
+    """Rows that a model skipped, and its quality on the others."""
+
+    n_skipped: int
+    quality: tuning.Quality
+
+
 def load_weights(
     spark: SparkSession, model_path: str, stop_words: Collection[str]
 ) -> tuple[DataFrame, Collection[str]]:
@@ -66,6 +75,26 @@ def run_scoring(
     return report
 
 
+def run_evaluation(
+    spark: SparkSession, table: str, model_path: str, stop_words: Collection[str] = ()
+) -> EvaluationReport:
+    """Measure a saved pipeline, or a weights table with ``stop_words``, on a prepared table."""
+    prepared = read_prepared(spark, table)
+    if classifier.is_saved_model(spark, model_path):
+        model = classifier.load_model(model_path)
+        [quality] = tuning.measure_models([model], prepared)
+        n_skipped = classifier.feature_stage(model).labels.count_unknown(prepared)
+    else:
+        weights = read_table(spark, model_path, schemas.MODEL_WEIGHTS)
+        measured = evaluate_weights(prepared, weights, stop_words).first().asDict()
+        n_skipped = measured.pop("n_skipped")
+        quality = tuning.Quality(n_test=measured.pop("n_scored"), **measured)
+
+    report = EvaluationReport(n_skipped, quality)
+    log.info("evaluated %s on %s: %s", model_path, table, report)
+    return report
+
+
 def run_weights_export(
     spark: SparkSession,
     table: str,
@@ -78,3 +107,10 @@ def run_weights_export(
     converging = classifier.logistic_classifier(reg_param, classifier.UNTIL_CONVERGED)
     model = classifier.fit_model(read_prepared(spark, table), stop_words, converging)
     replace_table(export_weights(spark, model), output)
+
+
+def run_portable_export(spark: SparkSession, model_path: str, output: str) -> None:
+    """Save a copy of a saved model that is made of Spark's own stages, replacing ``output``."""
+    classifier.check_model_location(spark, output, inputs=[model_path])
+    portable = as_stock_stages(spark, classifier.load_model(model_path))
+    classifier.save_model(spark, portable, output)

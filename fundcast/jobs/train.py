@@ -31,6 +31,8 @@ class ModelReport:
 
 @dataclass(frozen=True)
 class TrainingReport:
+    """The training rows, both models on the same test rows, and every point of the grid."""
+
     n_train: int
     baseline: ModelReport
     tuned: ModelReport

@@ -2,9 +2,8 @@
 
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import product
-from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -32,7 +31,8 @@ class Grid:
     vocab_sizes: Sequence[int] = settings.GRID_VOCAB_SIZES
 
 
-class Trial(NamedTuple):
+@dataclass(frozen=True)
+class Trial:
     """One point of the grid and its result on the validation rows."""
 
     reg_param: float
@@ -41,7 +41,8 @@ class Trial(NamedTuple):
     f1: float | None = None
 
 
-class Quality(NamedTuple):
+@dataclass(frozen=True)
+class Quality:
     """A model's result on the test rows that it could score."""
 
     n_test: int = 0
@@ -86,7 +87,8 @@ def measure_models(models: Sequence[PipelineModel], test: DataFrame) -> list[Qua
     """
     with scratch_table(predict_with_each(models, test)) as scores:
         report = quality_report(scores, ["model"]).withColumnRenamed("n_rows", "n_test")
-        results = {row[0]: row[1:] for row in report.select("model", *Quality._fields).collect()}
+        measures = report.select("model", *(field.name for field in fields(Quality)))
+        results = {row[0]: row[1:] for row in measures.collect()}
     return [Quality(*results.get(position, ())) for position in range(len(models))]
 
 

@@ -25,6 +25,9 @@ from fundcast.operators.terms import with_term_vector
 from fundcast.sources.tables import small_table
 from fundcast.sources.workspace import checkpointed
 
+# The log-odds of success are the sum of these columns.
+MARGIN_PARTS = ("text_margin", "number_margin", "category_margin", "intercept")
+
 # The largest model that is sent to the rows, and what one weight takes there besides its name.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_WEIGHT = 48
@@ -55,9 +58,9 @@ def score_with_weights(
     stop_words: Collection[str],
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Add ``skipped``, ``probability`` and ``prediction`` to every prepared campaign.
+    """Add ``skipped``, the ``MARGIN_PARTS``, ``probability`` and ``prediction`` to every campaign.
 
-    A campaign whose country or currency the model does not list is skipped and gets nulls.
+    A campaign whose country or currency the model does not list is skipped and has no probability.
 
     A model that measures up to ``max_broadcast_bytes`` is sent to the rows, so nothing is shuffled
     and ``prepared`` may be a stream. A larger one is joined to them, in batch only.
@@ -81,16 +84,18 @@ def score_with_weights(
         labels = _label_weights(weights, column)
         rows = rows.join(F.broadcast(labels) if is_small else labels, column, "left")
 
-    category_margin = F.col("_country2_weight") + F.col("_currency2_weight")
     number_margin = sum(F.col(name) * measured[name] for name in schemas.NUMERIC_FEATURES)
-    margin = category_margin + number_margin + measured.intercept + F.col("_text_margin")
-    return with_prediction(
-        rows.select(
-            *prepared.columns,
-            category_margin.isNull().alias("skipped"),
-            (1 / (1 + F.exp(-margin))).alias("probability"),
-        )
+    category_margin = F.col("_country2_weight") + F.col("_currency2_weight")
+    parts = rows.select(
+        *prepared.columns,
+        category_margin.isNull().alias("skipped"),
+        "text_margin",
+        number_margin.alias("number_margin"),
+        category_margin.alias("category_margin"),
+        F.lit(measured.intercept).alias("intercept"),
     )
+    margin = sum(F.col(part) for part in MARGIN_PARTS)
+    return with_prediction(parts.withColumn("probability", 1 / (1 + F.exp(-margin))))
 
 
 def evaluate_weights(
@@ -155,7 +160,7 @@ def _text_margin_by_lookup(prepared: DataFrame, effects: DataFrame) -> DataFrame
     known = effects.toArrow().sort_by("term").to_pydict()
     weighted = with_term_vector(prepared, "_effects", known["term"], known["effect"])
     margin = vectors.array_sum(vectors.stored_values(F.col("_effects")))
-    return weighted.select(*prepared.columns, margin.alias("_text_margin"))
+    return weighted.select(*prepared.columns, margin.alias("text_margin"))
 
 
 def _text_margin_by_join(prepared: DataFrame, effects: DataFrame) -> DataFrame:
@@ -167,6 +172,6 @@ def _text_margin_by_join(prepared: DataFrame, effects: DataFrame) -> DataFrame:
         .select("_text_digest", F.explode(text.tokens(F.col("text"))).alias("term"))
         .join(effects, "term")
         .groupBy("_text_digest")
-        .agg(F.sum("effect").alias("_text_margin"))
+        .agg(F.sum("effect").alias("text_margin"))
     )
-    return keyed.join(margins, "_text_digest", "left").fillna({"_text_margin": 0.0})
+    return keyed.join(margins, "_text_digest", "left").fillna({"text_margin": 0.0})

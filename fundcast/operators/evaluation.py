@@ -1,6 +1,6 @@
-"""Metrics at a decision threshold, for rows with a ``final_status`` and a ``probability``.
+"""Metrics that need no ordering, for rows with a ``final_status`` and a ``probability``.
 
-All of them start from confusion counts, so a few numbers per group and task reach the shuffle.
+All of them are made of counts and sums, so a few numbers per group and task reach the shuffle.
 """
 
 from collections.abc import Sequence
@@ -87,3 +87,18 @@ def sweep_thresholds(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(*metrics.confusion_counts(F.col("final_status"), prediction, F.col("n_rows")))
         .withColumn("f1", metrics.weighted_f1())
     )
+
+
+def calibration(scores: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
+    """Promised against observed success per group and equally wide ``probability_bin``, from 0.
+
+    ``brier`` is the mean squared difference between probability and outcome.
+    """
+    probability, outcome = F.col("probability"), F.col("final_status")
+    own_bin = F.least(F.floor(probability * n_bins), F.lit(n_bins - 1)).cast("int")
+    return scores.groupBy(*by, own_bin.alias("probability_bin")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg(outcome).alias("success_rate"),
+        F.avg((probability - outcome) ** 2).alias("brier"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from fundcast.functions import metrics
+from fundcast.operators.relational import last_per_key
 from fundcast.session import shuffle_partitions
 from fundcast.settings import THRESHOLD
 
@@ -22,7 +23,7 @@ _MAX_BANDS = 20_000
 
 
 def roc_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One point per group and distinct score: the rows at or above it, as counts and rates."""
+    """Per group and distinct score, counts and rates if rows at or above it are predicted 1."""
     levels = _score_levels(scores, by)
     whole_group = Window.partitionBy(*by)
     downwards = whole_group.orderBy(F.desc("band"))
@@ -49,12 +50,26 @@ def roc_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.col("probability").alias("threshold"),
             "tp",
             "fp",
+            (F.col("all_successful") - F.col("tp")).alias("fn"),
+            (F.col("all_failed") - F.col("fp")).alias("tn"),
             F.try_divide("tp", "all_successful").alias("tpr"),
             F.try_divide("fp", "all_failed").alias("fpr"),
         )
     )
 
 
+def best_cut(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the point of the ROC curve with the highest weighted ``f1``.
+
+    F1 is compared at 12 decimals, and ties go to the higher threshold.
+    """
+    points = roc_points(scores, by).select(
+        *by, "threshold", *metrics.CONFUSION_CELLS, metrics.weighted_f1().alias("f1")
+    )
+    compared = points.withColumn("merit", F.round("f1", 12))
+    return last_per_key(compared, by, ["merit", "threshold"]).drop("merit")
+
+
 def quality_report(
     scores: DataFrame, by: Sequence[str] = (), threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -102,7 +102,7 @@ def with_term_vector(
 ) -> DataFrame:
     """Add a sparse vector of each term's occurrences in the row, times its weight if given."""
     counts = "_counts" if weights else output
-    counter = _term_counter(documents.sparkSession, terms)
+    counter = term_counter(documents.sparkSession, terms)
     counted = counter.setInputCol("_tokens").setOutputCol(counts).transform(
         documents.withColumn("_tokens", text.tokens(F.col("text")))
     )
@@ -174,7 +174,7 @@ def success_by_term(
     )
 
 
-def _term_counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+def term_counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
     """Spark's term counter for a given vocabulary.
 
     ``from_vocabulary`` makes one call to the JVM per term, which takes seconds. Terms hold no

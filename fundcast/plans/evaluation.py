@@ -69,7 +69,7 @@ ROC_AUC_SQL = f"""
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's full ROC curve, with one point per distinct score."""
-    return roc.roc_points(_usable_scores(spark, data_dir), _MODEL)
+    return roc.roc_points(_usable_scores(spark, data_dir), _MODEL).drop("fn", "tn")
 
 
 ROC_CURVE_SQL = f"""
@@ -82,6 +82,32 @@ ROC_CURVE_SQL = f"""
           WINDOW downwards AS (PARTITION BY model_id ORDER BY probability DESC))"""
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score from which each model should predict success to reach its highest weighted F1."""
+    return roc.best_cut(_usable_scores(spark, data_dir), _MODEL)
+
+
+BEST_THRESHOLDS_SQL = f"""
+    SELECT *, {sql.F1} AS f1 FROM (
+        SELECT model_id, threshold, max(fp) OVER model - fp AS tn, fp,
+               max(tp) OVER model - tp AS fn, tp
+        FROM ({ROC_CURVE_SQL}) WINDOW model AS (PARTITION BY model_id))
+    QUALIFY row_number() OVER (
+        PARTITION BY model_id ORDER BY round(f1, 12) DESC, threshold DESC) = 1"""
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities come true, in ten bins from 0 to 1."""
+    return evaluation.calibration(_usable_scores(spark, data_dir), _MODEL)
+
+
+PROBABILITY_CALIBRATION_SQL = f"""
+    SELECT model_id, least(floor(probability * 10), 9)::INT AS probability_bin, count(*) AS n_rows,
+           avg(probability) AS mean_probability, avg(final_status) AS success_rate,
+           avg((probability - final_status) ** 2) AS brier
+    FROM {sql.USABLE_SCORES} GROUP BY ALL"""
+
+
 def metrics_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weighted F1 and AUC per country, to find the markets where it fails."""
     by = ["model_id", "country2"]

@@ -1,17 +1,23 @@
 """Queries that apply a stored model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundcast import schemas
 from fundcast.jobs.score import run_scoring
 from fundcast.jobs.train import run_final_fit
-from fundcast.ml.weights import evaluate_weights, skip_reasons
+from fundcast.ml.weights import MARGIN_PARTS, evaluate_weights, score_with_weights, skip_reasons
+from fundcast.operators.drift import feature_drift
 from fundcast.operators.preparation import prepare_pending
 from fundcast.plans import sql
 from fundcast.sources.catalog import load, load_corpus, load_stop_words, table_path
 from fundcast.sources.workspace import new_location
 
 
+def _prepared_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare_pending(load(spark, data_dir, "campaigns_pending"))
+
+
 def _predictions(
     spark: SparkSession, data_dir: str, model_path: str, stop_words: list[str]
 ) -> DataFrame:
@@ -30,6 +36,18 @@ SCORE_PENDING_CAMPAIGNS_SQL = f"""
     SELECT project_id, probability, prediction FROM {sql.SCORED_PENDING} WHERE NOT skipped"""
 
 
+def explain_pending_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each pending campaign gets its probability: its log-odds, divided by feature group."""
+    weights, stop_words = load(spark, data_dir, "model_weights"), load_stop_words(spark, data_dir)
+    scored = score_with_weights(_prepared_pending(spark, data_dir), weights, stop_words)
+    return scored.where(~F.col("skipped")).select("project_id", *MARGIN_PARTS, "probability")
+
+
+EXPLAIN_PENDING_PREDICTIONS_SQL = f"""
+    SELECT project_id, text_margin, number_margin, category_margin, intercept, probability
+    FROM {sql.SCORED_PENDING} WHERE NOT skipped"""
+
+
 def train_and_predict_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the tuned classifier on all known outcomes, then score the pending campaigns."""
     stop_words, model_path = load_stop_words(spark, data_dir), new_location(spark, "model")
@@ -39,8 +57,7 @@ def train_and_predict_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and unseen labels for which the stored model skips pending campaigns."""
-    pending = prepare_pending(load(spark, data_dir, "campaigns_pending"))
-    return skip_reasons(pending, load(spark, data_dir, "model_weights"))
+    return skip_reasons(_prepared_pending(spark, data_dir), load(spark, data_dir, "model_weights"))
 
 
 SKIPPED_CATEGORIES_SQL = f"""
@@ -50,6 +67,33 @@ SKIPPED_CATEGORIES_SQL = f"""
     WHERE reason IS NOT NULL GROUP BY reason, label"""
 
 
+def pending_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the pending campaigns has moved away from the training table."""
+    known = load(spark, data_dir, "campaigns_prepared")
+    return feature_drift(known, _prepared_pending(spark, data_dir))
+
+
+PENDING_FEATURE_DRIFT_SQL = f"""
+    WITH campaigns AS (
+        SELECT *, false AS is_new FROM campaigns_prepared
+        UNION ALL BY NAME SELECT *, true AS is_new FROM {sql.PREPARED_PENDING}),
+    cells AS (
+        SELECT is_new,
+               unnest({sql.NUMBER_NAMES} || ['text_length', 'country2', 'currency2']) AS feature,
+               unnest([if(x = -1, NULL, if(x < 0, '-', '') || length(bin(floor(abs(x))::BIGINT)))
+                       FOR x IN [days_campaign, hours_prep, goal, length(text)]]
+                      || [country2, currency2]) AS cell
+        FROM campaigns),
+    shares AS (
+        SELECT feature, bool_and(is_new) AS is_unseen,
+               (count_if(is_new) + 0.5) / sum(count_if(is_new) + 0.5) OVER own AS p,
+               (count_if(NOT is_new) + 0.5) / sum(count_if(NOT is_new) + 0.5) OVER own AS q
+        FROM cells GROUP BY feature, cell WINDOW own AS (PARTITION BY feature))
+    SELECT feature, count(*) AS n_bins, count(*) FILTER (is_unseen) AS n_unseen_bins,
+           sum((p - q) * ln(p / q)) AS stability_index
+    FROM shares GROUP BY feature"""
+
+
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, weighted F1, confusion counts and skipped rows of the stored model on known outcomes."""
     prepared, stop_words = load_corpus(spark, data_dir)

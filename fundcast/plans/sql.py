@@ -43,11 +43,16 @@ def scored(source: str) -> str:
     """Prepared rows with ``skipped``, ``probability`` and ``prediction`` by ``model_weights``."""
     return f"""(
         WITH {documents(source)},
+        effects AS (
+            SELECT *, value * weight * if(kind = 'term', idf, 1) AS effect
+            FROM {FEATURE_VALUES} JOIN model_weights USING (kind, feature)),
         margins AS (
-            SELECT document,
-                   sum(value * weight * if(kind = 'term', idf, 1) ORDER BY kind, feature)
-                   + {INTERCEPT} AS margin
-            FROM {FEATURE_VALUES} JOIN model_weights USING (kind, feature) GROUP BY document)
+            SELECT document, coalesce(sum(effect) FILTER (kind = 'term'), 0) AS text_margin,
+                   coalesce(sum(effect) FILTER (kind = 'number'), 0) AS number_margin,
+                   sum(effect) FILTER (kind IN ('country', 'currency')) AS category_margin,
+                   {INTERCEPT} AS intercept,
+                   sum(effect ORDER BY kind, feature) + {INTERCEPT} AS margin
+            FROM effects GROUP BY document)
         SELECT *, CASE WHEN NOT skipped THEN 1 / (1 + exp(-margin)) END AS probability,
                (probability > 0.3::DOUBLE)::INT AS prediction
         FROM (SELECT *, {SKIP_REASON} IS NOT NULL AS skipped FROM documents)

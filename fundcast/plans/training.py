@@ -1,8 +1,10 @@
 """Queries that fit, tune and examine classifiers."""
 
+from dataclasses import astuple
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from fundcast.jobs.train import run_training
 from fundcast.jobs.workflow import run_workflow
 from fundcast.ml import classifier, diagnostics, tuning
 from fundcast.ml.classifier import logistic_classifier
+from fundcast.ml.portable import as_stock_stages
 from fundcast.ml.trees import boosted_trees_classifier, fit_boosted_trees
 from fundcast.operators import splits
 from fundcast.operators.preparation import prepare_finished
@@ -75,6 +78,23 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def portable_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out campaigns as predicted by a copy of the model saved as Spark's own stages."""
+    prepared, stop_words = load_corpus(spark, data_dir)
+    train, test = splits.hash_holdout(prepared)
+    fitted = classifier.fit_model(train, stop_words, logistic_classifier(TUNED_REG_PARAM))
+
+    path = new_location(spark, "portable-model")
+    classifier.save_model(spark, as_stock_stages(spark, fitted), path)
+    predicted = PipelineModel.load(path).transform(test)
+    return predicted.select(
+        "project_id",
+        "final_status",
+        vector_to_array(F.col("probability"))[1].alias("probability"),
+        F.col("prediction").cast("int"),
+    )
+
+
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation F1 of all twelve penalties and vocabulary sizes, and which one wins."""
     prepared, stop_words = load_corpus(spark, data_dir)
@@ -84,7 +104,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     winner = tuning.best_trial(trials)
     return small_table(
         spark,
-        [(*trial, trial is winner) for trial in trials],
+        [(*astuple(trial), trial is winner) for trial in trials],
         "reg_param double, vocab_size int, n_validation bigint, f1 double, is_best boolean",
     )
 
@@ -96,7 +116,7 @@ def train_and_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(
         spark,
         [
-            (name, model.reg_param, model.vocab_size, report.n_train, *model.quality)
+            (name, model.reg_param, model.vocab_size, report.n_train, *astuple(model.quality))
             for name, model in {"baseline": report.baseline, "tuned": report.tuned}.items()
         ],
         "model_name string, reg_param double, vocab_size int, n_train bigint, n_test bigint, "

@@ -30,7 +30,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     collected = rows.collect() if isinstance(rows, DataFrame) else rows
-    return sorted(map(tuple, collected), key=_row_order)
+    values = (row.values() if isinstance(row, dict) else row for row in collected)
+    return sorted(map(tuple, values), key=_row_order)
 
 
 def _row_order(row: Sequence) -> list:

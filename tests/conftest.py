@@ -13,7 +13,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Short jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -24,6 +27,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """A data folder of some thousand campaigns, below the folder that TEST_DATA_DIR names."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

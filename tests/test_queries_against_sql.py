@@ -5,6 +5,7 @@ import sys
 import pytest
 
 from fundcast.plans import named_queries
+from tests import samples
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
@@ -15,7 +16,18 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    return samples.write_data_folder(tmp_path_factory.mktemp("odd"), **samples.ODD_TABLES)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return samples.write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
+def test_query_matches_its_statement(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
