@@ -51,12 +51,12 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
 _GRID = ("--stop-words", "--reg-params", "--vocab-sizes")
 _PACE = ("--files-per-batch", "--interval")
 
-_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
-        _COMMANDS[name] = run, arguments
+        COMMANDS[name] = run, arguments
         return run
 
     return register
@@ -215,7 +215,7 @@ def _arrivals(args: Namespace) -> Arrivals:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fundcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (run, arguments) in _COMMANDS.items():
+    for name, (run, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:

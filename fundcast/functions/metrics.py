@@ -9,6 +9,11 @@ from fundcast.settings import THRESHOLD
 CONFUSION_CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 
+def sigmoid(log_odds: Column) -> Column:
+    """The probability that belongs to log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def predicted_outcome(probability: Column, threshold: Column | float = THRESHOLD) -> Column:
     """1 if the probability is strictly above the threshold, else 0; null without one."""
     return (probability > threshold).cast("int")

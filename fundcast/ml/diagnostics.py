@@ -4,7 +4,6 @@ from collections.abc import Collection, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundcast import settings
 from fundcast.functions import vectors
+from fundcast.functions.metrics import sigmoid
 from fundcast.ml.classifier import (
     UNTIL_CONVERGED,
     Candidate,
@@ -102,15 +102,35 @@ def penalty_path(
 
 
 def numeric_odds(prepared: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """The maximum-likelihood log-odds of success per unit of each column, and the intercept."""
+    """The maximum-likelihood log-odds of success per unit of each column, and the intercept.
+
+    Spark's solver stops once the loss no longer changes in double precision, which leaves weights
+    good to about six digits. One Newton step from there doubles that.
+    """
     assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(prepared)
-    fitted = LogisticRegression(
-        labelCol="final_status", family="binomial", maxIter=UNTIL_CONVERGED, tol=0.0
-    ).fit(assembled)
+    fitted = logistic_classifier(max_iterations=UNTIL_CONVERGED).setTol(0.0).fit(assembled)
+    weights = np.array([fitted.intercept, *fitted.coefficients.toArray()])
+    if np.isfinite(weights).all():
+        weights += _newton_step(prepared, columns, weights)
+
     n_rows = prepared.count()
-    weights = zip(["intercept", *columns], [fitted.intercept, *fitted.coefficients.toArray()])
     return small_table(
         prepared.sparkSession,
-        [(feature, weight, n_rows) for feature, weight in weights],
+        [(feature, weight, n_rows) for feature, weight in zip(["intercept", *columns], weights)],
         "feature string, weight double, n_rows bigint",
     )
+
+
+def _newton_step(prepared: DataFrame, columns: Sequence[str], weights: np.ndarray) -> np.ndarray:
+    """The correction to nearly optimal weights, from the likelihood's slope and curvature."""
+    values = [F.lit(1.0), *(F.col(name).cast("double") for name in columns)]
+    chance = sigmoid(sum(value * weight for value, weight in zip(values, weights.tolist())))
+    residual, variance = F.col("final_status") - chance, chance * (1 - chance)
+    slope, curvature = prepared.agg(
+        F.array([F.sum(residual * a) for a in values]),
+        F.array([F.array([F.sum(variance * a * b) for b in values]) for a in values]),
+    ).first()
+
+    # The columns differ in size by many orders, so the system is solved with a unit diagonal.
+    scale = np.sqrt(np.diag(curvature)).clip(min=1e-100)
+    return np.linalg.pinv(curvature / np.outer(scale, scale)) @ (slope / scale) / scale

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundcast import schemas
 from fundcast.functions import text, vectors
-from fundcast.functions.metrics import CONFUSION_CELLS, total
+from fundcast.functions.metrics import CONFUSION_CELLS, sigmoid, total
 from fundcast.ml.classifier import classifier_stage, feature_stage
 from fundcast.operators.categories import KINDS
 from fundcast.operators.evaluation import with_prediction
@@ -95,7 +95,7 @@ def score_with_weights(
         F.lit(measured.intercept).alias("intercept"),
     )
     margin = sum(F.col(part) for part in MARGIN_PARTS)
-    return with_prediction(parts.withColumn("probability", 1 / (1 + F.exp(-margin))))
+    return with_prediction(parts.withColumn("probability", sigmoid(margin)))
 
 
 def evaluate_weights(

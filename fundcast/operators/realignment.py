@@ -27,6 +27,9 @@ _AFTER_DESCRIPTION = RAW_COLUMNS[RAW_COLUMNS.index("description") + 1 :]
 # A field that opens a quote, holds a doubled one and never closes: it was cut short.
 _CUT_FIELD = r'\A"[^"]*+""(?:[^"]++|"")*+\z'
 
+# A whole field that kept its quotes, because it holds a doubled one.
+_STILL_QUOTED = r'\A"([^"]*+""(?:[^"]++|"")*+)"\z'
+
 # A line that closes a quoted field which it never opened.
 _TAIL_LINE = r'\A(?:[^"]++|"")*+",(?:[^"]++|"[^"]*+")*+\z'
 
@@ -105,6 +108,7 @@ def _join_heads_and_tails(pieces: DataFrame) -> DataFrame:
     )
 
     merged = {
+        "name": _unquoted(F.col("name")),
         "description": F.concat_ws("\n", "description", tail["description"]),
         **{name: tail[name] for name in _AFTER_DESCRIPTION},
         "repair": F.lit(REJOINED),
@@ -122,6 +126,12 @@ def _join_heads_and_tails(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _unquoted(value: Column) -> Column:
+    """The text that a field stands for, if the reader left its quoting in place."""
+    text = F.replace(F.regexp_extract(value, _STILL_QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(value.rlike(_STILL_QUOTED), text).otherwise(value)
+
+
 def _slug(title: Column) -> Column:
     """What a name and its slug share: ASCII letters and digits, less the "and" put for symbols."""
     return F.regexp_replace(F.lower(title), r"\band\b|[^a-z0-9]", "")

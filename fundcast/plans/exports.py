@@ -44,7 +44,8 @@ def _restored_files(lines: DataFrame, whole_records: bool = False) -> str:
 
 def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports read line by line into 14 text columns, damaged lines included."""
-    return exports.read_export(spark, _restored_files(load(spark, data_dir, "export_lines")))
+    folder = _restored_files(load(spark, data_dir, "export_lines"))
+    return exports.read_export(spark, folder, "csv-lf")
 
 
 READ_EXPORT_CSV_SQL = f"SELECT * EXCLUDE (file_id, n_fields) FROM {_LINE_ROWS_SQL}"
@@ -53,7 +54,7 @@ READ_EXPORT_CSV_SQL = f"SELECT * EXCLUDE (file_id, n_fields) FROM {_LINE_ROWS_SQ
 def read_export_csv_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports read as RFC 4180, where doubled quotes and line breaks do no damage."""
     folder = _restored_files(load(spark, data_dir, "export_lines"), whole_records=True)
-    return exports.read_export(spark, folder, "rfc4180")
+    return exports.read_export(spark, folder, "rfc4180-lf")
 
 
 READ_EXPORT_CSV_MULTILINE_SQL = f"SELECT * EXCLUDE (file_id) FROM {_RECORD_ROWS_SQL}"
@@ -62,7 +63,7 @@ READ_EXPORT_CSV_MULTILINE_SQL = f"SELECT * EXCLUDE (file_id) FROM {_RECORD_ROWS_
 def prepare_campaigns_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job on the CSV exports and return the table it wrote."""
     output = new_location(spark, "prepared")
-    run_preparation(spark, _restored_files(load(spark, data_dir, "export_lines")), output)
+    run_preparation(spark, _restored_files(load(spark, data_dir, "export_lines")), output, "csv-lf")
     return spark.read.schema(schemas.PREPARED).parquet(output)
 
 
@@ -73,7 +74,7 @@ def export_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, the lines that line-by-line reading damages and the campaigns that it loses."""
     lines = load(spark, data_dir, "export_lines")
     folder = _restored_files(lines, whole_records=True)
-    records = exports.read_export(spark, folder, "rfc4180", file_column="file")
+    records = exports.read_export(spark, folder, "rfc4180-lf", file_column="file")
     by_record = records.withColumn("file_id", exports.file_id_of(F.col("file")))
     return compare_readings(lines, exports.parse_lines(lines), by_record)
 
@@ -101,7 +102,7 @@ def load_exports_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = file_id <= F.lit(lines.agg(F.avg(file_id)).first()[0])
     for lot, is_in_lot in {"early": is_early, "late": ~is_early}.items():
         exports.write_export_files(lines.where(is_in_lot), f"{landing}/{lot}")
-        store.load_new_files(landing)
+        store.load_new_files(landing, "csv-lf")
 
     return (
         store.file_report()

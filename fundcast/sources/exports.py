@@ -11,10 +11,13 @@ from fundcast.session import shuffle_partitions
 from fundcast.sources.tables import HEADER_NAMES, conform
 
 # "csv" takes every line as one record, with backslash escapes, so doubled quotes and quoted line
-# breaks damage rows. "rfc4180" reads both properly, but Spark cannot split such a file.
+# breaks damage rows. "rfc4180" reads both properly, but Spark cannot split such a file. With "-lf"
+# only a line feed ends a line, so a stray carriage return stays in its text.
 _CSV_OPTIONS = {
     "csv": {},
+    "csv-lf": {"lineSep": "\n"},
     "rfc4180": {"multiLine": True, "escape": '"'},
+    "rfc4180-lf": {"multiLine": True, "escape": '"', "lineSep": "\n"},
 }
 FORMATS = (*_CSV_OPTIONS, "parquet")
 
@@ -50,7 +53,7 @@ def read_export(
         rows = spark.read.parquet(*paths)
     else:
         reader = spark.read.schema(schema).options(**_CSV_OPTIONS[file_format])
-        rows = reader.csv(paths, header=True, lineSep="\n", recursiveFileLookup=True)
+        rows = reader.csv(paths, header=True, recursiveFileLookup=True)
     if file_column:
         rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
         schema = StructType(schema.fields[:]).add(file_column, schemas.STRING)
@@ -97,7 +100,7 @@ def write_export_files(
     which are written and later read in parallel; by default that number follows the table's size.
     Every part starts with the standard header, in place of the export's own line 1. With
     ``whole_records`` no cut falls inside a quoted line break, as the RFC 4180 reading requires;
-    that costs one more scan.
+    that costs one more scan. Lines end with a line feed alone.
     """
     if lines_per_part is None:
         least, most = _PART_LINES

@@ -1,11 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fundcast.session import build_session
+from tests import samples
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,51 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 def sample_dir() -> str:
     """A data folder of some thousand campaigns, below the folder that TEST_DATA_DIR names."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return samples.write_data_folder(tmp_path_factory.mktemp("odd"), **samples.ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return samples.write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes settings of the session until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at(monkeypatch) -> Callable[..., None]:
+    """Makes the next call of a function stop the job, before or ``after`` it has done its work."""
+
+    def arrange(owner: object, name: str, after: bool = False) -> None:
+        original = getattr(owner, name)
+
+        def stop(*args, **kwargs):
+            monkeypatch.setattr(owner, name, original)
+            if after:
+                original(*args, **kwargs)
+            raise InterruptedError("stopped on purpose")
+
+        monkeypatch.setattr(owner, name, stop)
+
+    return arrange

@@ -5,7 +5,6 @@ import sys
 import pytest
 
 from fundcast.plans import named_queries
-from tests import samples
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
@@ -15,19 +14,32 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+# Queries that return rows even for empty tables, and jobs that must leave a readable output.
+WITHOUT_INPUT = [
+    "cleaning_audit",
+    "describe_numeric",
+    "evaluation_report",
+    "null_profile",
+    "schema_profile",
+    "vocabulary_coverage",
+    "feature_scaling_stats",
+    "prepare_campaigns_from_csv",
+    "validate_raw_campaigns",
+    "stream_prepare_campaigns",
+    "stream_term_statistics",
+]
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
-    return samples.write_data_folder(tmp_path_factory.mktemp("odd"), **samples.ODD_TABLES)
 
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return samples.write_data_folder(tmp_path_factory.mktemp("empty"))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_on_odd_rows(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", WITHOUT_INPUT)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
