@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from fundcast import schemas, settings
 from fundcast.jobs import prepare, profile, score, train, validate, workflow
-from fundcast.jobs.maintain import PreparedStore
+from fundcast.jobs.maintain import PreparedStore, read_prepared
 from fundcast.ml.tuning import Grid
 from fundcast.plans import named_queries
 from fundcast.session import build_session
@@ -156,6 +156,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     PreparedStore(spark, args.store).merge_updates(read_table(spark, args.updates, schemas.UPDATES))
 
 
+@_command("publish", "store", "table")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of a prepared store as a plain Parquet table."""
+    replace_table(read_prepared(spark, args.store), args.table, inputs=[args.store])
+
+
 @_command("stream-prepare", "arrivals", "output", *_PACE)
 def _stream_prepare(spark: SparkSession, args: Namespace) -> None:
     """Prepare finished campaigns as they arrive."""

@@ -10,6 +10,7 @@ from fundcast import schemas
 from fundcast.functions.cleaning import is_outcome
 from fundcast.operators import preparation
 from fundcast.operators.profiling import null_counters
+from fundcast.session import session_for_observing
 from fundcast.sources.exports import read_export
 from fundcast.sources.tables import replace_table
 
@@ -33,7 +34,7 @@ def run_preparation(
 
     The report is measured while the rows are written, so the export is read only once.
     """
-    typed = preparation.cast_numbers(read_export(spark, export, file_format))
+    typed = preparation.cast_numbers(read_export(session_for_observing(spark), export, file_format))
     status, measured = F.col("final_status"), Observation()
     observed = typed.observe(
         measured,

@@ -104,7 +104,7 @@ def run_weights_export(
 ) -> None:
     """Fit to convergence on a whole prepared table and replace the weights table at ``output``."""
     check_replaceable(spark, output, inputs=[table])
-    converging = classifier.logistic_classifier(reg_param, classifier.UNTIL_CONVERGED)
+    converging = classifier.converging_classifier(reg_param)
     model = classifier.fit_model(read_prepared(spark, table), stop_words, converging)
     replace_table(export_weights(spark, model), output)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundcast.operators.realignment import realign
 from fundcast.operators.relational import count_rows
 from fundcast.operators.validation import faults, with_reasons
+from fundcast.session import session_for_observing
 from fundcast.sources.exports import read_export
 from fundcast.sources.tables import check_replaceable, replace_table
 
@@ -28,7 +29,7 @@ def run_validation(
     spark: SparkSession, export: str, accepted: str, quarantine: str, file_format: str = "csv"
 ) -> ValidationReport:
     """Write the sound rows to ``accepted``, and the others with ``reasons`` to ``quarantine``."""
-    checked = with_reasons(read_export(spark, export, file_format))
+    checked = with_reasons(read_export(session_for_observing(spark), export, file_format))
     check_replaceable(spark, quarantine, inputs=[export, accepted])
 
     reasons, measured = F.col("reasons"), Observation()

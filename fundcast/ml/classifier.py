@@ -34,7 +34,7 @@ from fundcast.sources.workspace import scratch_table
 log = logging.getLogger(__name__)
 
 # An iteration limit that is never the reason to stop.
-UNTIL_CONVERGED = 1_000_000
+_NO_ITERATION_LIMIT = 1_000_000
 
 # Gradients are summed in this many steps, so that even a million tasks end in a hundred results.
 _AGGREGATION_DEPTH = 3
@@ -56,22 +56,27 @@ class Fit(NamedTuple):
     objective_history: list[float]
 
 
-def logistic_classifier(
-    reg_param: float = 0.0, max_iterations: int = settings.MAX_ITERATIONS
-) -> LogisticRegression:
+def logistic_classifier(reg_param: float = 0.0) -> LogisticRegression:
     """Logistic regression with an intercept and an L1 penalty on standardised features."""
     return LogisticRegression(
         labelCol="final_status",
         family="binomial",
         regParam=reg_param,
         elasticNetParam=1.0,
-        maxIter=max_iterations,
+        maxIter=settings.MAX_ITERATIONS,
         tol=settings.TOLERANCE,
         threshold=settings.THRESHOLD,
         aggregationDepth=_AGGREGATION_DEPTH,
     )
 
 
+def converging_classifier(
+    reg_param: float = 0.0, tolerance: float = settings.CONVERGENCE_TOLERANCE
+) -> LogisticRegression:
+    """The logistic classifier, iterating until its objective stops improving."""
+    return logistic_classifier(reg_param).setMaxIter(_NO_ITERATION_LIMIT).setTol(tolerance)
+
+
 def fit_model(
     train: DataFrame,
     stop_words: Collection[str],
@@ -119,8 +124,8 @@ def fit_on_vectors(stored: DataFrame, features: CampaignFeaturesModel, candidate
     history = []
     if getattr(fitted, "hasSummary", False):
         history = fitted.summary.objectiveHistory
-        # The summary points at the scratch table and holds the session, which Spark cannot send
-        # to a task once an Observation has been used in it.
+        # The summary points at the scratch table, and it holds the session, which Spark 4.1 cannot
+        # send to a task if the caller has used an Observation in it.
         fitted._java_obj.setSummary(stored.sparkSession._jvm.scala.Option.empty())
     return Fit(PipelineModel([features, fitted]), history)
 

@@ -13,9 +13,9 @@ from fundcast import settings
 from fundcast.functions import vectors
 from fundcast.functions.metrics import sigmoid
 from fundcast.ml.classifier import (
-    UNTIL_CONVERGED,
     Candidate,
     classifier_stage,
+    converging_classifier,
     fit_candidates,
     fit_on_vectors,
     logistic_classifier,
@@ -82,7 +82,7 @@ def penalty_path(
     feature's standard deviation.
     """
     features = CampaignFeatures(stopWords=stop_words).fit(prepared)
-    converging = [Candidate(logistic_classifier(reg, UNTIL_CONVERGED)) for reg in reg_params]
+    converging = [Candidate(converging_classifier(penalty)) for penalty in reg_params]
     with stored_vectors(prepared, features) as stored:
         fit_candidate = partial(fit_on_vectors, stored, features)
         fits = in_parallel(prepared.sparkSession, fit_candidate, converging)
@@ -108,7 +108,7 @@ def numeric_odds(prepared: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES)
     good to about six digits. One Newton step from there doubles that.
     """
     assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(prepared)
-    fitted = logistic_classifier(max_iterations=UNTIL_CONVERGED).setTol(0.0).fit(assembled)
+    fitted = converging_classifier(tolerance=0.0).fit(assembled)
     weights = np.array([fitted.intercept, *fitted.coefficients.toArray()])
     if np.isfinite(weights).all():
         weights += _newton_step(prepared, columns, weights)

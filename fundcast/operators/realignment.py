@@ -12,7 +12,8 @@ tail's keywords are the head's name as a slug.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.schemas import RAW, RAW_COLUMNS
+from fundcast.schemas import RAW_COLUMNS
+from fundcast.sources.exports import parse_record
 from fundcast.sources.workspace import checkpointed
 
 # The values of the repair column.
@@ -60,7 +61,7 @@ def _reread_damaged(raw: DataFrame) -> DataFrame:
     is_cut = F.col("name").rlike(_CUT_FIELD) | F.col("description").rlike(_CUT_FIELD)
     is_tail = line.contains('"') & line.rlike(_TAIL_LINE)
     fields = F.when(record.isNull(), F.struct(*RAW_COLUMNS)).otherwise(
-        F.from_csv(record, RAW.toDDL(), {"escape": '"'})
+        parse_record(record, "rfc4180")
     )
     has_values = F.coalesce(*_AFTER_DESCRIPTION).isNotNull()
     repair = F.when(has_values, F.col("damage")).otherwise(FRAGMENT)

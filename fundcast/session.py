@@ -32,6 +32,18 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_for_observing(spark: SparkSession) -> SparkSession:
+    """A separate session with the same settings, for a job that uses an ``Observation``.
+
+    Spark 4.1 cannot serialise a session in which one has been used. Fitted Spark ML models hold
+    their session, so the caller's own models would no longer reach the tasks.
+    """
+    separate = spark.newSession()
+    for name, value in spark.conf.getAll.items() - separate.conf.getAll.items():
+        separate.conf.set(name, value)
+    return separate
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the rows' session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

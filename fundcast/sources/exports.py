@@ -10,14 +10,19 @@ from fundcast import schemas
 from fundcast.session import shuffle_partitions
 from fundcast.sources.tables import HEADER_NAMES, conform
 
+# A long text that lost its quotes falls apart into fields, and by default Spark fails the job at
+# 20,480 of them.
+_BY_LINE = {"maxColumns": "1000000"}
+_BY_RECORD = {**_BY_LINE, "multiLine": "true", "escape": '"'}
+
 # "csv" takes every line as one record, with backslash escapes, so doubled quotes and quoted line
 # breaks damage rows. "rfc4180" reads both properly, but Spark cannot split such a file. With "-lf"
 # only a line feed ends a line, so a stray carriage return stays in its text.
 _CSV_OPTIONS = {
-    "csv": {},
-    "csv-lf": {"lineSep": "\n"},
-    "rfc4180": {"multiLine": True, "escape": '"'},
-    "rfc4180-lf": {"multiLine": True, "escape": '"', "lineSep": "\n"},
+    "csv": _BY_LINE,
+    "csv-lf": {**_BY_LINE, "lineSep": "\n"},
+    "rfc4180": _BY_RECORD,
+    "rfc4180-lf": {**_BY_RECORD, "lineSep": "\n"},
 }
 FORMATS = (*_CSV_OPTIONS, "parquet")
 
@@ -41,7 +46,7 @@ def read_export(
     schema: StructType = schemas.RAW,
     file_column: str | None = None,
 ) -> DataFrame:
-    """Read export files or folders into text columns. No malformed record fails the read.
+    """Read export files or folders into text columns. Malformed records are kept.
 
     The first line of a CSV file is its header. Fields fill the columns by position: missing and
     empty ones are null and surplus ones are dropped. ``file_column`` adds each row's file.
@@ -70,6 +75,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(source_file, "path", "length", "modificationTime")
 
 
+def parse_record(record: Column, file_format: str) -> Column:
+    """A struct of the export's columns, from one record as a CSV format reads it."""
+    return F.from_csv(record, schemas.RAW.toDDL(), _CSV_OPTIONS[file_format])
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The line-by-line reading of a table of lines, with ``file_id`` and ``n_fields``.
 
@@ -79,7 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & line.rlike(r"\S")).select(
         "file_id",
         F.regexp_count(F.concat(F.lit(","), line), F.lit(_LINE_FIELD)).alias("n_fields"),
-        F.inline(F.array(F.from_csv(line, schemas.RAW.toDDL()))),
+        F.inline(F.array(parse_record(line, "csv"))),
     )
 
 

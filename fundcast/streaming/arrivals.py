@@ -93,7 +93,8 @@ def replay(rows: DataFrame, n_batches: int = 3) -> Iterator[Arrivals]:
     with TemporaryFolder(spark, new_location(spark, "replay")) as folder:
         files, rows_per_batch = folder / "files", math.ceil(rows.count() / n_batches)
         rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(files.path)
-        yield Arrivals(files.path, files_per_batch=math.ceil(files.count("*.parquet") / n_batches))
+        files_per_batch = max(round(files.count("*.parquet") / n_batches), 1)
+        yield Arrivals(files.path, files_per_batch)
 
 
 @contextmanager

@@ -56,6 +56,12 @@ def test_files_may_end_their_lines_with_carriage_returns(spark, tmp_path, file_f
     assert_same_rows(read_export(spark, str(tmp_path), file_format), [raw(), raw()])
 
 
+@pytest.mark.parametrize("file_format", ["csv-lf", "rfc4180-lf"])
+def test_stray_carriage_returns_and_very_many_fields_do_no_harm(spark, tmp_path, file_format):
+    export = write_export(tmp_path / "export.csv", [line(name="a\rb"), line() + ",x" * 30_000])
+    assert_same_rows(read_export(spark, export, file_format), [raw(name="a\rb"), raw()])
+
+
 def test_a_landed_table_may_keep_the_short_header_name(spark, tmp_path):
     landed = table(spark, schemas.RAW, [raw()]).withColumnRenamed("description", "desc")
     landed.select(*reversed(landed.columns)).write.parquet(str(tmp_path / "landed"))

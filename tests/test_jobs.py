@@ -30,6 +30,12 @@ def test_preparation_reports_nulls_and_replaces_its_table(spark, tmp_path):
     assert_same_rows(read_prepared(spark, output), [prepared(), prepared(goal=-1, final_status=0)])
 
 
+def test_preparation_follows_the_settings_of_the_calling_session(spark, tmp_path, configure):
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    run_preparation(spark, write_export(tmp_path / "e.csv", [line()]), str(tmp_path / "prepared"))
+    assert list(tmp_path.glob("prepared/*.gz.parquet"))
+
+
 def test_a_half_written_table_is_refused_until_the_job_runs_again(spark, tmp_path):
     export, output = write_export(tmp_path / "export.csv", [line()]), tmp_path / "prepared"
     write_table(output / "part-0.parquet", schemas.PREPARED, [prepared()])

@@ -15,7 +15,7 @@ from fundcast.ml.portable import as_stock_stages
 from fundcast.ml.trees import boosted_trees_classifier, fit_boosted_trees
 from fundcast.ml.weights import MAX_BROADCAST_BYTES, export_weights, score_with_weights
 from fundcast.operators import splits
-from fundcast.plans import training
+from fundcast.plans import preparation, training
 from tests import by_hand
 from tests.comparing import assert_same_rows
 from tests.samples import STOP_WORDS, WEIGHTS, learnable, prepared, table, write_data_folder
@@ -55,7 +55,8 @@ def test_predictions_follow_from_the_coefficients(campaigns, model):
     )
 
 
-def test_the_stages_work_in_an_ordinary_pipeline(campaigns, model):
+def test_the_stages_work_in_an_ordinary_pipeline_even_after_a_job(spark, odd_dir, campaigns, model):
+    preparation.prepare_campaigns(spark, odd_dir)
     stages = [CampaignFeatures(stopWords=STOP_WORDS), logistic_classifier(0.001)]
     predicted = Pipeline(stages=stages).fit(campaigns).transform(campaigns)
     assert_same_rows(
