@@ -16,6 +16,16 @@ def key_draw(key: Column, seed: int = SEED) -> Column:
     return F.conv(F.substring(F.md5(salted), 1, 8), 16, 10).cast("bigint") / float(2**32)
 
 
+def stored_row_draw(key: Column, purpose: str, seed: int = SEED) -> Column:
+    """A uniform number in [0, 1) for each row of a Parquet table; copies draw separately.
+
+    It comes from the row's key and its position in its file. Unlike ``rand``, it is therefore the
+    same in every scan and every retried task. Draws for different purposes are unrelated.
+    """
+    hashed = F.xxhash64(F.lit(f"{seed}:{purpose}"), key, F.col("_metadata.row_index"))
+    return F.shiftrightunsigned(hashed, 11) / float(2**53)
+
+
 def row_digest(rows: DataFrame) -> Column:
     """The SHA-256 of a whole row: 32 bytes to shuffle in place of its texts.
 

@@ -2,6 +2,8 @@
 
 import logging
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from fundcast.operators.updates import latest_updates
 from fundcast.sources.exports import list_files, read_export
 from fundcast.sources.tables import read_table, small_table
 from fundcast.sources.versioned import VersionedTable
+from fundcast.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -112,3 +115,14 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
     """The prepared campaigns of a plain Parquet table or of a ``PreparedStore``."""
     store = PreparedStore(spark, path)
     return store.read() if store.exists() else read_table(spark, path, schemas.PREPARED)
+
+
+@contextmanager
+def prepared_table(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """Like ``read_prepared``, for jobs that scan the rows often: a store is put together once."""
+    store = PreparedStore(spark, path)
+    if store.exists():
+        with scratch_table(store.read()) as rows:
+            yield rows
+    else:
+        yield read_table(spark, path, schemas.PREPARED)

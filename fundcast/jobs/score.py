@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast import schemas
-from fundcast.jobs.maintain import read_prepared
+from fundcast.jobs.maintain import prepared_table, read_prepared
 from fundcast.ml import classifier, tuning
 from fundcast.ml.portable import as_stock_stages
 from fundcast.ml.weights import evaluate_weights, export_weights, score_with_weights
@@ -105,7 +105,8 @@ def run_weights_export(
     """Fit to convergence on a whole prepared table and replace the weights table at ``output``."""
     check_replaceable(spark, output, inputs=[table])
     converging = classifier.converging_classifier(reg_param)
-    model = classifier.fit_model(read_prepared(spark, table), stop_words, converging)
+    with prepared_table(spark, table) as prepared:
+        model = classifier.fit_model(prepared, stop_words, converging)
     replace_table(export_weights(spark, model), output)
 
 

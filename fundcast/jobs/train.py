@@ -6,19 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundcast.jobs.maintain import read_prepared
+from fundcast.jobs.maintain import prepared_table
 from fundcast.ml import classifier, tuning
 from fundcast.ml.classifier import Candidate, logistic_classifier
-from fundcast.ml.features import CampaignFeatures
+from fundcast.ml.features import CampaignFeaturesModel
+from fundcast.ml.parts import counted_parts
 from fundcast.operators import splits
 from fundcast.operators.relational import distinct_difference
 from fundcast.session import in_parallel
 from fundcast.settings import SEED, TUNED_REG_PARAM, VOCAB_SIZE
-from fundcast.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
+_TRAINING_SIDES = (splits.FIT, splits.VALIDATION)
+
 
 @dataclass(frozen=True)
 class ModelReport:
@@ -51,32 +54,31 @@ def run_training(
 
     Nine tenths of each outcome go to training. The test rows are the distinct other rows that
     equal no training row, so a repeated row cannot be both learned and tested. The grid is
-    searched within the training rows, and its winner is then fitted on all of them. The random
-    split is stored first, so every fit and metric sees the same one whatever executors fail.
+    searched within the training rows, and its winner is then fitted on all of them. A row's side
+    follows from where it is stored, so every fit and metric sees the same split.
     """
     classifier.check_model_location(spark, model_path, inputs=[table])
-    prepared = read_prepared(spark, table)
-    sides = splits.divide_training(splits.random_split(prepared, seed=seed), seed=seed)
-    with scratch_table(sides, "side") as split:
-        trials = tuning.search_grid(split, stop_words, grid)
-        winner = tuning.best_trial(trials)
-
-        train = splits.rows_on(split, splits.FIT, splits.VALIDATION)
-        baseline, tuned = _fit_baseline_and_winner(train, stop_words, winner)
-
+    with prepared_table(spark, table) as prepared:
+        split = splits.divide_training(splits.random_split(prepared, seed=seed), seed=seed)
+        train = split.where(F.col("side") != splits.TEST)
+        vocab_size = max(VOCAB_SIZE, *grid.vocab_sizes)
+        with counted_parts(train, "side", stop_words) as counts:
+            n_train = counts.n_rows(_TRAINING_SIDES)
+            search_features = counts.fit([splits.FIT], vocab_size)
+            final_features = counts.fit(_TRAINING_SIDES, vocab_size)
+
+        trials = tuning.search_grid(split, search_features, grid)
+        models = _fit_baseline_and_winner(train, final_features, tuning.best_trial(trials))
         test = distinct_difference(splits.rows_on(split, splits.TEST), train)
-        baseline_quality, tuned_quality = tuning.measure_models([baseline, tuned], test)
-        report = TrainingReport(
-            n_train=train.count(),
-            baseline=ModelReport(*classifier.model_settings(baseline), baseline_quality),
-            tuned=ModelReport(*classifier.model_settings(tuned), tuned_quality),
-            trials=trials,
+        baseline, tuned = (
+            ModelReport(*classifier.model_settings(model), quality)
+            for model, quality in zip(models, tuning.measure_models(models, test))
         )
 
-    classifier.save_model(spark, tuned, model_path)
-    log.info("baseline model: %s", report.baseline)
-    log.info("tuned model, saved to %s: %s", model_path, report.tuned)
-    return report
+    classifier.save_model(spark, models[-1], model_path)
+    log.info("baseline model: %s", baseline)
+    log.info("tuned model, saved to %s: %s", model_path, tuned)
+    return TrainingReport(n_train, baseline, tuned, trials)
 
 
 def run_final_fit(
@@ -89,23 +91,23 @@ def run_final_fit(
 ) -> None:
     """Fit known settings on every row of a prepared table, replacing the saved model."""
     classifier.check_model_location(spark, model_path, inputs=[table])
-    prepared = read_prepared(spark, table)
-    model = classifier.fit_model(prepared, stop_words, logistic_classifier(reg_param), vocab_size)
+    penalised = logistic_classifier(reg_param)
+    with prepared_table(spark, table) as prepared:
+        model = classifier.fit_model(prepared, stop_words, penalised, vocab_size)
     classifier.save_model(spark, model, model_path)
 
 
 def _fit_baseline_and_winner(
-    train: DataFrame, stop_words: Collection[str], winner: tuning.Trial
+    train: DataFrame, features: CampaignFeaturesModel, winner: tuning.Trial
 ) -> list[PipelineModel]:
-    """Both share one fit of the feature steps, and their vectors too if these are equally wide."""
-    sizes = [VOCAB_SIZE, winner.vocab_size]
-    candidates = [Candidate(logistic_classifier(penalty)) for penalty in (0.0, winner.reg_param)]
-    features = CampaignFeatures(stopWords=stop_words, vocabSize=max(sizes)).fit(train)
-    if winner.vocab_size == VOCAB_SIZE:
-        return [fit.model for fit in classifier.fit_candidates(train, features, candidates)]
+    """Fit both side by side, on the same vectors if their vocabularies are equally large."""
 
-    def fit_alone(position: int) -> PipelineModel:
-        own_features = features.truncated(sizes[position])
-        return classifier.fit_candidates(train, own_features, [candidates[position]])[0].model
+    def fit_with(vocab_size: int, *reg_params: float) -> list[PipelineModel]:
+        candidates = [Candidate(logistic_classifier(reg_param)) for reg_param in reg_params]
+        fits = classifier.fit_candidates(train, features.truncated(vocab_size), candidates)
+        return [fit.model for fit in fits]
 
-    return in_parallel(train.sparkSession, fit_alone, range(len(sizes)))
+    if winner.vocab_size == VOCAB_SIZE:
+        return fit_with(VOCAB_SIZE, 0.0, winner.reg_param)
+    points = [(VOCAB_SIZE, 0.0), (winner.vocab_size, winner.reg_param)]
+    return in_parallel(train.sparkSession, lambda point: fit_with(*point)[0], points)

@@ -1,8 +1,8 @@
 """Choosing settings, and measuring how far a result can be trusted."""
 
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 from itertools import product
 
 from pyspark.ml import PipelineModel
@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from fundcast import settings
 from fundcast.ml.classifier import Candidate, fit_candidates, logistic_classifier, predict_with_each
-from fundcast.ml.features import FEATURE_GROUPS, CampaignFeatures
-from fundcast.operators.categories import count_labels
+from fundcast.ml.features import FEATURE_GROUPS, CampaignFeatures, CampaignFeaturesModel
+from fundcast.ml.parts import PartCounts, counted_parts
 from fundcast.operators.evaluation import confusion_summary
-from fundcast.operators.relational import count_rows
 from fundcast.operators.roc import quality_report
 from fundcast.operators.splits import FIT, VALIDATION, hash_folds, rows_on
-from fundcast.operators.terms import merge_statistics, term_statistics
 from fundcast.session import in_parallel
 from fundcast.sources.tables import small_table
 from fundcast.sources.workspace import scratch_table
@@ -54,15 +52,17 @@ class Quality:
     auc: float | None = None
 
 
-def search_grid(split: DataFrame, stop_words: Collection[str], grid: Grid = Grid()) -> list[Trial]:
-    """Fit every point of the grid on a stored split's ``fit`` side; measure it on ``validation``.
+def search_grid(
+    split: DataFrame, features: CampaignFeaturesModel, grid: Grid = Grid()
+) -> list[Trial]:
+    """Fit every point of the grid on a split's ``fit`` side, and measure it on ``validation``.
 
-    ``TrainValidationSplit`` would repeat the feature steps for every point. Here they are fitted
-    once, because a smaller vocabulary is the start of a larger one, and all the models are
-    measured in one scan of the validation rows.
+    ``features`` must be fitted on the ``fit`` side alone. ``TrainValidationSplit`` would repeat the
+    feature steps for every point, but a smaller vocabulary is the start of a larger one. So all the
+    models are fitted on one table of vectors, and measured in one scan of the validation rows.
     """
     fit_rows, validation_rows = rows_on(split, FIT), rows_on(split, VALIDATION)
-    features = CampaignFeatures(stopWords=stop_words, vocabSize=max(grid.vocab_sizes)).fit(fit_rows)
+    features = features.truncated(max(grid.vocab_sizes))
     points = list(product(grid.reg_params, grid.vocab_sizes))
     candidates = [
         Candidate(logistic_classifier(reg_param), features.mask(vocab_size=vocab_size))
@@ -100,43 +100,23 @@ def cross_validate(
 ) -> DataFrame:
     """F1 and AUC on each reproducible fold, of a model fitted wholly on the other folds.
 
-    Terms and labels are counted once, per fold, and each fold's feature steps are fitted from the
-    other folds' counts. A fold with nothing to learn from or to score has no metrics.
+    A fold with nothing to learn from or to score has no metrics.
     """
-    spark, fold = prepared.sparkSession, F.col("fold")
-    folded = hash_folds(prepared, n_folds)
-    sizes = Counter(dict(count_rows(folded, fold).collect()))
-    n_train = [sizes.total() - sizes[number] for number in range(n_folds)]
-
-    with (
-        scratch_table(term_statistics(folded, stop_words, by=["fold"])) as terms,
-        scratch_table(count_labels(folded, by=["fold"])) as labels,
-    ):
-
-        def measure(number: int) -> Quality:
-            others = fold != number
-            label_totals = labels.where(others).groupBy("column_name", "label")
-            features = CampaignFeatures(stopWords=stop_words).fit_counts(
-                merge_statistics(terms.where(others)),
-                label_totals.agg(F.sum("n_rows").alias("n_rows")),
-                F.lit(n_train[number]),
-            )
-            if not features.labels.sizes:
-                return Quality()
-            candidate = Candidate(logistic_classifier(reg_param))
-            [fit] = fit_candidates(folded.where(others), features, [candidate])
-            return measure_models([fit.model], folded.where(~others))[0]
-
-        qualities = in_parallel(spark, measure, range(n_folds))
+    spark, folded = prepared.sparkSession, hash_folds(prepared, n_folds)
 
-    return small_table(
-        spark,
-        [
-            (number, n_train[number], quality.n_test, quality.f1, quality.auc)
-            for number, quality in enumerate(qualities)
-        ],
-        "fold int, n_train bigint, n_test bigint, f1 double, auc double",
-    )
+    def measure(counts: PartCounts, fold: int) -> tuple:
+        others, is_held_out = set(range(n_folds)) - {fold}, F.col("fold") == fold
+        features, quality = counts.fit(others), Quality()
+        if features.labels.sizes:
+            candidate = Candidate(logistic_classifier(reg_param))
+            [fit] = fit_candidates(folded.where(~is_held_out), features, [candidate])
+            [quality] = measure_models([fit.model], folded.where(is_held_out))
+        return fold, counts.n_rows(others), quality.n_test, quality.f1, quality.auc
+
+    with counted_parts(folded, "fold", stop_words) as counts:
+        results = in_parallel(spark, partial(measure, counts), range(n_folds))
+    schema = "fold int, n_train bigint, n_test bigint, f1 double, auc double"
+    return small_table(spark, results, schema)
 
 
 def compare_feature_groups(

@@ -5,10 +5,9 @@ they are few.
 """
 
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.metrics import total
@@ -28,11 +27,14 @@ _MAX_FREQUENT_LABEL_BYTES = 1_000
 _INDEXED = "column_name string, label string, label_index int, n_rows bigint"
 
 
-def count_labels(prepared: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` per group, ``column_name`` and ``label``, over the rows that have both labels."""
-    labelled = prepared.where(F.isnotnull("country2") & F.isnotnull("currency2"))
-    cells = stack_columns(labelled, CATEGORY_FEATURES, "string", keep=by)
-    return count_rows(cells, *by, "column_name", F.col("column_value").alias("label"))
+def count_labels(prepared: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """``n_rows`` per ``column_name`` and ``label``. Each row with both labels counts ``weight``."""
+    labelled = prepared.dropna(subset=list(CATEGORY_FEATURES)).withColumn("weight", F.lit(weight))
+    return (
+        stack_columns(labelled, CATEGORY_FEATURES, "string", keep=["weight"])
+        .groupBy("column_name", F.col("column_value").alias("label"))
+        .agg(F.sum("weight").alias("n_rows"))
+    )
 
 
 def rank_labels(counts: DataFrame) -> DataFrame:

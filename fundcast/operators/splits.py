@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundcast.functions.hashing import key_draw
+from fundcast.functions.hashing import key_draw, stored_row_draw
 from fundcast.operators.relational import count_rows
 from fundcast.session import shuffle_partitions
 from fundcast.settings import FIT_FRACTION, SEED, TRAIN_FRACTIONS
@@ -37,11 +37,9 @@ def sample_by_class(
 def random_split(
     rows: DataFrame, fractions: Mapping[int, float] = TRAIN_FRACTIONS, seed: int = SEED
 ) -> DataFrame:
-    """Send each row to training with its class's chance, copies separately.
-
-    The draws follow the partitioning, so store the result before reading it more than once.
-    """
-    return rows.withColumn("side", _side(F.rand(seed) < _class_fraction(fractions)))
+    """Send each row of a Parquet table to training with its class's chance, copies separately."""
+    draw = stored_row_draw(F.col("project_id"), TRAIN, seed)
+    return rows.withColumn("side", _side(draw < _class_fraction(fractions)))
 
 
 def hash_split(
@@ -67,9 +65,9 @@ def hash_folds(rows: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
 def divide_training(
     split: DataFrame, fit_fraction: float = FIT_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Divide the training side at random into ``fit`` and ``validation``, whatever the class."""
-    side = F.col("side")
-    inner_side = F.when(_second_draw(seed) < fit_fraction, FIT).otherwise(VALIDATION)
+    """Divide a Parquet table's training side at random into ``fit`` and ``validation``."""
+    side, draw = F.col("side"), stored_row_draw(F.col("project_id"), FIT, seed)
+    inner_side = F.when(draw < fit_fraction, FIT).otherwise(VALIDATION)
     return split.withColumn("side", F.when(side == TRAIN, inner_side).otherwise(side))
 
 
@@ -116,11 +114,6 @@ def _side(is_training: Column) -> Column:
     return F.when(is_training, TRAIN).otherwise(TEST)
 
 
-def _second_draw(seed: int) -> Column:
-    """Uniform draws unrelated to those of ``random_split``, which the same seed would repeat."""
-    return F.rand(~seed << 32)
-
-
 def _class_fraction(fractions: Mapping[int, float | Decimal]) -> Column:
     pairs = (F.lit(item) for pair in fractions.items() for item in pair)
     return F.try_element_at(F.create_map(*pairs), F.col("final_status"))

@@ -14,6 +14,7 @@ from fundcast.jobs.train import run_training
 from fundcast.jobs.workflow import run_workflow
 from fundcast.ml import classifier, diagnostics, tuning
 from fundcast.ml.classifier import logistic_classifier
+from fundcast.ml.features import CampaignFeatures
 from fundcast.ml.portable import as_stock_stages
 from fundcast.ml.trees import boosted_trees_classifier, fit_boosted_trees
 from fundcast.operators import splits
@@ -21,7 +22,7 @@ from fundcast.operators.preparation import prepare_finished
 from fundcast.settings import TUNED_REG_PARAM
 from fundcast.sources.catalog import load, load_corpus, load_stop_words, table_path
 from fundcast.sources.tables import small_table
-from fundcast.sources.workspace import new_location, scratch_table
+from fundcast.sources.workspace import new_location
 
 BACKTEST_START = datetime(2023, 1, 1, tzinfo=timezone.utc)
 
@@ -98,9 +99,9 @@ def portable_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation F1 of all twelve penalties and vocabulary sizes, and which one wins."""
     prepared, stop_words = load_corpus(spark, data_dir)
-    sides = splits.divide_training(splits.hash_split(prepared))
-    with scratch_table(sides.where(F.col("side") != splits.TEST), "side") as split:
-        trials = tuning.search_grid(split, stop_words)
+    split = splits.divide_training(splits.hash_split(prepared))
+    features = CampaignFeatures(stopWords=stop_words).fit(splits.rows_on(split, splits.FIT))
+    trials = tuning.search_grid(split, features)
     winner = tuning.best_trial(trials)
     return small_table(
         spark,

@@ -47,10 +47,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once into a Parquet table that lasts until the ``with`` block ends."""
     spark = rows.sparkSession
     with TemporaryFolder(spark, new_location(spark, "scratch")) as folder:
         table = (folder / "rows").path
-        rows.write.partitionBy(*partition_by).parquet(table)
+        rows.write.parquet(table)
         yield spark.read.schema(rows.schema).parquet(table)

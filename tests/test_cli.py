@@ -32,7 +32,9 @@ def test_from_exports_to_predictions(spark, run, tmp_path):
     assert report["preparation"]["n_prepared"] == 400
     assert report["training"]["tuned"]["reg_param"] == 0.01
 
-    run("fit", table, model, "--vocab-size", 10)
+    assert json.loads(run("load", export, tmp_path / "store")) == {"n_files": 1}
+    run("fit", tmp_path / "store", model, "--vocab-size", 10)
+    run("publish", tmp_path / "store", table)
     assert len(list(model.glob("stages/*"))) == 2
     assert json.loads(run("evaluate", table, model))["quality"]["auc"] > 0.7
 

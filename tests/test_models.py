@@ -140,10 +140,11 @@ def test_numeric_weights_are_the_most_likely_ones(spark, request, folder):
 
 def test_the_grid_gives_what_separate_fits_give(campaigns):
     split = splits.divide_training(splits.hash_split(campaigns))
-    trials = tuning.search_grid(split, STOP_WORDS, tuning.Grid([0.01], [1, 1000]))
+    fit_rows = splits.rows_on(split, splits.FIT)
+    features = CampaignFeatures(stopWords=STOP_WORDS).fit(fit_rows)
+    trials = tuning.search_grid(split, features, tuning.Grid([0.01], [1, 1000]))
     for trial in trials:
-        fit_rows, learner = splits.rows_on(split, splits.FIT), logistic_classifier(trial.reg_param)
-        alone = fit_model(fit_rows, STOP_WORDS, learner, trial.vocab_size)
+        alone = fit_model(fit_rows, STOP_WORDS, logistic_classifier(0.01), trial.vocab_size)
         validated = judged(alone, splits.rows_on(split, splits.VALIDATION))
         assert trial.n_validation == len(validated)
         assert trial.f1 == pytest.approx(by_hand.weighted_f1(validated))

@@ -7,11 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fundcast import schemas
 from fundcast.operators import splits
 from fundcast.plans.splits import exact_stratified_split, stratified_sample, train_validation_split
 from fundcast.sources.tables import small_table
 from tests.comparing import assert_same_rows
-from tests.samples import ODD_PREPARED, learnable, prepared, write_data_folder
+from tests.samples import ODD_PREPARED, learnable, prepared, write_data_folder, write_table
 
 # A third of the rows are copies of one.
 ROWS = [*ODD_PREPARED, *learnable(2000), *[prepared(project_id="busy")] * 1000]
@@ -50,8 +51,9 @@ def test_any_system_can_work_out_sides_and_folds(spark):
 
 
 @pytest.mark.parametrize("split", [splits.random_split, splits.hash_split, splits.exact_split])
-def test_a_class_without_a_fraction_is_never_trained_on(spark, split):
-    rows = small_table(spark, [("a", 1), ("b", 0), ("c", None)], IDS)
+def test_a_class_without_a_fraction_is_never_trained_on(spark, tmp_path, split):
+    small_table(spark, [("a", 1), ("b", 0), ("c", None)], IDS).write.parquet(str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
     expected = [("a", 1, "train"), ("b", 0, "test"), ("c", None, "test")]
     assert_same_rows(split(rows, {1: 1.0}), expected)
 
@@ -64,14 +66,26 @@ def test_tuning_divides_only_the_training_side(spark, data_dir):
     assert is_plausible(sides["fit"], sides["fit"] + sides["validation"], 0.7)
 
 
-def test_two_random_splits_with_one_seed_are_unrelated(spark):
-    rows = spark.range(20_000).withColumn("final_status", F.lit(1))
+def test_copies_draw_separately_and_two_draws_with_one_seed_are_unrelated(spark, tmp_path):
+    rows = spark.read.parquet(write_table(tmp_path / "t", schemas.PREPARED, [prepared()] * 20_000))
     split = splits.divide_training(splits.random_split(rows))
     sides = dict(split.groupBy("side").count().collect())
     assert is_plausible(sides["test"], 20_000, 0.1)
     assert is_plausible(sides["fit"], 20_000, 0.9 * 0.7)
 
 
+def test_a_random_split_is_the_same_however_the_table_is_scanned(spark, tmp_path, configure):
+    rows = spark.range(4000, numPartitions=4).selectExpr("id", "'x' project_id", "1 final_status")
+    rows.write.option("parquet.block.size", 1024).parquet(str(tmp_path / "t"))
+
+    def split():
+        return splits.divide_training(splits.random_split(spark.read.parquet(str(tmp_path / "t"))))
+
+    later_rows = [row for row in split().collect() if row.id >= 1500]
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    assert_same_rows(split().where("id >= 1500"), later_rows)
+
+
 def test_an_exact_split_keeps_all_rows_and_meets_each_quota(spark, data_dir):
     rows = exact_stratified_split(spark, data_dir).collect()
     assert Counter(row[:2] for row in rows) == Counter(
