@@ -14,14 +14,12 @@ from fundcast.jobs.train import TrainingReport, run_training
 from fundcast.ml.tuning import Grid
 from fundcast.sources.exports import list_files
 from fundcast.sources.files import Location
+from fundcast.sources.tables import RECEIPT_NAME
 
 log = logging.getLogger(__name__)
 
 STEPS = ("prepare", "train")
 
-# Written into the table's folder once the table is whole; replacing the table takes it away.
-_RECEIPT = "_PREPARED.json"
-
 
 @dataclass(frozen=True)
 class WorkflowReport:
@@ -59,7 +57,7 @@ def _prepare_once(
     spark: SparkSession, export: str, table: str, file_format: str
 ) -> PreparationReport:
     source = {"files": _fingerprint(spark, export), "format": file_format, "version": __version__}
-    receipt = Location(spark, table) / _RECEIPT
+    receipt = Location(spark, table) / RECEIPT_NAME
     recorded = _read_receipt(receipt)
     if recorded.get("source") == source:
         log.info("%s is already prepared from %s", table, export)

@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from fundcast.functions import vectors
 from fundcast.operators.categories import KINDS, LabelIndex, count_labels
 from fundcast.operators.relational import count_rows
-from fundcast.operators.terms import term_statistics, vocabulary_from, with_term_vector
+from fundcast.operators.terms import (
+    collect_vocabulary,
+    term_statistics,
+    vocabulary_from,
+    with_term_vector,
+)
 from fundcast.schemas import NUMERIC_FEATURES
 from fundcast.settings import VOCAB_SIZE
 from fundcast.sources.tables import small_table
@@ -58,7 +63,7 @@ class CampaignFeatures(Estimator, _FeatureSettings):
     ) -> "CampaignFeaturesModel":
         """Fit from the ``term_statistics`` and ``count_labels`` of rows, without reading them."""
         vocabulary = vocabulary_from(terms, n_rows, self.getVocabSize())
-        entries = vocabulary.toArrow().sort_by("term_index").to_pydict()
+        entries = collect_vocabulary(vocabulary).to_pydict()
         return self._copyValues(CampaignFeaturesModel(LabelIndex.from_counts(labels)))._set(
             terms=entries["term"], idf=entries["idf"], docFreq=entries["doc_freq"]
         )

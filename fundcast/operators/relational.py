@@ -34,7 +34,7 @@ def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> Data
     """
     n_partitions = shuffle_partitions(rows)
     if n_partitions * limit > _MAX_MERGED_ROWS:
-        position_in_partition = F.monotonically_increasing_id() % 2**33
+        position_in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         leaders = rows.sortWithinPartitions(*order).where(position_in_partition < limit)
         rows = leaders.repartition(math.isqrt(n_partitions), *rows.columns)
     return rows.orderBy(*order).limit(limit)

@@ -6,6 +6,7 @@ counts come from a vocabulary of bounded size that is sent to the rows.
 
 from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,6 @@ from fundcast.functions import text, vectors
 from fundcast.functions.metrics import total
 from fundcast.operators.relational import count_rows, top_rows
 from fundcast.settings import VOCAB_SIZE
-from fundcast.sources.tables import small_table
 
 
 def tokenize(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -97,6 +97,11 @@ def vocabulary_from(statistics: DataFrame, n_documents: Column, size: int) -> Da
     return vocabulary.select("term", "term_index", "n_occurrences", "doc_freq", idf.alias("idf"))
 
 
+def collect_vocabulary(vocabulary: DataFrame) -> pa.Table:
+    """A result of ``most_frequent`` in index order. Its ``size`` bounds it, whatever the data."""
+    return vocabulary.toArrow().sort_by("term_index")
+
+
 def with_term_vector(
     documents: DataFrame, output: str, terms: Sequence[str], weights: Sequence[float] | None = None
 ) -> DataFrame:
@@ -116,12 +121,12 @@ def with_term_vector(
 def term_matrix(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per document and vocabulary term in it: the columns of both, and the count ``tf``.
 
-    Equal documents stay apart. ``vocabulary`` comes from ``most_frequent``, which bounds it.
+    Equal documents stay apart.
     """
-    entries = sorted(vocabulary.collect(), key=lambda entry: entry.term_index)
-    lookup = small_table(documents.sparkSession, entries, vocabulary.schema)
+    entries = collect_vocabulary(vocabulary)
+    lookup = documents.sparkSession.createDataFrame(entries)
     return (
-        with_term_vector(documents, "_vector", [entry.term for entry in entries])
+        with_term_vector(documents, "_vector", entries["term"].to_pylist())
         .select(*documents.columns, F.inline(vectors.stored_entries(F.col("_vector"))))
         .withColumnsRenamed({"slot": "term_index", "value": "tf"})
         .withColumn("tf", F.col("tf").cast("int"))
@@ -133,7 +138,7 @@ def measure_coverage(
     documents: DataFrame, vocabulary: DataFrame, sizes: Sequence[int]
 ) -> DataFrame:
     """How much of tokenized ``documents`` a vocabulary covers when cut to each of ``sizes``."""
-    terms = [term for _, term in sorted(vocabulary.select("term_index", "term").collect())]
+    terms = collect_vocabulary(vocabulary)["term"].to_pylist()
     counted = with_term_vector(documents, "_vector", terms).select(
         F.size("terms").alias("n_occurrences"),
         vectors.stored_entries(F.col("_vector")).alias("entries"),

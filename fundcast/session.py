@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -40,7 +42,9 @@ def session_for_observing(spark: SparkSession) -> SparkSession:
     """
     separate = spark.newSession()
     for name, value in spark.conf.getAll.items() - separate.conf.getAll.items():
-        separate.conf.set(name, value)
+        # Settings of the whole application cannot be set again, and need not be.
+        with suppress(AnalysisException):
+            separate.conf.set(name, value)
     return separate
 
 

@@ -17,8 +17,12 @@ MAX_STOP_WORDS = 100_000
 # Export headers abbreviate one column, and tables landed from them may keep that name.
 HEADER_NAMES = {"description": "desc"}
 
-# What Spark leaves in the folder of an unpartitioned table: data files, markers and checksums.
-_TABLE_ENTRIES = "{part-*.parquet,_*,.*.crc}"
+# A job may leave this note in a table's folder once the table is whole.
+RECEIPT_NAME = "_RECEIPT.json"
+
+# What a batch write leaves in the folder of a table: data files, markers, checksums and, after a
+# stop, the committer's working folder. A stream's progress is not among these.
+_TABLE_ENTRIES = f"{{part-*.parquet,_SUCCESS,{RECEIPT_NAME},.*.crc,_temporary,__magic*}}"
 
 
 class SchemaError(ValueError):

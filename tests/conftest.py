@@ -18,6 +18,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # The tables are tiny, so large buffers and many input partitions would only cost time.
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.default.parallelism": "2",
     }
     session = build_session("fundcast tests", settings)
     session.sparkContext.setLogLevel("ERROR")

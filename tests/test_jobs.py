@@ -14,6 +14,7 @@ from fundcast.jobs.train import run_training
 from fundcast.jobs.validate import run_validation
 from fundcast.ml import classifier
 from fundcast.ml.tuning import Grid
+from fundcast.session import build_session
 from fundcast.sources import workspace
 from tests.comparing import assert_same_rows
 from tests.samples import WEIGHTS, learnable, line, prepared, raw, write_export, write_table
@@ -32,6 +33,7 @@ def test_preparation_reports_nulls_and_replaces_its_table(spark, tmp_path):
 
 def test_preparation_follows_the_settings_of_the_calling_session(spark, tmp_path, configure):
     configure({"spark.sql.parquet.compression.codec": "gzip"})
+    assert build_session(settings={"spark.executor.memory": "2g"}) is spark
     run_preparation(spark, write_export(tmp_path / "e.csv", [line()]), str(tmp_path / "prepared"))
     assert list(tmp_path.glob("prepared/*.gz.parquet"))
 
@@ -47,10 +49,13 @@ def test_a_half_written_table_is_refused_until_the_job_runs_again(spark, tmp_pat
     assert_same_rows(read_prepared(spark, str(output)), [prepared()])
 
 
-@pytest.mark.parametrize("output", ["exports", "exports/inner", "notes", "notes/plan.txt", "."])
+@pytest.mark.parametrize(
+    "output", ["exports", "exports/inner", "notes", "notes/plan.txt", "streamed", "."]
+)
 def test_no_job_writes_over_its_input_or_over_other_files(spark, tmp_path, output):
     write_export(tmp_path / "exports/export.csv", [line()])
     write_export(tmp_path / "notes/plan.txt", [])
+    (tmp_path / "streamed/_progress").mkdir(parents=True)
     before = sorted(tmp_path.rglob("*"))
     source, target = str(tmp_path / "exports"), str(tmp_path / output)
 
