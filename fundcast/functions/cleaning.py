@@ -30,7 +30,7 @@ def lenient_int(text: Column) -> Column:
 
 def is_outcome(final_status: Column) -> Column:
     """Whether a numeric status is a usable label. Never null."""
-    return final_status.isNotNull() & final_status.isin(*OUTCOMES)
+    return F.coalesce(final_status.isin(*OUTCOMES), F.lit(False))
 
 
 def is_shifted(country: Column) -> Column:

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundcast.functions import metrics
-from fundcast.functions.cleaning import is_outcome
 from fundcast.operators.relational import count_rows
-from fundcast.settings import THRESHOLD
+from fundcast.settings import OUTCOMES, THRESHOLD
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
     """The rows that can be judged: a known outcome and a probability from 0 to 1."""
     return scores.where(
-        is_outcome(F.col("final_status")) & metrics.is_probability(F.col("probability"))
+        F.col("final_status").isin(*OUTCOMES) & metrics.is_probability(F.col("probability"))
     )
 
 

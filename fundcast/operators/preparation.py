@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from fundcast import schemas
 from fundcast.functions import cleaning
+from fundcast.settings import OUTCOMES
 
 _FILLED_COLUMNS = ("goal", "currency2", "days_campaign", "hours_prep", "text")
 
@@ -24,7 +25,7 @@ def cast_numbers(raw: DataFrame, columns: Sequence[str] = schemas.NUMBER_COLUMNS
 
 def keep_labelled(typed: DataFrame) -> DataFrame:
     """The campaigns known to have failed or succeeded."""
-    return typed.where(cleaning.is_outcome(F.col("final_status")))
+    return typed.where(F.col("final_status").isin(*OUTCOMES))
 
 
 def repair_codes(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ and read again properly. Heads find their tails by content, since a table has no
 tail's keywords are the head's name as a slug.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,14 +62,15 @@ def _reread_damaged(raw: DataFrame) -> DataFrame:
     """Read cut rows and tails again as RFC 4180 records, each on its own."""
     line, record = F.col("line"), F.col("record")
     is_cut = F.col("name").rlike(_CUT_FIELD) | F.col("description").rlike(_CUT_FIELD)
-    is_tail = line.contains('"') & line.rlike(_TAIL_LINE)
+    is_tail = line.rlike(_TAIL_LINE)
+    kept_a_quote = reduce(operator.or_, (F.col(name).contains('"') for name in RAW_COLUMNS))
     fields = F.when(record.isNull(), F.struct(*RAW_COLUMNS)).otherwise(
         parse_record(record, "rfc4180")
     )
     has_values = F.coalesce(*_AFTER_DESCRIPTION).isNotNull()
     repair = F.when(has_values, F.col("damage")).otherwise(FRAGMENT)
     return (
-        raw.withColumn("line", _as_line())
+        raw.withColumn("line", F.when(kept_a_quote, _as_line()))
         .withColumn("damage", F.when(is_cut, REALIGNED).when(is_tail, LONE_TAIL).otherwise(INTACT))
         .withColumn(
             "record",

@@ -57,7 +57,9 @@ def read_export(
     if file_format == "parquet":
         rows = spark.read.parquet(*paths)
     else:
-        reader = spark.read.schema(schema).options(**_CSV_OPTIONS[file_format])
+        as_in_header = {HEADER_NAMES.get(name, name): schemas.STRING for name in schema.names}
+        reader = spark.read.schema(schemas.schema_of(**as_in_header))
+        reader = reader.options(**_CSV_OPTIONS[file_format])
         rows = reader.csv(paths, header=True, recursiveFileLookup=True)
     if file_column:
         rows = rows.withColumn(file_column, F.col("_metadata.file_path"))

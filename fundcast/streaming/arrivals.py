@@ -20,6 +20,9 @@ _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBState
 # Spark would otherwise ignore a file dated over a week before the newest one.
 _NO_AGE_LIMIT = "36500d"
 
+# A replayed batch is cut into a file for each core, but into none smaller than this.
+_MIN_TASK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -90,10 +93,12 @@ def replay(rows: DataFrame, n_batches: int = 3) -> Iterator[Arrivals]:
     The files lie in the shared folder until the ``with`` block ends.
     """
     spark = rows.sparkSession
+    rows_per_batch = math.ceil(rows.count() / n_batches)
+    rows_per_task = max(rows_per_batch // spark.sparkContext.defaultParallelism, _MIN_TASK_ROWS)
     with TemporaryFolder(spark, new_location(spark, "replay")) as folder:
-        files, rows_per_batch = folder / "files", math.ceil(rows.count() / n_batches)
-        rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(files.path)
-        files_per_batch = max(round(files.count("*.parquet") / n_batches), 1)
+        files, rows_per_file = folder / "files", min(rows_per_batch, rows_per_task)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.path)
+        files_per_batch = math.ceil(files.count("*.parquet") / n_batches)
         yield Arrivals(files.path, files_per_batch)
 
 

@@ -10,6 +10,7 @@ from fundcast.jobs.maintain import PreparedStore
 from fundcast.operators.preparation import prepare_finished
 from fundcast.plans import named_queries
 from fundcast.sources.catalog import load
+from tests.comparing import assert_same_rows
 from tests.samples import raw, table, update
 
 QUERIES = named_queries()
@@ -94,3 +95,17 @@ def test_a_dominant_id_is_split_when_a_store_is_read(spark, tmp_path, configure,
     current = store.read()
     assert len(current.collect()) == 9000
     assert "skew=true" in plan_of(current)
+
+
+@pytest.mark.parametrize(
+    "name", ["exact_stratified_split", "category_indexes", "roc_curve", "evaluation_report"]
+)
+def test_a_result_survives_losing_what_the_executors_hold(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    before = result.collect()
+
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for rdd_id in context.getPersistentRDDs():
+        context.env().blockManager().removeRdd(rdd_id)
+    assert_same_rows(result, before)
