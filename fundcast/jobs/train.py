@@ -15,7 +15,7 @@ from fundcast.ml.features import CampaignFeaturesModel
 from fundcast.ml.parts import counted_parts
 from fundcast.operators import splits
 from fundcast.operators.relational import distinct_difference
-from fundcast.session import in_parallel
+from fundcast.session import in_parallel, together
 from fundcast.settings import SEED, TUNED_REG_PARAM, VOCAB_SIZE
 
 log = logging.getLogger(__name__)
@@ -64,21 +64,29 @@ def run_training(
         vocab_size = max(VOCAB_SIZE, *grid.vocab_sizes)
         with counted_parts(train, "side", stop_words) as counts:
             n_train = counts.n_rows(_TRAINING_SIDES)
-            search_features = counts.fit([splits.FIT], vocab_size)
-            final_features = counts.fit(_TRAINING_SIDES, vocab_size)
+            trials, features = together(
+                spark,
+                lambda: tuning.search_grid(split, counts.fit([splits.FIT], vocab_size), grid),
+                lambda: counts.fit(_TRAINING_SIDES, vocab_size),
+            )
 
-        trials = tuning.search_grid(split, search_features, grid)
-        models = _fit_baseline_and_winner(train, final_features, tuning.best_trial(trials))
+        baseline, tuned = _fit_baseline_and_winner(train, features, tuning.best_trial(trials))
         test = distinct_difference(splits.rows_on(split, splits.TEST), train)
-        baseline, tuned = (
-            ModelReport(*classifier.model_settings(model), quality)
-            for model, quality in zip(models, tuning.measure_models(models, test))
+        (baseline_quality, tuned_quality), _ = together(
+            spark,
+            lambda: tuning.measure_models([baseline, tuned], test),
+            lambda: classifier.save_model(spark, tuned, model_path),
         )
 
-    classifier.save_model(spark, models[-1], model_path)
-    log.info("baseline model: %s", baseline)
-    log.info("tuned model, saved to %s: %s", model_path, tuned)
-    return TrainingReport(n_train, baseline, tuned, trials)
+    report = TrainingReport(
+        n_train=n_train,
+        baseline=ModelReport(*classifier.model_settings(baseline), baseline_quality),
+        tuned=ModelReport(*classifier.model_settings(tuned), tuned_quality),
+        trials=trials,
+    )
+    log.info("baseline model: %s", report.baseline)
+    log.info("tuned model, saved to %s: %s", model_path, report.tuned)
+    return report
 
 
 def run_final_fit(

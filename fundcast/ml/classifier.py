@@ -187,7 +187,7 @@ def is_saved_model(spark: SparkSession, path: str) -> bool:
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save stop words, vocabulary, IDF, labels, weights and settings over an earlier model."""
     check_model_location(spark, path)
-    model.write().overwrite().save(path)
+    model.write().session(spark).overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -26,6 +26,7 @@ from fundcast.operators.terms import (
     with_term_vector,
 )
 from fundcast.schemas import NUMERIC_FEATURES
+from fundcast.session import together
 from fundcast.settings import VOCAB_SIZE
 from fundcast.sources.tables import small_table
 
@@ -63,8 +64,12 @@ class CampaignFeatures(Estimator, _FeatureSettings):
     ) -> "CampaignFeaturesModel":
         """Fit from the ``term_statistics`` and ``count_labels`` of rows, without reading them."""
         vocabulary = vocabulary_from(terms, n_rows, self.getVocabSize())
-        entries = collect_vocabulary(vocabulary).to_pydict()
-        return self._copyValues(CampaignFeaturesModel(LabelIndex.from_counts(labels)))._set(
+        entries, label_index = together(
+            terms.sparkSession,
+            lambda: collect_vocabulary(vocabulary).to_pydict(),
+            lambda: LabelIndex.from_counts(labels),
+        )
+        return self._copyValues(CampaignFeaturesModel(label_index))._set(
             terms=entries["term"], idf=entries["idf"], docFreq=entries["doc_freq"]
         )
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -14,7 +14,8 @@ Result = TypeVar("Result")
 
 # How many pieces of work run at once. A fit caches its own training vectors, so this also bounds
 # the memory and disk that a grid search takes.
-PARALLEL_JOBS = 6
+PARALLEL_JOBS_SETTING = "spark.fundcast.parallelJobs"
+_DEFAULT_PARALLEL_JOBS = "6"
 
 # Adaptive execution splits skewed joins. The other two settings only save time: no web page is
 # served, and Python call sites are not recorded for every column expression.
@@ -57,7 +58,13 @@ def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``work`` on a few items at a time, so that one's Spark jobs fill another's pauses."""
-    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+    n_threads = int(spark.conf.get(PARALLEL_JOBS_SETTING, _DEFAULT_PARALLEL_JOBS))
+    with ThreadPoolExecutor(n_threads) as pool:
         # Each item gets its own copy of the job group and other thread-local settings.
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other side by side, and return their results."""
+    return in_parallel(spark, lambda step: step(), steps)
