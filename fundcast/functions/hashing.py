@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from fundcast.settings import SEED
 
+# The random part that Spark puts in the names of the files of one write.
+_WRITE_ID = "-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+
 
 def key_draw(key: Column, seed: int = SEED) -> Column:
     """A uniform number in [0, 1) that depends on nothing but the key and the seed.
@@ -19,10 +22,12 @@ def key_draw(key: Column, seed: int = SEED) -> Column:
 def stored_row_draw(key: Column, purpose: str, seed: int = SEED) -> Column:
     """A uniform number in [0, 1) for each row of a Parquet table; copies draw separately.
 
-    It comes from the row's key and its position in its file. Unlike ``rand``, it is therefore the
-    same in every scan and every retried task. Draws for different purposes are unrelated.
+    It comes from the row's key, its file's name and its position there. Unlike ``rand``, it is
+    therefore the same in every scan and every retried task, and after Spark has written the same
+    table again. Draws for different purposes are unrelated.
     """
-    hashed = F.xxhash64(F.lit(f"{seed}:{purpose}"), key, F.col("_metadata.row_index"))
+    file_name = F.regexp_replace("_metadata.file_name", _WRITE_ID, "")
+    hashed = F.xxhash64(F.lit(f"{seed}:{purpose}"), key, file_name, "_metadata.row_index")
     return F.shiftrightunsigned(hashed, 11) / float(2**53)
 
 

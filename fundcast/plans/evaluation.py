@@ -1,4 +1,4 @@
-"""Queries that judge models by the log of their scores."""
+"""Queries that evaluate models by the log of their scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

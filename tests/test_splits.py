@@ -86,6 +86,18 @@ def test_a_random_split_is_the_same_however_the_table_is_scanned(spark, tmp_path
     assert_same_rows(split().where("id >= 1500"), later_rows)
 
 
+def test_equal_files_draw_separately_but_a_rewritten_table_draws_the_same(spark, tmp_path):
+    rows = spark.range(400, numPartitions=2).selectExpr("id", "'x' project_id", "1 final_status")
+
+    def sides_after_writing(path: str) -> list[str]:
+        rows.write.parquet(path)
+        return [row.side for row in sorted(splits.random_split(spark.read.parquet(path)).collect())]
+
+    sides = sides_after_writing(str(tmp_path / "first"))
+    assert sides[:200] != sides[200:]
+    assert sides_after_writing(str(tmp_path / "second")) == sides
+
+
 def test_an_exact_split_keeps_all_rows_and_meets_each_quota(spark, data_dir):
     rows = exact_stratified_split(spark, data_dir).collect()
     assert Counter(row[:2] for row in rows) == Counter(
