@@ -1,11 +1,35 @@
-"""The corpus operators as queries: functions of ``(spark, data_dir)`` over whole tables."""
+"""The corpus operators as queries: functions of ``(spark, data_dir)`` over whole tables.
 
-from pyspark.sql import DataFrame, SparkSession
+A data folder holds these tables as ``<name>.parquet``: ``documents`` (doc_id, text, source),
+``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
+Where SQL can state a result, a DuckDB statement stands beside the query; the tests compare the two.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.llm import jaccard, passages
+from fundcast.llm import (
+    boilerplate,
+    decontamination,
+    inner_products,
+    jaccard,
+    licenses,
+    mixing,
+    passages,
+    personal_data,
+    quality,
+    token_files,
+)
 from fundcast.llm.columns import WORD, matches
 from fundcast.sources.catalog import table_path
+from fundcast.sources.workspace import new_location
+
+# The weights that the sources take in turn, the tokenizer, and the id that ends a document.
+SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 0
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -17,9 +41,118 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_groups(read(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where: ``license:start:end``, comma-joined."""
+    found = F.col("licenses")
+    return licenses.scan_licenses(read(spark, data_dir)).select(
+        "doc_id",
+        F.size(found).cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct(found["license"])), ",").alias("license_ids"),
+        F.array_max(found["containment"]).alias("max_containment"),
+        _listed(found, "license").alias("notices"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words that stay."""
-    cut = passages.remove_repeated_passages(read(spark, data_dir))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start)
-    digest = F.sha2(F.array_join(matches(WORD), " "), 256)
-    return cut.select("doc_id", "n_words", n_removed.alias("n_removed"), digest.alias("kept_sha256"))
+    return passages.remove_repeated_passages(read(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        n_removed.alias("n_removed"),
+        F.sha2(F.array_join(matches(WORD), " "), 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest product, in steps of 1 / 256."""
+
+    def quantised(component: Column) -> Column:
+        return F.when(F.abs(component) < math.inf, F.floor(256 * component.cast("double")))
+
+    vectors = read(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
+    return inner_products.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from each document."""
+    documents = read(spark, data_dir)
+    plan = mixing.plan_mix(documents, mixing.cyclic_weights(documents, SOURCE_WEIGHTS))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in token files that were written and read back."""
+    return through_token_files(read(spark, data_dir))
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that five or more sources have."""
+    cleaned = boilerplate.remove_boilerplate_lines(read(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which."""
+    items, leaks = read(spark, data_dir, "benchmark"), F.col("leaks")
+    return decontamination.find_benchmark_items(read(spark, data_dir), items).select(
+        "doc_id",
+        (F.size(leaks) > 0).alias("contaminated"),
+        F.size(leaks).cast("long").alias("n_items"),
+        F.coalesce(F.array_max(leaks["containment"]), F.lit(0.0)).alias("max_containment"),
+        F.array_join(leaks["item_id"].cast("array<string>"), ",").alias("items"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their spans, and all sanitised spans."""
+
+    def count(kind: str) -> Column:
+        own = F.filter("spans", lambda span: span.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    identifiers = F.filter("spans", lambda span: span.kind != personal_data.REVEALING_TERM)
+    return personal_data.sanitise(read(spark, data_dir)).select(
+        "doc_id",
+        *map(count, personal_data.IDENTIFIERS),
+        F.sha2(_listed(identifiers, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has seen no label of the held-out third."""
+    documents = read(spark, data_dir)
+    model = quality.fit_quality_model(documents, trusted_ids(spark, data_dir))
+    return quality.score_quality(documents, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.ACCEPT_FROM).cast("int").alias("predicted"),
+    )
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents labelled as good, outside the held-out third."""
+    labels = read(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~_held_out()).select("doc_id")
+
+
+def through_token_files(documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default in the shared folder, and describe the documents read back."""
+    spark = documents.sparkSession
+    folder = folder or new_location(spark, "tokens")
+    token_files.write_token_files(documents, folder, token_files.tokenizer_path(TOKENIZER), END_ID)
+    written = token_files.read_token_files(spark, folder, as_bytes=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def _listed(spans: Column, label: str) -> Column:
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.array_join(entries, ",")
