@@ -18,10 +18,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         assert _agree(actual_row, expected_row), f"{actual_row} in place of {expected_row}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, statement: str, data_dir: str, tables: Iterable[str] = schemas.TABLES
+) -> None:
     """The result has the columns and rows that DuckDB gives over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, name)}.parquet'")
         relation = connection.sql(statement)
         assert result.columns == list(relation.columns)
