@@ -6,6 +6,7 @@ Where SQL can state a result, a DuckDB statement stands beside the query; the te
 """
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from fundcast.llm import (
     quality,
     token_files,
 )
-from fundcast.llm.columns import WORD, matches
+from fundcast.llm.columns import TERM, WORD, matches
 from fundcast.sources.catalog import table_path
 from fundcast.sources.workspace import new_location
 
@@ -31,6 +32,17 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 
+_WORDS_SQL = f"regexp_extract_all(coalesce(text, ''), '{WORD}')"
+
+
+def _shingles_sql(table: str, key: str, words: str, width: int) -> str:
+    return f"""(
+        SELECT *, count(*) OVER (PARTITION BY {key}) AS size FROM (
+            SELECT DISTINCT {key}, unnest([
+                array_to_string(words[n : n + {width - 1}], ' ')
+                FOR n IN generate_series(1, greatest(len(words) - {width - 1}, sign(len(words))))
+            ]) AS shingle FROM (SELECT {key}, {words} AS words FROM {table})))"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -41,6 +53,23 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_groups(read(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+_LOWER_CASE_SQL = f"""(
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents)"""
+
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+    WITH RECURSIVE sets AS MATERIALIZED {_shingles_sql(_LOWER_CASE_SQL, "doc_id", _WORDS_SQL, 4)},
+    links AS MATERIALIZED (
+        SELECT a.doc_id AS one, b.doc_id AS other FROM sets a JOIN sets b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS one FROM documents
+        UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, min(one) AS component_id,
+           count(*) AS component_size
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id) GROUP BY ALL"""
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, and where: ``license:start:end``, comma-joined."""
     found = F.col("licenses")
@@ -64,6 +93,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""
+    WITH words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT doc_id, {_WORDS_SQL} AS words FROM documents)),
+    windows AS (
+        SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 50 AS whole
+        FROM words WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+    covered AS (
+        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS cut
+        FROM (SELECT *, whole AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated
+              FROM windows))
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (cut) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest product, in steps of 1 / 256."""
 
@@ -75,6 +121,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return inner_products.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps FROM embeddings
+        WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])),
+    scores AS (
+        SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.steps, v.steps)::BIGINT AS score
+        FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0)
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY -score, vec_id)::INT AS rank,
+           vec_id, score
+    FROM scores QUALIFY rank <= 5"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     documents = read(spark, data_dir)
@@ -94,6 +152,19 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
 
 
+BOILERPLATE_LINES_SQL = r"""
+    WITH lines AS (
+        SELECT *, trim(line, E' \t\f\r' || chr(11)) AS content FROM (
+            SELECT doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
+            FROM (SELECT *, string_split(text, E'\n') AS lines FROM documents WHERE text <> ''))),
+    judged AS (
+        SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 5 AS cut
+        FROM lines)
+    SELECT doc_id, count(line) AS n_lines, count(*) FILTER (cut) AS n_removed,
+           coalesce(string_agg(line, E'\n' ORDER BY place) FILTER (NOT cut), text[:0]) AS text
+    FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id, documents.text"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, and which."""
     items, leaks = read(spark, data_dir, "benchmark"), F.col("leaks")
@@ -106,6 +177,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_TERMS_SQL = f"regexp_extract_all(lower(text), '{TERM}')"
+
+BENCHMARK_LEAKS_SQL = f"""
+    WITH leaks AS (
+        SELECT doc_id, item_id, count(*) / items.size AS containment
+        FROM {_shingles_sql("documents", "doc_id", _TERMS_SQL, 5)}
+        JOIN {_shingles_sql("benchmark", "item_id", _TERMS_SQL, 5)} AS items USING (shingle)
+        GROUP BY doc_id, item_id, items.size HAVING 5 * count(*) >= 4 * items.size)
+    SELECT doc_id, count(item_id) > 0 AS contaminated, count(item_id) AS n_items,
+           coalesce(max(containment), 0) AS max_containment,
+           coalesce(string_agg(item_id, ',' ORDER BY item_id), '') AS items
+    FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id"""
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers by kind, a digest of their spans, and all sanitised spans."""
 
