@@ -24,49 +24,38 @@ _MAX_BANDS = 20_000
 
 def roc_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct score, counts and rates if rows at or above it are predicted 1."""
-    levels = _score_levels(scores, by)
-    whole_group = Window.partitionBy(*by)
-    downwards = whole_group.orderBy(F.desc("band"))
-    bands = (
-        levels.groupBy(*by, "band")
-        .agg(F.sum("n_successful").alias("n_successful"), F.sum("n_failed").alias("n_failed"))
-        .select(
-            F.struct(*by, "band").alias("cell"),
-            _sum_before("n_successful", downwards).alias("tp_above"),
-            _sum_before("n_failed", downwards).alias("fp_above"),
-            F.sum("n_successful").over(whole_group).alias("all_successful"),
-            F.sum("n_failed").over(whole_group).alias("all_failed"),
-        )
-    )
-    in_band = Window.partitionBy("cell").orderBy(F.desc("probability"))
-    tp = F.col("tp_above") + F.sum("n_successful").over(in_band)
-    fp = F.col("fp_above") + F.sum("n_failed").over(in_band)
-    return (
-        levels.withColumn("cell", F.struct(*by, "band"))
-        .join(bands, "cell")
-        .withColumns({"tp": tp, "fp": fp})
-        .select(
-            *by,
-            F.col("probability").alias("threshold"),
-            "tp",
-            "fp",
-            (F.col("all_successful") - F.col("tp")).alias("fn"),
-            (F.col("all_failed") - F.col("fp")).alias("tn"),
-            F.try_divide("tp", "all_successful").alias("tpr"),
-            F.try_divide("fp", "all_failed").alias("fpr"),
-        )
+    return _counts_from_above(scores, by).select(
+        *by,
+        F.col("probability").alias("threshold"),
+        "tp",
+        "fp",
+        (F.col("all_successful") - F.col("tp")).alias("fn"),
+        (F.col("all_failed") - F.col("fp")).alias("tn"),
+        F.try_divide("tp", "all_successful").alias("tpr"),
+        F.try_divide("fp", "all_failed").alias("fpr"),
     )
 
 
 def best_cut(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the point of the ROC curve with the highest weighted ``f1``.
+    """Per group, the ``threshold`` above which to predict 1 for the highest weighted ``f1``.
 
-    F1 is compared at 12 decimals, and ties go to the higher threshold.
+    Every distinct score is tried, of which the highest predicts no success at all, and so is a
+    value below the lowest: 0, or 1 less if the lowest is not positive. F1 is compared at 12
+    decimals, and ties go to the higher threshold.
     """
-    points = roc_points(scores, by).select(
-        *by, "threshold", *metrics.CONFUSION_CELLS, metrics.weighted_f1().alias("f1")
+    score, tp, fp = F.col("probability"), F.col("tp"), F.col("fp")
+    successes, failures = F.col("all_successful"), F.col("all_failed")
+    at_score = score, tp - F.col("n_successful"), fp - F.col("n_failed")
+    below_all = F.when(tp + fp == successes + failures, F.when(score > 0, 0.0).otherwise(score - 1))
+    both = F.stack(F.lit(2), *at_score, below_all, tp, fp).alias("threshold", "tp", "fp")
+    candidates = (
+        _counts_from_above(scores, by)
+        .select(*by, successes, failures, both)
+        .dropna(subset="threshold")
+        .withColumns({"fn": successes - tp, "tn": failures - fp})
+        .select(*by, "threshold", *metrics.CONFUSION_CELLS, metrics.weighted_f1().alias("f1"))
     )
-    compared = points.withColumn("merit", F.round("f1", 12))
+    compared = candidates.withColumn("merit", F.round("f1", 12))
     return last_per_key(compared, by, ["merit", "threshold"]).drop("merit")
 
 
@@ -121,6 +110,32 @@ def quality_report(
     )
 
 
+def _counts_from_above(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The score levels with ``tp`` and ``fp`` at or above them, and their group's totals."""
+    levels = _score_levels(scores, by)
+    whole_group = Window.partitionBy(*by)
+    downwards = whole_group.orderBy(F.desc("band"))
+    bands = (
+        levels.groupBy(*by, "band")
+        .agg(F.sum("n_successful").alias("n_successful"), F.sum("n_failed").alias("n_failed"))
+        .select(
+            F.struct(*by, "band").alias("cell"),
+            _sum_before("n_successful", downwards).alias("tp_above"),
+            _sum_before("n_failed", downwards).alias("fp_above"),
+            F.sum("n_successful").over(whole_group).alias("all_successful"),
+            F.sum("n_failed").over(whole_group).alias("all_failed"),
+        )
+    )
+    in_band = Window.partitionBy("cell").orderBy(F.desc("probability"))
+    tp = F.col("tp_above") + F.sum("n_successful").over(in_band)
+    fp = F.col("fp_above") + F.sum("n_failed").over(in_band)
+    return (
+        levels.withColumn("cell", F.struct(*by, "band"))
+        .join(bands, "cell")
+        .withColumns({"tp": tp, "fp": fp})
+    )
+
+
 def _sum_before(name: str, window: WindowSpec) -> Column:
     running = F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return running - F.col(name)

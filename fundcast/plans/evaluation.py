@@ -83,15 +83,18 @@ ROC_CURVE_SQL = f"""
 
 
 def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score from which each model should predict success to reach its highest weighted F1."""
+    """The score above which each model should predict success to reach its highest weighted F1."""
     return roc.best_cut(_usable_scores(spark, data_dir), _MODEL)
 
 
 BEST_THRESHOLDS_SQL = f"""
+    WITH scores AS {sql.USABLE_SCORES},
+    candidates AS (
+        SELECT model_id, probability AS threshold FROM scores
+        UNION SELECT model_id, if(min(probability) > 0, 0, -1) FROM scores GROUP BY model_id)
     SELECT *, {sql.F1} AS f1 FROM (
-        SELECT model_id, threshold, max(fp) OVER model - fp AS tn, fp,
-               max(tp) OVER model - tp AS fn, tp
-        FROM ({ROC_CURVE_SQL}) WINDOW model AS (PARTITION BY model_id))
+        SELECT model_id, threshold, {sql.confusion("probability > threshold")}
+        FROM candidates JOIN scores USING (model_id) GROUP BY ALL)
     QUALIFY row_number() OVER (
         PARTITION BY model_id ORDER BY round(f1, 12) DESC, threshold DESC) = 1"""
 
