@@ -1,6 +1,6 @@
 """The feature steps as one Spark ML stage: TF-IDF, the three numbers and one-hot categories."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -69,9 +69,8 @@ class CampaignFeatures(Estimator, _FeatureSettings):
             lambda: collect_vocabulary(vocabulary).to_pydict(),
             lambda: LabelIndex.from_counts(labels),
         )
-        return self._copyValues(CampaignFeaturesModel(label_index))._set(
-            terms=entries["term"], idf=entries["idf"], docFreq=entries["doc_freq"]
-        )
+        model = self._copyValues(CampaignFeaturesModel(label_index))
+        return model._set(terms=entries["term"], idf=entries["idf"])
 
     def _fit(self, dataset: DataFrame) -> "CampaignFeaturesModel":
         terms = term_statistics(dataset, self.getStopWords())
@@ -88,7 +87,6 @@ class CampaignFeaturesModel(Model, _FeatureSettings):
 
     terms = _param("terms", "the vocabulary, most frequent first")
     idf = _param("idf", "the weight of each term")
-    docFreq = _param("docFreq", "the number of fitted rows that hold each term")
 
     def __init__(self, labels: LabelIndex | None = None):
         super().__init__()
@@ -104,13 +102,8 @@ class CampaignFeaturesModel(Model, _FeatureSettings):
         """What a fit with a smaller vocabulary would give, without fitting again."""
         if vocab_size > self.getVocabSize():
             raise ValueError(f"only the first {self.getVocabSize()} terms are known")
-        kept = range(min(vocab_size, len(self.getTerms())))
-        return self._with_terms(kept)._set(vocabSize=vocab_size)
-
-    def without_rare_terms(self, min_rows: float) -> "CampaignFeaturesModel":
-        """The same steps with slots only for the terms in at least ``min_rows`` fitted rows."""
-        counts = enumerate(self.getOrDefault(self.docFreq))
-        return self._with_terms([position for position, n_rows in counts if n_rows >= min_rows])
+        terms, idf = self.getTerms()[:vocab_size], self.getIdf()[:vocab_size]
+        return self.copy()._set(vocabSize=vocab_size, terms=terms, idf=idf)
 
     def mask(
         self, groups: Collection[str] = FEATURE_GROUPS, vocab_size: int | None = None
@@ -170,13 +163,6 @@ class CampaignFeaturesModel(Model, _FeatureSettings):
         assembled = VectorAssembler(inputCols=parts, outputCol=output).transform(rows)
         return assembled.select(*dataset.columns, vectors.sized(output, self.n_slots()))
 
-    def _with_terms(self, positions: Sequence[int]) -> "CampaignFeaturesModel":
-        narrower = self.copy()
-        for param in (self.terms, self.idf, self.docFreq):
-            values = self.getOrDefault(param)
-            narrower.set(param, [values[position] for position in positions])
-        return narrower
-
     def _label_widths(self) -> dict[str, int]:
         """The number of slots of each category column that has any."""
         return {column: width for column in KINDS if (width := self.labels.width(column))}

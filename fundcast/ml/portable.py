@@ -11,6 +11,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from fundcast.functions import text, vectors
 from fundcast.ml.classifier import classifier_stage, feature_stage
@@ -23,23 +24,19 @@ from fundcast.schemas import NUMERIC_FEATURES
 def as_stock_stages(spark: SparkSession, model: PipelineModel) -> PipelineModel:
     """A model that skips the same prepared rows and gives the others the same probabilities.
 
-    Spark's indexer keeps its labels in memory, so a model with too many for that is refused; it can
-    still be published as a table of weights.
+    Spark's indexer keeps its labels in memory, as the classifier does their weights. It is given a
+    digest of each label, so the copy's size follows the number of weights and no label's length.
     """
     features = feature_stage(model)
-    if features.labels.rare is not None:
-        raise ValueError("the labels do not fit in a StringIndexerModel; export weights instead")
-
     stages, parts = [], list(NUMERIC_FEATURES)
     if features.getTerms():
         stages, parts = _text_stages(spark, features), ["tfidf", *parts]
 
-    ranked = sorted(features.labels.frequent.collect(), key=lambda row: row.label_index)
+    digests = features.labels.table().select("label_index", "column_name", F.sha2("label", 256))
+    ranked = sorted(digests.collect())
     for column, kind in KINDS.items():
-        labels = [row.label for row in ranked if row.column_name == column]
-        stages.append(StringIndexerModel.from_labels(labels, column, f"{kind}_index", "skip"))
+        stages += _category_stages(spark, column, [row[2] for row in ranked if row[1] == column])
         if features.labels.width(column):
-            stages.extend(_one_hot_stages(spark, kind, len(labels)))
             parts.append(f"{kind}_vector")
 
     assembler = VectorAssembler(inputCols=parts, outputCol=features.getFeaturesCol())
@@ -56,13 +53,14 @@ def _text_stages(spark: SparkSession, features: CampaignFeaturesModel) -> list[T
     ]
 
 
-def _one_hot_stages(spark: SparkSession, kind: str, n_labels: int) -> list[Transformer]:
-    """From ``<kind>_index`` to ``<kind>_vector``.
-
-    The encoder would name its slots after the indexer's labels, and it refuses empty text as a
-    name. Adding zero leaves the labels behind.
-    """
-    place = f"{kind}_place"
-    unnamed = SQLTransformer(statement=f"SELECT *, {kind}_index + 0 AS {place} FROM __THIS__")
-    declared = spark.range(0).toDF(place).select(vectors.nominal(place, n_labels))
-    return [unnamed, OneHotEncoder(inputCol=place, outputCol=f"{kind}_vector").fit(declared)]
+def _category_stages(spark: SparkSession, column: str, digests: list[str]) -> list[Transformer]:
+    """From a category column to ``<kind>_index`` and, if it has any slot, ``<kind>_vector``."""
+    digest, index, vector = (f"{KINDS[column]}_{part}" for part in ("digest", "index", "vector"))
+    stages = [
+        SQLTransformer(statement=f"SELECT *, sha2({column}, 256) AS {digest} FROM __THIS__"),
+        StringIndexerModel.from_labels(digests, digest, index, "skip"),
+    ]
+    if len(digests) > 1:
+        declared = spark.range(0).toDF(index).select(vectors.nominal(index, len(digests)))
+        stages.append(OneHotEncoder(inputCol=index, outputCol=vector).fit(declared))
+    return stages

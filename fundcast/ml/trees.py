@@ -12,22 +12,21 @@ from fundcast.ml.features import CampaignFeatures
 from fundcast.schemas import CATEGORY_FEATURES
 from fundcast.sources.workspace import enable_checkpoints
 
-# Spark's trees hold four bytes for every slot of every row, zero or not.
+# Spark's trees hold four bytes for every slot of every row, zero or not. So their default
+# vocabulary is smaller than that of the logistic model.
+TREE_VOCAB_SIZE = 5000
 _BYTES_PER_SLOT = 4
 _PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def boosted_trees_classifier(
-    n_trees: int = 10, depth: int = 4, min_leaf_share: float = 0.002
-) -> GBTClassifier:
-    """Boosted trees whose leaves hold at least ten rows and ``min_leaf_share`` of all rows."""
+def boosted_trees_classifier(n_trees: int = 10, depth: int = 4) -> GBTClassifier:
+    """Boosted trees whose leaves hold at least ten rows."""
     return GBTClassifier(
         labelCol="final_status",
         maxIter=n_trees,
         maxDepth=depth,
         stepSize=0.3,
         minInstancesPerNode=10,
-        minWeightFractionPerNode=min_leaf_share,
         checkpointInterval=5,
         seed=settings.SEED,
     )
@@ -37,17 +36,11 @@ def fit_boosted_trees(
     train: DataFrame,
     stop_words: Collection[str],
     trees: GBTClassifier,
-    vocab_size: int = settings.VOCAB_SIZE,
+    vocab_size: int = TREE_VOCAB_SIZE,
 ) -> PipelineModel:
-    """Fit the feature steps and then the trees on prepared, labelled campaigns.
-
-    The cost of Spark's trees grows with rows times slots. A term in fewer rows than a leaf must
-    hold can never split a node, so such terms get no slot, and the trees come out the same.
-    """
+    """Fit the feature steps and then the trees on prepared, labelled campaigns."""
     features = CampaignFeatures(stopWords=stop_words, vocabSize=vocab_size).fit(train)
     n_rows = train.dropna(subset=list(CATEGORY_FEATURES)).count()
-    leaf_rows = max(trees.getMinInstancesPerNode(), trees.getMinWeightFractionPerNode() * n_rows)
-    features = features.without_rare_terms(leaf_rows)
 
     spark = train.sparkSession
     enable_checkpoints(spark)
