@@ -27,7 +27,12 @@ def stored_row_draw(key: Column, purpose: str, seed: int = SEED) -> Column:
     table again. Draws for different purposes are unrelated.
     """
     file_name = F.regexp_replace("_metadata.file_name", _WRITE_ID, "")
-    hashed = F.xxhash64(F.lit(f"{seed}:{purpose}"), key, file_name, "_metadata.row_index")
+    return uniform_draw(purpose, seed, key, file_name, F.col("_metadata.row_index"))
+
+
+def uniform_draw(purpose: str, seed: int, *identity: Column) -> Column:
+    """A uniform number in [0, 1) from whatever tells a row apart."""
+    hashed = F.xxhash64(F.lit(f"{seed}:{purpose}"), *identity)
     return F.shiftrightunsigned(hashed, 11) / float(2**53)
 
 

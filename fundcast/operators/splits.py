@@ -4,13 +4,14 @@ The splits add a ``side`` column, so that one pass yields every set and none nee
 the rows that the others left over. A class without a fraction never goes to training.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundcast.functions.hashing import key_draw, stored_row_draw
+from fundcast.functions.hashing import key_draw, stored_row_draw, uniform_draw
 from fundcast.operators.relational import count_rows
 from fundcast.session import shuffle_partitions
 from fundcast.settings import FIT_FRACTION, SEED, TRAIN_FRACTIONS
@@ -37,9 +38,8 @@ def sample_by_class(
 def random_split(
     rows: DataFrame, fractions: Mapping[int, float] = TRAIN_FRACTIONS, seed: int = SEED
 ) -> DataFrame:
-    """Send each row of a Parquet table to training with its class's chance, copies separately."""
-    draw = stored_row_draw(F.col("project_id"), TRAIN, seed)
-    return rows.withColumn("side", _side(draw < _class_fraction(fractions)))
+    """Send each row to training with its class's chance, copies separately."""
+    return _drawn_side(rows, TRAIN, seed, lambda draw: _side(draw < _class_fraction(fractions)))
 
 
 def hash_split(
@@ -65,10 +65,13 @@ def hash_folds(rows: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
 def divide_training(
     split: DataFrame, fit_fraction: float = FIT_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Divide a Parquet table's training side at random into ``fit`` and ``validation``."""
-    side, draw = F.col("side"), stored_row_draw(F.col("project_id"), FIT, seed)
-    inner_side = F.when(draw < fit_fraction, FIT).otherwise(VALIDATION)
-    return split.withColumn("side", F.when(side == TRAIN, inner_side).otherwise(side))
+    """Divide a split's training side at random into ``fit`` and ``validation``."""
+
+    def divided(draw: Column) -> Column:
+        inner_side = F.when(draw < fit_fraction, FIT).otherwise(VALIDATION)
+        return F.when(F.col("side") == TRAIN, inner_side).otherwise(F.col("side"))
+
+    return _drawn_side(split, FIT, seed, divided)
 
 
 def exact_split(
@@ -110,6 +113,22 @@ def class_balance(split: DataFrame) -> DataFrame:
     )
 
 
+def _drawn_side(
+    rows: DataFrame, purpose: str, seed: int, side: Callable[[Column], Column]
+) -> DataFrame:
+    """Set ``side`` from a random draw per row that is the same whenever the result is read.
+
+    Rows of a Parquet scan draw from where they are stored. Any others have no lasting position, so
+    they draw once and are kept in the shared folder.
+    """
+    try:
+        return rows.withColumn("side", side(stored_row_draw(F.col("project_id"), purpose, seed)))
+    except AnalysisException:
+        draw = uniform_draw(purpose, seed, F.col("project_id"), F.monotonically_increasing_id())
+        drawn = rows.withColumn("_draw", draw).withColumn("side", side(F.col("_draw")))
+        return checkpointed(drawn.drop("_draw"))
+
+
 def _side(is_training: Column) -> Column:
     return F.when(is_training, TRAIN).otherwise(TEST)
 

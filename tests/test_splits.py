@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 
 from fundcast import schemas
 from fundcast.operators import splits
+from fundcast.operators.preparation import prepare_finished
 from fundcast.plans.splits import exact_stratified_split, stratified_sample, train_validation_split
+from fundcast.sources.exports import read_export
 from fundcast.sources.tables import small_table
 from tests.comparing import assert_same_rows
-from tests.samples import ODD_PREPARED, learnable, prepared, write_data_folder, write_table
+from tests.samples import (
+    ODD_PREPARED,
+    learnable,
+    line,
+    prepared,
+    write_data_folder,
+    write_export,
+    write_table,
+)
 
 # A third of the rows are copies of one.
 ROWS = [*ODD_PREPARED, *learnable(2000), *[prepared(project_id="busy")] * 1000]
@@ -124,3 +134,11 @@ def test_an_exact_split_divides_more_copies_than_one_task_makes(spark):
     copies = spark.range(250_001).select(F.lit("busy").alias("id"), F.lit(0).alias("final_status"))
     sides = splits.exact_split(copies).groupBy("side").count()
     assert_same_rows(sides, [("train", 225_001), ("test", 25_000)])
+
+
+def test_rows_read_from_csv_keep_their_random_sides_and_copies_draw_apart(spark, tmp_path):
+    rows = prepare_finished(read_export(spark, write_export(tmp_path / "e.csv", [line()] * 2000)))
+    split = splits.divide_training(splits.random_split(rows))
+    sides = Counter(row.side for row in split.collect())
+    assert sides == pytest.approx({"fit": 1260, "validation": 540, "test": 200}, abs=80)
+    assert {side: splits.rows_on(split, side).count() for side in sides} == sides
