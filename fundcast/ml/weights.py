@@ -6,9 +6,11 @@ the column that a ``number`` names; 1 for the campaign's own ``country`` and ``c
 for the ``intercept``.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 from itertools import zip_longest
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from fundcast.operators.categories import KINDS
 from fundcast.operators.evaluation import with_prediction
 from fundcast.operators.relational import count_rows
 from fundcast.operators.roc import quality_report
-from fundcast.operators.terms import with_term_vector
+from fundcast.operators.terms import drop_stop_words, with_term_vector
 from fundcast.sources.tables import small_table
 from fundcast.sources.workspace import checkpointed
 
@@ -62,12 +64,20 @@ def score_with_weights(
 
     A campaign whose country or currency the model does not list is skipped and has no probability.
 
-    A model that measures up to ``max_broadcast_bytes`` is sent to the rows, so nothing is shuffled
-    and ``prepared`` may be a stream. A larger one is joined to them, in batch only.
+    If what counts of the model measures up to ``max_broadcast_bytes``, it is sent to the rows and
+    nothing is shuffled. A larger one is joined to them.
     """
+    return weights_scorer(weights, stop_words, max_broadcast_bytes)(prepared)
+
+
+def weights_scorer(
+    weights: DataFrame, stop_words: Collection[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """``score_with_weights`` for many tables, such as micro-batches: the model is measured once."""
     kind, feature, weight = F.col("kind"), F.col("feature"), F.col("weight")
+    is_sent = kind.isin(*KINDS.values()) | _is_effective_term()
     measured = weights.agg(
-        total(F.octet_length(feature) + _BYTES_PER_WEIGHT).alias("n_bytes"),
+        total(F.when(is_sent, F.octet_length(feature) + _BYTES_PER_WEIGHT)).alias("n_bytes"),
         total(F.when(kind == "intercept", weight)).alias("intercept"),
         *(
             total(F.when((kind == "number") & (feature == name), weight)).alias(name)
@@ -75,27 +85,32 @@ def score_with_weights(
         ),
     ).first()
     is_small = measured.n_bytes <= max_broadcast_bytes
-    if prepared.isStreaming and not is_small:
-        raise ValueError("the model is too large to send to a stream; score in batch instead")
-
-    add_text_margin = _text_margin_by_lookup if is_small else _text_margin_by_join
-    rows = add_text_margin(prepared, _term_effects(weights, stop_words))
-    for column in KINDS:
-        labels = _label_weights(weights, column)
-        rows = rows.join(F.broadcast(labels) if is_small else labels, column, "left")
-
-    number_margin = sum(F.col(name) * measured[name] for name in schemas.NUMERIC_FEATURES)
-    category_margin = F.col("_country2_weight") + F.col("_currency2_weight")
-    parts = rows.select(
-        *prepared.columns,
-        category_margin.isNull().alias("skipped"),
-        "text_margin",
-        number_margin.alias("number_margin"),
-        category_margin.alias("category_margin"),
-        F.lit(measured.intercept).alias("intercept"),
-    )
-    margin = sum(F.col(part) for part in MARGIN_PARTS)
-    return with_prediction(parts.withColumn("probability", sigmoid(margin)))
+    effects = _term_effects(weights, stop_words)
+    if is_small:
+        add_text_margin = partial(_text_margin_by_lookup, effects.toArrow().sort_by("term"))
+    else:
+        add_text_margin = partial(_text_margin_by_join, effects)
+
+    def score(prepared: DataFrame) -> DataFrame:
+        rows = add_text_margin(prepared)
+        for column in KINDS:
+            labels = _label_weights(weights, column)
+            rows = rows.join(F.broadcast(labels) if is_small else labels, column, "left")
+
+        number_margin = sum(F.col(name) * measured[name] for name in schemas.NUMERIC_FEATURES)
+        category_margin = F.col("_country2_weight") + F.col("_currency2_weight")
+        parts = rows.select(
+            *prepared.columns,
+            category_margin.isNull().alias("skipped"),
+            "text_margin",
+            number_margin.alias("number_margin"),
+            category_margin.alias("category_margin"),
+            F.lit(measured.intercept).alias("intercept"),
+        )
+        margin = sum(F.col(part) for part in MARGIN_PARTS)
+        return with_prediction(parts.withColumn("probability", sigmoid(margin)))
+
+    return score
 
 
 def evaluate_weights(
@@ -145,25 +160,28 @@ def _label_weights(weights: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _is_effective_term() -> Column:
+    """Whether a weight is that of a term which a text can hold and which adds to the margin."""
+    is_token = F.col("feature").rlike(rf"\A{text.TOKEN_PATTERN}\z")
+    return (F.col("kind") == "term") & (F.col("idf") * F.col("weight") != 0.0) & is_token
+
+
 def _term_effects(weights: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """What one occurrence of a ``term`` adds to the margin, for the terms that can add anything."""
-    term = F.col("term")
-    return (
-        weights.where(F.col("kind") == "term")
-        .select(F.col("feature").alias("term"), (F.col("idf") * F.col("weight")).alias("effect"))
-        .where(F.col("effect") != 0.0)
-        .where(term.rlike(rf"\A{text.TOKEN_PATTERN}\z") & ~text.is_stop_word(term, stop_words))
+    effects = weights.where(_is_effective_term()).select(
+        F.col("feature").alias("term"), (F.col("idf") * F.col("weight")).alias("effect")
     )
+    return drop_stop_words(effects, stop_words)
 
 
-def _text_margin_by_lookup(prepared: DataFrame, effects: DataFrame) -> DataFrame:
-    known = effects.toArrow().sort_by("term").to_pydict()
+def _text_margin_by_lookup(effects: pa.Table, prepared: DataFrame) -> DataFrame:
+    known = effects.to_pydict()
     weighted = with_term_vector(prepared, "_effects", known["term"], known["effect"])
     margin = vectors.array_sum(vectors.stored_values(F.col("_effects")))
     return weighted.select(*prepared.columns, margin.alias("text_margin"))
 
 
-def _text_margin_by_join(prepared: DataFrame, effects: DataFrame) -> DataFrame:
+def _text_margin_by_join(effects: DataFrame, prepared: DataFrame) -> DataFrame:
     """Work out each distinct text once. Adaptive execution splits common terms and texts."""
     keyed = prepared.withColumn("_text_digest", F.unhex(F.sha2("text", 256)))
     margins = checkpointed(

@@ -16,6 +16,7 @@ from fundcast.functions import text, vectors
 from fundcast.functions.metrics import total
 from fundcast.operators.relational import count_rows, top_rows
 from fundcast.settings import VOCAB_SIZE
+from fundcast.sources.tables import small_table
 
 
 def tokenize(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -28,7 +29,13 @@ def tokenize(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
 def term_occurrences(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """One row per occurrence of a ``term``."""
     occurrences = documents.select(F.explode(text.tokens(F.col("text"))).alias("term"))
-    return occurrences.where(~text.is_stop_word(F.col("term"), stop_words))
+    return drop_stop_words(occurrences, stop_words)
+
+
+def drop_stop_words(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """The rows whose ``term`` is no stop word. Spark broadcasts the list if it is small."""
+    words = small_table(rows.sparkSession, [[word.lower()] for word in stop_words], "word string")
+    return rows.join(words, F.col("term") == F.col("word"), "left_anti")
 
 
 def term_statistics(
@@ -42,11 +49,10 @@ def term_statistics(
     """
     tokens, distinct = F.col("tokens"), F.col("position") >= F.col("n_tokens")
     listing = F.posexplode(F.concat(tokens, F.array_distinct(tokens))).alias("position", "term")
-    return (
+    statistics = (
         documents.withColumns({"tokens": text.tokens(F.col("text")), **subsets})
         .withColumn("n_tokens", F.size(tokens))
         .select(*by, *subsets, "n_tokens", listing)
-        .where(~text.is_stop_word(F.col("term"), stop_words))
         .groupBy(*by, "term")
         .agg(
             F.count_if(~distinct).alias("n_occurrences"),
@@ -54,6 +60,7 @@ def term_statistics(
             *(F.count_if(distinct & F.col(name)).alias(name) for name in subsets),
         )
     )
+    return drop_stop_words(statistics, stop_words)
 
 
 def merge_statistics(statistics: DataFrame) -> DataFrame:
@@ -77,7 +84,8 @@ def choose_vocabulary(
     documents: DataFrame, stop_words: Collection[str], size: int = VOCAB_SIZE
 ) -> DataFrame:
     """``term``, ``term_index`` and ``n_occurrences`` of the most frequent terms."""
-    counts = count_rows(term_occurrences(documents, stop_words), "term")
+    tokens = documents.select(F.explode(text.tokens(F.col("text"))).alias("term"))
+    counts = drop_stop_words(count_rows(tokens, "term"), stop_words)
     vocabulary = most_frequent(counts.withColumnRenamed("n_rows", "n_occurrences"), size)
     return vocabulary.select("term", "term_index", "n_occurrences")
 

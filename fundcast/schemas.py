@@ -1,6 +1,7 @@
 """Schemas of the tables that the jobs read and write."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
 )
 
 STRING, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-TIMESTAMP = TimestampNTZType()
+BOOLEAN, TIMESTAMP = BooleanType(), TimestampNTZType()
 
 
 def schema_of(**columns: DataType) -> StructType:

@@ -16,6 +16,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
     @property
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
@@ -40,6 +44,10 @@ class Location:
         matcher = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return len(self._file_system.listStatus(self._hadoop_path, matcher))
 
+    def rename(self, target: "Location") -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"{self.path} could not be renamed to {target.path}")
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

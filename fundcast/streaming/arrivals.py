@@ -1,6 +1,7 @@
 """A folder of arriving files as a stream, and running that stream into a table."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fundcast.sources.files import TemporaryFolder
+from fundcast.sources.files import Location, TemporaryFolder
 from fundcast.sources.versioned import VersionedTable
 from fundcast.sources.workspace import new_location
 
@@ -45,6 +46,23 @@ class Arrivals:
         """Append a stream to a Parquet folder. Spark's log there hides unfinished batches."""
         self._run(stream, stream.writeStream.format("parquet").option("path", output), output)
 
+    def append_each(
+        self, stream: DataFrame, output: str, transform: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Append a batch job's result for each micro-batch to a Parquet folder, as ``batch=<n>``.
+
+        A batch is written under a hidden name and then renamed, so it appears once and whole.
+        """
+
+        def append(batch: DataFrame, number: int) -> None:
+            folder = Location(batch.sparkSession, output)
+            hidden, final = folder / f"_writing-{uuid.uuid4().hex}", folder / f"batch={number}"
+            if not final.exists():
+                transform(batch).write.parquet(hidden.path)
+                hidden.rename(final)
+
+        self._run(stream, stream.writeStream.foreachBatch(append), output)
+
     def add_to(
         self,
         stream: DataFrame,

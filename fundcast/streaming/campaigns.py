@@ -5,13 +5,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from fundcast import schemas
-from fundcast.ml.weights import score_with_weights
+from fundcast.ml.weights import MAX_BROADCAST_BYTES, weights_scorer
 from fundcast.operators import preparation
 from fundcast.operators.updates import latest_updates
-from fundcast.schemas import BIGINT, INT, STRING, TIMESTAMP
+from fundcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP
 from fundcast.sources.versioned import VersionedTable
 from fundcast.streaming.arrivals import Arrivals
 
+_SCORED = schemas.schema_of(project_id=STRING, skipped=BOOLEAN, probability=DOUBLE, prediction=INT)
 _STATES = schemas.schema_of(
     project_id=STRING,
     update_id=BIGINT,
@@ -36,14 +37,16 @@ def score_arriving(
     output: str,
     weights: DataFrame,
     stop_words: Collection[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Append a prediction, or the mark ``skipped``, per arriving campaign. Returns them all."""
+    """Append a prediction, or the mark ``skipped``, per arriving campaign. Returns them all.
+
+    Each micro-batch is scored like a table, so the model may be of any size.
+    """
+    score, columns = weights_scorer(weights, stop_words, max_broadcast_bytes), _SCORED.names
     prepared = preparation.prepare_pending(pending.read(spark, schemas.PENDING))
-    predictions = score_with_weights(prepared, weights, stop_words).select(
-        "project_id", "skipped", "probability", "prediction"
-    )
-    pending.append_to(predictions, output)
-    return spark.read.schema(predictions.schema).parquet(output)
+    pending.append_each(prepared, output, lambda batch: score(batch).select(*columns))
+    return spark.read.schema(_SCORED).parquet(output).select(*columns)
 
 
 def campaign_states(spark: SparkSession, path: str) -> VersionedTable:

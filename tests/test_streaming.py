@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from fundcast import schemas
-from fundcast.ml.weights import score_with_weights
+from fundcast.ml.weights import MAX_BROADCAST_BYTES, score_with_weights
 from fundcast.operators.preparation import prepare_pending
 from fundcast.operators.terms import weigh_vocabulary
 from fundcast.sources.files import Location
@@ -51,11 +51,16 @@ def test_a_batch_that_was_written_but_not_recorded_is_not_repeated(
     assert_same_rows(result, [prepared(), prepared(), prepared(goal=7)])
 
 
-def test_scores_of_several_runs_are_those_of_the_batch(spark, arrivals, output, deliver):
+@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def test_scores_across_a_restart_are_those_of_the_batch(
+    spark, tmp_path, arrivals, output, deliver, max_bytes
+):
     rows, weights = [raw(), raw(country="FR"), raw()], table(spark, schemas.MODEL_WEIGHTS, WEIGHTS)
     for lot in (rows[:2], rows[2:]):
+        for record in tmp_path.glob("output/_progress/commits/*"):
+            record.unlink()
         deliver(schemas.PENDING, *lot)
-        result = campaigns.score_arriving(spark, arrivals, output, weights, ["a"])
+        result = campaigns.score_arriving(spark, arrivals, output, weights, ["a"], max_bytes)
 
     batch = score_with_weights(prepare_pending(table(spark, schemas.PENDING, rows)), weights, ["a"])
     assert_same_rows(result, batch.select(*result.columns))
