@@ -15,7 +15,7 @@ Result = TypeVar("Result")
 # How many pieces of work run at once. A fit caches its own training vectors, so this also bounds
 # the memory and disk that a grid search takes.
 PARALLEL_JOBS_SETTING = "spark.fundcast.parallelJobs"
-_DEFAULT_PARALLEL_JOBS = "6"
+_DEFAULT_PARALLEL_JOBS = "2"
 
 # Adaptive execution splits skewed joins. The other two settings only save time: no web page is
 # served, and Python call sites are not recorded for every column expression.

@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.fundcast.parallelJobs": "6",
         "spark.ui.showConsoleProgress": "false",
         # The tables are tiny, so large buffers and many input partitions would only cost time.
         "spark.buffer.pageSize": "1m",
