@@ -12,7 +12,7 @@ from fundcast.operators import preparation
 from fundcast.operators.profiling import null_counters
 from fundcast.session import session_for_observing
 from fundcast.sources.exports import read_export
-from fundcast.sources.tables import replace_table
+from fundcast.sources.tables import SchemaError, columns_beyond, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -28,25 +28,37 @@ class PreparationReport:
 
 
 def run_preparation(
-    spark: SparkSession, export: str, output: str, file_format: str = "csv"
+    spark: SparkSession,
+    export: str,
+    output: str,
+    file_format: str = "csv",
+    extra_columns: bool = False,
 ) -> PreparationReport:
     """Prepare the finished campaigns of an export, replacing the table at ``output``.
 
-    The report is measured while the rows are written, so the export is read only once.
+    If any file lacks a column, the job fails before it touches that table. With ``extra_columns``,
+    what the export has beyond the known columns follows the prepared ones unchanged. The report is
+    measured while the rows are written.
     """
-    typed = preparation.cast_numbers(read_export(session_for_observing(spark), export, file_format))
+    spark = session_for_observing(spark)
+    raw = read_export(spark, export, file_format, extra_columns=extra_columns)
+    derived = set(schemas.PREPARED.names) - set(schemas.RAW_COLUMNS)
+    if taken := sorted(derived.intersection(map(str.lower, raw.columns))):
+        raise SchemaError(f"{export} has columns that preparation makes itself: {', '.join(taken)}")
+    typed = preparation.cast_numbers(raw)
     status, measured = F.col("final_status"), Observation()
     observed = typed.observe(
         measured,
         F.count("*").alias("n_raw"),
         F.count_if(is_outcome(status)).alias("n_prepared"),
         F.count_if(status == 1).alias("n_successful"),
-        *null_counters(typed.columns),
+        *null_counters(schemas.RAW_COLUMNS),
     )
-    replace_table(preparation.prepare_typed(preparation.keep_labelled(observed)), output, [export])
+    labelled, extras = preparation.keep_labelled(observed), columns_beyond(raw, schemas.RAW)
+    replace_table(preparation.prepare_typed(labelled, keep=extras), output, [export])
 
     counts = measured.get
-    nulls = {name: counts.pop(name) or 0 for name in typed.columns}
+    nulls = {name: counts.pop(name) or 0 for name in schemas.RAW_COLUMNS}
     report = PreparationReport(**counts, nulls=nulls)
     log.info("prepared %s: %s", output, report)
     return report

@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundcast.functions.fields import record_fields
 from fundcast.schemas import RAW_COLUMNS
-from fundcast.sources.exports import parse_record
 from fundcast.sources.workspace import checkpointed
 
 # The values of the repair column.
@@ -58,15 +58,18 @@ def realign(raw: DataFrame) -> DataFrame:
     return reread.where(~is_piece).unionByName(_join_heads_and_tails(pieces))
 
 
+def _by_position(values: Column) -> Column:
+    return F.struct(*(F.get(values, n).alias(name) for n, name in enumerate(RAW_COLUMNS)))
+
+
 def _reread_damaged(raw: DataFrame) -> DataFrame:
     """Read cut rows and tails again as RFC 4180 records, each on its own."""
     line, record = F.col("line"), F.col("record")
     is_cut = F.col("name").rlike(_CUT_FIELD) | F.col("description").rlike(_CUT_FIELD)
     is_tail = line.rlike(_TAIL_LINE)
     kept_a_quote = reduce(operator.or_, (F.col(name).contains('"') for name in RAW_COLUMNS))
-    fields = F.when(record.isNull(), F.struct(*RAW_COLUMNS)).otherwise(
-        parse_record(record, "rfc4180")
-    )
+    reread = F.transform(F.array(record_fields(record)), _by_position)[0]
+    fields = F.when(record.isNull(), F.struct(*RAW_COLUMNS)).otherwise(reread)
     has_values = F.coalesce(*_AFTER_DESCRIPTION).isNotNull()
     repair = F.when(has_values, F.col("damage")).otherwise(FRAGMENT)
     return (

@@ -10,6 +10,12 @@ from fundcast.operators.validation import compare_readings
 from fundcast.plans import sql
 from fundcast.sources import exports
 from fundcast.sources.catalog import load
+from fundcast.sources.export_lines import (
+    file_id_of,
+    read_by_line,
+    restored_files,
+    write_export_files,
+)
 from fundcast.sources.workspace import new_location
 
 _FIELDS_SQL = ", ".join(
@@ -17,15 +23,22 @@ _FIELDS_SQL = ", ".join(
     for position, name in enumerate(schemas.RAW_COLUMNS, start=1)
 )
 
+_ENCLOSED = r'(?:\\["\\]?|[^"\\])*'
+_TEXT_SQL = rf"""
+    regexp_replace(regexp_extract(field, '"({_ENCLOSED})', 1), '\\(["\\])', '\1', 'g')"""
+_REST_SQL = rf"""regexp_replace(field, '"{_ENCLOSED}', '')"""
+
 _LINE_ROWS_SQL = rf"""(
     SELECT file_id, len(fields) AS n_fields, {_FIELDS_SQL} FROM (
         SELECT file_id, [
-            CASE WHEN regexp_full_match(field, '"(\\"|[^"])*"?')
-                 THEN replace(regexp_extract(field, '"((\\"|[^"])*)', 1), '\"', '"') ELSE field END
-            FOR field IN regexp_extract_all(',' || line, ',(("(\\"|[^"])*"?)?[^,]*)', 1)] AS fields
-        FROM export_lines WHERE line_no > 1 AND NOT regexp_full_match(line, '[ \t\v\f\r]*')))"""
-
-_RECORD_ROWS_SQL = rf"""(
+            CASE WHEN field NOT LIKE '"_%' THEN field
+                 WHEN regexp_full_match({_REST_SQL}, '"*[[:space:]]*')
+                 THEN {_TEXT_SQL} || regexp_extract({_REST_SQL}, '"("*)', 1)
+                 ELSE '"' || {_TEXT_SQL} || {_REST_SQL} END
+            FOR field IN regexp_extract_all(',' || line, ',((?:"{_ENCLOSED})?[^,]*)', 1)] AS fields
+        FROM export_lines WHERE line_no > 1 AND NOT regexp_full_match(line, '[[:space:]]*')))"""
+
+RECORDS_BY_FILE_SQL = rf"""(
     SELECT file_id, {_FIELDS_SQL} FROM (
         SELECT file_id, [
             CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
@@ -36,15 +49,9 @@ _RECORD_ROWS_SQL = rf"""(
             FROM export_lines GROUP BY file_id)))"""
 
 
-def _restored_files(lines: DataFrame, whole_records: bool = False) -> str:
-    folder = new_location(lines.sparkSession, "exports")
-    exports.write_export_files(lines, folder, whole_records)
-    return folder
-
-
 def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports read line by line into 14 text columns, damaged lines included."""
-    folder = _restored_files(load(spark, data_dir, "export_lines"))
+    folder = restored_files(load(spark, data_dir, "export_lines"))
     return exports.read_export(spark, folder, "csv-lf")
 
 
@@ -53,17 +60,17 @@ READ_EXPORT_CSV_SQL = f"SELECT * EXCLUDE (file_id, n_fields) FROM {_LINE_ROWS_SQ
 
 def read_export_csv_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports read as RFC 4180, where doubled quotes and line breaks do no damage."""
-    folder = _restored_files(load(spark, data_dir, "export_lines"), whole_records=True)
+    folder = restored_files(load(spark, data_dir, "export_lines"), whole_records=True)
     return exports.read_export(spark, folder, "rfc4180-lf")
 
 
-READ_EXPORT_CSV_MULTILINE_SQL = f"SELECT * EXCLUDE (file_id) FROM {_RECORD_ROWS_SQL}"
+READ_EXPORT_CSV_MULTILINE_SQL = f"SELECT * EXCLUDE (file_id) FROM {RECORDS_BY_FILE_SQL}"
 
 
 def prepare_campaigns_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job on the CSV exports and return the table it wrote."""
     output = new_location(spark, "prepared")
-    run_preparation(spark, _restored_files(load(spark, data_dir, "export_lines")), output, "csv-lf")
+    run_preparation(spark, restored_files(load(spark, data_dir, "export_lines")), output, "csv-lf")
     return spark.read.schema(schemas.PREPARED).parquet(output)
 
 
@@ -73,10 +80,10 @@ PREPARE_CAMPAIGNS_FROM_CSV_SQL = sql.prepared(_LINE_ROWS_SQL)
 def export_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, the lines that line-by-line reading damages and the campaigns that it loses."""
     lines = load(spark, data_dir, "export_lines")
-    folder = _restored_files(lines, whole_records=True)
+    folder = restored_files(lines, whole_records=True)
     records = exports.read_export(spark, folder, "rfc4180-lf", file_column="file")
-    by_record = records.withColumn("file_id", exports.file_id_of(F.col("file")))
-    return compare_readings(lines, exports.parse_lines(lines), by_record)
+    by_record = records.withColumn("file_id", file_id_of(F.col("file")))
+    return compare_readings(lines, read_by_line(lines), by_record)
 
 
 EXPORT_DAMAGE_REPORT_SQL = f"""
@@ -88,7 +95,7 @@ EXPORT_DAMAGE_REPORT_SQL = f"""
     FROM (
         SELECT *, {sql.number("final_status")} IN (0, 1) AS labelled FROM (
             SELECT *, false AS whole FROM {_LINE_ROWS_SQL}
-            UNION ALL BY NAME SELECT *, true AS whole FROM {_RECORD_ROWS_SQL}
+            UNION ALL BY NAME SELECT *, true AS whole FROM {RECORDS_BY_FILE_SQL}
             UNION ALL BY NAME SELECT DISTINCT file_id FROM export_lines))
     GROUP BY file_id"""
 
@@ -101,12 +108,12 @@ def load_exports_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_early = file_id <= F.lit(lines.agg(F.avg(file_id)).first()[0])
     for lot, is_in_lot in {"early": is_early, "late": ~is_early}.items():
-        exports.write_export_files(lines.where(is_in_lot), f"{landing}/{lot}")
+        write_export_files(lines.where(is_in_lot), f"{landing}/{lot}")
         store.load_new_files(landing, "csv-lf")
 
     return (
         store.file_report()
-        .groupBy(exports.file_id_of(F.col("source_file")).alias("file_id"))
+        .groupBy(file_id_of(F.col("source_file")).alias("file_id"))
         .agg(*(F.sum(name).alias(name) for name in ("n_records", "n_prepared", "n_successful")))
     )
 

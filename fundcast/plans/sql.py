@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL shared by the statements that the queries are tested against."""
 
+from collections.abc import Sequence
+
 from fundcast.schemas import NUMBER_COLUMNS
 
 
@@ -9,7 +11,7 @@ def number(column: str) -> str:
     return f"TRY_CAST({whole_part} AS INTEGER)"
 
 
-def prepared(source: str, labelled: bool = True) -> str:
+def prepared(source: str, labelled: bool = True, extra: Sequence[str] = ()) -> str:
     seconds_open = f"({number('deadline')}::BIGINT - {number('launched_at')})::DOUBLE"
     seconds_in_draft = f"({number('launched_at')}::BIGINT - {number('created_at')})::DOUBLE"
     outcome = f"{number('final_status')} AS final_status," if labelled else ""
@@ -20,6 +22,7 @@ def prepared(source: str, labelled: bool = True) -> str:
                coalesce({seconds_open} / 86400, -1) AS days_campaign,
                coalesce(floor({seconds_in_draft} / 3600 * 1000 + 0.5) / 1000, -1) AS hours_prep,
                coalesce(lower(name || ' ' || description || ' ' || keywords), 'unknown') AS text
+               {"".join(f", {column}" for column in extra)}
         FROM {source} {condition}"""
 
 

@@ -1,42 +1,49 @@
-"""Campaign exports: reading them, and restoring CSV files from a table of their lines."""
+"""Reading campaign exports: CSV files, whose columns are found by header name, or Parquet."""
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundcast import schemas
-from fundcast.session import shuffle_partitions
-from fundcast.sources.tables import HEADER_NAMES, conform
+from fundcast.functions import fields
+from fundcast.sources.tables import HEADER_NAMES, SchemaError, conform
+
+
+class _Dialect(NamedTuple):
+    whole_records: bool
+    line_end: str | None
 
-# A long text that lost its quotes falls apart into fields, and by default Spark fails the job at
-# 20,480 of them.
-_BY_LINE = {"maxColumns": "1000000"}
-_BY_RECORD = {**_BY_LINE, "multiLine": "true", "escape": '"'}
 
 # "csv" takes every line as one record, with backslash escapes, so doubled quotes and quoted line
 # breaks damage rows. "rfc4180" reads both properly, but Spark cannot split such a file. With "-lf"
 # only a line feed ends a line, so a stray carriage return stays in its text.
-_CSV_OPTIONS = {
-    "csv": _BY_LINE,
-    "csv-lf": {**_BY_LINE, "lineSep": "\n"},
-    "rfc4180": _BY_RECORD,
-    "rfc4180-lf": {**_BY_RECORD, "lineSep": "\n"},
+_DIALECTS = {
+    "csv": _Dialect(False, None),
+    "csv-lf": _Dialect(False, "\n"),
+    "rfc4180": _Dialect(True, None),
+    "rfc4180-lf": _Dialect(True, "\n"),
 }
-FORMATS = (*_CSV_OPTIONS, "parquet")
+FORMATS = (*_DIALECTS, "parquet")
 
 HEADER = ",".join(HEADER_NAMES.get(name, name) for name in schemas.RAW_COLUMNS)
 
-# The least and the most lines of a restored file: about 5 MB and 500 MB.
-_PART_LINES = (20_000, 2_000_000)
+# A line that is not blank but that Spark's CSV reader skips: it has only control characters.
+_CONTROL_LINE = r"\A\s*+[\x00-\x20]++\z"
 
-# One field with the comma before it, as the line-by-line reading cuts it.
-_LINE_FIELD = r',(?:"(?:\\"|[^"])*+"?)?[^,]*'
 
-# A line that, read as RFC 4180 from the start of a field, ends inside a quoted field.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+class _Layout(NamedTuple):
+    """The files that have one header, and what it takes to read all their records."""
+
+    header: list[str | None]
+    files: list[str]
+    most_fields: int
+    has_control_lines: bool
 
 
 def read_export(
@@ -45,26 +52,40 @@ def read_export(
     file_format: str = "csv",
     schema: StructType = schemas.RAW,
     file_column: str | None = None,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Read export files or folders into text columns. Malformed records are kept.
 
-    The first line of a CSV file is its header. Fields fill the columns by position: missing and
-    empty ones are null and surplus ones are dropped. ``file_column`` adds each row's file.
+    Each CSV file's first line names its columns, in any order and case. This is checked at once,
+    at the cost of one scan, and a file that lacks a column of ``schema`` is a ``SchemaError``.
+    Missing and empty fields are null, and surplus ones are dropped.
+
+    ``extra_columns`` keeps the columns beyond ``schema``, null for files without them.
+    ``file_column`` adds each row's file.
     """
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
     paths = [paths] if isinstance(paths, str) else list(paths)
-    if file_format == "parquet":
-        rows = spark.read.parquet(*paths)
-    else:
-        as_in_header = {HEADER_NAMES.get(name, name): schemas.STRING for name in schema.names}
-        reader = spark.read.schema(schemas.schema_of(**as_in_header))
-        reader = reader.options(**_CSV_OPTIONS[file_format])
-        rows = reader.csv(paths, header=True, recursiveFileLookup=True)
     if file_column:
-        rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
         schema = StructType(schema.fields[:]).add(file_column, schemas.STRING)
-    return conform(rows, schema, paths[0])
+    if file_format == "parquet":
+        rows = spark.read.parquet(*paths)
+        if file_column:
+            rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
+        return conform(rows, schema, paths[0], extra_columns)
+
+    dialect = _DIALECTS[file_format]
+    read = _read_records if dialect.whole_records else _read_lines
+    layouts, parts = _find_layouts(spark, paths, dialect), []
+    for layout in layouts or [_Layout(list(schemas.RAW_COLUMNS), paths, 1, False)]:
+        files = [literal_path(unquote(file)) for file in layout.files] if layouts[1:] else paths
+        example = unquote(min(layout.files))
+        columns = [F.col(f"_c{n}").alias(name) for name, n in _places(layout, example).items()]
+        if file_column:
+            columns.append(F.col("file").alias(file_column))
+        rows = read(spark, files, dialect, layout).select(*columns)
+        parts.append(conform(rows, schema, example, extra_columns))
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -77,98 +98,94 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(source_file, "path", "length", "modificationTime")
 
 
-def parse_record(record: Column, file_format: str) -> Column:
-    """A struct of the export's columns, from one record as a CSV format reads it."""
-    return F.from_csv(record, schemas.RAW.toDDL(), _CSV_OPTIONS[file_format])
+def literal_path(path: str) -> str:
+    """A path in which Spark takes no character for a wildcard."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The line-by-line reading of a table of lines, with ``file_id`` and ``n_fields``.
+def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A row per ``line`` that is not blank, with its first fields as the columns ``names``.
 
     ``n_fields`` is the number of fields in the line, before any were padded or dropped.
     """
-    line = F.col("line")
-    return lines.where((F.col("line_no") != 1) & line.rlike(r"\S")).select(
-        "file_id",
-        F.regexp_count(F.concat(F.lit(","), line), F.lit(_LINE_FIELD)).alias("n_fields"),
-        F.inline(F.array(parse_record(line, "csv"))),
+    line, others = F.col("line"), [name for name in lines.columns if name != "line"]
+    # The generator keeps Spark from cutting the line again for every filter on a field.
+    cut = F.explode(F.array(fields.line_fields(line))).alias("fields")
+    return (
+        lines.where(line.rlike(r"\S"))
+        .select(*others, cut)
+        .select(
+            *others,
+            F.size("fields").alias("n_fields"),
+            *(F.get("fields", place).alias(name) for place, name in enumerate(names)),
+        )
     )
 
 
-def file_id_of(path: Column) -> Column:
-    """The ``file_id`` behind a file that ``write_export_files`` wrote."""
-    return F.regexp_extract(path, r"/file_id=(-?[0-9]+)/part=[^/]*/[^/]*\z", 1).try_cast("bigint")
+def _all_lines(spark: SparkSession, paths: list[str], dialect: _Dialect) -> DataFrame:
+    lines = spark.read.text(paths, lineSep=dialect.line_end, recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
 
-def write_export_files(
-    lines: DataFrame,
-    folder: str,
-    whole_records: bool = False,
-    lines_per_part: int | None = None,
-) -> None:
-    """Lay ``(file_id, line_no, line)`` out as CSV files under a new ``folder``, in line order.
-
-    One export may dwarf the others, so each is cut into parts of about ``lines_per_part`` lines,
-    which are written and later read in parallel; by default that number follows the table's size.
-    Every part starts with the standard header, in place of the export's own line 1. With
-    ``whole_records`` no cut falls inside a quoted line break, as the RFC 4180 reading requires;
-    that costs one more scan. Lines end with a line feed alone.
-    """
-    if lines_per_part is None:
-        least, most = _PART_LINES
-        lines_per_part = min(max(lines.count() // shuffle_partitions(lines), least), most)
-    block = F.floor(F.col("line_no") / lines_per_part)
-    if whole_records:
-        parts = _cut_between_records(lines.withColumn("block", block))
-    else:
-        parts = lines.withColumn("part", block)
-
-    opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
-    text = (
-        F.when(F.col("line_no") == 1, HEADER)
-        .when(opens_part, F.concat(F.lit(f"{HEADER}\n"), "line"))
-        .otherwise(F.col("line"))
+def _find_layouts(spark: SparkSession, paths: list[str], dialect: _Dialect) -> list[_Layout]:
+    """Group the files by header. Like Spark's own list of them, the result names every file."""
+    line = F.col("line")
+    is_control = line.rlike(_CONTROL_LINE)
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    # A record has the fields of its first and last line, and of lines that leave and enter quotes.
+    outer, inner = n_commas, F.when(fields.reopens_quotes(line), n_commas).otherwise(0)
+    if not dialect.whole_records:
+        outer = inner = F.lit(0)
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    files = (
+        _all_lines(spark, paths, dialect)
+        .where(line.rlike(r"\S"))
+        .withColumn("position", F.when(~is_control, position))
+        .groupBy("file")
+        .agg(
+            F.min_by(line, "position").alias("line"),
+            (2 * F.max(outer) + F.sum(inner) + 1).alias("most_fields"),
+            F.collect_set(is_control).alias("kinds"),
+        )
     )
-    (
-        parts.withColumn("line", text)
-        .sortWithinPartitions("file_id", "part", "line_no")
-        .select("file_id", "part", "line")
-        .write.partitionBy("file_id", "part")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
+    layouts = files.dropna().groupBy(fields.line_fields(line).alias("header"))
+    layouts = layouts.agg(
+        F.collect_list("file"), F.max("most_fields"), F.bool_or(F.array_contains("kinds", True))
     )
+    return sorted(map(_Layout._make, layouts.collect()), key=lambda layout: min(layout.files))
 
 
-def _cut_between_records(blocks: DataFrame) -> DataFrame:
-    """Add ``part``: the line's block, or an earlier one if the line may continue a record.
+def _places(layout: _Layout, example: str) -> dict[str, int]:
+    """The place of each named column, by its name in lower case."""
+    places = {}
+    for place, title in enumerate(layout.header):
+        name = (title or "").strip().lower()
+        if name and places.setdefault(name, place) != place:
+            raise SchemaError(f"{example} has the column {name} twice")
+    return places
 
-    Only lines with quotes matter. Most of them end a record whether or not they began inside a
-    quoted field, and a cut after such a line is safe. A block that may begin inside a record
-    hands its lines up to its first safe end to the part before it. The window that finds these
-    blocks sees one row per block.
-    """
-    line, line_no = F.col("line"), F.col("line_no")
-    may_stay_open = line.rlike(_ENDS_IN_QUOTES) | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
-    summaries = (
-        blocks.withColumn("open", F.when(line.contains('"'), may_stay_open))
-        .groupBy("file_id", "block")
-        .agg(
-            F.min(F.when(~F.col("open"), line_no)).alias("first_safe_end"),
-            F.max_by("open", F.when(F.col("open").isNotNull(), line_no)).alias("ends_open"),
-        )
-    )
-    earlier = (
-        Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    starts_open = F.coalesce(F.last("ends_open", ignorenulls=True).over(earlier), F.lit(False))
-    own_part = F.when(~F.col("starts_open") | F.col("first_safe_end").isNotNull(), F.col("block"))
-    handovers = (
-        summaries.withColumn("starts_open", starts_open)
-        .withColumn("part_before", F.max(own_part).over(earlier))
-        .where("starts_open")
-        .select("file_id", "block", "first_safe_end", "part_before")
-    )
-    stays = F.col("part_before").isNull() | (line_no > F.col("first_safe_end"))
-    return blocks.join(handovers, ["file_id", "block"], "left").withColumn(
-        "part", F.when(stays, F.col("block")).otherwise(F.col("part_before"))
-    )
+
+def _read_csv(spark: SparkSession, files: list[str], width: int, **options) -> DataFrame:
+    reader = spark.read.schema(", ".join(f"_c{n} string" for n in range(width)))
+    rows = reader.csv(files, header=True, recursiveFileLookup=True, **options)
+    return rows.select(F.col("_metadata.file_path").alias("file"), "*")
+
+
+def _read_records(
+    spark: SparkSession, files: list[str], dialect: _Dialect, layout: _Layout
+) -> DataFrame:
+    width = len(layout.header)
+    options = {"lineSep": dialect.line_end, "maxColumns": width + layout.most_fields}
+    return _read_csv(spark, files, width, multiLine=True, escape='"', **options)
+
+
+def _read_lines(
+    spark: SparkSession, files: list[str], dialect: _Dialect, layout: _Layout
+) -> DataFrame:
+    # No line holds a line feed, so the CSV reader only drops the headers and cuts nothing.
+    whole = {"sep": "\n", "quote": "\n", "lineSep": dialect.line_end}
+    lines = _read_csv(spark, files, 1, **whole).toDF("file", "line")
+    if layout.has_control_lines:
+        skipped = _all_lines(spark, files, dialect).where(F.col("line").rlike(_CONTROL_LINE))
+        lines = lines.union(skipped)
+    return parse_lines(lines, [f"_c{n}" for n in range(len(layout.header))])

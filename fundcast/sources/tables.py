@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 from fundcast import schemas
 from fundcast.sources.files import Location
 
-MAX_STOP_WORDS = 100_000
-
 # Export headers abbreviate one column, and tables landed from them may keep that name.
 HEADER_NAMES = {"description": "desc"}
 
@@ -29,8 +27,13 @@ class SchemaError(ValueError):
     """A table lacks columns that a job needs."""
 
 
-def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """Select the schema's columns, in its order and types. Fails if one is missing."""
+def conform(
+    rows: DataFrame, schema: StructType, source: str, extra_columns: bool = False
+) -> DataFrame:
+    """Select the schema's columns, in its order and types, and if asked the others after them.
+
+    Fails if one is missing.
+    """
     rows = rows.withColumnsRenamed(
         {short: name for name, short in HEADER_NAMES.items() if name not in rows.columns}
     )
@@ -39,7 +42,13 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
         raise SchemaError(f"{source} lacks the columns {', '.join(missing)}")
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
         return rows
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    extras = columns_beyond(rows, schema) if extra_columns else []
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema), *extras)
+
+
+def columns_beyond(rows: DataFrame, schema: StructType) -> list[str]:
+    """The other columns' names, quoted so that any characters in them can be selected."""
+    return [f"`{name.replace('`', '``')}`" for name in rows.columns if name not in schema.names]
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -50,6 +59,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform(spark.read.parquet(path), schema, path)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of any number of Parquet folders that were written with this schema."""
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def check_replaceable(
     spark: SparkSession, path: str, own_entries: str = _TABLE_ENTRIES, inputs: Iterable[str] = ()
 ) -> None:
@@ -72,14 +88,6 @@ def replace_table(rows: DataFrame, path: str, inputs: Iterable[str] = ()) -> Non
     rows.write.mode("overwrite").parquet(path)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect all rows of a table that must be small. Fails if there are more than ``limit``."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise ValueError(f"found more than {limit:,} {what}")
-    return collected
-
-
 def small_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -94,4 +102,4 @@ def read_stop_words(spark: SparkSession, path: str | None = None) -> list[str]:
     if path is None:
         return StopWordsRemover.loadDefaultStopWords("english")
     words = read_table(spark, path, schemas.STOP_WORDS).dropna()
-    return sorted(row.word for row in collect_at_most(words, MAX_STOP_WORDS, "stop words"))
+    return sorted(words.toArrow()["word"].to_pylist())

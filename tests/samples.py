@@ -97,9 +97,9 @@ def write_table(path: Path, schema: StructType, rows: Sequence[dict]) -> str:
     return str(path)
 
 
-def write_export(path: Path, records: Sequence[str]) -> str:
+def write_export(path: Path, records: Sequence[str], header: str = HEADER) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{record}\n" for record in [HEADER, *records]), encoding="utf-8")
+    path.write_text("".join(f"{record}\n" for record in [header, *records]), encoding="utf-8")
     return str(path)
 
 

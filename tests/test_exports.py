@@ -17,7 +17,9 @@ from fundcast.operators.realignment import realign
 from fundcast.plans.exports import read_export_csv, read_export_csv_multiline
 from fundcast.plans.preparation import realign_shifted_rows
 from fundcast.sources.catalog import load
-from fundcast.sources.exports import read_export, write_export_files
+from fundcast.sources.export_lines import read_by_line as read_lines_table
+from fundcast.sources.export_lines import write_export_files
+from fundcast.sources.exports import HEADER, read_export
 from fundcast.sources.tables import SchemaError
 from tests.comparing import assert_same_rows
 from tests.samples import export_lines, line, raw, table, write_export
@@ -52,16 +54,75 @@ def test_lines_are_padded_cut_and_never_joined(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["csv", "rfc4180"])
 def test_files_may_end_their_lines_with_carriage_returns(spark, tmp_path, file_format):
-    (tmp_path / "export.csv").write_bytes(f"header\r\n{line()}\r\n{line()}\r\n".encode())
+    (tmp_path / "export.csv").write_bytes(f"{HEADER}\r\n{line()}\r\n{line()}\r\n".encode())
     assert_same_rows(read_export(spark, str(tmp_path), file_format), [raw(), raw()])
 
 
 @pytest.mark.parametrize("file_format", ["csv-lf", "rfc4180-lf"])
 def test_stray_carriage_returns_and_very_many_fields_do_no_harm(spark, tmp_path, file_format):
-    export = write_export(tmp_path / "export.csv", [line(name="a\rb"), line() + ",x" * 30_000])
+    export = write_export(tmp_path / "export.csv", [line(name="a\rb"), line() + ",x" * 1_100_000])
     assert_same_rows(read_export(spark, export, file_format), [raw(name="a\rb"), raw()])
 
 
+def plain_fields(text: str) -> list[str | None]:
+    """The line-by-line reading, one character at a time."""
+    fields, at = [], 0
+    while at <= len(text):
+        is_quoted, enclosed = text[at : at + 1] == '"' and at + 1 < len(text), ""
+        at += is_quoted
+        while is_quoted and at < len(text) and text[at] != '"':
+            at += text[at : at + 2] in ('\\"', "\\\\")
+            enclosed, at = enclosed + text[at], at + 1
+        rest = text[at:].split(",")[0]
+        at += len(rest) + 1
+        run = rest.rstrip(" \t\r")
+        if not is_quoted:
+            fields.append(rest)
+        else:
+            fields.append(enclosed + run[1:] if set(run) <= {'"'} else f'"{enclosed}{rest}')
+    return [field or None for field in fields]
+
+
+def test_files_and_tables_of_lines_are_cut_like_a_plain_parser_does(spark, tmp_path):
+    known = {
+        'a,"x" ,b': ["a", "x", "b"],
+        'd,"x""': ["d", 'x"'],
+        r'b,"x\\y",b': ["b", r"x\y", "b"],
+        'c,"': ["c", '"'],
+        "\x01": ["\x01"],
+    }
+    assert {text: plain_fields(text) for text in known} == known
+    chance = random.Random(5)
+    texts = ["".join(chance.choices('""",,\\x é\t\r\x00#', k=n % 25)) for n in range(3000)]
+    texts += [*known, HEADER]
+    cut = [plain_fields(text) for text in texts if text.strip(" \t\r")]
+    expected = [(*fields, *[None] * 14)[:14] for fields in cut]
+
+    export = write_export(tmp_path / "export.csv", texts)
+    assert_same_rows(read_export(spark, export, "csv-lf"), expected)
+    landed = read_lines_table(table(spark, schemas.EXPORT_LINES, export_lines({1: texts})))
+    assert_same_rows(landed, [(1, len(fields), *row) for fields, row in zip(cut, expected)])
+
+
+def test_a_record_may_spread_very_many_fields_over_its_lines(spark, tmp_path):
+    record = line() + ("," * 500 + '"a\nb"') * 100
+    export = write_export(tmp_path / "export.csv", [record, line()])
+    assert_same_rows(read_export(spark, export, "rfc4180"), [raw(), raw()])
+
+
+@pytest.mark.parametrize("file_format", ["csv", "rfc4180"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, file_format):
+    backwards = ",".join(reversed(raw().values()))
+    header = "﻿" + ",".join(reversed(HEADER.upper().split(",")))
+    write_export(tmp_path / "a [1] 100%.csv", [backwards + ",,web"], header + ',,"Via.Channel"')
+    write_export(tmp_path / "b.csv", [line()])
+    (tmp_path / "empty.csv").touch()
+    assert_same_rows(read_export(spark, str(tmp_path), file_format), [raw(), raw()])
+    with_extras = read_export(spark, str(tmp_path), file_format, extra_columns=True)
+    assert with_extras.columns[-1] == "via.channel"
+    assert_same_rows(with_extras, [raw(channel="web"), raw(channel=None)])
+
+
 def test_a_landed_table_may_keep_the_short_header_name(spark, tmp_path):
     landed = table(spark, schemas.RAW, [raw()]).withColumnRenamed("description", "desc")
     landed.select(*reversed(landed.columns)).write.parquet(str(tmp_path / "landed"))
@@ -93,6 +154,16 @@ def test_cutting_an_export_into_parts_keeps_its_records_whole(spark, tmp_path, l
     assert_same_rows(read_export(spark, str(tmp_path / "parts"), "rfc4180"), rows)
 
 
+@pytest.mark.parametrize("name", ['""', '"a,"', '"two\n""lines"""'])
+def test_no_quoted_field_keeps_the_rest_of_an_export_in_one_part(spark, tmp_path, name):
+    records = [line(name=name), *[line()] * 2000]
+    lines = table(spark, schemas.EXPORT_LINES, export_lines({1: records}))
+    write_export_files(lines, str(tmp_path / "parts"), True, lines_per_part=100)
+    assert len(list(tmp_path.rglob("*.txt"))) == 21
+    goals = read_export(spark, str(tmp_path / "parts"), "rfc4180").select("goal")
+    assert_same_rows(goals, [("5000.0",)] * len(records))
+
+
 def test_every_part_of_an_export_has_its_own_header(spark, tmp_path):
     rows = [raw(project_id=f"pj{number}") for number in range(10)]
     lines = table(spark, schemas.EXPORT_LINES, export_lines({1: list(map(as_record, rows))}))
