@@ -10,8 +10,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from fundcast import schemas, settings
-from fundcast.jobs import prepare, profile, score, train, validate, workflow
+from fundcast.jobs import prepare, profile, retrain, score, threshold, train, validate, workflow
 from fundcast.jobs.maintain import PreparedStore, read_prepared
+from fundcast.ml import storage
 from fundcast.ml.tuning import Grid
 from fundcast.plans import named_queries
 from fundcast.session import build_session
@@ -29,12 +30,15 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "updates": {"help": "a Parquet table of the update feed"},
     "arrivals": {"help": "the folder in which Parquet files arrive"},
     "model": {"help": "the location of the model"},
+    "weights": {"help": "a Parquet table of named weights"},
     "output": {"help": "where to write the result"},
     "accepted": {"help": "where to write the sound rows"},
     "quarantine": {"help": "where to write the faulty rows"},
     "name": {"help": "the name of a query", "choices": sorted(named_queries()), "metavar": "name"},
     "data_dir": {"help": "a folder that holds each table as <name>.parquet"},
     "--format": {"help": "how to read the export", "choices": FORMATS, "default": "csv"},
+    "--extra-columns": {"help": "keep columns beyond the known ones", "action": "store_true"},
+    "--margin": {"help": "also write the raw margin", "action": "store_true"},
     "--stop-words": {"help": "a Parquet table of words, in place of Spark's English list"},
     "--steps": {"nargs": "+", "choices": workflow.STEPS, "default": workflow.STEPS},
     "--seed": {"type": int, "default": settings.SEED},
@@ -70,10 +74,10 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
         table.show(len(schemas.RAW_COLUMNS) * args.top, truncate=40)
 
 
-@_command("prepare", "export", "table", "--format")
+@_command("prepare", "export", "table", "--format", "--extra-columns")
 def _prepare(spark: SparkSession, args: Namespace) -> prepare.PreparationReport:
     """Turn an export of finished campaigns into the prepared table."""
-    return prepare.run_preparation(spark, args.export, args.table, args.format)
+    return prepare.run_preparation(spark, args.export, args.table, args.format, args.extra_columns)
 
 
 @_command("train", "table", "model", *_GRID, "--seed")
@@ -99,6 +103,29 @@ def _fit(spark: SparkSession, args: Namespace) -> None:
     train.run_final_fit(spark, args.table, args.model, stop_words, args.reg_param, args.vocab_size)
 
 
+@_command("fit-threshold", "export", "model", "--format", "--stop-words", "--reg-param", "--seed")
+def _fit_threshold(spark: SparkSession, args: Namespace) -> dict:
+    """Fit on an export and save the model with the threshold that validates best."""
+    stop_words = read_stop_words(spark, args.stop_words)
+    fit = threshold.run_threshold_training(
+        spark, args.export, args.model, stop_words, args.format, args.reg_param, args.seed
+    )
+    return {"threshold": fit.threshold, "quality": asdict(fit.test_quality())}
+
+
+@_command("retrain", "table", "model", "--stop-words", "--reg-param")
+def _retrain(spark: SparkSession, args: Namespace) -> retrain.RetrainingReport:
+    """Fit again, and put the new model in service if it beats the present one."""
+    stop_words = read_stop_words(spark, args.stop_words)
+    return retrain.run_retraining(spark, args.table, args.model, stop_words, args.reg_param)
+
+
+@_command("import-weights", "weights", "model")
+def _import_weights(spark: SparkSession, args: Namespace) -> None:
+    """Put a table of named weights in service."""
+    storage.save_weights(storage.read_weights(spark, args.weights), args.model)
+
+
 @_command("export-weights", "table", "output", "--stop-words", "--reg-param")
 def _export_weights(spark: SparkSession, args: Namespace) -> None:
     """Fit to convergence and write the model as a table of named weights."""
@@ -107,9 +134,9 @@ def _export_weights(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("export-portable", "model", "output")
-def _export_portable(spark: SparkSession, args: Namespace) -> None:
+def _export_portable(spark: SparkSession, args: Namespace) -> dict[str, str]:
     """Copy a saved model as Spark's own stages, to be loaded without this library."""
-    score.run_portable_export(spark, args.model, args.output)
+    return {"folder": score.run_portable_export(spark, args.model, args.output)}
 
 
 @_command("evaluate", "table", "model", "--stop-words")
@@ -119,11 +146,13 @@ def _evaluate(spark: SparkSession, args: Namespace) -> score.EvaluationReport:
     return score.run_evaluation(spark, args.table, args.model, stop_words)
 
 
-@_command("score", "export", "model", "output", "--format", "--stop-words")
+@_command("score", "export", "model", "output", "--format", "--stop-words", "--margin")
 def _score(spark: SparkSession, args: Namespace) -> score.ScoringReport:
     """Predict an export of pending campaigns with a saved model or a weights table."""
     stop_words = read_stop_words(spark, args.stop_words)
-    return score.run_scoring(spark, args.export, args.model, args.output, stop_words, args.format)
+    return score.run_scoring(
+        spark, args.export, args.model, args.output, stop_words, args.format, args.margin
+    )
 
 
 @_command("prepare-pending", "export", "output", "--format")

@@ -1,67 +1,84 @@
 """Keeping the prepared table current without rebuilding it: loading new files, merging updates."""
 
+import json
 import logging
-import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fundcast import schemas
 from fundcast.operators import preparation
 from fundcast.operators.updates import latest_updates
-from fundcast.sources.exports import list_files, read_export
-from fundcast.sources.tables import read_table, small_table
-from fundcast.sources.versioned import VersionedTable
+from fundcast.sources import commits
+from fundcast.sources.exports import list_files, literal_path, read_export
+from fundcast.sources.files import Location
+from fundcast.sources.tables import read_folders, read_table, small_table
 from fundcast.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
 FILES_PER_COMMIT = 10_000
 
-_LANDED = StructType([*schemas.PREPARED, StructField("source_file", schemas.STRING)])
-_UPDATED = StructType([*schemas.PREPARED, *schemas.DELIVERY])
+# A load rewrites a bucket that has this many folders, in place of adding one more.
+MAX_BUCKET_FOLDERS = 8
+
+# A loaded row has a source_file, and a row from an update has the update's id and time.
+_SOURCE_FILE = StructField("source_file", schemas.STRING)
+_STORED = StructType([*schemas.PREPARED, _SOURCE_FILE, *schemas.DELIVERY])
 _LOADED_FILES = schemas.schema_of(source_file=schemas.STRING, n_records=schemas.BIGINT)
+_CONTENTS_NAME = "contents.json"
+
+
+@dataclass
+class _Contents:
+    """The folders that make up a store at one commit: each bucket's, and the record of files."""
+
+    n_buckets: int
+    buckets: dict[str, list[str]] = field(default_factory=dict)
+    record: list[str] = field(default_factory=list)
+
+    def bucket_of_row(self) -> Column:
+        hashed = F.pmod(F.xxhash64("project_id"), self.n_buckets)
+        return F.when(F.isnotnull("project_id"), hashed).otherwise(self.n_buckets)
 
 
 class PreparedStore:
     """A prepared table that takes new export files and updates, for one writer at a time.
 
-    It keeps the rows loaded from exports, which are never rewritten, apart from each campaign's
-    latest update, and puts the two together on reading. So a load or a merge costs what its own
-    input costs, not what the table holds, and each takes effect entirely or not at all.
+    Rows lie in buckets by a hash of their id; rows without an id have one that no update touches.
+    A load appends to the buckets and a merge rewrites only those that it has an update for, so
+    reading is a plain scan. Each takes effect entirely or not at all.
+
+    ``n_buckets`` counts when the store is first written; by default it is the session's number of
+    shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._landed = VersionedTable(spark, f"{path}/landed", _LANDED)
-        self._updated = VersionedTable(spark, f"{path}/updated", _UPDATED, latest_updates)
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
+        self._spark, self._root = spark, Location(spark, f"{path}/commits")
+        self._n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def exists(self) -> bool:
-        return max(self._landed.version(), self._updated.version()) >= 0
+        return commits.latest(self._root) is not None
 
     def read(self) -> DataFrame:
         """The prepared rows. A campaign's latest update replaces all its loaded rows.
 
-        If that update has no outcome, the campaign is absent. The join reads stored ids on both
-        sides, so Spark broadcasts few updates, and otherwise splits a much repeated id.
+        If that update has no outcome, the campaign is absent.
         """
-        updated_ids = self._updated.read_uncombined().select("project_id")
-        untouched = self._landed.read().join(updated_ids, "project_id", "left_anti")
-        current = preparation.keep_labelled(self._updated.read())
-        columns = schemas.PREPARED.names
-        return untouched.select(*columns).union(current.select(*columns))
+        stored = self._rows(self._contents())
+        return preparation.keep_labelled(stored).select(*schemas.PREPARED.names)
 
     def loaded_files(self) -> DataFrame:
         """The lasting record of loaded files: ``source_file`` and its number of records."""
-        return self._landed.read_receipts(_LOADED_FILES)
+        return self._read(self._contents().record, _LOADED_FILES)
 
     def file_report(self) -> DataFrame:
-        """Each loaded file's records, the rows stored from it, and the successful among those."""
+        """Each loaded file's records, its rows still stored, and the successful among those."""
         stored = (
-            self._landed.read()
+            self._rows(self._contents())
             .groupBy("source_file")
             .agg(
                 F.count("*").alias("n_prepared"),
@@ -97,18 +114,64 @@ class PreparedStore:
         Withdrawals are stored with their export time like any update, so a late, older update can
         neither override nor revive a campaign. Merging the same updates again changes nothing.
         """
-        typed = preparation.cast_numbers(updates)
-        self._updated.add(preparation.prepare_typed(typed, keep=schemas.DELIVERY.names))
+        contents = self._contents()
+        newest = preparation.cast_numbers(latest_updates(updates))
+        with scratch_table(preparation.prepare_typed(newest, schemas.DELIVERY.names)) as changes:
+            buckets = changes.select(contents.bucket_of_row()).distinct()
+            touched = [f"bucket={number}" for (number,) in buckets.collect()]
+            stored = self._rows(contents, touched)
+            # Both sides are plain scans, so adaptive execution can split a much repeated id.
+            loaded = stored.where(F.isnull("update_id"))
+            loaded = loaded.join(changes.select("project_id"), "project_id", "left_anti")
+            updated = latest_updates(_in_one(stored.dropna(subset="update_id"), changes))
+            self._commit(contents, _in_one(loaded, updated), replacing=touched)
 
     def _load(self, paths: dict[str, str], file_format: str) -> None:
-        literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths.values()]
+        literal_paths = list(map(literal_path, paths.values()))
         raw = read_export(self._spark, literal_paths, file_format, file_column="source_file")
         counts = raw.groupBy("source_file").agg(F.count("*").alias("n_records"))
         files = small_table(self._spark, [[name] for name in paths], "source_file string")
-        self._landed.add(
-            preparation.prepare_finished(raw, keep=["source_file"]),
-            receipt=files.join(counts, "source_file", "left").fillna(0),
-        )
+        record = self.loaded_files().union(files.join(counts, "source_file", "left").fillna(0))
+
+        contents = self._contents()
+        updated_ids = self._rows(contents).dropna(subset="update_id").select("project_id")
+        rows = preparation.prepare_finished(raw, keep=["source_file"])
+        rows = rows.join(updated_ids, "project_id", "left_anti")
+        full = [name for name, own in contents.buckets.items() if len(own) >= MAX_BUCKET_FOLDERS]
+        self._commit(contents, _in_one(self._rows(contents, full), rows), full, record)
+
+    def _commit(
+        self,
+        contents: _Contents,
+        rows: DataFrame,
+        replacing: Iterable[str],
+        record: DataFrame | None = None,
+    ) -> None:
+        """Add ``rows`` to their buckets, after emptying the buckets in ``replacing``."""
+        with commits.new_commit(self._root, "store") as folder:
+            table, bucketed = folder / "rows", rows.withColumn("bucket", contents.bucket_of_row())
+            bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(table.path)
+            contents.buckets |= {name: [] for name in replacing}
+            for name in table.names():
+                if name.startswith("bucket="):
+                    contents.buckets.setdefault(name, []).append(f"{folder.name}/rows/{name}")
+            if record is not None:
+                record.hint("rebalance").write.parquet(f"{folder.path}/record")
+                contents.record = [f"{folder.name}/record"]
+            (folder / _CONTENTS_NAME).write_text(json.dumps(asdict(contents)))
+
+    def _contents(self) -> _Contents:
+        if last := commits.latest(self._root):
+            return _Contents(**json.loads((last.folder / _CONTENTS_NAME).read_text()))
+        return _Contents(self._n_buckets)
+
+    def _rows(self, contents: _Contents, buckets: Iterable[str] | None = None) -> DataFrame:
+        names = contents.buckets if buckets is None else buckets
+        folders = [folder for name in names for folder in contents.buckets.get(name, [])]
+        return self._read(folders, _STORED)
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        return read_folders(self._spark, [f"{self._root.path}/{own}" for own in folders], schema)
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
@@ -117,12 +180,5 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
     return store.read() if store.exists() else read_table(spark, path, schemas.PREPARED)
 
 
-@contextmanager
-def prepared_table(spark: SparkSession, path: str) -> Iterator[DataFrame]:
-    """Like ``read_prepared``, for jobs that scan the rows often: a store is put together once."""
-    store = PreparedStore(spark, path)
-    if store.exists():
-        with scratch_table(store.read()) as rows:
-            yield rows
-    else:
-        yield read_table(spark, path, schemas.PREPARED)
+def _in_one(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.unionByName(more, allowMissingColumns=True)

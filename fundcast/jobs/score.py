@@ -1,21 +1,22 @@
 """Jobs that use a stored model, and jobs that publish one for other systems."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast import schemas
-from fundcast.jobs.maintain import prepared_table, read_prepared
-from fundcast.ml import classifier, tuning
+from fundcast.jobs.maintain import read_prepared
+from fundcast.ml import classifier, storage, tuning
 from fundcast.ml.portable import as_stock_stages
-from fundcast.ml.weights import evaluate_weights, export_weights, score_with_weights
+from fundcast.ml.weights import MARGIN_PARTS, evaluate_weights, export_weights, weights_scorer
 from fundcast.operators.preparation import prepare_pending
-from fundcast.settings import TUNED_REG_PARAM
+from fundcast.settings import THRESHOLD, TUNED_REG_PARAM
 from fundcast.sources.exports import read_export
-from fundcast.sources.tables import check_replaceable, read_table, replace_table
+from fundcast.sources.tables import check_replaceable, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,31 @@ class EvaluationReport:
     quality: tuning.Quality
 
 
+@dataclass(frozen=True)
+class ServedModel:
+    """A stored model of either kind, and the probability above which it predicts success.
+
+    ``predict`` returns the rows that it can score, with margin, probability and prediction.
+    """
+
+    predict: Callable[[DataFrame], DataFrame]
+    threshold: float
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, stop_words: Collection[str]) -> "ServedModel":
+        """A pipeline brings its own stop words; a weights table is used with the given ones."""
+        if storage.is_pipeline(spark, path):
+            model = storage.load_model(spark, path)
+            predict = partial(classifier.predict, model, with_margin=True)
+            return cls(predict, classifier.model_threshold(model))
+
+        score = weights_scorer(storage.read_weights(spark, path), stop_words)
+        results = sum(map(F.col, MARGIN_PARTS)).alias("margin"), "probability", "prediction"
+        return cls(
+            lambda rows: score(rows).where("NOT skipped").select(*rows.columns, *results), THRESHOLD
+        )
+
+
 def load_weights(
     spark: SparkSession, model_path: str, stop_words: Collection[str]
 ) -> tuple[DataFrame, Collection[str]]:
@@ -43,9 +69,9 @@ def load_weights(
 
     A saved pipeline brings its own stop words; a weights table is used with the given ones.
     """
-    if not classifier.is_saved_model(spark, model_path):
-        return read_table(spark, model_path, schemas.MODEL_WEIGHTS), stop_words
-    model = classifier.load_model(model_path)
+    if not storage.is_pipeline(spark, model_path):
+        return storage.read_weights(spark, model_path), stop_words
+    model = storage.load_model(spark, model_path)
     return export_weights(spark, model), classifier.feature_stage(model).getStopWords()
 
 
@@ -56,18 +82,17 @@ def run_scoring(
     output: str,
     stop_words: Collection[str] = (),
     file_format: str = "csv",
+    with_margin: bool = False,
 ) -> ScoringReport:
     """Predict the pending campaigns of an export with a stored model, replacing ``output``.
 
     The model is a saved pipeline, or a weights table, which is used with ``stop_words``.
+    ``with_margin`` also writes the raw ``margin`` behind each probability.
     """
     pending = prepare_pending(read_export(spark, export, file_format, schemas.PENDING))
-    if classifier.is_saved_model(spark, model_path):
-        scored = classifier.predict(classifier.load_model(model_path), pending)
-    else:
-        weights = read_table(spark, model_path, schemas.MODEL_WEIGHTS)
-        scored = score_with_weights(pending, weights, stop_words).where(~F.col("skipped"))
-    replace_table(scored.select(*schemas.PREDICTIONS.names), output, [export, model_path])
+    scored = ServedModel.load(spark, model_path, stop_words).predict(pending)
+    columns = [*schemas.PREDICTIONS.names, *["margin"] * with_margin]
+    replace_table(scored.select(*columns), output, [export, model_path])
 
     n_scored = spark.read.schema(schemas.PREDICTIONS).parquet(output).count()
     report = ScoringReport(n_scored, n_skipped=pending.count() - n_scored)
@@ -80,12 +105,12 @@ def run_evaluation(
 ) -> EvaluationReport:
     """Measure a saved pipeline, or a weights table with ``stop_words``, on a prepared table."""
     prepared = read_prepared(spark, table)
-    if classifier.is_saved_model(spark, model_path):
-        model = classifier.load_model(model_path)
+    if storage.is_pipeline(spark, model_path):
+        model = storage.load_model(spark, model_path)
         [quality] = tuning.measure_models([model], prepared)
         n_skipped = classifier.feature_stage(model).labels.count_unknown(prepared)
     else:
-        weights = read_table(spark, model_path, schemas.MODEL_WEIGHTS)
+        weights = storage.read_weights(spark, model_path)
         measured = evaluate_weights(prepared, weights, stop_words).first().asDict()
         n_skipped = measured.pop("n_skipped")
         quality = tuning.Quality(n_test=measured.pop("n_scored"), **measured)
@@ -105,13 +130,12 @@ def run_weights_export(
     """Fit to convergence on a whole prepared table and replace the weights table at ``output``."""
     check_replaceable(spark, output, inputs=[table])
     converging = classifier.converging_classifier(reg_param)
-    with prepared_table(spark, table) as prepared:
-        model = classifier.fit_model(prepared, stop_words, converging)
+    model = classifier.fit_model(read_prepared(spark, table), stop_words, converging)
     replace_table(export_weights(spark, model), output)
 
 
-def run_portable_export(spark: SparkSession, model_path: str, output: str) -> None:
-    """Save a copy of a saved model that is made of Spark's own stages, replacing ``output``."""
-    classifier.check_model_location(spark, output, inputs=[model_path])
-    portable = as_stock_stages(spark, classifier.load_model(model_path))
-    classifier.save_model(spark, portable, output)
+def run_portable_export(spark: SparkSession, model_path: str, output: str) -> str:
+    """Save a copy of a model as Spark's own stages; returns its folder, a version of ``output``."""
+    storage.check_model_location(spark, output, inputs=[model_path])
+    portable = as_stock_stages(spark, storage.load_model(spark, model_path))
+    return storage.save_model(spark, portable, output)

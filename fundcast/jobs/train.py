@@ -8,13 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.jobs.maintain import prepared_table
-from fundcast.ml import classifier, tuning
-from fundcast.ml.classifier import Candidate, logistic_classifier
+from fundcast.jobs.maintain import read_prepared
+from fundcast.ml import classifier, storage, tuning
+from fundcast.ml.classifier import logistic_classifier
 from fundcast.ml.features import CampaignFeaturesModel
 from fundcast.ml.parts import counted_parts
 from fundcast.operators import splits
-from fundcast.operators.relational import distinct_difference
+from fundcast.operators.relational import distinct_difference, possible_copies
 from fundcast.session import in_parallel, together
 from fundcast.settings import SEED, TUNED_REG_PARAM, VOCAB_SIZE
 
@@ -55,27 +55,30 @@ def run_training(
     Nine tenths of each outcome go to training. The test rows are the distinct other rows that
     equal no training row, so a repeated row cannot be both learned and tested. The grid is
     searched within the training rows, and its winner is then fitted on all of them. A row's side
-    follows from where it is stored, so every fit and metric sees the same split.
+    follows from where it is stored, so every fit and metric sees the same split. The earlier model
+    stays in service until the new one is both saved and measured.
     """
-    classifier.check_model_location(spark, model_path, inputs=[table])
-    with prepared_table(spark, table) as prepared:
-        split = splits.divide_training(splits.random_split(prepared, seed=seed), seed=seed)
-        train = split.where(F.col("side") != splits.TEST)
-        vocab_size = max(VOCAB_SIZE, *grid.vocab_sizes)
-        with counted_parts(train, "side", stop_words) as counts:
-            n_train = counts.n_rows(_TRAINING_SIDES)
-            trials, features = together(
-                spark,
-                lambda: tuning.search_grid(split, counts.fit([splits.FIT], vocab_size), grid),
-                lambda: counts.fit(_TRAINING_SIDES, vocab_size),
-            )
-
-        baseline, tuned = _fit_baseline_and_winner(train, features, tuning.best_trial(trials))
-        test = distinct_difference(splits.rows_on(split, splits.TEST), train)
+    storage.check_model_location(spark, model_path, inputs=[table])
+    split = splits.random_split(read_prepared(spark, table), seed=seed)
+    split = splits.divide_training(split, seed=seed)
+    train = split.where(F.col("side") != splits.TEST)
+    vocab_size = max(VOCAB_SIZE, *grid.vocab_sizes)
+    with counted_parts(train, "side", stop_words) as counts:
+        n_train = counts.n_rows(_TRAINING_SIDES)
+        trials, features = together(
+            spark,
+            lambda: tuning.search_grid(split, counts.fit([splits.FIT], vocab_size), grid),
+            lambda: counts.fit(_TRAINING_SIDES, vocab_size),
+        )
+
+    baseline, tuned = _fit_baseline_and_winner(train, features, tuning.best_trial(trials))
+    others = splits.rows_on(split, splits.TEST)
+    test = distinct_difference(others, possible_copies(train, others, ["project_id", "goal"]))
+    with storage.next_version(spark, model_path) as folder:
         (baseline_quality, tuned_quality), _ = together(
             spark,
             lambda: tuning.measure_models([baseline, tuned], test),
-            lambda: classifier.save_model(spark, tuned, model_path),
+            lambda: tuned.write().session(spark).save(folder),
         )
 
     report = TrainingReport(
@@ -98,24 +101,20 @@ def run_final_fit(
     vocab_size: int = VOCAB_SIZE,
 ) -> None:
     """Fit known settings on every row of a prepared table, replacing the saved model."""
-    classifier.check_model_location(spark, model_path, inputs=[table])
-    penalised = logistic_classifier(reg_param)
-    with prepared_table(spark, table) as prepared:
-        model = classifier.fit_model(prepared, stop_words, penalised, vocab_size)
-    classifier.save_model(spark, model, model_path)
+    storage.check_model_location(spark, model_path, inputs=[table])
+    prepared, penalised = read_prepared(spark, table), logistic_classifier(reg_param)
+    model = classifier.fit_model(prepared, stop_words, penalised, vocab_size)
+    storage.save_model(spark, model, model_path)
 
 
 def _fit_baseline_and_winner(
     train: DataFrame, features: CampaignFeaturesModel, winner: tuning.Trial
 ) -> list[PipelineModel]:
-    """Fit both side by side, on the same vectors if their vocabularies are equally large."""
+    """Fit both side by side, from one table of vectors."""
+    with classifier.stored_vectors(train, features) as stored:
 
-    def fit_with(vocab_size: int, *reg_params: float) -> list[PipelineModel]:
-        candidates = [Candidate(logistic_classifier(reg_param)) for reg_param in reg_params]
-        fits = classifier.fit_candidates(train, features.truncated(vocab_size), candidates)
-        return [fit.model for fit in fits]
+        def fit(point: tuning.Trial) -> PipelineModel:
+            logistic = logistic_classifier(point.reg_param)
+            return classifier.fit_narrower(stored, features, logistic, point.vocab_size)
 
-    if winner.vocab_size == VOCAB_SIZE:
-        return fit_with(VOCAB_SIZE, 0.0, winner.reg_param)
-    points = [(VOCAB_SIZE, 0.0), (winner.vocab_size, winner.reg_param)]
-    return in_parallel(train.sparkSession, lambda point: fit_with(*point)[0], points)
+        return in_parallel(train.sparkSession, fit, [tuning.Trial(0.0, VOCAB_SIZE), winner])

@@ -1,4 +1,4 @@
-"""Fitting, applying, saving and loading the campaign classifier.
+"""Fitting and applying the campaign classifier.
 
 A model is a ``PipelineModel`` of two stages: the feature steps and any probabilistic classifier
 of Spark ML.
@@ -17,9 +17,9 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     ProbabilisticClassifier,
 )
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundcast import settings
@@ -27,8 +27,6 @@ from fundcast.functions import vectors
 from fundcast.ml.features import CampaignFeatures, CampaignFeaturesModel
 from fundcast.operators.evaluation import with_prediction
 from fundcast.session import in_parallel
-from fundcast.sources.files import Location
-from fundcast.sources.tables import check_replaceable
 from fundcast.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
@@ -39,8 +37,6 @@ _NO_ITERATION_LIMIT = 1_000_000
 # Gradients are summed in this many steps, so that even a million tasks end in a hundred results.
 _AGGREGATION_DEPTH = 3
 
-_MODEL_ENTRIES = "{metadata,stages}"
-
 
 class Candidate(NamedTuple):
     """A classifier to fit and, unless it is to use all of them, a mask of the slots it may use."""
@@ -71,7 +67,7 @@ def logistic_classifier(reg_param: float = 0.0) -> LogisticRegression:
 
 
 def converging_classifier(
-    reg_param: float = 0.0, tolerance: float = settings.CONVERGENCE_TOLERANCE
+    reg_param: float = 0.0, tolerance: float = settings.TOLERANCE
 ) -> LogisticRegression:
     """The logistic classifier, iterating until its objective stops improving."""
     return logistic_classifier(reg_param).setMaxIter(_NO_ITERATION_LIMIT).setTol(tolerance)
@@ -130,11 +126,29 @@ def fit_on_vectors(stored: DataFrame, features: CampaignFeaturesModel, candidate
     return Fit(PipelineModel([features, fitted]), history)
 
 
-def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
-    """Add ``probability`` and ``prediction``. Rows with unknown categories are skipped."""
-    rows = feature_stage(model).transform(prepared)
-    scored = _with_probability(rows, classifier_stage(model), "features", "probability")
-    return with_prediction(scored.drop("features"))
+def fit_narrower(
+    stored: DataFrame,
+    features: CampaignFeaturesModel,
+    classifier: ProbabilisticClassifier,
+    vocab_size: int,
+) -> PipelineModel:
+    """A model of only the first ``vocab_size`` terms, fitted on the vectors of ``features``."""
+    slots = np.flatnonzero(features.mask(vocab_size=vocab_size)).tolist()
+    if len(slots) < features.n_slots():
+        slicer = VectorSlicer(indices=slots, inputCol="whole", outputCol="features")
+        stored = slicer.transform(stored.withColumnRenamed("features", "whole"))
+        stored = stored.select("final_status", vectors.sized("features", len(slots)))
+    return fit_on_vectors(stored, features.truncated(vocab_size), Candidate(classifier)).model
+
+
+def predict(model: PipelineModel, prepared: DataFrame, with_margin: bool = False) -> DataFrame:
+    """Add ``probability`` and ``prediction``. Rows with unknown categories are skipped.
+
+    ``with_margin`` also adds ``margin``, the classifier's raw score: a logistic model's log-odds.
+    """
+    rows, margin = feature_stage(model).transform(prepared), "margin" if with_margin else ""
+    scored = _with_probability(rows, classifier_stage(model), "features", "probability", margin)
+    return with_prediction(scored.drop("features"), model_threshold(model))
 
 
 def predict_with_each(models: Sequence[PipelineModel], labelled: DataFrame) -> DataFrame:
@@ -175,37 +189,35 @@ def model_settings(model: PipelineModel) -> tuple[float, int]:
     return classifier_stage(model).getRegParam(), feature_stage(model).getVocabSize()
 
 
-def check_model_location(spark: SparkSession, path: str, inputs: Collection[str] = ()) -> None:
-    """Fail unless ``path`` is free or holds a saved model, and is apart from ``inputs``."""
-    check_replaceable(spark, path, _MODEL_ENTRIES, inputs)
-
-
-def is_saved_model(spark: SparkSession, path: str) -> bool:
-    return (Location(spark, path) / "stages").exists()
-
-
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save stop words, vocabulary, IDF, labels, weights and settings over an earlier model."""
-    check_model_location(spark, path)
-    model.write().session(spark).overwrite().save(path)
+def with_threshold(model: PipelineModel, threshold: float) -> PipelineModel:
+    """A logistic model that predicts success above another probability."""
+    fitted = classifier_stage(model)
+    return PipelineModel([feature_stage(model), fitted.copy({fitted.threshold: threshold})])
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def model_threshold(model: PipelineModel) -> float:
+    """The probability above which a model predicts success."""
+    fitted = classifier_stage(model)
+    has_own = fitted.hasParam("threshold") and fitted.isSet("threshold")
+    return fitted.getOrDefault("threshold") if has_own else settings.THRESHOLD
 
 
 def _with_probability(
-    rows: DataFrame, fitted: ProbabilisticClassificationModel, vector_column: str, output: str
+    rows: DataFrame,
+    fitted: ProbabilisticClassificationModel,
+    vector_column: str,
+    output: str,
+    margin: str = "",
 ) -> DataFrame:
-    """Add the chance of success as the only output of a fitted classifier."""
+    """Add a fitted classifier's chance of success and, if it is named, its raw margin."""
     column_names = {
         fitted.featuresCol: vector_column,
         fitted.probabilityCol: output,
-        fitted.rawPredictionCol: "",
+        fitted.rawPredictionCol: margin,
         fitted.predictionCol: "",
     }
-    per_outcome = fitted.transform(rows, column_names)
-    return per_outcome.withColumn(output, vectors.stored_values(F.col(output))[1])
+    of_success = {name: vectors.stored_values(F.col(name))[1] for name in (margin, output) if name}
+    return fitted.transform(rows, column_names).withColumns(of_success)
 
 
 def _stage_of_type(model: PipelineModel, stage_type: type):

@@ -6,11 +6,17 @@ from functools import partial
 from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundcast import settings
-from fundcast.ml.classifier import Candidate, fit_candidates, logistic_classifier, predict_with_each
+from fundcast.ml.classifier import (
+    Candidate,
+    fit_candidates,
+    logistic_classifier,
+    model_threshold,
+    predict_with_each,
+)
 from fundcast.ml.features import FEATURE_GROUPS, CampaignFeatures, CampaignFeaturesModel
 from fundcast.ml.parts import PartCounts, counted_parts
 from fundcast.operators.evaluation import confusion_summary
@@ -81,15 +87,23 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def measure_models(models: Sequence[PipelineModel], test: DataFrame) -> list[Quality]:
-    """The quality of models that share one feature fit, from one scan of the test rows.
+    """The quality of models that share a feature fit and a threshold, from one scan of the rows.
 
     The scores are stored first, because the exact AUC reads them twice.
     """
     with scratch_table(predict_with_each(models, test)) as scores:
-        report = quality_report(scores, ["model"]).withColumnRenamed("n_rows", "n_test")
-        measures = report.select("model", *(field.name for field in fields(Quality)))
-        results = {row[0]: row[1:] for row in measures.collect()}
-    return [Quality(*results.get(position, ())) for position in range(len(models))]
+        report = quality_report(scores, ["model"], model_threshold(models[0]))
+        results = {row.model: _quality(row) for row in report.collect()}
+    return [results.get(position, Quality()) for position in range(len(models))]
+
+
+def measure_scores(scores: DataFrame, threshold: float) -> Quality:
+    """The quality of stored scores, which have a ``final_status`` and a ``probability``."""
+    return _quality(quality_report(scores, threshold=threshold).first())
+
+
+def _quality(report: Row) -> Quality:
+    return Quality(report.n_rows, *(report[field.name] for field in fields(Quality)[1:]))
 
 
 def cross_validate(

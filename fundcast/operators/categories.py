@@ -123,13 +123,22 @@ class LabelIndex:
             indexed = found
         return indexed
 
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``look_up`` drops. Those with two frequent labels reach no shuffle."""
+
+        def lacking_an_index(rows: DataFrame, labels: DataFrame) -> DataFrame:
+            indexed = rows
+            for column in KINDS:
+                indexed = indexed.join(_labels_of(labels, column), column, "left")
+            is_unknown = F.isnull("country_index") | F.isnull("currency_index")
+            return indexed.where(is_unknown).select(*rows.columns)
+
+        rows = lacking_an_index(rows, F.broadcast(self.frequent))
+        return rows if self.rare is None else lacking_an_index(rows, self.table())
+
     def count_unknown(self, rows: DataFrame) -> int:
         """The number of rows that ``look_up`` drops. Only counts per label pair are joined."""
-        pairs = count_rows(rows, *KINDS)
-        for column in KINDS:
-            pairs = pairs.join(_labels_of(self.table(), column), column, "left")
-        unknown = pairs.where(F.isnull("country_index") | F.isnull("currency_index"))
-        return unknown.agg(total(F.col("n_rows"))).first()[0]
+        return self.unknown(count_rows(rows, *KINDS)).agg(total(F.col("n_rows"))).first()[0]
 
 
 def one_hot_encode(prepared: DataFrame, labels: LabelIndex) -> DataFrame:

@@ -12,6 +12,9 @@ from fundcast.session import shuffle_partitions
 # The most rows that the last task of a top-k may have to read.
 _MAX_MERGED_ROWS = 5_000_000
 
+# The most 64-bit hashes that are broadcast, about 100 MB as a lookup table.
+_MAX_BROADCAST_HASHES = 2_000_000
+
 
 def count_rows(rows: DataFrame, *by: str | Column) -> DataFrame:
     """``n_rows`` per group, or in all."""
@@ -79,3 +82,15 @@ def distinct_difference(rows: DataFrame, known: DataFrame) -> DataFrame:
     candidates = rows.withColumns({"_digest": row_digest(rows), "_known": F.lit(False)})
     both = candidates.unionByName(marks, allowMissingColumns=True)
     return last_per_key(both, ["_digest"], ["_known"]).where(~F.col("_known")).select(*rows.columns)
+
+
+def possible_copies(known: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """At least those ``known`` rows that agree with one of ``rows`` in some cheap ``columns``.
+
+    It saves a later comparison most of its work, with no shuffle. If ``rows`` are too many for
+    their hashes to be broadcast, it returns all known rows.
+    """
+    if rows.count() > _MAX_BROADCAST_HASHES:
+        return known
+    hashes = F.broadcast(rows.select(F.xxhash64(*columns).alias("_hash")))
+    return known.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")

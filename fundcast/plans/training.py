@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast import schemas
+from fundcast.jobs.retrain import run_retraining
 from fundcast.jobs.score import run_weights_export
+from fundcast.jobs.threshold import run_threshold_training
 from fundcast.jobs.train import run_training
 from fundcast.jobs.workflow import run_workflow
-from fundcast.ml import classifier, diagnostics, tuning
+from fundcast.ml import classifier, diagnostics, storage, tuning
 from fundcast.ml.classifier import logistic_classifier
 from fundcast.ml.features import CampaignFeatures
 from fundcast.ml.portable import as_stock_stages
@@ -21,6 +23,7 @@ from fundcast.operators import splits
 from fundcast.operators.preparation import prepare_finished
 from fundcast.settings import TUNED_REG_PARAM
 from fundcast.sources.catalog import load, load_corpus, load_stop_words, table_path
+from fundcast.sources.export_lines import restored_files
 from fundcast.sources.tables import small_table
 from fundcast.sources.workspace import new_location
 
@@ -63,8 +66,8 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = classifier.fit_model(train, stop_words, logistic_classifier(TUNED_REG_PARAM))
 
     path = new_location(spark, "model")
-    classifier.save_model(spark, fitted, path)
-    reloaded = classifier.load_model(path)
+    storage.save_model(spark, fitted, path)
+    reloaded = storage.load_model(spark, path)
     reg_param, vocab_size = classifier.model_settings(reloaded)
 
     before = classifier.predict(fitted, test).withColumnRenamed("probability", "before")
@@ -86,8 +89,8 @@ def portable_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = classifier.fit_model(train, stop_words, logistic_classifier(TUNED_REG_PARAM))
 
     path = new_location(spark, "portable-model")
-    classifier.save_model(spark, as_stock_stages(spark, fitted), path)
-    predicted = PipelineModel.load(path).transform(test)
+    folder = storage.save_model(spark, as_stock_stages(spark, fitted), path)
+    predicted = PipelineModel.load(folder).transform(test)
     return predicted.select(
         "project_id",
         "final_status",
@@ -150,6 +153,33 @@ def prepare_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_with_tuned_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From CSV exports to a saved model with a validated threshold; each row's side and margin."""
+    export = restored_files(load(spark, data_dir, "export_lines"))
+    stop_words, model_path = load_stop_words(spark, data_dir), new_location(spark, "model")
+    fit = run_threshold_training(spark, export, model_path, stop_words, "csv-lf")
+    given = "project_id", "final_status", "country2", "currency2"
+    found = "side", "margin", "probability", "threshold", "prediction"
+    return fit.predictions().select(*given, *found)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored and a retrained model on the same held-out rows, and which is in service after."""
+    table, model_path = table_path(data_dir, "campaigns_prepared"), new_location(spark, "model")
+    storage.save_weights(load(spark, data_dir, "model_weights"), model_path)
+    report = run_retraining(spark, table, model_path, load_stop_words(spark, data_dir))
+    stored, retrained = report.stored, report.retrained
+    return small_table(
+        spark,
+        [
+            ("stored", stored.n_skipped, *astuple(stored.quality), not report.promoted),
+            ("retrained", retrained.n_skipped, *astuple(retrained.quality), report.promoted),
+        ],
+        "model_name string, n_skipped bigint, n_test bigint, tn bigint, fp bigint, fn bigint, "
+        "tp bigint, f1 double, auc double, in_service boolean",
+    )
+
+
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the tuned classifier's F1 and AUC vary over five reproducible folds."""
     return tuning.cross_validate(*load_corpus(spark, data_dir))

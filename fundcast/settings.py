@@ -14,10 +14,6 @@ THRESHOLD = 0.3
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-6
 
-# The tolerance of fits without an iteration limit. On the sample tables it ends within 0.1 percent
-# of the least objective, after a fifth to two thirds of the passes that TOLERANCE takes.
-CONVERGENCE_TOLERANCE = 1e-4
-
 # The tuning grid, and the L1 penalty used by jobs that do not search it.
 GRID_REG_PARAMS = (0.001, 0.01, 0.1, 1.0)
 GRID_VOCAB_SIZES = (5000, 10000, 20000)

@@ -1,25 +1,14 @@
 """A Parquet table that grows by numbered additions, each visible entirely or not at all."""
 
-import re
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fundcast.sources import commits
 from fundcast.sources.files import Location
-from fundcast.sources.tables import small_table
-
-_FOLDER_NAME = re.compile(r"([0-9]+)-(delta|snapshot)-[0-9a-f]+")
-_MARKER = "_COMMITTED"
-
-
-class _Version(NamedTuple):
-    number: int
-    is_snapshot: bool
-    folder: str
+from fundcast.sources.tables import read_folders
 
 
 @dataclass(frozen=True)
@@ -36,70 +25,49 @@ class VersionedTable:
     spark: SparkSession
     path: str
     schema: StructType
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Callable[[DataFrame], DataFrame]
     max_deltas: int = 16
 
-    def version(self) -> int:
-        """The number of the last complete addition, or -1 if there is none."""
-        return max((version.number for version in self._live_versions()), default=-1)
-
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_versions()
-        rows = self._union(live, "rows", self.schema)
-        return self._combined(rows) if len(live) > 1 else rows
+        live = self._live_commits()
+        return self._combined(self._union(live)) if len(live) > 1 else self._union(live)
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows without a shuffle; a key appears once for each addition that held it."""
-        return self._union(self._live_versions(), "rows", self.schema)
-
-    def read_receipts(self, schema: StructType) -> DataFrame:
-        """The receipts of all additions since the last snapshot."""
-        return self._union(self._live_versions(), "receipt", schema)
+        return self._union(self._live_commits())
 
-    def add(
-        self, rows: DataFrame, number: int | None = None, receipt: DataFrame | None = None
-    ) -> bool:
-        """Add rows, and in the same commit a ``receipt`` that says where they came from.
+    def add(self, rows: DataFrame, number: int) -> bool:
+        """Add rows as the addition that follows the last one.
 
         Giving the last addition's ``number`` again changes nothing and returns False, which makes
         a replayed micro-batch harmless.
         """
-        live = self._live_versions()
+        live = self._live_commits()
         last = live[0].number if live else -1
         if number == last:
             return False
-        if number not in (None, last + 1):
+        if number != last + 1:
             raise ValueError(f"{self.path} is at version {last} and cannot take version {number}")
 
         rows, kind = rows.select(*self.schema.names), "delta"
-        n_deltas = sum(not version.is_snapshot for version in live)
-        if self.combine and n_deltas >= self.max_deltas:
-            rows, kind = rows.unionByName(self._union(live, "rows", self.schema)), "snapshot"
-        folder = Location(self.spark, self.path) / f"{last + 1:010d}-{kind}-{uuid.uuid4().hex}"
-        self._combined(rows).write.parquet(f"{folder.path}/rows")
-        if receipt is not None:
-            receipt.write.parquet(f"{folder.path}/receipt")
-        (folder / _MARKER).write_text("")
+        if sum(commit.kind == "delta" for commit in live) >= self.max_deltas:
+            rows, kind = rows.unionByName(self._union(live)), "snapshot"
+        with commits.new_commit(Location(self.spark, self.path), kind) as folder:
+            self._combined(rows).write.parquet(f"{folder.path}/rows")
         return True
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows).select(*self.schema.names) if self.combine else rows
+        return self.combine(rows).select(*self.schema.names)
 
-    def _live_versions(self) -> list[_Version]:
-        """The committed versions back to the last snapshot, newest first."""
-        root = Location(self.spark, self.path)
+    def _live_commits(self) -> list[commits.Commit]:
+        """The additions back to the last snapshot, newest first."""
         live = []
-        for name in reversed(root.names()):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and (root / f"{name}/{_MARKER}").exists():
-                live.append(_Version(int(match[1]), match[2] == "snapshot", f"{self.path}/{name}"))
-                if live[-1].is_snapshot:
-                    break
+        for commit in commits.newest_first(Location(self.spark, self.path)):
+            live.append(commit)
+            if commit.kind == "snapshot":
+                break
         return live
 
-    def _union(self, versions: list[_Version], part: str, schema: StructType) -> DataFrame:
-        if not versions:
-            return small_table(self.spark, [], schema)
-        folders = [f"{version.folder}/{part}" for version in versions]
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _union(self, live: list[commits.Commit]) -> DataFrame:
+        return read_folders(self.spark, [f"{one.folder.path}/rows" for one in live], self.schema)

@@ -35,15 +35,17 @@ def test_from_exports_to_predictions(spark, run, tmp_path):
     assert json.loads(run("load", export, tmp_path / "store")) == {"n_files": 1}
     run("fit", tmp_path / "store", model, "--vocab-size", 10)
     run("publish", tmp_path / "store", table)
-    assert len(list(model.glob("stages/*"))) == 2
+    assert len(list(max(model.iterdir()).glob("stages/*"))) == 2
     assert json.loads(run("evaluate", table, model))["quality"]["auc"] > 0.7
 
     asked = [raw(project_id=name, name=f"{name} {name}") for name in ("album", "truck")]
     fields = [[row[name] for name in schemas.PENDING.names] for row in [*asked, raw(country="FR")]]
-    pending = write_export(tmp_path / "pending.csv", list(map(",".join, fields)))
-    assert json.loads(run("score", pending, model, predictions)) == {"n_scored": 2, "n_skipped": 1}
-    predicted = spark.read.parquet(str(predictions)).select("project_id", "prediction")
-    assert dict(predicted.collect()) == {"album": 1, "truck": 0}
+    header = ",".join(schemas.PENDING.names)
+    pending = write_export(tmp_path / "pending.csv", list(map(",".join, fields)), header)
+    report = json.loads(run("score", pending, model, predictions, "--margin"))
+    assert report == {"n_scored": 2, "n_skipped": 1}
+    predicted = sorted(spark.read.parquet(str(predictions)).collect())
+    assert [(row.prediction, row.margin > 0) for row in predicted] == [(1, True), (0, False)]
 
 
 def test_a_profile_shows_the_values_of_an_export(run, tmp_path):

@@ -7,15 +7,19 @@ import pytest
 
 from fundcast import schemas
 from fundcast.jobs import workflow
-from fundcast.jobs.maintain import read_prepared
+from fundcast.jobs.maintain import PreparedStore, read_prepared
 from fundcast.jobs.prepare import run_preparation
+from fundcast.jobs.retrain import run_retraining
 from fundcast.jobs.score import ScoringReport, run_evaluation, run_scoring
 from fundcast.jobs.train import run_training
 from fundcast.jobs.validate import run_validation
-from fundcast.ml import classifier
+from fundcast.ml import classifier, storage
 from fundcast.ml.tuning import Grid
+from fundcast.operators.splits import hash_holdout
 from fundcast.session import build_session
 from fundcast.sources import workspace
+from fundcast.sources.exports import HEADER
+from fundcast.sources.tables import SchemaError
 from tests.comparing import assert_same_rows
 from tests.samples import WEIGHTS, learnable, line, prepared, raw, write_export, write_table
 
@@ -31,6 +35,54 @@ def test_preparation_reports_nulls_and_replaces_its_table(spark, tmp_path):
     assert_same_rows(read_prepared(spark, output), [prepared(), prepared(goal=-1, final_status=0)])
 
 
+@pytest.mark.parametrize(
+    "header, complaint",
+    [(HEADER.replace("goal,", ""), "lacks the columns goal"), (f"{HEADER},Goal", "goal twice")],
+    ids=["missing", "repeated"],
+)
+def test_a_faulty_header_fails_every_job_before_it_writes(spark, tmp_path, header, complaint):
+    exports, output, accepted = (str(tmp_path / name) for name in ("exports", "table", "accepted"))
+    write_export(tmp_path / "exports/sound.csv", [line()])
+    run_preparation(spark, exports, output)
+    write_export(tmp_path / "exports/faulty.csv", [], header)
+    before = sorted(tmp_path.rglob("*"))
+    for job in (
+        lambda: run_preparation(spark, exports, output),
+        lambda: run_validation(spark, exports, accepted, output),
+        lambda: PreparedStore(spark, str(tmp_path / "store")).load_new_files(exports),
+    ):
+        with pytest.raises(SchemaError, match=f"faulty.csv .*{complaint}"):
+            job()
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_extra_columns_pass_through_unless_preparation_makes_them(spark, tmp_path):
+    output = str(tmp_path / "prepared")
+    export = write_export(tmp_path / "a.csv", [f" Web 7.0,{line()}"], f"sales.channel,{HEADER}")
+    run_preparation(spark, export, output, extra_columns=True)
+    clashing = write_export(tmp_path / "b.csv", [], f"{HEADER},text")
+    with pytest.raises(SchemaError, match="makes itself: text"):
+        run_preparation(spark, clashing, output, extra_columns=True)
+    assert_same_rows(spark.read.parquet(output), [prepared(channel=" Web 7.0")])
+
+
+def test_a_retrained_model_takes_over_only_if_it_is_better(spark, tmp_path):
+    table, path = write_table(tmp_path / "t", schemas.PREPARED, learnable(600)), str(tmp_path / "m")
+    weights = write_table(tmp_path / "weights", schemas.MODEL_WEIGHTS, WEIGHTS)
+    storage.save_weights(storage.read_weights(spark, weights), path)
+    test = hash_holdout(read_prepared(spark, table))[1].collect()
+
+    first = run_retraining(spark, table, path, ["the"])
+    assert first.promoted and first.retrained.quality.f1 > first.stored.quality.f1
+    assert first.stored.n_skipped == sum(row.currency2 != "USD" for row in test)
+    assert first.retrained.n_skipped == sum(row.country2 is None for row in test)
+    assert first.retrained.quality.n_test == len(test) - first.stored.n_skipped
+
+    second = run_retraining(spark, table, path, ["the"])
+    assert second.stored == second.retrained and not second.promoted
+    assert len(list(tmp_path.glob("m/*"))) == 2
+
+
 def test_preparation_follows_the_settings_of_the_calling_session(spark, tmp_path, configure):
     configure({"spark.sql.parquet.compression.codec": "gzip"})
     assert build_session(settings={"spark.executor.memory": "2g"}) is spark
@@ -102,7 +154,7 @@ def test_training_tests_on_no_copy_of_a_training_row(spark, tmp_path):
 
     assert report.n_train < len(copies)
     assert report.baseline.quality.n_test == report.tuned.quality.n_test == 0
-    saved = classifier.load_model(path)
+    saved = storage.load_model(spark, path)
     assert classifier.model_settings(saved) == (0.01, 3)
     assert len(classifier.feature_stage(saved).getTerms()) == 3
     assert classifier.feature_stage(saved).getStopWords() == ["the"]

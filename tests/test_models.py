@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fundcast import schemas
-from fundcast.ml import classifier, diagnostics, tuning
+from fundcast.ml import classifier, diagnostics, storage, tuning
 from fundcast.ml.classifier import fit_model, logistic_classifier, predict
 from fundcast.ml.features import CampaignFeatures
 from fundcast.ml.portable import as_stock_stages
@@ -16,9 +17,18 @@ from fundcast.ml.trees import boosted_trees_classifier, fit_boosted_trees
 from fundcast.ml.weights import MAX_BROADCAST_BYTES, export_weights, score_with_weights
 from fundcast.operators import splits
 from fundcast.plans import preparation, training
+from fundcast.sources.files import Location
 from tests import by_hand
 from tests.comparing import assert_same_rows
-from tests.samples import STOP_WORDS, WEIGHTS, learnable, prepared, table, write_data_folder
+from tests.samples import (
+    STOP_WORDS,
+    WEIGHTS,
+    learnable,
+    prepared,
+    table,
+    write_data_folder,
+    write_table,
+)
 
 REPEATED = prepared(goal=-1, final_status=0, text="w1 " * 50)
 ROWS = [*learnable(600), prepared(project_id=None, text=""), REPEATED, REPEATED]
@@ -48,10 +58,11 @@ def judged(model, rows) -> list[tuple[int, float]]:
 
 def test_predictions_follow_from_the_coefficients(campaigns, model):
     fitted = classifier.classifier_stage(model)
-    chances = by_hand.sigmoid(MATRIX @ fitted.coefficients.toArray() + fitted.intercept)
+    margins = MATRIX @ fitted.coefficients.toArray() + fitted.intercept
+    chances = by_hand.sigmoid(margins)
     assert_same_rows(
-        predict(model, campaigns).select("probability", "prediction"),
-        [(chance, int(chance > 0.3)) for chance in chances.tolist()],
+        predict(model, campaigns, with_margin=True).select("margin", "probability", "prediction"),
+        zip(margins.tolist(), chances.tolist(), (chances > 0.3).astype(int).tolist()),
     )
 
 
@@ -66,8 +77,8 @@ def test_the_stages_work_in_an_ordinary_pipeline_even_after_a_job(spark, odd_dir
 
 
 def test_a_portable_copy_needs_only_spark_and_predicts_the_same(spark, campaigns, model, tmp_path):
-    classifier.save_model(spark, as_stock_stages(spark, model), str(tmp_path / "model"))
-    loaded = PipelineModel.load(str(tmp_path / "model"))
+    folder = storage.save_model(spark, as_stock_stages(spark, model), str(tmp_path / "model"))
+    loaded = PipelineModel.load(folder)
     assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in loaded.stages)
     rows = loaded.transform(campaigns).collect()
     portable = [(row.final_status, float(row.probability[1])) for row in rows]
@@ -172,13 +183,41 @@ def test_folds_without_training_or_test_rows_have_no_metrics(spark):
     assert_same_rows(result, [(0, 0, None, None), (2, 0, None, None)])
 
 
-def test_leaving_out_terms_too_rare_for_a_leaf_changes_no_tree(campaigns):
-    tagged = campaigns.withColumn("text", F.concat_ws(" ", "text", F.col("goal") % 40))
-    trees = boosted_trees_classifier(n_trees=2, depth=3, min_leaf_share=0.03)
-    pruned = fit_boosted_trees(tagged, STOP_WORDS, trees)
-    whole = fit_model(tagged, STOP_WORDS, trees)
-    assert classifier.feature_stage(pruned).n_slots() < classifier.feature_stage(whole).n_slots()
-    assert_same_rows(judged(pruned, tagged), judged(whole, tagged))
+def test_trees_get_a_slot_for_every_term_however_rare(campaigns):
+    tagged = campaigns.withColumn("text", F.concat_ws(" ", "text", "project_id"))
+    trees = fit_boosted_trees(tagged, STOP_WORDS, boosted_trees_classifier(n_trees=1, depth=2))
+    whole = CampaignFeatures(stopWords=STOP_WORDS).fit(tagged)
+    assert classifier.feature_stage(trees).getTerms() == whole.getTerms()
+
+
+def test_a_portable_copy_takes_very_many_and_very_long_labels(spark, tmp_path):
+    countries = [*map(str, range(20_000)), "x" * 5000]
+    rows = [prepared(country2=label, final_status=n % 2) for n, label in enumerate(countries)]
+    junk = spark.read.parquet(write_table(tmp_path / "junk", schemas.PREPARED, rows))
+    fitted = fit_model(junk, STOP_WORDS, logistic_classifier().setMaxIter(1))
+    predicted = as_stock_stages(spark, fitted).transform(junk)
+    portable = predicted.select("final_status", vector_to_array(F.col("probability"))[1])
+    assert_same_rows(portable, judged(fitted, junk))
+
+
+def test_a_narrower_model_from_shared_vectors_is_that_of_its_own_fit(campaigns, model):
+    features, penalised = classifier.feature_stage(model), logistic_classifier(0.01)
+    with classifier.stored_vectors(campaigns, features) as stored:
+        narrower = classifier.fit_narrower(stored, features, penalised, vocab_size=3)
+    alone = fit_model(campaigns, STOP_WORDS, penalised, vocab_size=3)
+    assert_same_rows(judged(narrower, campaigns), judged(alone, campaigns))
+
+
+def test_a_stop_while_saving_leaves_the_earlier_model(spark, model, tmp_path, stop_at):
+    path, later = str(tmp_path / "model"), classifier.with_threshold(model, 0.6)
+    storage.save_model(spark, model, path)
+    stop_at(Location, "write_text")
+    with pytest.raises(InterruptedError):
+        storage.save_model(spark, later, path)
+    assert classifier.model_threshold(storage.load_model(spark, path)) == 0.3
+
+    storage.save_model(spark, later, path)
+    assert classifier.model_threshold(storage.load_model(spark, path)) == 0.6
 
 
 @pytest.mark.parametrize("outcome", [0, 1])

@@ -75,15 +75,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, plan_of):
     assert "ReadSchema: struct<model_id:bigint,probability:double,final_status:int>" in plan
 
 
-def test_a_dominant_id_is_split_when_a_store_is_read(spark, tmp_path, configure, plan_of):
+def test_a_store_splits_a_dominant_id_and_is_read_by_a_scan(spark, tmp_path, configure, plan_of):
     project_id = F.when(F.col("id") % 3 == 0, "busy").otherwise(F.col("id").cast("string"))
     columns = {name: F.lit(value) for name, value in raw().items()}
     columns |= {"project_id": project_id, "description": F.sha2(F.col("id").cast("string"), 512)}
     spark.range(9000, numPartitions=8).withColumns(columns).write.parquet(str(tmp_path / "export"))
-    store = PreparedStore(spark, str(tmp_path / "store"))
-    store.load_new_files(str(tmp_path / "export"), "parquet")
-    store.merge_updates(table(spark, schemas.UPDATES, [update(1, 1, project_id="1")]))
-
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -92,9 +88,14 @@ def test_a_dominant_id_is_split_when_a_store_is_read(spark, tmp_path, configure,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         }
     )
+    store = PreparedStore(spark, str(tmp_path / "store"), n_buckets=1)
+    store.load_new_files(str(tmp_path / "export"), "parquet")
+    store.merge_updates(table(spark, schemas.UPDATES, [update(1, 1, project_id="1")]))
+
     current = store.read()
     assert len(current.collect()) == 9000
-    assert "skew=true" in plan_of(current)
+    assert n_shuffles(plan_of(current)) == 0
+    assert current.where("project_id = 'busy'").select(F.input_file_name()).distinct().count() > 1
 
 
 @pytest.mark.parametrize(

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundcast import schemas
+from fundcast.jobs import maintain
 from fundcast.jobs.maintain import PreparedStore, read_prepared
-from fundcast.sources.files import Location
+from fundcast.sources import commits
 from fundcast.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows
 from tests.samples import line, prepared, table, update, write_export
@@ -34,7 +35,7 @@ def test_each_file_is_loaded_once_whatever_its_name(store, tmp_path):
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_stopped_load_neither_loses_nor_repeats_a_file(store, tmp_path, stop_at, committed):
     export = write_export(tmp_path / "export.csv", [line()])
-    stop_at(Location, "write_text", after=committed)
+    stop_at(commits, "mark", after=committed)
     with pytest.raises(InterruptedError):
         store.load_new_files(export)
     assert store.read().count() == committed
@@ -57,7 +58,7 @@ def test_late_and_repeated_updates_override_nothing(spark, store, tmp_path, stop
         update(9, 1, project_id="new"),
     ]
 
-    stop_at(Location, "write_text")
+    stop_at(commits, "mark")
     with pytest.raises(InterruptedError):
         store.merge_updates(table(spark, schemas.UPDATES, newer))
     assert store.read().count() == len(loaded)
@@ -69,6 +70,28 @@ def test_late_and_repeated_updates_override_nothing(spark, store, tmp_path, stop
     assert_same_rows(current, [prepared(project_id="fixed", goal=-1), *unchanged])
 
 
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, store, tmp_path):
+    loaded = [line(project_id=key) for key in ("", *map(str, range(40)))]
+    store.load_new_files(write_export(tmp_path / "export.csv", loaded))
+    before = set(store.read().inputFiles())
+    store.merge_updates(table(spark, schemas.UPDATES, [update(1, 1, project_id="7", goal="1")]))
+    assert len(before) > 5 and len(before - set(store.read().inputFiles())) == 1
+    assert_same_rows(store.read().select("goal"), [(1,), *[(5000,)] * 40])
+
+
+def test_loads_compact_full_buckets_and_revive_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintain, "MAX_BUCKET_FOLDERS", 2)
+    store = PreparedStore(spark, str(tmp_path / "store"), n_buckets=1)
+    withdrawal = update(1, 1, project_id="withdrawn", final_status="2")
+    store.merge_updates(table(spark, schemas.UPDATES, [withdrawal]))
+    for number in range(3):
+        records = [line(), line(project_id="withdrawn")]
+        store.load_new_files(write_export(tmp_path / f"{number}.csv", records))
+        assert len(store.read().inputFiles()) <= 2
+    assert_same_rows(store.read(), [prepared()] * 3)
+    assert store.loaded_files().count() == 3
+
+
 def test_a_versioned_table_takes_each_number_once_and_compacts_itself(spark, tmp_path):
     def summed(rows):
         return rows.agg(F.sum("id").alias("id"))

@@ -9,7 +9,7 @@ import pytest
 from fundcast import settings
 from fundcast.operators.preparation import prepare_pending
 from fundcast.operators.splits import hash_holdout
-from fundcast.plans import scoring, training
+from fundcast.plans import exports, scoring, training
 from fundcast.sources.catalog import load
 from tests import by_hand
 
@@ -31,10 +31,10 @@ def held_out(campaigns) -> Counter:
     return Counter((row.project_id, row.final_status) for row in scorable(*hash_holdout(campaigns)))
 
 
-def assert_better_than_chance(rows) -> None:
+def assert_better_than_chance(rows, least_auc: float = 0.55) -> None:
     assert all(0 <= row.probability <= 1 for row in rows)
     assert all(row.prediction == (row.probability > 0.3) for row in rows)
-    assert by_hand.auc((row.final_status, row.probability) for row in rows) > 0.55
+    assert by_hand.auc((row.final_status, row.probability) for row in rows) > least_auc
 
 
 @pytest.mark.parametrize(
@@ -51,27 +51,64 @@ def test_every_scorable_held_out_row_is_predicted(spark, sample_dir, held_out, q
     assert_better_than_chance(rows)
 
 
-def test_a_reloaded_model_has_the_same_settings_and_probabilities(spark, sample_dir, held_out):
-    rows = training.model_save_reload(spark, sample_dir).collect()
-    assert len(rows) == held_out.total()
+def test_trees_do_well_on_the_larger_table(spark, large_sample_dir):
+    rows = training.boosted_trees_predictions(spark, large_sample_dir).collect()
+    assert_better_than_chance(rows, 0.65)
+
+
+def test_the_threshold_is_the_best_one_of_the_validation_rows(spark, large_sample_dir):
+    rows = training.train_with_tuned_threshold(spark, large_sample_dir).collect()
+    fitted = [row for row in rows if row.side == "fit" and row.country2 is not None]
+    countries, currencies = {row.country2 for row in fitted}, {row.currency2 for row in fitted}
+    [threshold] = {row.threshold for row in rows}
+    assert len(rows) == exports.prepare_campaigns_from_csv(spark, large_sample_dir).count()
+    for row in rows:
+        if row.country2 in countries and row.currency2 in currencies:
+            assert row.probability == pytest.approx(by_hand.sigmoid(row.margin))
+            assert row.prediction == (row.probability > threshold)
+        else:
+            assert (row.margin, row.probability, row.prediction) == (None, None, None)
+
+    def judged(*sides: str) -> list[tuple[int, float]]:
+        scored = (row for row in rows if row.side in sides and row.margin is not None)
+        return [(row.final_status, row.probability) for row in scored]
+
+    validated = judged("validation")
+    highest = max(by_hand.weighted_f1(validated, candidate) for _, candidate in validated)
+    assert by_hand.weighted_f1(validated, threshold) == pytest.approx(highest, abs=1e-12)
+    assert by_hand.auc(judged("validation", "test")) > 0.57
+
+
+def test_the_model_with_the_higher_f1_ends_up_in_service(spark, large_sample_dir):
+    retrained, stored = sorted(training.retrain_and_promote(spark, large_sample_dir).collect())
+    assert retrained.n_test == stored.n_test and retrained.auc > 0.62
+    assert retrained.in_service == (retrained.f1 > stored.f1) != stored.in_service
+
+
+def test_a_reloaded_model_has_the_same_settings_and_probabilities(spark, large_sample_dir):
+    rows = training.model_save_reload(spark, large_sample_dir).collect()
+    campaigns = load(spark, large_sample_dir, "campaigns_prepared").drop("text")
+    assert len(rows) == len(scorable(*hash_holdout(campaigns)))
     assert all(row.probability == row.reloaded_probability for row in rows)
     assert {(row.reg_param, row.vocab_size) for row in rows} == {(0.001, 20000)}
-    assert_better_than_chance(rows)
+    assert_better_than_chance(rows, 0.62)
 
 
 def test_the_backtest_predicts_only_later_launches(spark, large_sample_dir):
     rows = training.future_launch_backtest(spark, large_sample_dir).collect()
     assert min(row.launched_at for row in rows) >= 1_672_531_200
-    assert_better_than_chance(rows)
+    assert_better_than_chance(rows, 0.6)
 
 
-def test_the_grid_has_one_winner_on_shared_validation_rows(spark, sample_dir, campaigns):
-    rows = sorted(training.grid_search(spark, sample_dir).collect())
+def test_the_grid_has_one_winner_on_shared_validation_rows(spark, large_sample_dir):
+    rows = sorted(training.grid_search(spark, large_sample_dir).collect())
+    campaigns = load(spark, large_sample_dir, "campaigns_prepared")
     grid = product(settings.GRID_REG_PARAMS, settings.GRID_VOCAB_SIZES)
     assert [(row.reg_param, row.vocab_size) for row in rows] == list(grid)
     [n_validation] = {row.n_validation for row in rows}
     assert n_validation == pytest.approx(0.9 * 0.3 * campaigns.count(), rel=0.1)
     assert [row.f1 for row in rows if row.is_best] == [max(row.f1 for row in rows)]
+    assert max(row.f1 for row in rows) > 0.6
 
 
 def test_baseline_and_tuned_model_are_measured_on_the_same_rows(spark, large_sample_dir):
@@ -95,11 +132,12 @@ def test_both_jobs_run_through_on_odd_rows(spark, odd_dir):
     assert row.vocab_size in settings.GRID_VOCAB_SIZES
 
 
-def test_every_fold_beats_chance(spark, sample_dir, campaigns):
-    rows = sorted(training.cross_validate_model(spark, sample_dir).collect())
+def test_every_fold_beats_chance(spark, large_sample_dir):
+    rows = sorted(training.cross_validate_model(spark, large_sample_dir).collect())
+    campaigns = load(spark, large_sample_dir, "campaigns_prepared")
     assert [row.fold for row in rows] == [0, 1, 2, 3, 4]
     assert sum(row.n_train for row in rows) == 4 * campaigns.count()
-    assert min(row.auc for row in rows) > 0.55
+    assert min(row.auc for row in rows) > 0.62
 
 
 def test_categories_alone_tell_the_least(spark, large_sample_dir):
