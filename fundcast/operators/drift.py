@@ -1,49 +1,69 @@
 """Whether the campaigns to be scored still look like those that the model learned from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundcast.functions.cleaning import MISSING_NUMBER
-from fundcast.operators.relational import stack_columns
+from fundcast.operators.relational import count_rows, stack_columns
 from fundcast.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 
-# Added to every count, so that a bin which one side lacks has a finite effect.
-_SMOOTHING = 0.5
+_DECILES = [tenths / 10 for tenths in range(1, 10)]
+
+# Labels with less than this share of the known rows are one bin.
+_RARE_SHARE = 0.005
+
+# Added to every share, so that a bin which one table lacks has a finite effect.
+_SMOOTHING = 0.001
 
 
 def feature_drift(known: DataFrame, new: DataFrame) -> DataFrame:
     """Per feature, the population stability index of ``new`` against ``known`` prepared campaigns.
 
     The index sums (p - q) * ln(p / q) over the bins, where p and q are a bin's shares of the two
-    tables. Under 0.1 commonly counts as stable, and over 0.25 as a reason to train again. Each
-    label is a bin, and numbers are binned by powers of two, so no cut has to be fitted first.
+    tables. Under 0.1 commonly counts as stable, and over 0.25 as a reason to train again. It is
+    null if a table is empty.
+
+    Numbers are cut at the known table's approximate deciles. A cut value is a bin of its own,
+    since round values hold many rows, and so is the missing marker. Each common label is a bin;
+    rare and unseen ones share another. ``unseen_share`` is the part of the new rows whose label or
+    range no known row has.
     """
-    bins = {name: _magnitude(F.col(name)) for name in NUMERIC_FEATURES}
-    bins["text_length"] = _magnitude(F.length("text"))
-    bins.update({name: F.col(name) for name in CATEGORY_FEATURES})
+    numbers = {name: F.col(name) for name in NUMERIC_FEATURES} | {"text_length": F.length("text")}
+    present = (F.when(value != MISSING_NUMBER, value) for value in numbers.values())
+    deciles = (F.percentile_approx(value, _DECILES) for value in present)
+    n_known, *cuts = known.agg(F.count("*"), *deciles).first()
+    bins = {name: _bin(value, own or []) for (name, value), own in zip(numbers.items(), cuts)}
 
     def cells(rows: DataFrame, is_new: bool) -> DataFrame:
         binned = rows.withColumns({**bins, "is_new": F.lit(is_new)})
-        return stack_columns(binned, list(bins), "string", keep=["is_new"])
+        return stack_columns(binned, [*bins, *CATEGORY_FEATURES], "string", keep=["is_new"])
 
-    counts = (
+    feature, p, q = F.col("column_name"), F.col("p"), F.col("q")
+    is_rare = feature.isin(*CATEGORY_FEATURES) & (F.coalesce(q, F.lit(0)) < _RARE_SHARE)
+    shares = (
         cells(known, False)
         .union(cells(new, True))
-        .groupBy("column_name", "column_value")
-        .agg(F.count_if(~F.col("is_new")).alias("n_known"), F.count_if("is_new").alias("n_new"))
+        .groupBy(feature, "column_value")
+        .agg(F.count_if("is_new").alias("p"), F.count_if(~F.col("is_new")).alias("q"))
+        .withColumn("p", F.try_divide(p, count_rows(new).scalar()))
+        .withColumn("q", F.try_divide(q, F.lit(n_known)))
+        .groupBy(feature, F.when(~is_rare, F.struct("column_value")))
+        .agg(
+            F.sum(p).alias("p"),
+            F.sum(q).alias("q"),
+            F.sum(p * (q == 0).cast("int")).alias("unseen"),
+        )
     )
-    # The shares' divisors cancel inside the logarithm, so the bins need no totals beside them.
-    n_known, n_new = F.col("n_known") + _SMOOTHING, F.col("n_new") + _SMOOTHING
-    log_ratio = F.log(n_new / n_known)
-    index = F.sum(n_new * log_ratio) / F.sum(n_new) - F.sum(n_known * log_ratio) / F.sum(n_known)
-    return counts.groupBy(F.col("column_name").alias("feature")).agg(
+    return shares.groupBy(feature.alias("feature")).agg(
         F.count("*").alias("n_bins"),
-        F.count_if(F.col("n_known") == 0).alias("n_unseen_bins"),
-        index.alias("stability_index"),
+        F.sum("unseen").alias("unseen_share"),
+        F.sum((p - q) * F.log((p + _SMOOTHING) / (q + _SMOOTHING))).alias("stability_index"),
     )
 
 
-def _magnitude(value: Column) -> Column:
-    """The number of binary digits in a value's whole part, with its sign; null if it is missing."""
-    n_digits = F.length(F.bin(F.floor(F.abs(value.cast("double")))))
-    return F.when(value >= 0, n_digits).when(value != MISSING_NUMBER, -n_digits)
+def _bin(value: Column, cuts: Sequence[float]) -> Column:
+    """A number that steps up at every cut and again beyond it; null for a missing value."""
+    steps = (F.signum(value.cast("double") - cut) for cut in set(cuts))
+    return F.when(value != MISSING_NUMBER, sum(steps, F.lit(0)).cast("int"))

@@ -73,27 +73,6 @@ def pending_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_drift(known, _prepared_pending(spark, data_dir))
 
 
-PENDING_FEATURE_DRIFT_SQL = f"""
-    WITH campaigns AS (
-        SELECT *, false AS is_new FROM campaigns_prepared
-        UNION ALL BY NAME SELECT *, true AS is_new FROM {sql.PREPARED_PENDING}),
-    cells AS (
-        SELECT is_new,
-               unnest({sql.NUMBER_NAMES} || ['text_length', 'country2', 'currency2']) AS feature,
-               unnest([if(x = -1, NULL, if(x < 0, '-', '') || length(bin(floor(abs(x))::BIGINT)))
-                       FOR x IN [days_campaign, hours_prep, goal, length(text)]]
-                      || [country2, currency2]) AS cell
-        FROM campaigns),
-    shares AS (
-        SELECT feature, bool_and(is_new) AS is_unseen,
-               (count_if(is_new) + 0.5) / sum(count_if(is_new) + 0.5) OVER own AS p,
-               (count_if(NOT is_new) + 0.5) / sum(count_if(NOT is_new) + 0.5) OVER own AS q
-        FROM cells GROUP BY feature, cell WINDOW own AS (PARTITION BY feature))
-    SELECT feature, count(*) AS n_bins, count(*) FILTER (is_unseen) AS n_unseen_bins,
-           sum((p - q) * ln(p / q)) AS stability_index
-    FROM shares GROUP BY feature"""
-
-
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, weighted F1, confusion counts and skipped rows of the stored model on known outcomes."""
     prepared, stop_words = load_corpus(spark, data_dir)

@@ -1,5 +1,6 @@
 """Metrics, against counting by hand and against Spark's own evaluators."""
 
+import math
 import random
 
 import pytest
@@ -11,7 +12,7 @@ from fundcast.operators import evaluation, roc
 from fundcast.operators.drift import feature_drift
 from tests import by_hand
 from tests.comparing import assert_same_rows
-from tests.samples import learnable, score, table
+from tests.samples import learnable, prepared, score, table
 
 
 def made_up_scores() -> list[tuple[int, float]]:
@@ -66,9 +67,29 @@ def test_a_score_on_a_threshold_is_not_above_it(scores):
     )
 
 
-def test_no_threshold_beats_the_best_cut(scores):
+def test_no_threshold_beats_the_best_cut_and_using_it_gives_its_counts(scores):
     highest = max(by_hand.weighted_f1(JUDGED, threshold) for _, threshold in JUDGED)
-    assert roc.best_cut(scores).first().f1 == pytest.approx(highest, abs=1e-12)
+    best = roc.best_cut(scores).first()
+    assert best.f1 == pytest.approx(highest, abs=1e-12)
+    assert evaluation.confusion_summary(scores, threshold=best.threshold).first()[1:] == best[1:]
+
+
+def test_a_constant_score_is_cut_so_that_it_predicts_the_commoner_outcome(spark):
+    models = {1: (0.4, [0, 0, 1]), 2: (0.4, [0, 1, 1]), 3: (0.0, [1]), 4: (0.4, [0, 1])}
+    rows = [
+        score(1, probability, outcome, model_id=model_id)
+        for model_id, (probability, outcomes) in models.items()
+        for outcome in outcomes
+    ]
+    assert_same_rows(
+        roc.best_cut(table(spark, schemas.SCORES, rows), ["model_id"]),
+        [
+            (1, 0.4, 2, 0, 1, 0, 8 / 15),
+            (2, 0.0, 0, 1, 0, 2, 8 / 15),
+            (3, -1.0, 0, 0, 0, 1, 1.0),
+            (4, 0.4, 1, 0, 1, 0, 1 / 3),
+        ],
+    )
 
 
 def test_calibration_puts_certainty_in_the_last_bin(spark):
@@ -83,3 +104,20 @@ def test_drift_shows_only_in_the_feature_that_moved(spark):
     indexes = {row.feature: row.stability_index for row in drift.collect()}
     assert indexes.pop("goal") > 1
     assert list(indexes.values()) == [0.0] * 5
+
+
+def test_drift_notices_a_move_away_from_a_round_value(spark):
+    rows = [prepared(days_campaign=days) for days in [10.0, 45.0, 60.0, -1.0, *[30.0] * 6] * 10]
+    known = table(spark, schemas.PREPARED, rows)
+    drift = feature_drift(known, known.replace(30.0, 17.0)).where("feature = 'days_campaign'")
+    assert_same_rows(drift, [("days_campaign", 6, 0.6, 1.2 * math.log(0.601 / 0.001))])
+
+
+def test_a_sample_of_the_same_table_has_not_drifted_despite_junk_labels(spark):
+    rows = learnable(9000)
+    for number in range(0, len(rows), 49):
+        rows[number]["country2"] = f"junk {number}"
+    known, sample = (table(spark, schemas.PREPARED, some) for some in (rows, rows[::30]))
+    assert max(row.stability_index for row in feature_drift(known, sample).collect()) < 0.1
+    from_nothing = feature_drift(known.limit(0), sample)
+    assert {row.stability_index for row in from_nothing.collect()} == {None}
