@@ -135,9 +135,8 @@ def _search_blocks(
     if items.vectors.dtype.kind == "i" and highest >= 2**63:
         raise OverflowError("these inner products may not fit 64 bits; pass the vectors as doubles")
     items = items.take(np.lexsort((items.ids, -items.norms)))
-    nothing = queries.take(slice(0))
-    parts = [_search(some, items, k, skip_own_id) for some in (nothing, *queries.steps(_STEP_QUERIES))]
-    return pa.concat_tables(parts)
+    steps = list(queries.steps(_STEP_QUERIES)) or [queries]
+    return pa.concat_tables(_search(some, items, k, skip_own_id) for some in steps)
 
 
 def _search(queries: _Block, items: _Block, k: int, skip_own_id: bool) -> pa.Table:
@@ -166,7 +165,9 @@ def _search(queries: _Block, items: _Block, k: int, skip_own_id: bool) -> pa.Tab
     return pa.table({"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]})
 
 
-def _products(left: np.ndarray, one: np.ndarray, right: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _products(
+    left: np.ndarray, one: np.ndarray, right: np.ndarray, other: np.ndarray
+) -> np.ndarray:
     """The exact inner products of the rows ``left[one]`` and ``right[other]``, pair by pair."""
     n_parts = len(one) * left.shape[1] // _STEP_VALUES + 1
     parts = zip(np.array_split(one, n_parts), np.array_split(other, n_parts))

@@ -114,7 +114,8 @@ class _BandIndex:
 
     def _bands(self, shingles: np.ndarray) -> np.ndarray:
         parts = np.array_split(shingles, len(shingles) // 256 + 1)
-        signature = np.min([np.outer(part, self._multipliers).min(axis=0) for part in parts], axis=0)
+        minima = [np.outer(part, self._multipliers).min(axis=0) for part in parts]
+        signature = np.min(minima, axis=0)
         return mix(signature).reshape(ROWS_PER_BAND, -1).sum(axis=0)
 
     def _retrieve(self, shingles: np.ndarray) -> list[_Template]:
@@ -189,5 +190,6 @@ class _Scanner:
             if not taken[first:stop].any():
                 taken[first:stop] = True
                 span = words.starts[first_word + first], words.ends[first_word + stop - 1]
-                chosen.append((match.license, match.containment, *character_starts.searchsorted(span)))
+                start, end = character_starts.searchsorted(span)
+                chosen.append((match.license, match.containment, start, end))
         return sorted(chosen, key=lambda match: match[2])

@@ -21,7 +21,7 @@ _FRACTION_BITS = 24
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``(source, weight)``: the sources in code point order, null last, take the weights in turn."""
+    """``(source, weight)``: sources in code point order, null last, take the weights in turn."""
     with scratch_tables(documents.sparkSession) as keep:
         sources = keep(documents.select("source").distinct())
         order = [F.asc_nulls_last("source")]

@@ -184,7 +184,8 @@ def _revealing_forms(
     pairs = supported(together, ["entity", "n_entity", "form"], "n_both")
     pairs = pairs.withColumn("form_hash", F.xxhash64("form"))
 
-    forms = documents.select(F.explode(_forms(matches(TERM, F.lower("text")), policy)).alias("form"))
+    terms = matches(TERM, F.lower("text"))
+    forms = documents.select(F.explode(_forms(terms, policy)).alias("form"))
     counts = forms.groupBy(F.xxhash64("form").alias("form_hash")).agg(F.count("*").alias("n_form"))
     counts = keep(counts.join(pairs.select("form_hash").distinct(), "form_hash"))
 

@@ -49,7 +49,7 @@ _WIDTH = len(STATISTICS) + 1
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The weights of ``STATISTICS`` and then the intercept, and the estimated share of good text."""
+    """The weights of ``STATISTICS`` and the intercept, and the estimated share of good text."""
 
     weights: tuple[float, ...] = (0.0,) * _WIDTH
     prior: float | None = None
@@ -87,7 +87,7 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Every row with a ``score`` from 0 to 1. It depends on the text alone; null counts as empty."""
+    """Every row with a ``score`` from 0 to 1, by its text alone. Null counts as empty."""
     return documents.withColumn("score", text_function(model.scores, "double")("text"))
 
 

@@ -54,7 +54,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LOWER_CASE_SQL = f"""(
-    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents)"""
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents)"""
 
 NEAR_DUPLICATE_COMPONENTS_SQL = f"""
     WITH RECURSIVE sets AS MATERIALIZED {_shingles_sql(_LOWER_CASE_SQL, "doc_id", _WORDS_SQL, 4)},
@@ -102,11 +103,13 @@ REPEATED_PASSAGES_SQL = f"""
         FROM words WINDOW ahead AS (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
     covered AS (
-        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS cut
+        SELECT *,
+               bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS cut
         FROM (SELECT *, whole AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated
               FROM windows))
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (cut) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), ''))
+           AS kept_sha256
     FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
 
 

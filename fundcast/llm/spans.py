@@ -42,7 +42,7 @@ def gaps_around(text: Column, spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each span's ``replacement`` in its place. A span inside another one vanishes."""
+    """The text with each span's ``replacement`` in its place. A span inside another vanishes."""
     replacements = F.zip_with(
         spans, _covered_before(spans), lambda span, end: F.when(span.end > end, span.replacement)
     )
