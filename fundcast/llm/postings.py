@@ -119,18 +119,29 @@ class _Pile:
 
 def _classify(postings: Postings, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
     """Two masks: one posting of each hash's smallest owner, and the postings that are repeats."""
-    order = np.argsort(postings.hashes)
-    owners = postings.owners[order]
-    starts = run_starts(postings.hashes[order])
+    order = _equal_to_another(postings.hashes)
+    first, repeated = np.ones(len(postings.hashes), bool), np.zeros(len(postings.hashes), bool)
+    first[order] = False
+
+    hashes, owners = postings.take(order)
+    starts = run_starts(hashes)
     sizes = np.diff(starts, append=len(order))
     later = owners > np.repeat(np.minimum.reduceat(owners, starts), sizes)
-    first, repeated = np.zeros((2, len(order)), bool)
     first[np.maximum.reduceat(np.where(later, -1, order), starts)] = True
     shared = np.repeat(np.logical_or.reduceat(later, starts), sizes)
     repeated[order[later if spare_first else shared]] = True
     return first, repeated
 
 
+def _equal_to_another(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that occur more than once, in the order of the hashes."""
+    order = np.argsort(hashes)
+    ascending = hashes[order]
+    as_before = np.zeros(len(order) + 1, bool)
+    as_before[1:-1] = ascending[1:] == ascending[:-1]
+    return order[as_before[:-1] | as_before[1:]]
+
+
 def _distinct(postings: Postings) -> Postings:
     ordered = postings.take(np.lexsort(postings))
     return ordered.take(run_starts(*ordered))

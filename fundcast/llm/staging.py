@@ -14,7 +14,9 @@ Keep = Callable[[DataFrame], DataFrame]
 
 # A written step no longer needs its shuffle files. And should a retried task deal out other rows
 # than its first attempt did, the tasks that read them start again instead of mixing the two.
+# Small Arrow batches save memory outside the heap, in the JVM and in Python.
 _STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
