@@ -28,8 +28,11 @@ from fundcast.llm.totals import sum_over_batches
 
 ACCEPT_FROM = 0.5
 
-# The L2 penalty on the weights of the standardised statistics, and when the descent ends.
+# The L2 penalty on the weights of the standardised statistics is this plus 1 / trusted documents,
+# so that a small sample is not learnt by heart.
 PENALTY = 1e-4
+
+# The descent ends after so many passes, or with one that lowers the risk by less than this.
 MAX_PASSES = 30
 _TOLERANCE = 1e-5
 
@@ -107,7 +110,7 @@ class _Fit:
         deviations = np.sqrt(np.maximum(variances, _LEAST_DEVIATION**2))
         self._scaling = np.diag(np.append(1 / deviations, 1))
         self._scaling[-1, :-1] = -means / deviations
-        self._penalty = PENALTY * np.append(np.ones(_WIDTH - 1), 0.01)
+        self._penalty = (PENALTY + 1 / self._sizes[1]) * np.append(np.ones(_WIDTH - 1), 0.01)
 
         # The least-squares fit of p(x | trusted) / p(x), which is 1 / prior on good text, else 0.
         everything, trusted = self._scaling.T @ second_moments @ self._scaling
@@ -141,7 +144,8 @@ class _Fit:
         )
         above = np.cumsum(shares[:, ::-1], axis=1)
         everything, trusted = above[:, above[1] > 0]
-        doubt = np.sqrt(np.log(4 / _PRIOR_RISK) / (2 * self._sizes)).sum()
+        # The ratio was fitted on these very rows, so the bound widens with its number of weights.
+        doubt = np.sqrt((_WIDTH + np.log(4 / _PRIOR_RISK)) / (2 * self._sizes)).sum()
         best = np.argmin((everything + doubt) / trusted)
         return round(min(float(everything[best] / trusted[best]), 1.0), 9)
 
