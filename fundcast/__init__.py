@@ -1,3 +1,3 @@
 """Prepare crowdfunding campaign exports and predict which campaigns succeed, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -64,15 +64,16 @@ class ServedModel:
 
 def load_weights(
     spark: SparkSession, model_path: str, stop_words: Collection[str]
-) -> tuple[DataFrame, Collection[str]]:
-    """The weights and stop words of a stored logistic model.
+) -> tuple[DataFrame, Collection[str], float]:
+    """The weights, stop words and threshold of a stored logistic model.
 
     A saved pipeline brings its own stop words; a weights table is used with the given ones.
     """
     if not storage.is_pipeline(spark, model_path):
-        return storage.read_weights(spark, model_path), stop_words
+        return storage.read_weights(spark, model_path), stop_words, THRESHOLD
     model = storage.load_model(spark, model_path)
-    return export_weights(spark, model), classifier.feature_stage(model).getStopWords()
+    own_stop_words = classifier.feature_stage(model).getStopWords()
+    return export_weights(spark, model), own_stop_words, classifier.model_threshold(model)
 
 
 def run_scoring(

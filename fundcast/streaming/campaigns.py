@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fundcast import schemas
 from fundcast.ml.weights import MAX_BROADCAST_BYTES, weights_scorer
 from fundcast.operators import preparation
+from fundcast.operators.evaluation import with_prediction
 from fundcast.operators.updates import latest_updates
 from fundcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP
+from fundcast.settings import THRESHOLD
 from fundcast.sources.versioned import VersionedTable
 from fundcast.streaming.arrivals import Arrivals
 
@@ -37,6 +39,7 @@ def score_arriving(
     output: str,
     weights: DataFrame,
     stop_words: Collection[str],
+    threshold: float = THRESHOLD,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Append a prediction, or the mark ``skipped``, per arriving campaign. Returns them all.
@@ -44,8 +47,12 @@ def score_arriving(
     Each micro-batch is scored like a table, so the model may be of any size.
     """
     score, columns = weights_scorer(weights, stop_words, max_broadcast_bytes), _SCORED.names
+
+    def predictions(batch: DataFrame) -> DataFrame:
+        return with_prediction(score(batch), threshold).select(*columns)
+
     prepared = preparation.prepare_pending(pending.read(spark, schemas.PENDING))
-    pending.append_each(prepared, output, lambda batch: score(batch).select(*columns))
+    pending.append_each(prepared, output, predictions)
     return spark.read.schema(_SCORED).parquet(output).select(*columns)
 
 

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fundcast import cli, schemas
-from tests.samples import learnable, line, raw, write_export
+from tests.samples import learnable, line, raw, write_export, write_table
 
 
 @pytest.fixture
@@ -48,6 +48,21 @@ def test_from_exports_to_predictions(spark, run, tmp_path):
     assert [(row.prediction, row.margin > 0) for row in predicted] == [(1, True), (0, False)]
 
 
+def test_a_tuned_threshold_is_saved_and_used_by_the_stream(spark, run, tmp_path):
+    known = [
+        raw(project_id=row["project_id"], name=row["text"], final_status=str(row["final_status"]))
+        for row in learnable(300)
+    ]
+    export = write_export(tmp_path / "export.csv", [line(**row) for row in known])
+    threshold = json.loads(run("fit-threshold", export, tmp_path / "model"))["threshold"]
+
+    write_table(tmp_path / "arrivals/1.parquet", schemas.PENDING, known)
+    run("stream-score", tmp_path / "arrivals", tmp_path / "model", tmp_path / "scores")
+    scores = spark.read.parquet(str(tmp_path / "scores")).collect()
+    assert all(row.prediction == (row.probability > threshold) for row in scores)
+    assert any(row.prediction != (row.probability > 0.3) for row in scores)
+
+
 def test_a_profile_shows_the_values_of_an_export(run, tmp_path):
     shown = run("profile", write_export(tmp_path / "export.csv", [line(currency="dollars")]))
     assert "frequent values" in shown and "dollars" in shown

@@ -60,7 +60,7 @@ def test_scores_across_a_restart_are_those_of_the_batch(
         for record in tmp_path.glob("output/_progress/commits/*"):
             record.unlink()
         deliver(schemas.PENDING, *lot)
-        result = campaigns.score_arriving(spark, arrivals, output, weights, ["a"], max_bytes)
+        result = campaigns.score_arriving(spark, arrivals, output, weights, ["a"], 0.3, max_bytes)
 
     batch = score_with_weights(prepare_pending(table(spark, schemas.PENDING, rows)), weights, ["a"])
     assert_same_rows(result, batch.select(*result.columns))
