@@ -171,7 +171,8 @@ class _Search:
         """``(set_id, n_shingles, shingles)``, listing only the shingles that other sets have."""
         n_postings = members.agg(F.sum("n_shingles")).first()[0] or 0
         hasher = partial(_hash_shingles, width)
-        shared = repeated_hashes(documents.select("text"), hasher, n_postings, spare_first=False)
+        texts = documents.select("text")
+        shared = repeated_hashes(texts, hasher, n_postings, spare_first=False, keep=self._keep)
         sizes = members.groupBy("set_id").agg(F.max("n_shingles").alias("n_shingles"))
         sets = sizes.join(shared.toDF("set_id", "shingles"), "set_id")
         return sets.where(F.size("shingles") >= least_count(self._threshold, F.col("n_shingles")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundcast.llm.batches import SECOND_BASE, Words, text_function
 from fundcast.llm.columns import packed, unpacked
 from fundcast.llm.postings import Postings, repeated_hashes
-from fundcast.llm.staging import stored
+from fundcast.llm.staging import scratch_tables, stored
 
 WINDOW_WORDS = 50
 
@@ -38,9 +38,10 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     """
     doc_id = F.col("doc_id").cast("long")
     ordered = documents.select(doc_id.alias("doc_id"), "text").dropna()
-    n_bytes = ordered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_windows = (ordered.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     hasher = partial(_hash_windows, window_words)
-    repeats = stored(repeated_hashes(ordered, hasher, n_bytes // _BYTES_PER_WORD, spare_first=True))
+    with scratch_tables(documents.sparkSession) as keep:
+        repeats = stored(repeated_hashes(ordered, hasher, n_windows, spare_first=True, keep=keep))
 
     cut = text_function(partial(_cut_windows, window_words), _CUT)
     rows = packed(documents, doc_id).join(repeats, F.col("key") == F.col("owner"), "left")

@@ -17,11 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fundcast.llm.batches import mix, run_starts, slices
+from fundcast.llm.batches import SLICE_BYTES, mix, run_starts, slices
+from fundcast.llm.staging import Keep, in_repeatable_order
 from fundcast.session import shuffle_partitions
 
-# Partitions are added so that each holds about this many distinct postings, of 16 bytes each.
-POSTINGS_PER_PARTITION = 1_500_000
+# Partitions are added so that each holds about this many distinct postings. A task needs some 100
+# bytes for each, so executors with more memory can do with fewer partitions.
+PARTITION_SIZE_SETTING = "spark.fundcast.postingsPerPartition"
+_DEFAULT_PARTITION_SIZE = "1500000"
 
 # Settled postings are known repeats, on their way to the owner's partition.
 _PACKETS = "part int, settled boolean, hashes binary, owners binary"
@@ -35,39 +38,50 @@ class Postings(NamedTuple):
         return Postings(self.hashes[chosen], self.owners[chosen])
 
 
+class _Deal(NamedTuple):
+    n_parts: int
+    part_size: int
+    spare_first: bool
+
+
 # Gives the postings of some rows, and for each a second hash of the same thing, which routes it.
 Hasher = Callable[[pa.RecordBatch], tuple[Postings, np.ndarray]]
 
 
 def repeated_hashes(
-    rows: DataFrame, hasher: Hasher, n_postings: int, spare_first: bool
+    rows: DataFrame, hasher: Hasher, n_postings: int, spare_first: bool, keep: Keep
 ) -> DataFrame:
     """``(owner, hashes)``: the sorted, distinct hashes that each owner shares with another one.
 
     With ``spare_first`` the other one must be smaller. Owners that share nothing have no row.
     ``rows`` has a ``text`` column, and ``n_postings`` is an estimate that only sizes the shuffle.
     """
-    n_parts = max(shuffle_partitions(rows), n_postings // POSTINGS_PER_PARTITION + 1)
+    part_size = int(rows.sparkSession.conf.get(PARTITION_SIZE_SETTING, _DEFAULT_PARTITION_SIZE))
+    deal = _Deal(max(shuffle_partitions(rows), n_postings // part_size + 1), part_size, spare_first)
     return (
-        rows.mapInArrow(partial(_send, hasher, n_parts, spare_first), _PACKETS)
-        .repartitionById(n_parts, "part")
-        .mapInArrow(partial(_compare, n_parts, spare_first), _PACKETS)
-        .repartitionById(n_parts, "part")
-        .mapInArrow(_gather, "owner long, hashes array<long>")
+        in_repeatable_order(rows, keep)
+        .mapInArrow(partial(_send, deal, hasher), _PACKETS)
+        .repartitionById(deal.n_parts, "part")
+        .mapInArrow(partial(_compare, deal), _PACKETS)
+        .repartitionById(deal.n_parts, "part")
+        .mapInArrow(partial(_gather, deal), "owner long, hashes array<long>")
     )
 
 
-def _send(hasher: Hasher, n_parts: int, spare_first: bool, batches: Iterable[pa.RecordBatch]):
+def _send(deal: _Deal, hasher: Hasher, batches: Iterable[pa.RecordBatch]):
+    n_parts, part_size, spare_first = deal
     for batch in batches:
-        for part in slices(batch["text"]):
+        # Where partitions are large, so are the slices, which keeps the packets from getting small.
+        for part in slices(batch["text"], max(SLICE_BYTES, part_size)):
             postings, routes = hasher(batch[part])
             first, repeated = _classify(postings, spare_first)
             yield _pack(postings.take(first), routes[first] % n_parts, settled=False)
             yield _pack_for_owners(postings.take(repeated), n_parts)
 
 
-def _compare(n_parts: int, spare_first: bool, batches: Iterable[pa.RecordBatch]):
-    pile = _Pile()
+def _compare(deal: _Deal, batches: Iterable[pa.RecordBatch]):
+    n_parts, part_size, spare_first = deal
+    pile = _Pile(part_size)
 
     def settle() -> pa.RecordBatch:
         postings = pile.drain()
@@ -83,8 +97,8 @@ def _compare(n_parts: int, spare_first: bool, batches: Iterable[pa.RecordBatch])
     yield settle()
 
 
-def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pile = _Pile()
+def _gather(deal: _Deal, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pile = _Pile(deal.part_size)
     for batch in batches:
         if pile.add(batch):
             pile.restart(_distinct(pile.drain()))
@@ -97,12 +111,13 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Pile:
     """Postings that a task has received. It asks to be reduced whenever it has doubled."""
 
-    def __init__(self):
+    def __init__(self, usual_size: int):
+        self._least_room = 3 * usual_size // 2
         self.restart(Postings(np.empty(0, np.uint64), np.empty(0, np.int64)))
 
     def restart(self, postings: Postings) -> None:
         self._parts = [postings]
-        self._room = max(len(postings.hashes), 3 * POSTINGS_PER_PARTITION // 2)
+        self._room = max(len(postings.hashes), self._least_room)
 
     def add(self, packets: pa.RecordBatch) -> bool:
         """Take in packets, and say whether the pile is full."""

@@ -12,14 +12,11 @@ from fundcast.sources.workspace import new_location
 # Computes rows once and returns them as a table.
 Keep = Callable[[DataFrame], DataFrame]
 
-# A written step no longer needs its shuffle files. And should a retried task deal out other rows
-# than its first attempt did, the tasks that read them start again instead of mixing the two.
-# Small Arrow batches save memory outside the heap, in the JVM and in Python.
+# A written step no longer needs its shuffle files, and small Arrow batches save memory outside the
+# heap, in the JVM and in Python.
 _STEP_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -40,6 +37,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield lambda rows: stored(rows, f"{folder.path}/{next(numbers)}")
 
 
+def in_repeatable_order(rows: DataFrame, keep: Keep) -> DataFrame:
+    """The rows, such that a retried task meets them in the order of its first attempt.
+
+    That matters where a row's partition depends on its position or its neighbours. Files give such
+    an order, but a shuffle does not, so rows that come from one are stored first.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return keep(rows) if "Exchange" in plan else rows
+
+
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings for a while, except those that the user has chosen."""

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from fundcast.llm.batches import SLICE_BYTES, run_starts, slices
 from fundcast.llm.encoding import Encoder
 from fundcast.llm.seekable import FrameReader, write_frames
-from fundcast.llm.staging import scratch_tables, stored
+from fundcast.llm.staging import in_repeatable_order, scratch_tables, stored
 from fundcast.llm.totals import with_totals_before
 from fundcast.session import shuffle_partitions
 from fundcast.sources.files import Location
@@ -73,13 +73,13 @@ def write_token_files(
 
     # The last key lets the copies of one row spread over several partitions.
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "tie"
-    rows = documents.select(
-        F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("tie")
-    )
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    index = stored(rows.mapInArrow(lambda b: write(encode(b)), _INDEX), (location / "index").path)
-
     with scratch_tables(spark) as keep:
+        rows = in_repeatable_order(documents.select(F.col("doc_id").cast("long"), "text"), keep)
+        rows = rows.withColumn("tie", F.monotonically_increasing_id())
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        index = rows.mapInArrow(lambda batches: write(encode(batches)), _INDEX)
+        index = stored(index, (location / "index").path)
+
         shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
         shards = with_totals_before(shards, [], ["shard"], {"first_token": F.col("n_tokens")}, keep)
         manifest = shards.select("shard", "first_token", F.lit(id_bytes).alias("id_bytes"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundcast.llm.staging import Keep
+from fundcast.llm.staging import Keep, in_repeatable_order
 
 
 def with_totals_before(
@@ -22,6 +22,7 @@ def with_totals_before(
     Groups are cut into ranges, however large they are. A window sums within each range, and another
     sums the ranges' totals, of which a group has at most one per partition.
     """
+    rows = in_repeatable_order(rows, keep)
     tied = rows.withColumns({**amounts, "tie": F.monotonically_increasing_id()})
     piece = F.struct(*by, F.spark_partition_id().alias("part"))
     pieces = keep(tied.repartitionByRange(*by, *order, "tie").withColumn("piece", piece))

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from fundcast.llm import postings
 from fundcast.llm.passages import remove_repeated_passages
+from fundcast.llm.postings import PARTITION_SIZE_SETTING
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, collected, documents, prose, words
 
@@ -57,9 +57,8 @@ def test_passages_go_from_all_but_the_first_document(spark):
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_very_common_windows_are_reduced_as_they_arrive(spark, configure, monkeypatch):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    monkeypatch.setattr(postings, "POSTINGS_PER_PARTITION", 60)
+def test_very_common_windows_are_reduced_as_they_arrive(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2", PARTITION_SIZE_SETTING: "60"})
     chance = random.Random(1)
     rows = [(chance.randrange(40), " ".join(chance.choices("abc", k=20))) for _ in range(40)]
     assert_cut_as_by_dictionary(spark, rows, 6)
