@@ -48,7 +48,9 @@ def remove_boilerplate_lines(
         "n_lines": F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0),
         "removed_lines": F.coalesce(positions, F.array()),
     }
-    return unpacked(packed(documents, row_key()).join(removals, "key", "left"), results)
+    # Most documents have a removal, so the texts are shuffled; a hash join spares sorting them.
+    rows = packed(documents, row_key()).join(removals.hint("shuffle_hash"), "key", "left")
+    return unpacked(rows, results)
 
 
 def _hashed_lines(documents: DataFrame, site: str | Column) -> DataFrame:
