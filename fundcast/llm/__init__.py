@@ -1,9 +1,10 @@
 """Operators that turn a text corpus into training data for language models.
 
 They share these rules. A corpus has an integer ``doc_id`` and a ``text``; a null text is an empty
-one. Other columns pass through, and a result column replaces an input column of the same name.
-Steps that later steps depend on are written to the shared folder, so a lost executor costs only
-its running tasks.
+one, a long text is taken whole, and an empty table gives no rows. Where an operator returns the
+input's rows, other columns pass through whatever their names, except that a result column replaces
+its namesake. Steps that later steps depend on are written to the shared folder, so a lost executor
+costs only its part of the running step.
 """
 
 import sys

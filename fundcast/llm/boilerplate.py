@@ -30,6 +30,8 @@ def remove_boilerplate_lines(
     their positions from 0. A line ends at a line feed, and is compared without the blanks around
     it. Blank lines always stay, and a null text stays null; it and the empty text have no lines.
     Repeats within a site count once. A row without a site adds to no count but is cleaned too.
+    Each row goes by its own whole text, whatever its id. Other columns stay unless they have a
+    result's name, and an empty table stays empty.
     """
     with scratch_tables(documents.sparkSession) as keep:
         lines = keep(_hashed_lines(documents, site))

@@ -10,7 +10,8 @@ partitions gets the k that its bounds call for. Candidates are then verified on
 
 A text of fewer terms is one shingle, so such an item is found only as a whole document. Texts
 without terms, null ones too, match nothing. Ids may be null or repeated: each row goes by its own
-text, and items equal in id and text count once.
+text, and items equal in id and text count once. Texts of any length are taken whole. An empty
+benchmark matches nothing, an empty corpus stays empty, and extra columns stay, but for ``leaks``.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -49,6 +49,8 @@ def top_inner_products(
 
     Rows with a null id, a null vector or a component that is null or not finite take no part.
     Shorter vectors are padded with zeros. Of rows that share an id, the smallest vector counts.
+    A query with fewer than ``k`` candidates gets them all, so an empty table gives no rows. Other
+    columns are ignored.
     """
     elements = (rows.schema["embedding"].dataType.elementType for rows in (queries, items))
     number = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"

@@ -2,7 +2,8 @@
 
 A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case. A
 shorter text is one shingle, and a null or blank text has none and links with nothing. Shingles and
-sets are compared by 64-bit hashes.
+sets are compared by 64-bit hashes. Texts of any length are taken whole, a similarity exactly at the
+threshold links, an empty table gives no rows, and no name of an extra column matters.
 
 One tree cannot hold a corpus, so Spark first divides it in a way that loses no link:
 

@@ -51,7 +51,9 @@ def scan_licenses(
 
     Matches come by position, in code points from 0 with the end excluded. Of overlapping ones, that
     with the most shingles found less shingles missing stays; ties go to the higher containment and
-    then the first name. A null or empty text has none. Each row is scanned alone, whatever its id.
+    then the first name. A null or empty text has none. Each row is scanned alone and whole,
+    whatever its id and length. Other columns stay, but for an earlier ``licenses``, and an empty
+    table stays empty.
     """
     templates = list(templates)
     if sum(len(text.encode()) for _, text in templates) > MAX_TEMPLATE_BYTES:

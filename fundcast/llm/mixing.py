@@ -46,7 +46,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight and a text without words
     are never taken; the weights of a source listed twice add up. Repeated rows and rows without an
-    id are documents of their own.
+    id are documents of their own, and documents of equal size follow a hash. An empty table gives
+    no rows. Other columns are ignored.
     """
     plan = _plan(documents, weights, total_share, max_repeats, seed)
     return plan.select("key.doc_id", "source", "size", "source_size", "target", "copies")
@@ -61,7 +62,7 @@ def mix_sources(
 ) -> DataFrame:
     """The rows, each as often as ``plan_mix`` takes it.
 
-    Rows equal in id, source and text stand in for one another.
+    They keep all their columns. Rows equal in id, source and text stand in for one another.
     """
     plan = _plan(documents, weights, total_share, max_repeats, seed)
     taken = plan.select("key", F.explode(indexes(F.col("copies"))))

@@ -34,7 +34,8 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     A null, empty or shorter text stays as it is, and so does a repeat within one document. Rows
     that share an id are not earlier than one another. A row without an id neither loses words nor
     costs another row any. Two different windows are confused only if they agree in a 64-bit hash
-    and an independent hash sends them to the same partition.
+    and an independent hash sends them to the same partition. Long texts are taken whole, other
+    columns stay unless they have a result's name, and an empty table stays empty.
     """
     doc_id = F.col("doc_id").cast("long")
     ordered = documents.select(doc_id.alias("doc_id"), "text").dropna()

@@ -85,7 +85,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Returns every row with the sanitised ``text`` and ``spans``: the ``(kind, start, end,
     replacement)`` in the original text, by start and then in the order of ``IDENTIFIERS``. A null
     text stays null and has no spans. Each row goes by its own text, whatever its id. Repeated rows
-    count in the probabilities, but are one text as evidence.
+    count in the probabilities, but are one text as evidence. Long texts are taken whole, other
+    columns stay but for an earlier ``spans``, and an empty table stays empty.
     """
     with scratch_tables(documents.sparkSession) as keep:
         mentions = keep(_mentions(documents, policy))

@@ -76,7 +76,7 @@ def fit_quality_model(
 
     They should be a random sample of the good ones. Every row counts as unlabelled text, repeated
     ones each time and a null text as an empty one. A null id is never trusted. If no document is
-    trusted there is nothing to learn, and the model gives every text 0.5.
+    trusted, as in an empty table, there is nothing to learn, and the model gives every text 0.5.
     """
     measure = text_function(_statistics_lists, "array<float>")
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
@@ -90,7 +90,10 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Every row with a ``score`` from 0 to 1, by its text alone. Null counts as empty."""
+    """Every row with a ``score`` from 0 to 1, by its whole text alone.
+
+    A null text counts as empty. Other columns stay, but for an earlier ``score``.
+    """
     return documents.withColumn("score", text_function(model.scores, "double")("text"))
 
 

@@ -60,7 +60,8 @@ def write_token_files(
 
     Every row is a document: a null or empty text is ``end_id`` alone, and repeated rows are written
     again. Rows that share an id follow a hash of their text, and rows without one come last. An
-    empty table gives a folder without shards.
+    empty table gives a folder without shards. A text of any length is one frame, and other columns
+    are ignored.
     """
     spark = documents.sparkSession
     location = Location(spark, folder)
