@@ -13,30 +13,42 @@ from fundcast.llm.staging import scratch_tables, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents labelled as good, and drop those that the model rejects."""
+    """Learn from the documents labelled as good, and drop those that the model rejects.
+
+    A null text is judged as an empty one. Without any good label, every row stays.
+    """
     model = quality.fit_quality_model(docs, queries.trusted_ids(spark, sf_dir))
     return quality.drop_low_quality(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a Jaccard similarity of 0.8 on five words, keep the first."""
+    """Of texts linked by a Jaccard similarity of 0.8 on five words, keep the first.
+
+    Repeated rows become one. Null and blank texts link with nothing, and so stay.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
+    """Drop the documents that contain an item of the benchmark. Null and blank texts stay."""
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, or not at all, so that sources get their weights."""
+    """Take each document up to three times, or not at all, so that sources get their weights.
+
+    Null is a source like any other. A text without words is never taken.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write every row as token ids, and return ``(doc_id, start, n_tokens, ids_crc32)`` of each."""
+    """Write every row as token ids, and return ``(doc_id, start, n_tokens, ids_crc32)`` of each.
+
+    Each copy that mixing made is a document of its own. Rows without an id come last.
+    """
     return queries.through_token_files(docs, folder)
 
 
