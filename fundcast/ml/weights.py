@@ -25,7 +25,7 @@ from fundcast.operators.relational import count_rows
 from fundcast.operators.roc import quality_report
 from fundcast.operators.terms import drop_stop_words, with_term_vector
 from fundcast.sources.tables import small_table
-from fundcast.sources.workspace import checkpointed
+from fundcast.sources.workspace import checkpointed, scratch_table
 
 # The log-odds of success are the sum of these columns.
 MARGIN_PARTS = ("text_margin", "number_margin", "category_margin", "intercept")
@@ -118,14 +118,15 @@ def evaluate_weights(
 ) -> DataFrame:
     """One row: the labelled campaigns scored and skipped, confusion counts, F1 and exact AUC."""
     scored = score_with_weights(prepared, weights, stop_words)
-    scores = checkpointed(scored.select("skipped", "final_status", "probability"))
-    return quality_report(scores.where(~F.col("skipped"))).select(
-        F.col("n_rows").alias("n_scored"),
-        count_rows(scores.where("skipped")).scalar().alias("n_skipped"),
-        *CONFUSION_CELLS,
-        "f1",
-        "auc",
-    )
+    with scratch_table(scored.select("skipped", "final_status", "probability")) as scores:
+        report = quality_report(scores.where(~F.col("skipped"))).select(
+            F.col("n_rows").alias("n_scored"),
+            count_rows(scores.where("skipped")).scalar().alias("n_skipped"),
+            *CONFUSION_CELLS,
+            "f1",
+            "auc",
+        )
+        return checkpointed(report)
 
 
 def skip_reasons(prepared: DataFrame, weights: DataFrame) -> DataFrame:
