@@ -5,7 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.llm.columns import bind, indexes, packed, row_key, text_or_empty, unpacked
+from fundcast.llm.columns import (
+    bind,
+    indexes,
+    join_findings,
+    packed,
+    row_key,
+    text_or_empty,
+    unpacked,
+)
 from fundcast.llm.staging import Keep, scratch_tables, stored
 
 MIN_SITES = 5
@@ -50,9 +58,7 @@ def remove_boilerplate_lines(
         "n_lines": F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0),
         "removed_lines": F.coalesce(positions, F.array()),
     }
-    # Most documents have a removal, so the texts are shuffled; a hash join spares sorting them.
-    rows = packed(documents, row_key()).join(removals.hint("shuffle_hash"), "key", "left")
-    return unpacked(rows, results)
+    return unpacked(join_findings(packed(documents, row_key()), removals), results)
 
 
 def _hashed_lines(documents: DataFrame, site: str | Column) -> DataFrame:

@@ -64,3 +64,11 @@ def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Da
         for name in rows.schema["row"].dataType.names
     ]
     return rows.select(*columns, *(value.alias(name) for name, value in added.items()))
+
+
+def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join texts by ``key`` with a narrow table of what was found in them.
+
+    That table grows with the corpus, so it is never broadcast. A hash join spares sorting texts.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "key", how)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.llm.columns import TERM, bind, matches, packed, row_key, unpacked
+from fundcast.llm.columns import TERM, bind, join_findings, matches, packed, row_key, unpacked
 from fundcast.llm.spans import gaps_around, in_sorted, locate, replace_spans
 from fundcast.llm.staging import Keep, scratch_tables, stored
 
@@ -96,7 +96,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     text, forms = F.col("row.text"), F.col("forms")
     terms = F.when(forms.isNotNull(), _term_spans(text, forms, policy)).otherwise(F.array())
-    rows = packed(documents, row_key()).join(at_risk, "key", "left")
+    rows = join_findings(packed(documents, row_key()), at_risk)
     rows = rows.select("row", F.sort_array(F.concat(_identifier_spans(text), terms)).alias("found"))
     fields = ("kind", "start", "end", "replacement")
     spans = F.transform("found", lambda span: F.struct(*(span[f].alias(f) for f in fields)))
