@@ -36,6 +36,10 @@ HEADER = ",".join(HEADER_NAMES.get(name, name) for name in schemas.RAW_COLUMNS)
 # A line that is not blank but that Spark's CSV reader skips: it has only control characters.
 _CONTROL_LINE = r"\A\s*+[\x00-\x20]++\z"
 
+# Spark's reader fails on a record with more fields than it has room for. It gets room for the
+# widest record measured and for this many more, as wrong quotes may join lines in other ways.
+_SPARE_FIELDS = 1_000_000
+
 
 class _Layout(NamedTuple):
     """The files that have one header, and what it takes to read all their records."""
@@ -145,6 +149,7 @@ def _find_layouts(spark: SparkSession, paths: list[str], dialect: _Dialect) -> l
         .agg(
             F.min_by(line, "position").alias("line"),
             (2 * F.max(outer) + F.sum(inner) + 1).alias("most_fields"),
+            # With a set among its results, Spark aggregates by hash and does not sort the lines.
             F.collect_set(is_control).alias("kinds"),
         )
     )
@@ -175,7 +180,7 @@ def _read_records(
     spark: SparkSession, files: list[str], dialect: _Dialect, layout: _Layout
 ) -> DataFrame:
     width = len(layout.header)
-    options = {"lineSep": dialect.line_end, "maxColumns": width + layout.most_fields}
+    options = {"lineSep": dialect.line_end, "maxColumns": layout.most_fields + _SPARE_FIELDS}
     return _read_csv(spark, files, width, multiLine=True, escape='"', **options)
 
 

@@ -110,6 +110,13 @@ def test_a_record_may_spread_very_many_fields_over_its_lines(spark, tmp_path):
     assert_same_rows(read_export(spark, export, "rfc4180"), [raw(), raw()])
 
 
+def test_no_wrong_quoting_fails_the_reading_of_records(spark, tmp_path):
+    chance = random.Random(9)
+    records = ["".join(chance.choices('",,x ', k=12)) for _ in range(2000)] + ['a",,,"b" "'] * 200
+    export = write_export(tmp_path / "export.csv", [line(), *records])
+    assert read_export(spark, export, "rfc4180").collect()[0] == tuple(raw().values())
+
+
 @pytest.mark.parametrize("file_format", ["csv", "rfc4180"])
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, file_format):
     backwards = ",".join(reversed(raw().values()))

@@ -26,7 +26,9 @@ WITHOUT_INPUT = [
     "prepare_campaigns_from_csv",
     "validate_raw_campaigns",
     "stream_prepare_campaigns",
+    "stream_score_pending",
     "stream_term_statistics",
+    "upsert_prepared_campaigns",
 ]
 
 
