@@ -46,9 +46,12 @@ def least_count(share: Fraction, total: Column) -> Column:
 
 
 def row_key(*more: str) -> Column:
-    """Identifies a document in joins even if its id is null or also used for another text."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text", *more).alias("content"))
+    """Identifies a document in joins even if its id is null or also used for another text.
+
+    It has the very type that a stored key is read with. Else a join would cast it, and then shuffle
+    rows again that are already partitioned by it.
+    """
+    return F.struct("doc_id", F.xxhash64("text", *more)).cast("struct<doc_id: long, content: long>")
 
 
 def packed(documents: DataFrame, key: Column) -> DataFrame:
