@@ -7,20 +7,26 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from fundcast.llm.batches import boundaries, expand, text_bytes
+from fundcast.llm.batches import boundaries, byte_class, expand, text_bytes
 
 # The remembered words and their ids are forgotten when they take more bytes than this.
 _MEMORY_BYTES = 48 << 20
 
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 1000
+
+_PRINTABLE = byte_class(lambda byte: b"!" <= byte <= b"~")
+_LEADS_TWO_BYTES = byte_class(lambda byte: b"\xc3" <= byte <= b"\xdf")
+_LETTERS = byte_class(bytes.isalpha)
+_SPACES = byte_class(lambda byte: byte in b" \n")
+_STOPS = byte_class(lambda byte: byte in b",.")
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level BPE never merges across the point where white space begins, so the ids of a text
-    are those of its words, each with the white space before it. Other kinds of tokenizer get whole
-    texts. Any truncation or padding in the definition is turned off.
+    A byte-level BPE never merges across the end of a word, so the ids of a text are those of its
+    words, each with the white space before it. Other kinds of tokenizer get whole texts. Any
+    truncation or padding in the definition is turned off.
     """
 
     def __init__(self, definition: str):
@@ -39,8 +45,11 @@ class Encoder:
         if not self._by_word:
             ids = [self._ids_of(text or "") for text in texts.to_pylist()]
             return np.concatenate(ids), boundaries([len(own) for own in ids])
-        words, firsts = _cut_before_spaces(texts)
-        numbers = self._learn(words)
+        data, offsets = text_bytes(texts)
+        cuts = _word_ends(data)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        numbers, firsts = self._learn(_pieces(data, bounds)), np.searchsorted(bounds, offsets)
         counts = np.diff(self._id_offsets)[numbers]
         word, place = expand(counts)
         return self._ids[self._id_offsets[numbers][word] + place], boundaries(counts)[firsts]
@@ -59,10 +68,11 @@ class Encoder:
 
         ids, offsets = [self._ids], [self._id_offsets]
         for first in range(n_known, len(self._words), _WORDS_PER_CALL):
-            new = self._words[first : first + _WORDS_PER_CALL]
-            ids.append(self._ids_of(new.to_numpy(zero_copy_only=False).tolist()))
+            # New words are handed over joined wherever the tokenizer will part them anyway.
+            data, bounds = text_bytes(self._words[first : first + _WORDS_PER_CALL])
+            ids.append(self._ids_of(_pieces(data, bounds[~_word_ends(data)[bounds]]).to_pylist()))
             # A byte-level token has one character per byte, which tells where each word's ids end.
-            ends = np.searchsorted(boundaries(self._token_bytes[ids[-1]]), text_bytes(new)[1][1:])
+            ends = np.searchsorted(boundaries(self._token_bytes[ids[-1]]), bounds[1:])
             offsets.append(offsets[-1][-1] + ends)
         self._ids, self._id_offsets = np.concatenate(ids), np.concatenate(offsets)
         return numbered.indices.to_numpy()[n_known:]
@@ -86,27 +96,31 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not any(map(model.get, model_options))
         and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
         and all(
-            re.fullmatch("[!-~]+", token["content"])
+            re.fullmatch("((?![,.])[!-~])+", token["content"])
             and not any(map(token.get, ("single_word", "lstrip", "rstrip")))
             for token in definition["added_tokens"]
         )
     )
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts in pieces, and the first piece of each text.
+def _word_ends(data: bytes) -> np.ndarray:
+    """For each offset into the bytes, whether no token can span it. Both ends are left out.
 
-    A cut falls before a space or line feed that follows a character which is surely no white
-    space: printable ASCII, or a two-byte character from U+00C0 on.
+    That holds between an ASCII letter and a comma or full stop. It also holds before a space or
+    line feed that follows what is surely no white space: printable ASCII, or a two-byte character
+    from U+00C0 on.
     """
-    data, offsets = text_bytes(texts)
-    values = np.frombuffer(data, np.uint8)
-    ends_solid = (values > 0x20) & (values < 0x7F)
-    ends_solid[1:] |= (values[:-1] >= 0xC3) & (values[:-1] <= 0xDF)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = ends_solid[:-1] & ((values[1:] == 0x20) | (values[1:] == 0x0A))
-    cut[offsets] = True
-    bounds = np.flatnonzero(cut)
+
+    def among(table: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(table), bool)
+
+    ends_solid = among(_PRINTABLE).copy()
+    ends_solid[1:] |= among(_LEADS_TWO_BYTES)[:-1]
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = (ends_solid[:-1] & among(_SPACES)[1:]) | (among(_LETTERS)[:-1] & among(_STOPS)[1:])
+    return ends
+
+
+def _pieces(data: bytes, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
-    return pieces, np.searchsorted(bounds, offsets)
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)

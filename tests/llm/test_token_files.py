@@ -22,7 +22,7 @@ TOKENIZER = tokenizer_path("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(TOKENIZER)
 ENCODER = Encoder(Path(TOKENIZER).read_text(encoding="utf-8"))
 
-PIECES = [*"  \n\n\t\r\x85\xa0 　\x00\x1c.é中😀7", "'s", "'", "the", "<|endoftext|>"]
+PIECES = [*"  \n\n\t\r\x85\xa0 　\x00\x1c.,é中😀7", "'s", "'", "the", "<|endoftext|>"]
 
 
 def library_ids(text: str | None, tokenizer: Tokenizer = LIBRARY) -> list[int]:
