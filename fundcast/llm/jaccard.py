@@ -7,10 +7,12 @@ threshold links, an empty table gives no rows, and no name of an extra column ma
 
 One tree cannot hold a corpus, so Spark first divides it in a way that loses no link:
 
-1. Equal sets become one, and shingles that only one set has are counted but not carried along.
-2. Two similar sets must share one of their rarest shingles. Each set joins the *neighbourhoods* of
+1. Equal sets become one. A set's *sketch* is its smallest hashes, about a third of them. Similar
+   sets share much of their sketches, so a set whose sketch is mostly its own goes no further.
+2. Of the other sets, shingles that only one has are counted but not carried along.
+3. Two similar sets must share one of their rarest shingles. Each set joins the *neighbourhoods* of
    those shingles; the shingles of a group of near copies mostly have the same neighbourhood.
-3. Neighbourhoods are cut into blocks of bounded size, and a signature tree joins each block or
+4. Neighbourhoods are cut into blocks of bounded size, and a signature tree joins each block or
    pair of blocks.
 """
 
@@ -24,10 +26,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.llm.batches import Words, boundaries, group_sums, mix, run_starts, text_function
+from fundcast.llm.batches import (
+    Words,
+    boundaries,
+    expand,
+    group_sums,
+    mix,
+    run_starts,
+    text_function,
+)
 from fundcast.llm.columns import exact_share, least_count, packed, row_key, unpacked
 from fundcast.llm.components import connected_components
-from fundcast.llm.postings import Postings, repeated_hashes
+from fundcast.llm.postings import Hasher, Postings, repeated_hashes
+from fundcast.llm.sieve import join_rare_findings
 from fundcast.llm.signature_tree import SignatureTree
 from fundcast.llm.staging import Keep, scratch_tables, stored
 
@@ -38,6 +49,10 @@ THRESHOLD = 0.8
 BLOCK_SETS = 128
 _SHINGLES_PER_LOAD = 8192
 
+# The share of two similar sets' common shingles that both their sketches hold. A larger one makes
+# sketches longer and lets fewer sets go on; the links stay the same.
+SKETCHED_SHARE = Fraction(1, 4)
+
 
 class JaccardJoin(NamedTuple):
     """``members``: doc_id, n_shingles and set_id of every row; equal sets have one set_id.
@@ -139,7 +154,8 @@ class _Search:
         keep: Keep,
     ):
         self._threshold, self._block_sets, self._keep = exact_share(threshold), block_sets, keep
-        self._sets = keep(self._mostly_shared_sets(documents, members, width))
+        candidates = keep(self._candidates(documents, members, width))
+        self._sets = keep(self._mostly_shared_sets(documents, candidates, width))
         self._neighbours = keep(self._neighbourhoods())
 
     def links(self) -> DataFrame:
@@ -166,18 +182,34 @@ class _Search:
             components = connected_components(edges.union(components), self._keep)
         return components.toDF("set_id", "component")
 
+    def _candidates(self, documents: DataFrame, members: DataFrame, width: int) -> DataFrame:
+        """``(set_id, n_shingles, key)`` of one row of each set whose sketch allows a link."""
+        overlap = least_count(self._threshold, F.col("n_shingles"))
+        n_needed = least_count(SKETCHED_SHARE, overlap)
+        n_postings = members.agg(F.sum(F.col("n_shingles") - overlap + n_needed)).first()[0]
+        hasher = partial(_hash_sketches, width, self._threshold)
+        sets = members.groupBy("set_id").agg(
+            F.max("n_shingles").alias("n_shingles"), F.min("key").alias("key")
+        )
+        sets = sets.join(self._shared(documents, hasher, n_postings), "set_id")
+        return sets.where(F.size("shingles") >= n_needed).drop("shingles")
+
     def _mostly_shared_sets(
-        self, documents: DataFrame, members: DataFrame, width: int
+        self, documents: DataFrame, candidates: DataFrame, width: int
     ) -> DataFrame:
-        """``(set_id, n_shingles, shingles)``, listing only the shingles that other sets have."""
-        n_postings = members.agg(F.sum("n_shingles")).first()[0] or 0
-        hasher = partial(_hash_shingles, width)
-        texts = documents.select("text")
-        shared = repeated_hashes(texts, hasher, n_postings, spare_first=False, keep=self._keep)
-        sizes = members.groupBy("set_id").agg(F.max("n_shingles").alias("n_shingles"))
-        sets = sizes.join(shared.toDF("set_id", "shingles"), "set_id")
+        """``(set_id, n_shingles, shingles)``, listing only those that other candidates have."""
+        texts = documents.select(row_key().alias("key"), "text")
+        texts = join_rare_findings(texts, candidates.select("key"), "left_semi")
+        n_postings = candidates.agg(F.sum("n_shingles")).first()[0]
+        shared = self._shared(texts, partial(_hash_shingles, width), n_postings)
+        sets = candidates.drop("key").join(shared, "set_id")
         return sets.where(F.size("shingles") >= least_count(self._threshold, F.col("n_shingles")))
 
+    def _shared(self, rows: DataFrame, hasher: Hasher, n_postings: int | None) -> DataFrame:
+        texts, n_postings = rows.select("text"), n_postings or 0
+        shared = repeated_hashes(texts, hasher, n_postings, spare_first=False, keep=self._keep)
+        return shared.toDF("set_id", "shingles")
+
     def _neighbourhoods(self) -> DataFrame:
         """``(area, set_id, load)``. A shingle's area is named after the largest set that has it."""
         postings = self._sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -243,7 +275,7 @@ class _Search:
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's set id and set size, and all the sets' shingles in one array."""
+    """Each text's set id and set size, and all the sets' shingles in one array, each ascending."""
     words = Words.of(texts, lower=True)
     windows = words.windows(width, short_as_one=True)
     shingles = windows.hashes(words.hashes())
@@ -266,6 +298,26 @@ def _hash_shingles(width: int, rows: pa.RecordBatch) -> tuple[Postings, np.ndarr
     return Postings(shingles, np.repeat(set_ids, sizes)), shingles
 
 
+def sketch_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many of their smallest hashes make the sketches of sets of these sizes.
+
+    A sketch leaves out no more hashes than 1 - ``SKETCHED_SHARE`` of the least overlap that a link
+    needs. They are the largest, so both sketches of a linked pair hold the smallest common ones.
+    """
+    overlaps = -(-sizes * threshold.numerator // threshold.denominator)
+    spared = 1 - SKETCHED_SHARE
+    return sizes - overlaps * spared.numerator // spared.denominator
+
+
+def _hash_sketches(
+    width: int, threshold: Fraction, rows: pa.RecordBatch
+) -> tuple[Postings, np.ndarray]:
+    set_ids, sizes, shingles = _shingle_sets(rows["text"], width)
+    text, rank = expand(sketch_lengths(sizes, threshold))
+    sketched = shingles[boundaries(sizes)[text] + rank]
+    return Postings(sketched, set_ids[text]), sketched
+
+
 def _tree(tile: pa.Table, threshold: Fraction) -> SignatureTree:
     shingles = tile["shingles"].combine_chunks()
     offsets = boundaries(shingles.value_lengths().to_numpy())

@@ -1,5 +1,6 @@
 """The Jaccard join and its groups, against a comparison of all pairs."""
 
+import math
 from collections.abc import Iterable
 from fractions import Fraction
 from itertools import combinations
@@ -10,7 +11,13 @@ from hypothesis import strategies as st
 
 from fundcast.llm.batches import boundaries
 from fundcast.llm.components import connected_components
-from fundcast.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
+from fundcast.llm.jaccard import (
+    SKETCHED_SHARE,
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_groups,
+    sketch_lengths,
+)
 from fundcast.llm.signature_tree import SignatureTree
 from fundcast.llm.staging import scratch_tables
 from fundcast.sources.tables import small_table
@@ -75,6 +82,15 @@ def test_a_tree_prunes_no_similar_pair(sets, threshold):
     assert leaders == [min(group) for group in groups_of(len(sets), pairs)]
 
 
+@given(st.sets(st.integers(0, 59), min_size=1), st.sets(st.integers(0, 59)))
+def test_sketches_share_enough_even_exactly_at_the_threshold(one, changed):
+    other = (one ^ changed) | {max(one)}
+    threshold = Fraction(len(one & other), len(one | other))
+    lengths = sketch_lengths(np.array([len(one), len(other)]), threshold)
+    common = set(sorted(one)[: lengths[0]]) & set(sorted(other)[: lengths[1]])
+    assert len(common) >= SKETCHED_SHARE * math.ceil(threshold * max(len(one), len(other)))
+
+
 def test_groups_are_those_of_all_pairs_even_across_blocks(spark):
     expected = [
         (row[0], len(own), min({ROWS[n][0] for n in group} - {None}, default=None), len(group))
