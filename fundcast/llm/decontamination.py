@@ -22,13 +22,13 @@ from fundcast.llm.columns import (
     bind,
     exact_share,
     indexes,
-    join_findings,
     least_count,
     matches,
     packed,
     row_key,
     unpacked,
 )
+from fundcast.llm.sieve import join_rare_findings
 from fundcast.llm.staging import scratch_tables, stored
 
 SHINGLE_WORDS = 5
@@ -52,7 +52,7 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Every row with ``leaks``: the ``(item_id, containment)`` of the items in it, by id."""
     leaks = _leaks(documents, items, shingle_words, threshold)
-    rows = join_findings(packed(documents, row_key()), leaks)
+    rows = join_rare_findings(packed(documents, row_key()), leaks)
     return unpacked(rows, {"leaks": F.coalesce("leaks", F.array())})
 
 
@@ -64,7 +64,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that contain none of the ``(item_id, text)`` items."""
     leaks = _leaks(documents, items, shingle_words, threshold)
-    return unpacked(join_findings(packed(documents, row_key()), leaks, "left_anti"))
+    return unpacked(join_rare_findings(packed(documents, row_key()), leaks, "left_anti"))
 
 
 def _leaks(documents: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -74,7 +74,7 @@ def _leaks(documents: DataFrame, items: DataFrame, width: int, threshold: float)
         item_sets = keep(_item_sets(items, width, threshold))
         candidates = keep(_colliding(texts, item_sets, width, threshold))
 
-        suspects = join_findings(texts, candidates.select("key"), "left_semi")
+        suspects = join_rare_findings(texts, candidates.select("key"), "left_semi")
         suspects = keep(suspects.select("key", _shingle_set(width).alias("shingles")))
         n_shared = F.size(F.array_intersect("shingles", "item_shingles"))
         containment = (F.col("n_shared") / F.size("item_shingles")).alias("containment")
