@@ -18,6 +18,9 @@ from fundcast.llm.staging import Keep, scratch_tables, stored
 
 REVEALING_TERM = "term"
 
+# Keeps the rounding of logarithms from lifting a disclosure that equals the limit above it.
+_ROUNDING = 1e-12
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -65,12 +68,11 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """When a term reveals too much, and what may stand in for it.
 
-    A term occurs with an entity if it is among the ``reach`` terms on either side, up to the next
-    identifier. That counts as evidence once ``min_texts`` different texts show it.
+    A term occurs with an entity if it stands anywhere in a document that names the entity, outside
+    the masked identifiers. That counts as evidence once ``min_texts`` different texts show it.
     """
 
     max_disclosure: float = 0.75
-    reach: int = 20
     min_texts: int = 2
     generalise: Callable[[Column], Column] = first_letters
 
@@ -89,10 +91,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     columns stay but for an earlier ``spans``, and an empty table stays empty.
     """
     with scratch_tables(documents.sparkSession) as keep:
-        mentions = keep(_mentions(documents, policy))
-        revealing = keep(_revealing_forms(documents, mentions, policy, keep))
-        at_risk = mentions.select("key", "entity").join(revealing, "entity").groupBy("key")
-        at_risk = stored(at_risk.agg(F.sort_array(F.collect_set("form")).alias("forms")))
+        at_risk = stored(_revealing_forms(documents, policy, keep))
 
     text, forms = F.col("row.text"), F.col("forms")
     terms = F.when(forms.isNotNull(), _term_spans(text, forms, policy)).otherwise(F.array())
@@ -145,52 +144,63 @@ def _forms(terms: Column, policy: Policy) -> Column:
     )
 
 
-def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
-    """``(key, row_number, entity, forms)``: each identifier with the forms around it."""
-    text, spans, gaps = F.col("text"), F.col("spans"), F.col("gaps")
-    found = documents.select(
-        row_key().alias("key"),
-        F.monotonically_increasing_id().alias("row_number"),
-        text,
-        _identifier_spans(text).alias("spans"),
-    ).withColumn("gaps", F.when(F.size(spans) > 0, gaps_around(text, spans)))
-    before, after = (F.slice(gaps, first, F.size(spans)) for first in (1, 2))
-    mentions = found.select(
-        "key",
-        "row_number",
-        F.inline(F.arrays_zip(spans, before, after)).alias("span", "before", "after"),
-    )
-    nearest = F.concat(
-        F.slice(F.reverse(matches(TERM, F.lower("before"))), 1, policy.reach),
-        F.slice(matches(TERM, F.lower("after")), 1, policy.reach),
+def _contents(documents: DataFrame, policy: Policy) -> DataFrame:
+    """``(key, entities, forms)``: each row's entities, and the forms of the rest of its text."""
+    text, spans = F.col("text"), F.col("spans")
+    found = documents.select(row_key().alias("key"), text, _identifier_spans(text).alias("spans"))
+    entities = F.array_distinct(F.transform(spans, lambda span: F.xxhash64(span.kind, span.form)))
+    rest = F.when(F.size(spans) > 0, F.array_join(gaps_around(text, spans), " ")).otherwise(text)
+    forms = _forms(matches(TERM, F.lower(rest)), policy)
+    return found.select("key", entities.alias("entities"), forms.alias("forms"))
+
+
+def _mentions(texts: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
+    """``(content, entity, n_entity)``: the entities to score in each text.
+
+    Entities named by the very same texts have the same counts, so one stands for them all. Else a
+    long list of addresses would pair each of them with each of its terms.
+    """
+    mentions = texts.select("content", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"),
+        F.count("*").alias("n_texts"),
+        F.bit_xor("content").alias("texts_hash"),
     )
-    entity = F.xxhash64("span.kind", "span.form").alias("entity")
-    return mentions.select("key", "row_number", entity, _forms(nearest, policy).alias("forms"))
+    entities = entities.where(F.col("n_texts") >= policy.min_texts)
+    entities = entities.groupBy("texts_hash", "n_entity").agg(F.min("entity").alias("entity"))
+    return mentions.drop("copies").join(keep(entities.drop("texts_hash")), "entity")
 
 
-def _revealing_forms(
-    documents: DataFrame, mentions: DataFrame, policy: Policy, keep: Keep
-) -> DataFrame:
-    """The ``(entity, form)`` pairs whose disclosure is too high."""
+def _revealing_forms(documents: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
+    """``(key, forms)``: a text's forms that disclose too much of one of its entities, sorted."""
+    n_entity, n_form = F.col("n_entity"), F.col("n_form")
+    information = F.log(documents.count() / n_entity)
 
-    def supported(rows: DataFrame, by: list[str], n_documents: str) -> DataFrame:
-        per_text = rows.groupBy(*by, "key.content").agg(F.count_distinct("row_number").alias("n"))
-        counts = per_text.groupBy(*by).agg(
-            F.sum("n").alias(n_documents), F.count("*").alias("n_texts")
-        )
-        return keep(counts.where(F.col("n_texts") >= policy.min_texts).drop("n_texts"))
-
-    entities = supported(mentions, ["entity"], "n_entity")
-    together = mentions.join(entities, "entity").withColumn("form", F.explode("forms"))
-    pairs = supported(together, ["entity", "n_entity", "form"], "n_both")
-    pairs = pairs.withColumn("form_hash", F.xxhash64("form"))
-
-    terms = matches(TERM, F.lower("text"))
-    forms = documents.select(F.explode(_forms(terms, policy)).alias("form"))
-    counts = forms.groupBy(F.xxhash64("form").alias("form_hash")).agg(F.count("*").alias("n_form"))
-    counts = keep(counts.join(pairs.select("form_hash").distinct(), "form_hash"))
-
-    information = F.log(documents.count() / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_form"))
-    too_high = mutual_information > policy.max_disclosure * information
-    return pairs.join(counts, "form_hash").where(too_high).select("entity", "form")
+    def too_high(share_with_entity: Column) -> Column:
+        mutual_information = information + F.log(share_with_entity)
+        return mutual_information > policy.max_disclosure * information + _ROUNDING
+
+    contents = _contents(documents, policy)
+    naming = keep(contents.where(F.size("entities") > 0))
+    texts = naming.groupBy("key.content").agg(
+        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("entities", "forms"))
+    )
+    texts = keep(texts)
+    mentions = keep(_mentions(texts, policy, keep))
+
+    form, form_hash = F.explode("forms").alias("form"), F.xxhash64("form").alias("form_hash")
+    counts = keep(contents.select(form).groupBy(form_hash).agg(F.count("*").alias("n_form")))
+    forms = texts.select("content", "copies", form).select("*", form_hash).join(counts, "form_hash")
+
+    # At most n_entity documents have both, so a form too common to pass even then is not counted.
+    together = forms.join(mentions, "content").where(too_high(n_entity / n_form))
+    together = keep(together.drop("form_hash"))
+    pairs = together.groupBy("entity", "n_entity", "form", "n_form").agg(
+        F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")
+    )
+    pairs = pairs.where(F.col("n_texts") >= policy.min_texts)
+    revealing = keep(pairs.where(too_high(F.col("n_both") / n_form)).select("entity", "form"))
+
+    per_text = together.join(revealing, ["entity", "form"]).groupBy("content")
+    per_text = keep(per_text.agg(F.sort_array(F.collect_set("form")).alias("forms")))
+    return naming.select("key", "key.content").distinct().join(per_text, "content").drop("content")

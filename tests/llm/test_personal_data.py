@@ -83,3 +83,31 @@ def test_terms_go_or_are_generalised_as_far_as_they_reveal_an_entity(spark):
         ("email", 19, 33, "[EMAIL]"),
         ("term", 35, 39, "[REMOVED]"),
     ]
+
+
+def assert_sanitised(spark, cases: list[tuple[str, str]]) -> None:
+    result = sanitise(documents(spark, enumerate(text for text, _ in cases)))
+    assert_same_rows(collected(result, "doc_id", "text"), enumerate(text for _, text in cases))
+
+
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    body = " the" * 500
+    cases = [
+        (f"Kowalski{body} one jk@example.org", f"[REMOVED]{body} one [EMAIL]"),
+        (f"Kowalski{body} two jk@example.org", f"[REMOVED]{body} two [EMAIL]"),
+        # Another identifier stands between the address and the name.
+        ("an@example.org 10.0.0.1 Nowak", "[EMAIL] [IP] [REMOVED]"),
+        ("an@example.org 10.0.0.2 Nowak", "[EMAIL] [IP] [REMOVED]"),
+        *[("the one two", "the one two")] * 40,
+    ]
+    assert_sanitised(spark, cases)
+
+
+def test_masked_occurrences_do_not_make_a_term_look_common(spark):
+    cases = [
+        ("Nowak one nowak@example.org", "[REMOVED] one [EMAIL]"),
+        ("Nowak two nowak@example.org", "[REMOVED] two [EMAIL]"),
+        *[("nowak@example.org", "[EMAIL]")] * 6,
+        *[("one two", "one two")] * 40,
+    ]
+    assert_sanitised(spark, cases)
