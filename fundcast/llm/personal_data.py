@@ -69,7 +69,9 @@ class Policy:
     """When a term reveals too much, and what may stand in for it.
 
     A term occurs with an entity if it stands anywhere in a document that names the entity, outside
-    the masked identifiers. That counts as evidence once ``min_texts`` different texts show it.
+    the masked identifiers. The counts are taken as they are once ``min_texts`` different texts show
+    the two together. Fewer texts may do so by chance, so their estimate is smoothed: it is as if
+    each missing text, in as many copies as those seen, had the term without the entity.
     """
 
     max_disclosure: float = 0.75
@@ -154,7 +156,7 @@ def _contents(documents: DataFrame, policy: Policy) -> DataFrame:
     return found.select("key", entities.alias("entities"), forms.alias("forms"))
 
 
-def _mentions(texts: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
+def _mentions(texts: DataFrame, keep: Keep) -> DataFrame:
     """``(content, entity, n_entity)``: the entities to score in each text.
 
     Entities named by the very same texts have the same counts, so one stands for them all. Else a
@@ -162,11 +164,8 @@ def _mentions(texts: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
     """
     mentions = texts.select("content", "copies", F.explode("entities").alias("entity"))
     entities = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("n_entity"),
-        F.count("*").alias("n_texts"),
-        F.bit_xor("content").alias("texts_hash"),
+        F.sum("copies").alias("n_entity"), F.bit_xor("content").alias("texts_hash")
     )
-    entities = entities.where(F.col("n_texts") >= policy.min_texts)
     entities = entities.groupBy("texts_hash", "n_entity").agg(F.min("entity").alias("entity"))
     return mentions.drop("copies").join(keep(entities.drop("texts_hash")), "entity")
 
@@ -186,7 +185,7 @@ def _revealing_forms(documents: DataFrame, policy: Policy, keep: Keep) -> DataFr
         F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("entities", "forms"))
     )
     texts = keep(texts)
-    mentions = keep(_mentions(texts, policy, keep))
+    mentions = keep(_mentions(texts, keep))
 
     form, form_hash = F.explode("forms").alias("form"), F.xxhash64("form").alias("form_hash")
     counts = keep(contents.select(form).groupBy(form_hash).agg(F.count("*").alias("n_form")))
@@ -198,8 +197,9 @@ def _revealing_forms(documents: DataFrame, policy: Policy, keep: Keep) -> DataFr
     pairs = together.groupBy("entity", "n_entity", "form", "n_form").agg(
         F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")
     )
-    pairs = pairs.where(F.col("n_texts") >= policy.min_texts)
-    revealing = keep(pairs.where(too_high(F.col("n_both") / n_form)).select("entity", "form"))
+    n_both, n_texts = F.col("n_both"), F.col("n_texts")
+    n_unseen = F.greatest(policy.min_texts - n_texts, F.lit(0)) * n_both / n_texts
+    revealing = keep(pairs.where(too_high(n_both / (n_form + n_unseen))).select("entity", "form"))
 
     per_text = together.join(revealing, ["entity", "form"]).groupBy("content")
     per_text = keep(per_text.agg(F.sort_array(F.collect_set("form")).alias("forms")))

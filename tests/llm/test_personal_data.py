@@ -71,7 +71,7 @@ def test_terms_go_or_are_generalised_as_far_as_they_reveal_an_entity(spark):
         ("the Kowalski mail: jk@example.org, Xylo", "the kow* mail: [EMAIL], [REMOVED]"),
         ("xylo once JK@example.org the KOWALSKI", "[REMOVED] once [EMAIL] the kow*"),
         (f"jk@example.org{' the' * 30} kowalski", f"[EMAIL]{' the' * 30} kow*"),
-        # Copies of one text are no evidence.
+        # Copies are no more evidence than one text, which is too little among so few documents.
         *[("unique 10.1.2.3", "unique [IP]")] * 3,
         *[("the kowtow mail", "the kowtow mail")] * 40,
     ]
@@ -111,3 +111,14 @@ def test_masked_occurrences_do_not_make_a_term_look_common(spark):
         *[("one two", "one two")] * 40,
     ]
     assert_sanitised(spark, cases)
+
+
+def test_an_entity_in_a_single_text_is_scored_with_a_smoothed_estimate(spark):
+    cases = [
+        # Smoothing takes the disclosure of "Zielinski" from 1 to 0.87, of "rare" from 0.79 to 0.74.
+        ("the rare Zielinski z@example.org", "the rare [REMOVED] [EMAIL]"),
+        *[("the rare", "the rare")] * 2,
+        *[("the Nowak 10.1.2.3", "the [REMOVED] [IP]")] * 5,
+        *[("the mail", "the mail")] * 192,
+    ]
+    assert_sanitised(spark, cases)
