@@ -8,9 +8,11 @@ if both hold the smallest hash that the sets share. An item makes up less of a l
 no single k suits all sizes: documents and items are partitioned by size, and each pair of
 partitions gets the k that its bounds call for. Candidates are then verified on their whole sets.
 
-A text of fewer terms is one shingle, so such an item is found only as a whole document. Texts
-without terms, null ones too, match nothing. Ids may be null or repeated: each row goes by its own
-text, and items equal in id and text count once. Texts of any length are taken whole. An empty
+An item of fewer terms is one shingle, and is found wherever its terms stand in a row: a document's
+set also has its runs of each length that such an item has.
+
+Texts without terms, null ones too, match nothing. Ids may be null or repeated: each row goes by its
+own text, and items equal in id and text count once. Texts of any length are taken whole. An empty
 benchmark matches nothing, an empty corpus stays empty, and extra columns stay, but for ``leaks``.
 """
 
@@ -72,10 +74,12 @@ def _leaks(documents: DataFrame, items: DataFrame, width: int, threshold: float)
     texts = documents.select(row_key().alias("key"), "text")
     with scratch_tables(documents.sparkSession) as keep:
         item_sets = keep(_item_sets(items, width, threshold))
-        candidates = keep(_colliding(texts, item_sets, width, threshold))
+        widths = sorted(row.width for row in item_sets.select("width").distinct().collect())
+        shingles = _shingle_set(widths or [width]).alias("shingles")
+        candidates = keep(_colliding(texts.select("key", shingles), item_sets, threshold))
 
         suspects = join_rare_findings(texts, candidates.select("key"), "left_semi")
-        suspects = keep(suspects.select("key", _shingle_set(width).alias("shingles")))
+        suspects = keep(suspects.select("key", shingles))
         n_shared = F.size(F.array_intersect("shingles", "item_shingles"))
         containment = (F.col("n_shared") / F.size("item_shingles")).alias("containment")
         return stored(
@@ -87,35 +91,46 @@ def _leaks(documents: DataFrame, items: DataFrame, width: int, threshold: float)
         )
 
 
-def _shingle_set(width: int) -> Column:
+def _term_hashes() -> Column:
+    return F.transform(matches(TERM, F.lower("text")), lambda term: F.xxhash64(term))
+
+
+def _runs(terms: Column, width: int, n_runs: Column) -> Column:
+    """The hashes of the first runs of ``width`` terms. One cut short hashes like a narrower run."""
+    return F.transform(
+        indexes(n_runs), lambda start: F.xxhash64(*(F.get(terms, start + n) for n in range(width)))
+    )
+
+
+def _shingle_set(widths: list[int]) -> Column:
     """The distinct shingle hashes of ``text``, ascending: its first k are the bottom-k sketch."""
 
     def shingles(terms: Column) -> Column:
-        n_terms = F.size(terms)
-        starts = indexes(F.greatest(n_terms - width + 1, F.least(n_terms, F.lit(1))))
-        return F.transform(
-            starts, lambda start: F.xxhash64(*(F.get(terms, start + n) for n in range(width)))
-        )
+        return F.concat(*(_runs(terms, width, F.size(terms) - width + 1) for width in widths))
 
-    terms = F.transform(matches(TERM, F.lower("text")), lambda term: F.xxhash64(term))
-    return F.sort_array(F.array_distinct(bind(terms, shingles)))
+    return F.sort_array(F.array_distinct(bind(_term_hashes(), shingles)))
 
 
 def _item_sets(items: DataFrame, width: int, threshold: float) -> DataFrame:
+    def shingles(terms: Column) -> Column:
+        n_terms = F.size(terms)
+        return _runs(terms, width, F.greatest(n_terms - width + 1, F.least(n_terms, F.lit(1))))
+
     sets = (
         items.select("item_id", "text")
         .distinct()
         .select(
             F.xxhash64("item_id", "text").alias("item"),
             "item_id",
-            _shingle_set(width).alias("item_shingles"),
+            F.least(F.size(_term_hashes()), F.lit(width)).alias("width"),
+            F.sort_array(F.array_distinct(bind(_term_hashes(), shingles))).alias("item_shingles"),
         )
     )
     n_needed = least_count(exact_share(threshold), F.size("item_shingles"))
     return sets.withColumn("n_needed", n_needed.cast("int")).where("n_needed > 0")
 
 
-def _colliding(texts: DataFrame, item_sets: DataFrame, width: int, threshold: float) -> DataFrame:
+def _colliding(sets: DataFrame, item_sets: DataFrame, threshold: float) -> DataFrame:
     """The ``(key, item)`` pairs whose sketches collide."""
     # Fewer than n_needed hashes lie outside an item's sketch, so it holds the smallest shared one.
     item_size = F.size("item_shingles")
@@ -128,7 +143,6 @@ def _colliding(texts: DataFrame, item_sets: DataFrame, width: int, threshold: fl
     if n_hashes <= MAX_BROADCAST_HASHES:
         index = F.broadcast(index)
 
-    sets = texts.select("key", _shingle_set(width).alias("shingles"))
     sets = sets.withColumn("size_bound", _partition_bounds(F.size("shingles"))[1])
     size_bound, overlap = F.col("size_bound"), F.col("overlap")
     sketch = F.slice("shingles", 1, _sketch_length(size_bound, F.lit(smallest_overlap or 1)))

@@ -181,13 +181,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TERMS_SQL = f"regexp_extract_all(lower(text), '{TERM}')"
+_SPACED_TERMS_SQL = f"' ' || array_to_string({_TERMS_SQL}, ' ') || ' '"
 
 BENCHMARK_LEAKS_SQL = f"""
     WITH leaks AS (
         SELECT doc_id, item_id, count(*) / items.size AS containment
         FROM {_shingles_sql("documents", "doc_id", _TERMS_SQL, 5)}
         JOIN {_shingles_sql("benchmark", "item_id", _TERMS_SQL, 5)} AS items USING (shingle)
-        GROUP BY doc_id, item_id, items.size HAVING 5 * count(*) >= 4 * items.size)
+        GROUP BY doc_id, item_id, items.size HAVING 5 * count(*) >= 4 * items.size
+        UNION
+        SELECT doc_id, item_id, 1
+        FROM (SELECT doc_id, {_SPACED_TERMS_SQL} AS terms FROM documents)
+        JOIN (SELECT item_id, {_SPACED_TERMS_SQL} AS short_item FROM benchmark
+              WHERE len({_TERMS_SQL}) BETWEEN 1 AND 4) ON contains(terms, short_item))
     SELECT doc_id, count(item_id) > 0 AS contaminated, count(item_id) AS n_items,
            coalesce(max(containment), 0) AS max_containment,
            coalesce(string_agg(item_id, ',' ORDER BY item_id), '') AS items

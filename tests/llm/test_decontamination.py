@@ -1,11 +1,13 @@
 """Finding benchmark items, against the containment of every item in every document."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 
-from fundcast.llm import decontamination
+from fundcast.llm import decontamination, queries
 from fundcast.llm.decontamination import drop_contaminated, find_benchmark_items
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_ROWS, collected, documents, edited, prose, shingles
 
 PLAIN_ITEMS = [(n, prose(f"item {n}", size)) for n, size in enumerate([5, 9, 14, 30, 60, 200])]
@@ -26,12 +28,13 @@ ROWS = [
 ]
 
 
-def shingle_set(text: str | None) -> set:
-    return shingles(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), 5)
+def shingle_set(text: str | None, width: int = 5) -> set:
+    return shingles(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), width)
 
 
 def leaks_in(text: str | None) -> list[tuple[int, float]]:
-    own, items = shingle_set(text), {n: shingle_set(item) for n, item in ITEMS}
+    own = set().union(*(shingle_set(text, width) for width in range(1, 6)))
+    items = {n: shingle_set(item) for n, item in ITEMS}
     shares = {n: len(own & item) / len(item) for n, item in items.items() if item}
     return sorted(pair for pair in shares.items() if pair[1] >= 0.8)
 
@@ -47,6 +50,26 @@ def test_exactly_the_contained_items_are_found(spark):
     assert (102, prose("item 2", 12), [(2, 0.8)]) in expected
 
 
+def test_short_items_are_found_inside_longer_documents(spark, tmp_path):
+    items = ["Xylo", "red fox", "Yes, it is", "one two three four", "?!"]
+    cases = {
+        f"xylo {prose(1, 50)}": "0",
+        f"{prose(2, 5000)} RED, fox {prose(3, 5000)}": "1",
+        f"{prose(4, 50)} yes it is one two three four": "2,3",
+        "a red fox": "1",
+        "red fox": "1",
+        "xylophone fox red one two three and four yes it": "",
+        "": "",
+    }
+    for table, key, texts in [("documents", "doc_id", [*cases]), ("benchmark", "item_id", items)]:
+        rows = pa.table({key: range(len(texts)), "text": texts})
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+    folder = str(tmp_path)
+    result = queries.benchmark_leaks(spark, folder)
+    assert dict(result.select("doc_id", "items").collect()) == dict(enumerate(cases.values()))
+    assert_matches_sql(result, queries.BENCHMARK_LEAKS_SQL, folder, ("documents", "benchmark"))
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_a_benchmark_too_large_to_broadcast_drops_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 0)
