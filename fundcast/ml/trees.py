@@ -7,14 +7,15 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
 from fundcast import settings
+from fundcast.ml.boosting import fit_sparse
 from fundcast.ml.classifier import Candidate, fit_on_vectors, stored_vectors
 from fundcast.ml.features import CampaignFeatures
 from fundcast.schemas import CATEGORY_FEATURES
 from fundcast.sources.workspace import enable_checkpoints
 
-# Spark's trees hold four bytes for every slot of every row, zero or not. So their default
-# vocabulary is smaller than that of the logistic model.
 TREE_VOCAB_SIZE = 5000
+
+# Spark's own trainer holds four bytes for every slot of every row, zero or not.
 _BYTES_PER_SLOT = 4
 _PARTITION_BYTES = 256 * 1024 * 1024
 
@@ -38,10 +39,17 @@ def fit_boosted_trees(
     trees: GBTClassifier,
     vocab_size: int = TREE_VOCAB_SIZE,
 ) -> PipelineModel:
-    """Fit the feature steps and then the trees on prepared, labelled campaigns."""
+    """Fit the feature steps and then the trees on prepared, labelled campaigns.
+
+    The work grows with the non-zero features. Only trees that draw rows or slots at random are
+    left to Spark's own trainer, whose work grows with rows times slots.
+    """
     features = CampaignFeatures(stopWords=stop_words, vocabSize=vocab_size).fit(train)
-    n_rows = train.dropna(subset=list(CATEGORY_FEATURES)).count()
+    if trees.getSubsamplingRate() == 1 and trees.getFeatureSubsetStrategy() in ("all", "auto"):
+        with stored_vectors(train, features) as stored:
+            return PipelineModel([features, fit_sparse(stored, features.n_slots(), trees)])
 
+    n_rows = train.dropna(subset=list(CATEGORY_FEATURES)).count()
     spark = train.sparkSession
     enable_checkpoints(spark)
     dense_bytes = n_rows * features.n_slots() * _BYTES_PER_SLOT
