Shuffle only texts and terms that can be at risk

Symptom: personal_data_spans shuffled 1.85 times its input, although only one text in twenty holds an identifier.
Evidence: Of 943 MB shuffled on 0.51 GB, 567 MB were all texts entering the last join, and 174 MB were the terms of the texts with identifiers, most of them too common to reveal anything.
Fix: Texts without an identifier go round the join, and terms are cut out after copies are merged and dropped before the shuffle if too common, by a broadcast list of at most 2^17 counts at any corpus size.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 965 -> 818 s, shuffle 1.00 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.52 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 93 -> 81 MB; at 6 GB of input CPU 6678 -> 5094 s, shuffle 9.56 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 24.82 GB, longest task 98 -> 60 s, peak JVM execution memory of a task 418 -> 250 MB; with hot keys, at 0.6 GB of input CPU 508 -> 419 s, shuffle 0.28 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.75 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 221 -> 141 MB.

@@ -21,6 +21,10 @@ REVEALING_TERM = "term"
 # Keeps the rounding of logarithms from lifting a disclosure that equals the limit above it.
 _ROUNDING = 1e-12
 
+# A form is common if it makes up one in so many of all forms counted. No corpus can have more
+# common forms than this, so their counts can be broadcast.
+MAX_COMMON_FORMS = 2**17
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -97,8 +101,13 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     text, forms = F.col("row.text"), F.col("forms")
     terms = F.when(forms.isNotNull(), _term_spans(text, forms, policy)).otherwise(F.array())
-    rows = join_findings(packed(documents, row_key()), at_risk)
-    rows = rows.select("row", F.sort_array(F.concat(_identifier_spans(text), terms)).alias("found"))
+    rows, identifiers = packed(documents, row_key()), _identifier_spans(text)
+
+    # Only a text with an identifier can have a form at risk, so the others go round the join.
+    naming = join_findings(rows.where(F.size(identifiers) > 0), at_risk)
+    naming = naming.select("row", F.sort_array(F.concat(identifiers, terms)).alias("found"))
+    others = rows.where(F.size(identifiers) == 0).select("row", F.array().alias("found"))
+    rows = naming.unionByName(others)
     fields = ("kind", "start", "end", "replacement")
     spans = F.transform("found", lambda span: F.struct(*(span[f].alias(f) for f in fields)))
     return unpacked(rows, {"text": replace_spans(text, F.col("found")), "spans": spans})
@@ -146,14 +155,19 @@ def _forms(terms: Column, policy: Policy) -> Column:
     )
 
 
-def _contents(documents: DataFrame, policy: Policy) -> DataFrame:
-    """``(key, entities, forms)``: each row's entities, and the forms of the rest of its text."""
+def _contents(documents: DataFrame) -> DataFrame:
+    """``(key, entities, rest)``: each row's entities, and its text without them."""
     text, spans = F.col("text"), F.col("spans")
     found = documents.select(row_key().alias("key"), text, _identifier_spans(text).alias("spans"))
     entities = F.array_distinct(F.transform(spans, lambda span: F.xxhash64(span.kind, span.form)))
     rest = F.when(F.size(spans) > 0, F.array_join(gaps_around(text, spans), " ")).otherwise(text)
-    forms = _forms(matches(TERM, F.lower(rest)), policy)
-    return found.select("key", entities.alias("entities"), forms.alias("forms"))
+    return found.select("key", entities.alias("entities"), rest.alias("rest"))
+
+
+def _common(counts: DataFrame) -> DataFrame:
+    """The counts of the common forms: ``MAX_COMMON_FORMS`` rows at most."""
+    total = counts.agg(F.sum("n_form")).first()[0] or 0
+    return counts.where(F.col("n_form") >= total / MAX_COMMON_FORMS)
 
 
 def _mentions(texts: DataFrame, keep: Keep) -> DataFrame:
@@ -172,28 +186,42 @@ def _mentions(texts: DataFrame, keep: Keep) -> DataFrame:
 
 def _revealing_forms(documents: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
     """``(key, forms)``: a text's forms that disclose too much of one of its entities, sorted."""
-    n_entity, n_form = F.col("n_entity"), F.col("n_form")
-    information = F.log(documents.count() / n_entity)
+    n_documents, n_entity, n_form = documents.count(), F.col("n_entity"), F.col("n_form")
+    information = F.log(n_documents / n_entity)
 
     def too_high(share_with_entity: Column) -> Column:
         mutual_information = information + F.log(share_with_entity)
         return mutual_information > policy.max_disclosure * information + _ROUNDING
 
-    contents = _contents(documents, policy)
+    contents = _contents(documents)
     naming = keep(contents.where(F.size("entities") > 0))
-    texts = naming.groupBy("key.content").agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("entities", "forms"))
-    )
-    texts = keep(texts)
-    mentions = keep(_mentions(texts, keep))
 
-    form, form_hash = F.explode("forms").alias("form"), F.xxhash64("form").alias("form_hash")
+    def distinct_texts(column: str) -> DataFrame:
+        copies = naming.groupBy("key.content")
+        return copies.agg(F.count("*").alias("copies"), F.first(column).alias(column))
+
+    mentions = keep(_mentions(keep(distinct_texts("entities")), keep))
+
+    form = F.explode(_forms(matches(TERM, F.lower("rest")), policy)).alias("form")
+    form_hash = F.xxhash64("form").alias("form_hash")
     counts = keep(contents.select(form).groupBy(form_hash).agg(F.count("*").alias("n_form")))
-    forms = texts.select("content", "copies", form).select("*", form_hash).join(counts, "form_hash")
+    same_form = F.xxhash64("form") == F.col("form_hash")
+
+    # A form cannot give away more information than it has. If it has too little for the commonest
+    # entity of a text, it has too little for all, and so most forms go before they are shuffled.
+    rare_enough = F.log(n_documents / n_form) >= policy.max_disclosure * information
+    commonest = mentions.groupBy("content").agg(F.max("n_entity").alias("n_entity"))
+    forms = (
+        distinct_texts("rest")
+        .join(commonest, "content")
+        .select("content", "copies", "n_entity", form)
+        .join(F.broadcast(_common(counts)), same_form, "left")
+        .where(n_form.isNull() | rare_enough)
+        .drop(*counts.columns)
+    )
+    forms = forms.join(counts, same_form).where(rare_enough).drop("form_hash", "n_entity")
 
-    # At most n_entity documents have both, so a form too common to pass even then is not counted.
-    together = forms.join(mentions, "content").where(too_high(n_entity / n_form))
-    together = keep(together.drop("form_hash"))
+    together = keep(forms.join(mentions, "content").where(rare_enough))
     pairs = together.groupBy("entity", "n_entity", "form", "n_form").agg(
         F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")
     )

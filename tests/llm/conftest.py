@@ -1,7 +1,11 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+
+from fundcast.llm import staging
 
 
 @pytest.fixture(autouse=True)
@@ -21,6 +25,32 @@ def spread_out(configure) -> None:
     )
 
 
+@pytest.fixture
+def shuffled_bytes(configure, spread_out, monkeypatch) -> Callable[[DataFrame], int]:
+    """Gives the bytes shuffled for a result and for all scratch tables since the last call."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes, stored = [], staging.stored
+
+    def below(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    def measured(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        sizes.append(below(rows._jdf.queryExecution().executedPlan()))
+        return rows
+
+    def total(result: DataFrame) -> int:
+        measured(result)
+        n_bytes = sum(sizes)
+        sizes.clear()
+        return n_bytes
+
+    monkeypatch.setattr(staging, "stored", lambda rows, path: stored(measured(rows), path))
+    return total
+
+
 @pytest.fixture(scope="session")
 def small_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

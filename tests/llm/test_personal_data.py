@@ -3,9 +3,12 @@
 import random
 import re
 
+import pytest
+
+from fundcast.llm import personal_data
 from fundcast.llm.personal_data import Policy, sanitise
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, collected, documents
+from tests.llm.corpus import ODD_ROWS, collected, documents, prose
 
 
 def digits(value: str) -> list[int]:
@@ -122,3 +125,29 @@ def test_an_entity_in_a_single_text_is_scored_with_a_smoothed_estimate(spark):
         *[("the mail", "the mail")] * 192,
     ]
     assert_sanitised(spark, cases)
+
+
+def test_neither_texts_without_identifiers_nor_common_terms_are_shuffled(spark, shuffled_bytes):
+    body = prose("common", 400)
+    texts = [f"{body} user{n}@example.org" if n % 20 == 0 else body for n in range(600)]
+    n_bytes = sum(len(text.encode()) for text in texts)
+    assert shuffled_bytes(sanitise(documents(spark, enumerate(texts)))) < n_bytes / 4
+
+
+@pytest.mark.parametrize("n_common", [1, personal_data.MAX_COMMON_FORMS], ids=["none", "all"])
+def test_odd_rows_go_by_their_own_text_whichever_forms_are_common(spark, monkeypatch, n_common):
+    monkeypatch.setattr(personal_data, "MAX_COMMON_FORMS", n_common)
+    cases = [
+        # "Nowak" is too common to reveal the IP address, but reveals the e-mail address.
+        (None, "Nowak an@example.org 10.0.0.1", "[REMOVED] [EMAIL] [IP]", 3),
+        *[(1, "the Nowak an@example.org", "the [REMOVED] [EMAIL]", 2)] * 7,
+        (1, "the Nowak 10.0.0.256", "the Nowak 10.0.0.256", 0),
+        (1, None, None, 0),
+        (None, None, None, 0),
+        (2, "", "", 0),
+        (3, "10.0.0.2", "[IP]", 1),
+        *[(4, "the mail", "the mail", 0)] * 60,
+    ]
+    result = sanitise(documents(spark, [case[:2] for case in cases]))
+    found = [(*row, len(spans)) for *row, spans in collected(result, "doc_id", "text", "spans")]
+    assert_same_rows(found, [(doc_id, *expected) for doc_id, _, *expected in cases])
