@@ -15,7 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundcast.llm.batches import SLICE_BYTES, mix, run_starts, slices
 from fundcast.llm.staging import Keep, in_repeatable_order
@@ -28,6 +30,7 @@ _DEFAULT_PARTITION_SIZE = "1500000"
 
 # Settled postings are known repeats, on their way to the owner's partition.
 _PACKETS = "part int, settled boolean, hashes binary, owners binary"
+_REPEATS = "owner long, hashes array<long>"
 
 
 class Postings(NamedTuple):
@@ -49,23 +52,36 @@ Hasher = Callable[[pa.RecordBatch], tuple[Postings, np.ndarray]]
 
 
 def repeated_hashes(
-    rows: DataFrame, hasher: Hasher, n_postings: int, spare_first: bool, keep: Keep
+    rows: DataFrame,
+    hasher: Hasher,
+    n_postings: int,
+    spare_first: bool,
+    keep: Keep,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``(owner, hashes)``: the sorted, distinct hashes that each owner shares with another one.
 
     With ``spare_first`` the other one must be smaller. Owners that share nothing have no row.
     ``rows`` has a ``text`` column, and ``n_postings`` is an estimate that only sizes the shuffle.
+
+    ``sizes`` has one ``(owner, size)`` row per owner, and adds ``size`` to the result as a left
+    join would. Its rows go to their owners' partitions, so the hashes are not shuffled once more.
     """
     part_size = int(rows.sparkSession.conf.get(PARTITION_SIZE_SETTING, _DEFAULT_PARTITION_SIZE))
     deal = _Deal(max(shuffle_partitions(rows), n_postings // part_size + 1), part_size, spare_first)
-    return (
+    packets = (
         in_repeatable_order(rows, keep)
         .mapInArrow(partial(_send, deal, hasher), _PACKETS)
         .repartitionById(deal.n_parts, "part")
         .mapInArrow(partial(_compare, deal), _PACKETS)
-        .repartitionById(deal.n_parts, "part")
-        .mapInArrow(partial(_gather, deal), "owner long, hashes array<long>")
     )
+    gather, schema = _gather, _REPEATS
+    if sizes is not None:
+        part = F.arrow_udf(lambda ids: pa.array(_owner_parts(ids.to_numpy(), deal.n_parts)), "int")
+        sizes = sizes.withColumn("part", part("owner"))
+        packets = packets.unionByName(sizes, allowMissingColumns=True)
+        gather, schema = _gather_with_sizes, f"{_REPEATS}, size long"
+    return packets.repartitionById(deal.n_parts, "part").mapInArrow(partial(gather, deal), schema)
 
 
 def _send(deal: _Deal, hasher: Hasher, batches: Iterable[pa.RecordBatch]):
@@ -108,6 +124,21 @@ def _gather(deal: _Deal, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.record_batch({"owner": owners[starts], "hashes": lists})
 
 
+def _gather_with_sizes(deal: _Deal, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    received = []
+
+    def packets() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            received.append(batch.select(["owner", "size"]).filter(batch["owner"].is_valid()))
+            yield batch.filter(batch["owner"].is_null())
+
+    for repeats in _gather(deal, packets()):
+        if repeats.num_rows:
+            sizes = pa.Table.from_batches(received)
+            places = pc.index_in(repeats["owner"], sizes["owner"])
+            yield repeats.append_column("size", sizes["size"].take(places).combine_chunks())
+
+
 class _Pile:
     """Postings that a task has received. It asks to be reduced whenever it has doubled."""
 
@@ -162,8 +193,12 @@ def _distinct(postings: Postings) -> Postings:
     return ordered.take(run_starts(*ordered))
 
 
+def _owner_parts(owners: np.ndarray, n_parts: int) -> np.ndarray:
+    return (mix(owners.view(np.uint64)) % n_parts).astype(np.int32)
+
+
 def _pack_for_owners(postings: Postings, n_parts: int) -> pa.RecordBatch:
-    return _pack(postings, mix(postings.owners.view(np.uint64)) % n_parts, settled=True)
+    return _pack(postings, _owner_parts(postings.owners, n_parts), settled=True)
 
 
 def _pack(postings: Postings, parts: np.ndarray, settled: bool) -> pa.RecordBatch:

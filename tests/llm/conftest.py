@@ -26,26 +26,30 @@ def spread_out(configure) -> None:
 
 
 @pytest.fixture
-def shuffled_bytes(configure, spread_out, monkeypatch) -> Callable[[DataFrame], int]:
-    """Gives the bytes shuffled for a result and for all scratch tables since the last call."""
+def shuffled_bytes(configure, spread_out, monkeypatch) -> Callable[..., int]:
+    """Gives the bytes shuffled for a result and for all scratch tables that the test has made.
+
+    ``holding`` leaves out the shuffles that have no column of that type.
+    """
     configure({"spark.sql.adaptive.enabled": "false"})
-    sizes, stored = [], staging.stored
+    shuffles, stored = [], staging.stored
 
-    def below(node) -> int:
-        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    def visit(node) -> None:
+        if node.nodeName() == "Exchange":
+            n_bytes = node.metrics().apply("dataSize").value()
+            shuffles.append((node.schema().catalogString(), n_bytes))
         children = node.children()
-        return own + sum(below(children.apply(n)) for n in range(children.size()))
+        for n in range(children.size()):
+            visit(children.apply(n))
 
     def measured(rows: DataFrame) -> DataFrame:
         rows.collect()
-        sizes.append(below(rows._jdf.queryExecution().executedPlan()))
+        visit(rows._jdf.queryExecution().executedPlan())
         return rows
 
-    def total(result: DataFrame) -> int:
+    def total(result: DataFrame, holding: str = "") -> int:
         measured(result)
-        n_bytes = sum(sizes)
-        sizes.clear()
-        return n_bytes
+        return sum(n_bytes for schema, n_bytes in shuffles if holding in schema)
 
     monkeypatch.setattr(staging, "stored", lambda rows, path: stored(measured(rows), path))
     return total

@@ -120,6 +120,28 @@ def test_the_first_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(5, text), *others])
 
 
+def test_lists_of_shingles_are_shuffled_only_to_fill_tiles(spark, shuffled_bytes):
+    # Many pairs, and one group that is too large for a block.
+    texts = [f"{prose(n // 2, 400)} {n}" for n in range(60)]
+    texts += [f"{prose('group', 40)} {n}" for n in range(12)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), 4, 0.85, block_sets=4)
+    assert sorted(row.component_size for row in groups.collect()) == [2] * 60 + [12] * 12
+
+    # A list is shuffled once to meet its tiles, and once to reach them.
+    n_bytes = 8 * sum(len(shingles(words(text), 4)) for text in texts)
+    assert shuffled_bytes(groups, holding="array<bigint>") < 2.3 * n_bytes
+
+
+def test_odd_rows_keep_their_groups_when_most_partitions_are_empty(spark, configure, spread_out):
+    configure({"spark.sql.shuffle.partitions": "7"})
+    text = prose("odd", 100)
+    linked = [(None, text), (5, f"{text} a"), (5, f"{text} a"), (5, f"{text} b c")]
+    alone = [(None, None), (5, None), (6, ""), (7, f"{text} {prose('longer', 30)}")]
+    groups = near_duplicate_groups(documents(spark, [*linked, *alone]), 4, 0.85)
+    expected = [*((n, 5, 4) for n, _ in linked), *((n, n, 1) for n, _ in alone)]
+    assert_same_rows(groups.drop("n_shingles"), expected)
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = [(n, n + 1) for n in range(30)] + [(41, 40), (40, 41), (50, 50)]
     with scratch_tables(spark) as keep:
