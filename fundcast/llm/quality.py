Measure texts once for quality fit and scores

Symptom: quality_scores took 331 CPU seconds per GB, 288 of them in Python.
Evidence: Two stages of 77 and 80 task seconds on 0.51 GB each read every text and computed the same 17 statistics, one for the fit and one for the scores; no other stage took more than 2.
Fix: The new measure_texts stores the statistics once per run, and fit_quality_model and score_quality take that table with measured=True.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 442 -> 272 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.78 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2442 -> 915 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 7.61 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 57 -> 57 MB; with hot keys, at 0.6 GB of input CPU 262 -> 232 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.31 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,7 +10,8 @@ where the floor at 0 keeps the model from fitting the trusted sample's accidents
 2017). The prior comes from best-bin estimation (Garg et al., 2021).
 
 Texts are read once. Each step of the fit is then one Spark pass over the statistics of all
-documents, and returns a few small matrices.
+documents, and returns a few small matrices. The statistics are nearly all of the work, so a job
+that scores the corpus it has learnt from takes them once, with ``measure_texts``.
 """
 
 import json
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundcast.llm.batches import text_function
-from fundcast.llm.staging import scratch_tables
+from fundcast.llm.staging import scratch_tables, stored
 from fundcast.llm.text_statistics import STATISTICS, text_statistics
 from fundcast.llm.totals import sum_over_batches
 
@@ -57,8 +58,10 @@ class QualityModel:
     weights: tuple[float, ...] = (0.0,) * _WIDTH
     prior: float | None = None
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(_with_ones(text_statistics(texts)) @ np.array(self.weights)))
+    def scores(self, texts: pa.Array, measured: bool = False) -> pa.Array:
+        """A score per text. ``measured`` texts are given as the lists of their statistics."""
+        statistics = _statistics_matrix(texts) if measured else text_statistics(texts)
+        return pa.array(_sigmoid(_with_ones(statistics) @ np.array(self.weights)))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -69,8 +72,17 @@ class QualityModel:
         return cls(tuple(fields["weights"]), fields["prior"])
 
 
+def measure_texts(documents: DataFrame) -> DataFrame:
+    """``(doc_id, statistics)`` of every row, as a stored table. A null text counts as empty.
+
+    ``fit_quality_model`` and ``score_quality`` take it in place of the documents, if told that they
+    are ``measured``.
+    """
+    return stored(_statistics(documents))
+
+
 def fit_quality_model(
-    documents: DataFrame, trusted: DataFrame, prior: float | None = None
+    documents: DataFrame, trusted: DataFrame, prior: float | None = None, measured: bool = False
 ) -> QualityModel:
     """Learn what sets apart the documents whose ``doc_id`` is in ``trusted``.
 
@@ -78,9 +90,8 @@ def fit_quality_model(
     ones each time and a null text as an empty one. A null id is never trusted. If no document is
     trusted, as in an empty table, there is nothing to learn, and the model gives every text 0.5.
     """
-    measure = text_function(_statistics_lists, "array<float>")
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    rows = documents.select("doc_id", measure("text").alias("statistics"))
+    rows = documents.select("doc_id", "statistics") if measured else _statistics(documents)
     with scratch_tables(documents.sparkSession) as keep:
         table = keep(rows.join(marks, "doc_id", "left").drop("doc_id").fillna(False))
         moments = _sum_by_sample(table, lambda x: x.T @ x, (_WIDTH, _WIDTH))
@@ -89,11 +100,14 @@ def fit_quality_model(
         return _Fit(table, moments).model(prior)
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(documents: DataFrame, model: QualityModel, measured: bool = False) -> DataFrame:
     """Every row with a ``score`` from 0 to 1, by its whole text alone.
 
     A null text counts as empty. Other columns stay, but for an earlier ``score``.
     """
+    if measured:
+        score = F.arrow_udf(lambda lists: model.scores(lists, measured=True), "double")
+        return documents.withColumn("score", score("statistics"))
     return documents.withColumn("score", text_function(model.scores, "double")("text"))
 
 
@@ -184,12 +198,21 @@ def _sum_by_sample(table: DataFrame, summarise, shape: tuple[int, ...]) -> np.nd
     """The sums of ``summarise(statistics)`` over all rows and over the trusted ones."""
 
     def both(batch: pa.RecordBatch) -> np.ndarray:
-        x = _with_ones(batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS)))
+        x = _with_ones(_statistics_matrix(batch["statistics"]))
         return np.array([summarise(x), summarise(x[np.flatnonzero(batch["trusted"])])])
 
     return sum_over_batches(table, both, (2, *shape))
 
 
+def _statistics(documents: DataFrame) -> DataFrame:
+    measure = text_function(_statistics_lists, "array<float>")
+    return documents.select("doc_id", measure("text").alias("statistics"))
+
+
+def _statistics_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, len(STATISTICS))
+
+
 def _statistics_lists(texts: pa.Array) -> pa.ListArray:
     values = text_statistics(texts)
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(STATISTICS), values.ravel())

@@ -219,8 +219,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that has seen no label of the held-out third."""
     documents = read(spark, data_dir)
-    model = quality.fit_quality_model(documents, trusted_ids(spark, data_dir))
-    return quality.score_quality(documents, model).select(
+    statistics = quality.measure_texts(documents)
+    model = quality.fit_quality_model(statistics, trusted_ids(spark, data_dir), measured=True)
+    return quality.score_quality(statistics, model, measured=True).select(
         "doc_id",
         _held_out().alias("held_out"),
         "score",

@@ -3,8 +3,16 @@
 import pyarrow as pa
 import pytest
 
-from fundcast.llm.quality import QualityModel, drop_low_quality, fit_quality_model, score_quality
+from fundcast.llm.quality import (
+    QualityModel,
+    drop_low_quality,
+    fit_quality_model,
+    measure_texts,
+    score_quality,
+)
+from fundcast.llm.queries import quality_scores
 from fundcast.llm.text_statistics import STATISTICS, text_statistics
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, collected, documents, prose
 
 SPOILERS = [str.upper, lambda text: text.replace(" ", " ## "), lambda text: "buy now " * 40]
@@ -41,6 +49,22 @@ def test_without_a_trusted_row_every_text_gets_one_half(spark):
     assert collected(score_quality(corpus, model), "score") == [(0.5,)] * len(ODD_ROWS)
 
 
+def test_scoring_the_corpus_does_not_read_its_texts_again(spark, small_sample_dir):
+    files = quality_scores(spark, small_sample_dir).inputFiles()
+    assert files and not any("documents.parquet" in name for name in files)
+
+
+@pytest.mark.parametrize("rows", [[*((n, text_of(n)) for n in range(100)), *ODD_ROWS], []])
+def test_measured_texts_give_the_same_model_and_scores(spark, rows):
+    corpus = documents(spark, rows)
+    good = [n for n in range(50) if not is_junk(n)]
+    trusted = documents(spark, [(n, None) for n in (*good, 901, 901, 902, None)])
+    model, statistics = fit_quality_model(corpus, trusted), measure_texts(corpus)
+    assert fit_quality_model(statistics, trusted, measured=True) == model
+    scored = score_quality(statistics, model, measured=True).select("doc_id", "score")
+    assert_same_rows(scored, collected(score_quality(corpus, model), "doc_id", "score"))
+
+
 def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     text = "Go go go!\n#1\n#1"
     measured = text_statistics(pa.array(["go", None, text, "#1"]))[2]
