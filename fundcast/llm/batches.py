Compute text statistics in fewer passes

Symptom: quality_scores still spent 168 Python CPU seconds per GB, nearly all in the stage that measures the texts.
Evidence: That stage took 90 task seconds on 0.51 GB. A profile showed every byte translated and summed once per byte class, windows built for single words and pairs, and every word expanded into chunks although most fit in one.
Fix: Count all byte classes in one pass, find repeated and doubled words directly from their hashes, and expand only words longer than eight bytes. Statistics and word hashes keep their values.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 442 -> 272 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.78 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2442 -> 915 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 7.61 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 57 -> 57 MB; with hot keys, at 0.6 GB of input CPU 262 -> 232 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.31 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -81,9 +81,13 @@ def group_sums(values: np.ndarray, offsets: np.ndarray, dtype=np.int64) -> np.nd
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, with the constants of the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 @dataclass(frozen=True)
@@ -140,11 +144,19 @@ class Words:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         eight_from = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         lengths = self.ends - self.starts
-        n_chunks = (lengths + 7) // 8
-        word, place = expand(n_chunks)
-        bits_beyond = 8 * np.maximum(8 * (place + 1) - lengths[word], 0)
-        chunks = eight_from[self.starts[word] + 8 * place] << bits_beyond.view(np.uint64)
-        sums = group_sums(mix(mix(chunks) + place.view(np.uint64)), boundaries(n_chunks), np.uint64)
+
+        def chunks(starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            return eight_from[starts] << (8 * np.maximum(8 - n_left, 0)).view(np.uint64)
+
+        # Most words end within eight bytes, so only the others are expanded into further chunks.
+        sums = mix(mix(chunks(self.starts, lengths)))
+        longer = np.flatnonzero(lengths > 8)
+        n_further = (lengths[longer] - 1) // 8
+        place = expand(n_further)[1] + 1
+        starts = np.repeat(self.starts[longer], n_further) + 8 * place
+        further = chunks(starts, np.repeat(self.ends[longer], n_further) - starts)
+        further = mix(mix(further) + place.view(np.uint64))
+        sums[longer] += group_sums(further, boundaries(n_further), np.uint64)
         return mix(sums + lengths.view(np.uint64))
 
     def windows(self, width: int, short_as_one: bool = False) -> Windows:

@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from fundcast.llm.batches import Words, byte_class, group_sums, run_starts
+from fundcast.llm.batches import Words, boundaries, byte_class, group_sums, run_starts
 
 # Classes of bytes whose shares of a text are measured.
 _BYTE_CLASSES = {
@@ -19,10 +19,13 @@ _BYTE_CLASSES = {
     "brackets": b"()<>[]{}",
     "symbols": b"#$%&*+/=@\\^_`|~",
 }
-_TABLES = {name: byte_class(members.__contains__) for name, members in _BYTE_CLASSES.items()}
 _LETTERS = byte_class(lambda byte: byte.isalpha() or not byte.isascii())
 _NOT_LINE_FEED = byte_class(lambda byte: byte != b"\n")
 
+# Turns a byte into the number of its class, from 1, or into 0 if it has none.
+_NUMBERS = {byte: n for n, members in enumerate(_BYTE_CLASSES.values(), 1) for byte in members}
+_CLASS_TABLE = bytes(_NUMBERS.get(byte, 0) for byte in range(256))
+
 STATISTICS = (
     *_BYTE_CLASSES,
     "short_words",
@@ -41,34 +44,40 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     words, lines = Words.of(texts), Words.of(texts, word_bytes=_NOT_LINE_FEED)
     hashes, lengths = words.hashes(), words.ends - words.starts
     n_bytes, n_words = np.maximum(np.diff(words.offsets), 1), np.maximum(words.counts, 1)
-
-    def flags(table: bytes) -> np.ndarray:
-        return np.frombuffer(words.data.translate(table), bool)
+    initials = np.frombuffer(words.data, np.uint8)[words.starts]
 
     def word_share(chosen: np.ndarray) -> np.ndarray:
         return group_sums(chosen, words.firsts) / n_words
 
-    pairs = words.windows(2)
-    doubled = pairs.text[hashes[pairs.first] == hashes[pairs.first + 1]]
+    doubled = hashes == np.roll(hashes, 1)
+    doubled[words.firsts[:-1][words.counts > 0]] = False
     columns = [
-        *(group_sums(flags(table), words.offsets) / n_bytes for table in _TABLES.values()),
+        *(_class_counts(words).T / n_bytes),
         word_share(lengths <= 3),
         word_share(lengths >= 15),
-        word_share(~flags(_LETTERS)[words.starts]),
-        np.bincount(doubled, minlength=len(texts)) / n_words,
-        _repeated_share(words, hashes, 1),
-        _repeated_share(words, hashes, 3),
-        _repeated_share(lines, lines.hashes(), 1),
+        word_share(~np.frombuffer(_LETTERS, bool)[initials]),
+        word_share(doubled),
+        _repeated_share(hashes, words.counts),
+        _repeated_share(words.windows(3).hashes(hashes), np.maximum(words.counts - 2, 0)),
+        _repeated_share(lines.hashes(), lines.counts),
         1 / np.sqrt(1 + words.counts),
     ]
     return np.column_stack(columns).astype(np.float32)
 
 
-def _repeated_share(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
-    """The share of each text's windows that it has had before."""
-    windows, n_texts = words.windows(width), len(words.counts)
-    hash_bits = 64 - n_texts.bit_length()
-    keys = windows.text.view(np.uint64) << hash_bits | windows.hashes(hashes) >> (64 - hash_bits)
-    n_distinct = np.bincount(windows.text[run_starts(np.sort(keys))], minlength=n_texts)
-    n_windows = np.bincount(windows.text, minlength=n_texts)
-    return (n_windows - n_distinct) / np.maximum(n_windows, 1)
+def _class_counts(words: Words) -> np.ndarray:
+    """A row for each text, with its number of bytes in each class."""
+    n_texts, n_bins = len(words.counts), len(_BYTE_CLASSES) + 1
+    bins = np.repeat(n_bins * np.arange(n_texts), np.diff(words.offsets))
+    bins += np.frombuffer(words.data.translate(_CLASS_TABLE), np.uint8)
+    return np.bincount(bins, minlength=n_texts * n_bins).reshape(n_texts, n_bins)[:, 1:]
+
+
+def _repeated_share(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The share of each text's hashes that it has had before. ``counts`` says how many it has."""
+    hash_bits = 64 - len(counts).bit_length()
+    keys = np.repeat(np.arange(len(counts), dtype=np.uint64) << hash_bits, counts)
+    keys |= hashes >> (64 - hash_bits)
+    keys.sort()
+    n_distinct = np.diff(run_starts(keys).searchsorted(boundaries(counts)))
+    return (counts - n_distinct) / np.maximum(counts, 1)

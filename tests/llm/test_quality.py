@@ -1,8 +1,15 @@
 """Learning quality from trusted and unlabelled texts. The junk is made up for the tests."""
 
+import re
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from fundcast.llm.batches import group_sums
 from fundcast.llm.quality import (
     QualityModel,
     drop_low_quality,
@@ -75,3 +82,46 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
         **{"repeated_lines": 1 / 3, "brevity": 6**-0.5},
     }
     assert dict(zip(STATISTICS, measured)) == pytest.approx(expected)
+
+
+def plain_statistics(text: str | None) -> list[float]:
+    data = (text or "").encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line]
+    triples = list(zip(words, words[1:], words[2:]))
+    classes = [rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[ \t]", rb"\n", rb"[.,;:]", rb"[!?]"]
+    classes += [rb"[()<>\[\]{}]", rb"[#$%&*+/=@\\^_`|~]"]
+    word_counts = [
+        sum(len(word) <= 3 for word in words),
+        sum(len(word) >= 15 for word in words),
+        sum(word[:1].isascii() and not word[:1].isalpha() for word in words),
+        sum(one == other for one, other in pairwise(words)),
+    ]
+    return [
+        *(len(re.findall(members, data)) / max(len(data), 1) for members in classes),
+        *(count / max(len(words), 1) for count in word_counts),
+        *((len(own) - len(set(own))) / max(len(own), 1) for own in (words, triples, lines)),
+        1 / np.sqrt(1 + len(words)),
+    ]
+
+
+PIECES = st.sampled_from([*" \n\t\0aZ7.!(#é😀", "a ", "abcdefgh", "abcdefghi ", "x" * 16])
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text() | st.lists(PIECES).map("".join), min_size=1))
+def test_statistics_are_exactly_those_of_plain_counting(texts):
+    expected = np.array([plain_statistics(text) for text in texts], np.float32)
+    assert np.array_equal(text_statistics(pa.array(texts, pa.string())), expected)
+
+
+def test_the_bytes_of_a_text_are_not_summed_once_per_class(monkeypatch):
+    summed = []
+
+    def counting(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        summed.append(len(values))
+        return group_sums(values, offsets)
+
+    monkeypatch.setattr("fundcast.llm.text_statistics.group_sums", counting)
+    text = prose("long", 1000)
+    text_statistics(pa.array([text]))
+    assert sum(summed) < len(text)
